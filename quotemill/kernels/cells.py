@@ -1,0 +1,43 @@
+"""Cells of funds that move alike, each described by one direction in the space of dates."""
+
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+
+from quotemill.kernels.correlation import unit_rows, unpack
+
+_TRAINING_PASSES = 8
+_ROWS_AT_ONCE = 1_024
+
+
+class Cells(NamedTuple):
+    days: np.ndarray
+    centres: np.ndarray
+
+    def nearest(self, series: pa.Table | pa.RecordBatch, count: int) -> np.ndarray:
+        """For each packed series, the numbers of its `count` nearest cells, nearest first."""
+        return _nearest(unpack(series, self.days).directions(), self.centres, count)
+
+
+def train_cells(sample: pa.Table, days: np.ndarray, count: int) -> Cells:
+    """Spherical k-means over a sample of packed series in random order."""
+    points = unpack(sample, days).directions()
+    centres = points[:count]
+    for _ in range(_TRAINING_PASSES):
+        sums = centres.copy()
+        np.add.at(sums, _nearest(points, centres, 1)[:, 0], points)
+        centres = unit_rows(sums)
+    return Cells(days, centres)
+
+
+def _nearest(points: np.ndarray, centres: np.ndarray, count: int) -> np.ndarray:
+    nearest = np.empty((len(points), count), dtype=np.int32)
+    for start in range(0, len(points), _ROWS_AT_ONCE):
+        part = slice(start, start + _ROWS_AT_ONCE)
+        distance = -points[part] @ centres.T
+        if count == 1:
+            nearest[part, 0] = distance.argmin(axis=1)
+        else:
+            nearest[part] = distance.argsort(axis=1, kind="stable")[:, :count]
+    return nearest
