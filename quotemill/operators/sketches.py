@@ -70,16 +70,18 @@ def heavy_symbols(feed: DataFrame, share: float = 0.01) -> DataFrame:
     The frequent-items sketch is sized so that its counts are off by a tenth of `share` at most.
     """
     tracked, reported = math.ceil(40 / share), math.ceil(2 / share)
-    merged = (
+    lots = (
         feed.where(F.col("symbol").isNotNull())
         .withColumn("lot", _merge_lot())
         .groupBy("lot")
-        .agg(F.expr(f"approx_top_k_accumulate(symbol, {tracked}) AS sketch"), F.expr("count(*) AS n"))
-        .agg(F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.expr("sum(n) AS n"))
+        .agg(F.expr(f"approx_top_k_accumulate(symbol, {tracked}) AS top"), F.expr("count(*) AS n"))
+    )
+    # Grouping by a constant gives no row for an empty feed, where there is no sketch to read.
+    merged = lots.groupBy(F.lit("all")).agg(
+        F.expr(f"approx_top_k_combine(top, {tracked}) AS top"), F.expr("sum(n) AS n")
     )
     return (
-        merged.where("n > 0")
-        .selectExpr(f"inline(approx_top_k_estimate(sketch, {reported}))", "n")
+        merged.selectExpr(f"inline(approx_top_k_estimate(top, {reported}))", "n")
         .where(F.col("count") >= 0.75 * share * F.col("n"))
         .toDF("symbol", "estimated_rows", "total_rows")
     )

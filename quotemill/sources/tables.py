@@ -39,6 +39,11 @@ class Table:
     def ddl(self) -> str:
         return ", ".join(f"`{name}` {kind}" for name, kind in self.fields.items())
 
+    def as_exported(self) -> "Table":
+        """The table as another system would hold it: without the `origin` column."""
+        fields = {name: kind for name, kind in self.fields.items() if name != self.origin}
+        return replace(self, fields=fields, origin=None)
+
     def conform(self, rows: DataFrame) -> DataFrame:
         """`rows` with exactly this table's columns, in their order and types."""
         sources = {name: f"`{name}`" for name in self.fields}

@@ -1,0 +1,90 @@
+"""Sliced ranks and scans must equal plain windows, and must really spread a heavy group."""
+
+import random
+
+import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
+
+from quotemill.operators.components import connected_components
+from quotemill.operators.ordering import leaders, with_new_keys
+from quotemill.operators.slicing import Slicing, highest, lowest, total
+from tests.support.rows import assert_same_rows, tuples
+
+pytestmark = pytest.mark.usefixtures("cluster_like")
+
+ROWS = 6000
+
+
+@pytest.fixture
+def skewed(spark):
+    """Half the rows are in one group; a third have the value 0, and a seventh none."""
+    return spark.range(ROWS).selectExpr(
+        "id",
+        "IF(id % 2 = 0, 0, id % 97) AS key",
+        "CASE WHEN id % 7 = 0 THEN NULL WHEN id % 3 = 0 THEN 0 ELSE hash(id) % 500 END AS value",
+    )
+
+
+@pytest.mark.parametrize("keys", [[], ["key"]])
+@pytest.mark.parametrize("descending", [False, True])
+def test_rank(skewed, keys, descending):
+    slicing = Slicing.for_ranking(skewed, keys, "value", "id", descending)
+    order = F.desc_nulls_first("value") if descending else F.asc_nulls_last("value")
+    expected = skewed.withColumn("rank", F.rank().over(Window.partitionBy(*keys).orderBy(order)))
+
+    assert slicing.is_heavy is not None
+    assert_same_rows(slicing.rank(skewed, "rank"), expected)
+
+
+def test_scan(skewed):
+    position, value = F.col("id") % 5, F.col("value")
+    found = Slicing.measure(skewed, ["key"], position, F.col("id")).scan(
+        skewed, before={"sum": total(value), "max": highest(value)}, after={"min": lowest(value)}
+    )
+    ordered = Window.partitionBy("key").orderBy(position, "id")
+    before = ordered.rowsBetween(Window.unboundedPreceding, -1)
+    expected = skewed.select(
+        "*",
+        F.coalesce(F.sum(value).over(before), F.lit(0)),
+        F.max(value).over(before),
+        F.min(value).over(ordered.rowsBetween(1, Window.unboundedFollowing)),
+    )
+    assert_same_rows(found, expected)
+
+
+@pytest.mark.parametrize("value", ["value", "0"])
+def test_no_slice_is_much_larger_than_a_fair_share_even_if_all_rows_tie(skewed, value):
+    rows = skewed.withColumn("value", F.expr(value))
+    slicing = Slicing.for_ranking(rows, ["key"], "value", "id")
+    sizes = rows.where(slicing.is_heavy).groupBy("key", slicing.slice_number).count().collect()
+
+    assert sum(size["count"] for size in sizes) >= ROWS / 2
+    assert max(size["count"] for size in sizes) < 1.7 * ROWS / 8
+
+
+def test_new_keys_are_consecutive_above_the_old(spark, skewed):
+    existing = spark.createDataFrame([(41,), (-5,)], "number long")
+    keyed = with_new_keys(skewed, existing, "number", -F.col("id"), F.col("id"))
+    assert_same_rows(keyed.select("id", "number"), [(n, 41 + ROWS - n) for n in range(ROWS)])
+
+
+@pytest.mark.parametrize("places", [1, 3])
+def test_leaders(skewed, places):
+    rows = skewed.select("key", (F.col("value") % 40).alias("value"), "id")
+    place = F.rank().over(Window.partitionBy("key").orderBy(F.desc("value")))
+    expected = rows.dropna().withColumn("place", place).where(F.col("place") <= places)
+    assert_same_rows(leaders(rows, ["key"], "value", places), expected)
+
+
+def test_components_of_long_chains_and_a_hub(spark):
+    nodes = list(range(900))
+    random.Random(3).shuffle(nodes)
+    chains, hub = [nodes[:400], sorted(nodes[400:700])], nodes[700:]
+    links = [pair for chain in chains for pair in zip(chain, chain[1:], strict=False)]
+    links += [(max(hub), node) for node in hub if node != max(hub)]
+
+    oriented = [(max(link), min(link)) for link in links]
+    found = connected_components(spark.createDataFrame(oriented, "node int, parent int"))
+    expected = [(node, min(part)) for part in (*chains, hub) for node in part if node != min(part)]
+    assert sorted(tuples(found)) == sorted(expected)
