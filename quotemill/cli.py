@@ -54,7 +54,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _init(warehouse: Warehouse, options: Options) -> None:
     """Create the tables and the calendar, and seed funds and markets."""
-    markets = _read(warehouse, options, tables.MARKETS, options.markets) if options.markets else None
+    path = options.markets
+    markets = _read(warehouse, options, tables.MARKETS, path) if path else None
     init_warehouse(warehouse, _fund_list(warehouse, options), markets)
 
 
@@ -66,7 +67,8 @@ def _import(warehouse: Warehouse, options: Options) -> None:
 
 def _refresh(warehouse: Warehouse, options: Options) -> int:
     """Run the weekday job: funds, load, marts and checks."""
-    payloads, listed = _read(warehouse, options, tables.API_PAYLOADS), _fund_list(warehouse, options)
+    payloads = _read(warehouse, options, tables.API_PAYLOADS)
+    listed = _fund_list(warehouse, options)
     report = refresh_warehouse(
         warehouse, payloads, listed, options.as_of, options.stop_on_failure, _settings(options)
     )
@@ -90,7 +92,8 @@ def _load(warehouse: Warehouse, options: Options) -> None:
 
 def _backfill(warehouse: Warehouse, options: Options) -> None:
     """Merge delivered bars into the prices and the fact."""
-    feed, now = _read(warehouse, options, tables.PRICE_FEED), datetime.combine(options.as_of, RUN_TIME)
+    feed = _read(warehouse, options, tables.PRICE_FEED)
+    now = datetime.combine(options.as_of, RUN_TIME)
     if options.prices_only:
         upsert_deliveries(warehouse, feed)
     else:
@@ -153,9 +156,9 @@ def _parser() -> argparse.ArgumentParser:
         "--as-of": {"type": date.fromisoformat, "default": today, "help": "default: today in UTC"},
         "--fund-list": {"help": "the tracked funds; default: five large US funds"},
         "--markets": {"help": "the exchanges; default: NYSE and NASDAQ"},
-        "--models": {"nargs": "*", "choices": MODELS, "default": MODELS, "help": "none: only check"},
+        "--models": {"nargs": "*", "choices": MODELS, "default": MODELS, "help": "default: all"},
         "--benchmark": {"default": MartSettings.benchmark},
-        "--point-in-time": {"action": "store_true", "help": "key bars to the version of their date"},
+        "--point-in-time": {"action": "store_true", "help": "key bars to their date's version"},
         "--stop-on-failure": {"action": "store_true", "help": "leave the marts if a run failed"},
         "--prices-only": {"action": "store_true", "help": "leave the fact as it is"},
         "--move-cursors": {"action": "store_true", "help": "count the bars as loaded"},

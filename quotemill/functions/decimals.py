@@ -12,14 +12,16 @@ WHOLE = "decimal(38,0)"
 TICKS_PER_UNIT = 10_000
 
 
-def percent(part: Column, whole: Column) -> Column:
-    """`part` as a percentage of `whole`, to four places; null if `whole` is 0."""
-    return F.try_divide(part * 100, whole).try_cast(MEASURE)
+def percent_change(first: Column, last: Column, base: Column | None = None) -> Column:
+    """The step from price `first` to price `last` in percent of `base`, by default of `first`.
 
-
-def percent_change(first: Column, last: Column) -> Column:
-    """The change from `first` to `last` in percent, to four places; null if `first` is 0."""
-    return percent(last - first, first)
+    It has four places and is null if the base is 0. This runs for every bar, so it uses 64-bit
+    integers, which hold any two prices' quotient and divide far faster than decimals.
+    """
+    start = _price_ticks(first)
+    divisor = F.nullif(start if base is None else _price_ticks(base), F.lit(0))
+    half_ticks = _whole_quotient((_price_ticks(last) - start) * (200 * TICKS_PER_UNIT), divisor)
+    return from_ticks(half_ticks - _whole_quotient(half_ticks, F.lit(2)))
 
 
 def to_ticks(value: Column) -> Column:
@@ -27,6 +29,11 @@ def to_ticks(value: Column) -> Column:
     return (value * TICKS_PER_UNIT).cast("decimal(18,0)")
 
 
+def double_ticks(value: Column) -> Column:
+    """`to_ticks` as a double: cheaper, and exact for every price and any return below 10^11."""
+    return F.rint(value.cast("double") * TICKS_PER_UNIT)
+
+
 def from_ticks(ticks: Column) -> Column:
     """Any number of ten-thousandths, rounded to a four-place decimal."""
     return (ticks.cast("decimal(20,0)") * F.lit(Decimal(1) / TICKS_PER_UNIT)).try_cast(MEASURE)
@@ -43,3 +50,12 @@ def rounded_mean(total: Column, count: Column, result_type: str = MEASURE) -> Co
 def whole_sum(column: str) -> Column:
     """Aggregate: the sum of 64-bit integers, in a type that it cannot overflow."""
     return F.sum(F.col(column).cast(WHOLE))
+
+
+def _price_ticks(price: Column) -> Column:
+    return double_ticks(price).cast("long")
+
+
+def _whole_quotient(dividend: Column, divisor: Column) -> Column:
+    """Integer division that rounds towards zero."""
+    return F.call_function("div", dividend, divisor)

@@ -91,22 +91,21 @@ def last_entry_per_date(entries: Column) -> Column:
 
 def typed_bars(entries: Column) -> Column:
     """Series entries as bars with typed prices and volume; a bad or missing field is null."""
-    schema = ", ".join(f"`{key}` string" for key in BAR_KEYS.values())
+    schema = ", ".join(f"`{key}`: string" for key in BAR_KEYS.values())
+    objects = F.transform(entries["fields"], lambda text: F.when(is_object(text), text))
+    as_one_text = F.concat(F.lit("["), F.array_join(objects, ",", "{}"), F.lit("]"))
 
-    def read(entry: Column) -> Column:
-        fields = F.from_json(F.when(is_object(entry["fields"]), entry["fields"]), schema)
-        return F.struct(entry["price_date"].alias("price_date"), fields.alias("fields"))
-
-    def typed(entry: Column) -> Column:
-        texts = {name: entry["fields"][key] for name, key in BAR_KEYS.items()}
+    def typed(day: Column, fields: Column) -> Column:
+        texts = {name: fields[key] for name, key in BAR_KEYS.items()}
         volume = texts.pop("volume").try_cast("bigint").alias("volume")
         prices = [
             F.when(text.rlike(_DECIMAL), text.try_cast(PRICE)).alias(name)
             for name, text in texts.items()
         ]
-        return F.struct(entry["price_date"].alias("price_date"), *prices, volume)
+        return F.struct(day.alias("price_date"), *prices, volume)
 
-    return F.transform(F.transform(entries, read), typed)
+    fields = F.from_json(as_one_text, f"array<struct<{schema}>>")
+    return F.zip_with(entries["price_date"], fields, typed)
 
 
 def has_bad_field(bar: Column) -> Column:

@@ -34,7 +34,7 @@ def fit_each(histories: pd.Series) -> pd.DataFrame:
         omega, alpha, beta = _parameters(point)
         upcoming = _variances(squares, point)[lengths, np.arange(len(rows))]
         likelihood = -(cost + lengths * np.log(2 * np.pi * scale)) / 2
-        fits[rows] = np.transpose([omega * scale, alpha, beta, likelihood, np.sqrt(upcoming * scale)])
+        fits[rows] = np.c_[omega * scale, alpha, beta, likelihood, np.sqrt(upcoming * scale)]
     return pd.DataFrame(fits, columns=FIT_COLUMNS)
 
 

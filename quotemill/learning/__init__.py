@@ -1 +1 @@
-"""Models learned from the bars. Spark builds their features and sums; only parameters are collected."""
+"""Models learned from the bars. Spark builds features and sums; only parameters are collected."""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from quotemill.functions.moments import PairMoments
 from quotemill.operators.benchmark import BENCHMARK, BENCHMARK_RETURN, beside_benchmark
-from quotemill.operators.slicing import Slicing, total
+from quotemill.operators.slicing import Slicing, total_before
 from quotemill.operators.staging import RETURN, daily_returns, recent
 from quotemill.sources.scratch import materialize
 
@@ -49,7 +49,7 @@ def risk_clusters(
         return funds.withColumn("cluster", F.lit(1))
 
     by_volatility = Slicing.for_ranking(funds, [], "volatility", "symbol")
-    placed = by_volatility.scan(points, before={"place": total(F.lit(1))})
+    placed = by_volatility.scan(points, place=total_before(F.lit(1)))
     equal_groups = placed.groupBy(F.floor(F.col("place") * clusters / fund_count)).avg("x", "y")
     centres = sorted((x, y) for _, x, y in equal_groups.collect())
     centres = _improve(points, centres, clusters, fund_count)

@@ -1,7 +1,7 @@
 """Forecasting each fund's volatility for the coming month with one regression over all funds.
 
-The features are medians, so that a bad tick does not carry into the next month, and the model works
-in logarithms, so that it serves cash and leveraged funds alike.
+The features leave out each month's largest move, so that a bad tick does not carry into the next
+month. The model works in logarithms, so that it serves cash and leveraged funds alike.
 """
 
 from datetime import date
@@ -19,7 +19,7 @@ _FEATURES = ["last_volatility", "last_move", "last_spread", "usual_volatility",
 
 # Added before taking logarithms, in percent, so that a fund that never moves has features too.
 _FLOOR = 0.001
-# A month's volatility counts for at most this many times its median move; normal is about 1.5.
+# A month's volatility counts for at most this many times its typical move or spread.
 _CAP = 4
 # With fewer examples no model is fitted, and the last month's capped volatility is the forecast.
 _MIN_EXAMPLES = 50
@@ -46,10 +46,14 @@ def forecast_volatility(
 def forecast_errors(forecasts: DataFrame) -> DataFrame:
     """One row: the model's median absolute error, and that of repeating the previous month."""
     actual = F.col("actual_volatility")
+
+    def median_error(forecast: str) -> Column:
+        return F.percentile_approx(F.abs(actual - F.col(forecast)), 0.5)
+
     return forecasts.agg(
         F.count(actual).alias("tested_forecasts"),
-        F.percentile_approx(F.abs(actual - F.col("predicted_volatility")), 0.5).alias("model_error"),
-        F.percentile_approx(F.abs(actual - F.col("previous_volatility")), 0.5).alias("repeat_error"),
+        median_error("predicted_volatility").alias("model_error"),
+        median_error("previous_volatility").alias("repeat_error"),
     )
 
 
@@ -57,7 +61,7 @@ def _monthly_features(prices: DataFrame, last_month: date, min_returns: int) ->
     """Per fund and month: what was known when the month began, and the month's own `target`."""
     history = Window.partitionBy("symbol").orderBy("month")
     is_followed = F.lead("month").over(history) == F.add_months("month", 1)
-    move = F.median(F.abs(RETURN).cast("double"))
+    move = _trimmed_size(RETURN)
     return (
         stage_prices(prices.where(F.col("price_date") < F.add_months(F.lit(last_month), 1)))
         .groupBy("symbol", F.trunc("price_date", "month").alias("month"))
@@ -65,7 +69,7 @@ def _monthly_features(prices: DataFrame, last_month: date, min_returns: int) ->
             F.count(RETURN).alias("returns"),
             Moments.of(F.col(RETURN)).stddev().alias("volatility"),
             move.alias("move"),
-            F.coalesce(F.median(F.abs("daily_spread_pct").cast("double")), move).alias("spread"),
+            F.coalesce(_trimmed_size("daily_spread_pct"), move).alias("spread"),
         )
         .where(F.col("returns") >= min_returns)
         .withColumn("level", _log(F.least("volatility", _CAP * F.greatest("move", "spread"))))
@@ -94,5 +98,11 @@ def _fitted(examples: DataFrame) -> Column:
     return sum((F.col(name) * float(weight) for name, weight in weights), F.lit(model.intercept))
 
 
+def _trimmed_size(column: str) -> Column:
+    """Aggregate: the mean magnitude of a column's values other than the largest."""
+    size = F.abs(column).cast("double")
+    return F.try_divide(F.sum(size) - F.max(size), F.count(size) - 1)
+
+
 def _log(value: Column) -> Column:
     return F.log(value + _FLOOR)

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotemill.functions.dates import fund_history, look_back
-from quotemill.functions.moments import Moments, PairMoments, pearson
+from quotemill.functions.decimals import double_ticks
+from quotemill.functions.moments import Moments, PairMoments, sliding_correlation
 from quotemill.operators.staging import RETURN, daily_return, daily_returns
 from quotemill.sources.tables import BAR_KEY
 
@@ -26,13 +27,17 @@ def beside_benchmark(bars: DataFrame, benchmark: str = BENCHMARK) -> DataFrame:
 
 def rolling_correlation(prices: DataFrame, days: int = 90, benchmark: str = BENCHMARK) -> DataFrame:
     """As of each date shared with the benchmark, the correlation over that and `days` more days."""
-    bars = prices.select(*BAR_KEY, daily_return().cast("double").alias(RETURN))
-    sums = {"shared_days": F.regr_count, "xy": F.regr_sxy, "xx": F.regr_sxx, "yy": F.regr_syy}
-    summed = beside_benchmark(bars, benchmark).withColumns(
-        {name: of(RETURN, BENCHMARK_RETURN).over(look_back(days)) for name, of in sums.items()}
+    own, theirs, frame = F.col(RETURN), F.col(BENCHMARK_RETURN), look_back(days)
+    paired = beside_benchmark(prices.select(*BAR_KEY, daily_return()), benchmark).select(
+        *BAR_KEY,
+        F.when(theirs.isNotNull(), double_ticks(own)).alias("x"),
+        F.when(own.isNotNull(), double_ticks(theirs)).alias("y"),
+    )
+    return paired.select(
+        *BAR_KEY,
+        F.count("x").over(frame).alias("shared_days"),
+        sliding_correlation(F.col("x"), F.col("y"), frame).alias("correlation"),
     )
-    correlation = pearson(F.col("xy"), F.col("xx"), F.col("yy"))
-    return summed.select(*BAR_KEY, "shared_days", correlation.alias("correlation"))
 
 
 def benchmark_beta(prices: DataFrame, benchmark: str = BENCHMARK) -> DataFrame:

@@ -15,7 +15,7 @@ from quotemill.sources.scratch import materialize
 
 
 def category_daily_summary(star: Star) -> DataFrame:
-    """Each category's day: funds that rose and fell, volume, the median return and the best fund."""
+    """Each category's day: funds that rose and fell, volume, median return and best fund."""
     value, bars = F.col(RETURN), F.col("bars")
     counts = materialize(
         star.rows()

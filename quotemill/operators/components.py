@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quotemill.operators.skew import Salting
 from quotemill.sources.scratch import materialize
 
 
@@ -10,11 +11,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     """Rewire links from `node` to a lower `parent` until each parent is its component's lowest.
 
     A chain of any length takes a logarithmic number of steps, and the steps are aggregations and
-    joins, so no task gathers a large component. A component's lowest node has no row.
+    salted joins, so no task gathers a large component. A component's lowest node has no row.
     """
     links = materialize(links.distinct())
     while not _are_stars(links):
-        links = materialize(_small_star(_large_star(links)))
+        by_parent = Salting.measure(links, ["parent"], ["node"])
+        by_node = Salting.measure(links, ["node"], ["parent"])
+        links = materialize(_small_star(_large_star(links, by_parent), by_node))
     return links
 
 
@@ -22,18 +25,18 @@ def _lowest_parents(links: DataFrame) -> DataFrame:
     return links.groupBy("node").agg(F.min("parent").alias("lowest"))
 
 
-def _large_star(links: DataFrame) -> DataFrame:
+def _large_star(links: DataFrame, by_parent: Salting) -> DataFrame:
     """Point each link at its parent's lowest parent."""
     grandparents = _lowest_parents(links).withColumnRenamed("node", "parent")
-    return links.join(grandparents, "parent", "left").select(
+    return by_parent.join(links, grandparents, "left").select(
         "node", F.coalesce("lowest", "parent").alias("parent")
     )
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, by_node: Salting) -> DataFrame:
     """Link each node, and its other parents, to its lowest parent."""
     return (
-        links.join(_lowest_parents(links), "node")
+        by_node.join(links, _lowest_parents(links))
         .selectExpr("IF(parent = lowest, node, parent) AS node", "lowest AS parent")
         .distinct()
     )

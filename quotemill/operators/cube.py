@@ -67,7 +67,7 @@ def cube_slice(
 ) -> DataFrame:
     """The cube rows that show the dimensions in `keep` and total those in `collapse`.
 
-    Dimensions in neither may be either. The flags decide, so a label cannot be mistaken for a total.
+    Other dimensions may be either. The flags decide, so a label is never mistaken for a total.
     """
     if unknown := {*keep, *collapse} - set(CUBE_DIMENSIONS):
         raise ValueError(f"Not dimensions of the cube: {sorted(unknown)}")

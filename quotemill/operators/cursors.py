@@ -3,15 +3,15 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quotemill.operators.skew import Salting
+from quotemill.sources.tables import BAR_KEY
 
-def after_cursor(bars: DataFrame, cursors: DataFrame) -> DataFrame:
-    """The rows dated after their symbol's cursor, and all rows of symbols without one."""
-    return (
-        bars.dropna(subset=["symbol", "price_date"])
-        .join(cursors.select("symbol", "last_loaded_date"), "symbol", "left")
-        .where("last_loaded_date IS NULL OR price_date > last_loaded_date")
-        .select(*bars.columns)
-    )
+
+def after_cursor(feed: DataFrame, cursors: DataFrame) -> DataFrame:
+    """The distinct deliveries dated after their symbol's cursor; all, for a symbol without one."""
+    by_symbol = Salting.measure(feed, ["symbol"], ["feed_id"])
+    dated = feed.dropna(subset=BAR_KEY)
+    return by_symbol.join(dated, cursors, "left_anti", "price_date <= last_loaded_date").distinct()
 
 
 def advance_cursors(cursors: DataFrame, bars: DataFrame, stamp: Column) -> DataFrame:

@@ -1,15 +1,19 @@
 """The price feed: re-fetches and backfills that deliver one bar many times, and not always alike.
 
 A higher `feed_id` supersedes a lower one, and rows with the same `feed_id` are copies. One symbol
-or even one bar may hold much of the feed, so everything here aggregates or slices before a shuffle.
+or even one bar may hold much of the feed, so rows are aggregated, salted or sliced to be shuffled.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.functions.decimals import PRICE
 from quotemill.operators.rules import DELIVERY_RULES, breaks_any, broken_rules
-from quotemill.operators.slicing import Slicing, highest, total
+from quotemill.operators.skew import Salting
+from quotemill.operators.slicing import Slicing, following, previous, total_after, total_before
+from quotemill.operators.staging import RETURN, daily_return
 from quotemill.sources.scratch import materialize
 from quotemill.sources.tables import BAR_KEY, BAR_VALUES, PRICE_COLUMNS
 
@@ -67,7 +71,7 @@ def upsert_audit(feed: DataFrame, prices: DataFrame) -> DataFrame:
 
 
 def ignored_corrections(feed: DataFrame, prices: DataFrame, cursors: DataFrame) -> DataFrame:
-    """Latest deliveries at or before their cursor that are `missing` from the table or `changed`."""
+    """Latest deliveries at or before their cursor whose bar is `missing` or has `changed`."""
     delivered, stored = F.struct(*BAR_VALUES), F.col("stored")
     return (
         latest_deliveries(feed)
@@ -87,6 +91,18 @@ def ignored_corrections(feed: DataFrame, prices: DataFrame, cursors: DataFrame)
     )
 
 
+def large_moves(feed: DataFrame, report: DataFrame, as_of: date, multiple: int = 3) -> DataFrame:
+    """Valid deliveries after `as_of` that move over `multiple` times the reported volatility."""
+    moves = valid_deliveries(feed).where(F.col("price_date") > as_of)
+    limits = report.where("volatility_stddev > 0").select("symbol", "volatility_stddev")
+    return (
+        Salting.measure(feed, ["symbol"], ["feed_id"])
+        .join(moves.select("feed_id", *BAR_KEY, daily_return()), limits)
+        .where(F.abs(RETURN) > multiple * F.col("volatility_stddev"))
+        .distinct()
+    )
+
+
 def bar_revisions(feed: DataFrame) -> DataFrame:
     """Each bar's history: one numbered row per unbroken run of deliveries with the same values."""
     values, one = F.struct(*BAR_VALUES), F.lit(1)
@@ -95,14 +111,14 @@ def bar_revisions(feed: DataFrame) -> DataFrame:
 
     deliveries = slicing.scan(
         valid_deliveries(feed).select(*BAR_KEY, *columns).distinct(),
-        before={"previous": highest(F.struct("feed_id", values.alias("values")))},
-        after={"later": total(one)},
+        previous=previous(values),
+        later=total_after(one),
     )
-    openings = deliveries.where(~values.eqNullSafe(F.col("previous.values"))).drop("previous")
+    openings = deliveries.where(~values.eqNullSafe(F.col("previous"))).drop("previous")
     revisions = slicing.scan(
         openings if slicing.is_heavy is None else materialize(openings),
-        before={"earlier_revisions": total(one)},
-        after={"later_than_next": highest(F.col("later"))},
+        earlier_revisions=total_before(one),
+        later_than_next=following(F.col("later")),
     )
     return revisions.select(
         *BAR_KEY,

@@ -6,13 +6,14 @@ equals only null. Old keys never change; new keys lie above all of them.
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.functions.dates import epoch_microseconds
 from quotemill.operators.calendar import CALENDAR_START
 from quotemill.operators.ordering import with_new_keys
-from quotemill.operators.slicing import Slicing, highest, lowest
+from quotemill.operators.skew import Salting
+from quotemill.operators.slicing import Slicing, following, previous
 from quotemill.sources.scratch import materialize
 from quotemill.sources.tables import FUND_ATTRIBUTES, FUNDS
 
@@ -22,7 +23,8 @@ NEW, UPDATED, UNCHANGED = "NEW", "UPDATED", "UNCHANGED"
 def current_versions(dimension: DataFrame) -> DataFrame:
     """Symbol, key and attributes of each fund's current version: of several, the highest key."""
     version = F.max_by(F.struct("etf_key", *FUND_ATTRIBUTES), "etf_key").alias("version")
-    return dimension.where("is_current").groupBy("symbol").agg(version).select("symbol", "version.*")
+    current = dimension.where("is_current").groupBy("symbol").agg(version)
+    return current.select("symbol", "version.*")
 
 
 def diff_fund_list(dimension: DataFrame, fund_list: DataFrame) -> DataFrame:
@@ -62,7 +64,8 @@ def missing_funds(
     dimension: DataFrame, fund_list: DataFrame, valid_from: date = CALENDAR_START
 ) -> DataFrame:
     """First versions for the listed funds that the dimension has never held."""
-    absent = materialize(fund_list.join(dimension, "symbol", "left_anti"))
+    known = dimension.select("symbol").distinct()
+    absent = materialize(fund_list.join(known, "symbol", "left_anti"))
     return _opened(absent, dimension, valid_from)
 
 
@@ -74,18 +77,16 @@ def observed_versions(starting: DataFrame, log: DataFrame) -> DataFrame:
     """
     attributes = F.struct(*FUND_ATTRIBUTES)
     slicing = Slicing.measure(log, ["symbol"], *_observation_order())
-    entries = slicing.scan(
-        log.distinct(),
-        before={"previous": highest(F.struct("observed_at", "entry_id", attributes.alias("held")))},
-    )
+    entries = slicing.scan(log.distinct(), previous=previous(attributes))
+    differing = entries.where(~attributes.eqNullSafe(F.col("previous")))
     changes = materialize(
-        entries.where(~attributes.eqNullSafe(F.col("previous.held")))
-        .join(starting.select("symbol", attributes.alias("at_start")), "symbol", "left")
+        Salting.measure(log, ["symbol"], ["entry_id"])
+        .join(differing, starting.select("symbol", attributes.alias("at_start")), "left")
         .where(F.col("previous").isNotNull() | ~attributes.eqNullSafe(F.col("at_start")))
         .select("entry_id", "symbol", "observed_at", *FUND_ATTRIBUTES)
         .withColumn("valid_from", F.col("observed_at").cast("date"))
     )
-    versions = slicing.scan(changes, after={"valid_to": lowest(F.col("valid_from"))})
+    versions = slicing.scan(changes, valid_to=following(F.col("valid_from")))
     return versions.withColumn("is_current", F.col("valid_to").isNull())
 
 
@@ -106,7 +107,8 @@ def replay_history(dimension: DataFrame, log: DataFrame, starting: DataFrame) ->
     survivors = versions.where(F.col("etf_key").isNotNull())
 
     first_changes = versions.groupBy("symbol").agg(F.min("valid_from").alias("ends"))
-    untouched = dimension.join(first_changes, "symbol", "left").where(
+    by_symbol = Salting.measure(dimension, ["symbol"], ["etf_key"])
+    untouched = by_symbol.join(dimension, first_changes, "left").where(
         F.col("entry_id").isNull() | F.col("ends").isNull()
     )
     endings = starting.join(first_changes, "symbol").select("etf_key", "ends")
@@ -117,7 +119,7 @@ def replay_history(dimension: DataFrame, log: DataFrame, starting: DataFrame) ->
     )
 
 
-def _observation_order():
+def _observation_order() -> tuple[Column, Column]:
     return epoch_microseconds(F.col("observed_at")), F.col("entry_id")
 
 

@@ -10,6 +10,7 @@ an accepted request is known to have moved the cursor past their bad bars. Clear
 clear more, so repeating this until nothing changes gives the same outcome as going one by one.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
@@ -24,6 +25,7 @@ from quotemill.operators.responses import (
     with_costly_column,
     with_entries,
 )
+from quotemill.operators.skew import Salting
 from quotemill.sources.scratch import materialize, materialize_columns
 from quotemill.sources.tables import BAR_KEY, LOAD_AUDIT, REQUEST_KEY
 
@@ -53,46 +55,46 @@ class LoadPlan:
 
 
 def plan_load(
-    payloads: DataFrame, cursors: DataFrame, earlier_audit: DataFrame | None = None
+    payloads: DataFrame,
+    cursors: DataFrame,
+    earlier_audit: DataFrame | None = None,
+    keep: Callable[[DataFrame], DataFrame] = materialize_columns,
 ) -> LoadPlan:
     """Work out the load of `payloads`, starting from the stored `cursors`.
 
     Requests in `earlier_audit` are done and left out, but their failures still cut their runs off.
+    `keep` stores the parsed requests for as long as the plan is in use.
     """
-    requests = materialize_columns(_examine(payloads, cursors, earlier_audit))
-    requests = requests.withColumn("place", request_order())
-    failures = requests.where(F.col("status") != OK).select("run_id", "place")
+    by_run = Salting.measure(payloads, ["run_id"], REQUEST_KEY)
+    by_symbol = Salting.measure(payloads, ["symbol"], REQUEST_KEY)
+    requests = keep(_examine(_open_requests(payloads, cursors, earlier_audit, by_symbol)))
+    load = _Load(requests.withColumn("place", request_order()), by_run, by_symbol)
+
+    failures = load.requests.where(F.col("status") != OK).select("run_id", "place")
     if earlier_audit is not None:
         failed_before = earlier_audit.where(~F.col("status").isin(OK, SKIPPED))
         failures = failures.union(failed_before.select("run_id", request_order()))
-
-    suspects = requests.where((F.col("status") == OK) & F.col("last_bad_date").isNotNull())
-    suspects = suspects.select("run_id", "place", "symbol", "last_bad_date")
-    failing, failing_count = suspects, suspects.count()
-    while True:
-        cut_offs = (
-            failures.union(failing.select("run_id", "place"))
-            .groupBy("run_id")
-            .agg(F.min("place").alias("cut_off"))
-        )
-        moves = materialize(_cursor_moves(requests, cut_offs))
-        failing = _not_overtaken(suspects, moves)
-        previous_count, failing_count = failing_count, failing.count() if failing_count else 0
-        if failing_count == previous_count:
-            return LoadPlan(_verdicts(requests, cut_offs, moves), _loaded_bars(requests, moves))
+    cut_offs, moves = load.settle(failures)
+    return LoadPlan(load.verdicts(cut_offs, moves), load.bars(moves))
 
 
-def _examine(payloads: DataFrame, cursors: DataFrame, earlier_audit: DataFrame | None) -> DataFrame:
-    """Parse each open request once, typing only the bars that lie after the stored cursor."""
+def _open_requests(
+    payloads: DataFrame, cursors: DataFrame, earlier_audit: DataFrame | None, by_symbol: Salting
+) -> DataFrame:
+    """The distinct requests that are not done yet, each with its symbol's `stored_cursor`."""
     # The lookups use the keys alone, so that the large bodies cross the network only once.
     wanted = payloads.select(*REQUEST_KEY, "symbol").distinct()
     if earlier_audit is not None:
         wanted = wanted.join(earlier_audit, REQUEST_KEY, "left_anti")
-    wanted = wanted.join(cursors, "symbol", "left").select(
+    wanted = by_symbol.join(wanted, cursors, "left").select(
         *REQUEST_KEY, F.col("last_loaded_date").alias("stored_cursor")
     )
-    requests = payloads.dropDuplicates(REQUEST_KEY).join(wanted, REQUEST_KEY)
+    # Bodies compress so well that, without the hint, Spark may take them for the smaller side.
+    return payloads.dropDuplicates(REQUEST_KEY).join(wanted.hint("merge"), REQUEST_KEY)
 
+
+def _examine(requests: DataFrame) -> DataFrame:
+    """Parse each request once, typing only the bars that lie after the stored cursor."""
     entries, cursor, bars = F.col("entries"), F.col("stored_cursor"), F.col("bars")
     fresh = F.filter(
         quote_json.last_entry_per_date(entries),
@@ -109,59 +111,72 @@ def _examine(payloads: DataFrame, cursors: DataFrame, earlier_audit: DataFrame |
     )
 
 
-def _cursor_moves(requests: DataFrame, cut_offs: DataFrame) -> DataFrame:
-    """The accepted requests that move a cursor, at `moved_at`, from one date to a later one.
-
-    Only the first request to offer a date can move the cursor there. Keeping just those leaves a
-    symbol one row per date, however often it is requested.
-    """
-    in_order = Window.partitionBy("symbol").orderBy("moved_at")
-    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    return (
-        requests.where(F.col("latest_date").isNotNull())
-        .join(cut_offs, "run_id", "left")
-        .where("cut_off IS NULL OR place < cut_off")
-        .groupBy("symbol", F.col("latest_date").alias("moved_to"))
-        .agg(F.min("place").alias("moved_at"))
-        .withColumn("moved_from", F.max("moved_to").over(earlier))
-        .where("moved_from IS NULL OR moved_to > moved_from")
-        .withColumn("next_move_at", F.lead("moved_at").over(in_order))
-        .withColumnRenamed("symbol", "moved_symbol")
-    )
-
-
-def _not_overtaken(suspects: DataFrame, moves: DataFrame) -> DataFrame:
-    overtaken = F.expr("symbol = moved_symbol AND moved_at < place AND moved_to >= last_bad_date")
-    return suspects.join(moves, overtaken, "left_anti")
+@dataclass(frozen=True)
+class _Load:
+    """The examined requests, each with its `place` in the order of loading."""
 
+    requests: DataFrame
+    by_run: Salting
+    by_symbol: Salting
+
+    def settle(self, failures: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """From the certain `failures`, find where each run is cut off and how the cursors move."""
+        suspects = self.requests.where((F.col("status") == OK) & F.col("last_bad_date").isNotNull())
+        failing, failing_count = suspects, suspects.count()
+        while True:
+            cut_offs = (
+                failures.union(failing.select("run_id", "place"))
+                .groupBy("run_id")
+                .agg(F.min("place").alias("cut_off"))
+            )
+            moves = materialize(self.cursor_moves(cut_offs))
+            is_cleared = "moved_at < place AND moved_to >= last_bad_date"
+            failing = self.by_symbol.join(suspects, moves, "left_anti", is_cleared)
+            still_failing = failing.count() if failing_count else 0
+            if still_failing == failing_count:
+                return cut_offs, moves
+            failing_count = still_failing
+
+    def cursor_moves(self, cut_offs: DataFrame) -> DataFrame:
+        """The accepted requests that move a cursor, at `moved_at`, from one date to a later one.
+
+        Only the first request to offer a date can move the cursor there. Keeping just those leaves
+        a symbol one row per date, however often it is requested.
+        """
+        offers = self.requests.where(F.col("latest_date").isNotNull())
+        in_order = Window.partitionBy("symbol").orderBy("moved_at")
+        earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+        return (
+            self.by_run.join(offers, cut_offs, "left_anti", "place >= cut_off")
+            .groupBy("symbol", F.col("latest_date").alias("moved_to"))
+            .agg(F.min("place").alias("moved_at"))
+            .withColumn("moved_from", F.max("moved_to").over(earlier))
+            .where("moved_from IS NULL OR moved_to > moved_from")
+            .withColumn("next_move_at", F.lead("moved_at").over(in_order))
+        )
 
-def _verdicts(requests: DataFrame, cut_offs: DataFrame, moves: DataFrame) -> DataFrame:
-    place, cut_off, status = F.col("place"), F.col("cut_off"), F.col("status")
-    verdict = (
-        F.when(place > cut_off, SKIPPED)
-        .when((place == cut_off) & (status == OK), INVALID)
-        .otherwise(status)
-    )
-    latest_move = F.expr(
-        "symbol = moved_symbol AND moved_at <= place"
-        " AND (next_move_at IS NULL OR place < next_move_at)"
-    )
-    return (
-        requests.join(cut_offs, "run_id", "left")
-        .join(moves, latest_move, "left")
-        .select(
+    def verdicts(self, cut_offs: DataFrame, moves: DataFrame) -> DataFrame:
+        """Every request's final status, and its symbol's cursor just after it."""
+        place, cut_off, status = F.col("place"), F.col("cut_off"), F.col("status")
+        verdict = (
+            F.when(place > cut_off, SKIPPED)
+            .when((place == cut_off) & (status == OK), INVALID)
+            .otherwise(status)
+        )
+        judged = self.by_run.join(self.requests, cut_offs, "left")
+        is_latest_move = "moved_at <= place AND (next_move_at IS NULL OR place < next_move_at)"
+        return self.by_symbol.join(judged, moves, "left", is_latest_move).select(
             *REQUEST_COLUMNS,
             verdict.alias("status"),
             F.coalesce("moved_to", "stored_cursor").alias("last_loaded_date"),
         )
-    )
-
 
-def _loaded_bars(requests: DataFrame, moves: DataFrame) -> DataFrame:
-    movers = moves.select("moved_at.run_id", "moved_at.request_seq", "moved_from")
-    return (
-        requests.join(movers, REQUEST_KEY)
-        .select(*REQUEST_COLUMNS, "moved_from", F.inline("bars"))
-        .where("moved_from IS NULL OR price_date > moved_from")
-        .drop("moved_from")
-    )
+    def bars(self, moves: DataFrame) -> DataFrame:
+        """The bars that each cursor move passes over, with the request that brought them."""
+        movers = moves.select("moved_at.run_id", "moved_at.request_seq", "moved_from")
+        return (
+            self.requests.join(movers, REQUEST_KEY)
+            .select(*REQUEST_COLUMNS, "moved_from", F.inline("bars"))
+            .where("moved_from IS NULL OR price_date > moved_from")
+            .drop("moved_from")
+        )

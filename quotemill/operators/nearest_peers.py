@@ -17,7 +17,14 @@ from pyspark.sql import functions as F
 
 from quotemill.kernels.cells import Cells, train_cells
 from quotemill.kernels.correlation import best_peers
-from quotemill.operators.series import BLOCK_SIZE, block_of, every_block, pack_series, varies
+from quotemill.operators.series import (
+    BLOCK_SIZE,
+    block_of,
+    every_block,
+    in_tiles,
+    pack_series,
+    varies,
+)
 from quotemill.operators.staging import daily_returns, recent
 from quotemill.sources.scratch import materialize
 
@@ -50,26 +57,28 @@ def nearest_peers(
     if cell_count <= 1:
         routed = series.withColumn("cells", F.array(F.lit(0)))
     else:
-        training_size = cell_count * _TRAINING_FUNDS_PER_CELL
-        fraction = min(1.0, (training_size + _TEST_FUNDS) / fund_count)
-        sample = series.sample(fraction, seed=0).toArrow().sort_by("symbol")
-        sample = sample.take(np.random.default_rng(0).permutation(sample.num_rows))
-
+        training, tested = _samples(series, fund_count, cell_count * _TRAINING_FUNDS_PER_CELL)
         last_day = (as_of - date(1970, 1, 1)).days
-        window = np.arange(last_day - days, last_day + 1)
-        cells = train_cells(sample[:training_size], window, cell_count)
-        probes = _probes_needed(series, cells, sample[-_TEST_FUNDS:], min_days, peers, recall)
+        cells = train_cells(training, np.arange(last_day - days, last_day + 1), cell_count)
+        probes = _probes_needed(series, cells, tested, min_days, peers, recall)
         routed = materialize(_with_nearest_cells(series, cells, probes))
 
     found = _best(_search_cells(routed, min_days, peers, block_size), peers)
     return found.select("symbol", "peer_symbol", "peer_rank", "shared_days", "correlation")
 
 
+def _samples(series: DataFrame, fund_count: int, training_size: int) -> tuple[pa.Table, pa.Table]:
+    """Random funds to place the cells with, and others, if there are enough, to test them."""
+    fraction = min(1.0, (training_size + _TEST_FUNDS) / fund_count)
+    sample = series.sample(fraction, seed=0).toArrow().sort_by("symbol")
+    shuffled = np.random.default_rng(0).permutation(sample.num_rows)
+    return sample.take(shuffled[:training_size]), sample.take(shuffled[-_TEST_FUNDS:])
+
+
 def _probes_needed(
     series: DataFrame, cells: Cells, tested: pa.Table, min_days: int, peers: int, recall: float
 ) -> int:
     """How many of their nearest cells hold the share `recall` of the tested funds' true peers."""
-    tested = tested.take(np.arange(tested.num_rows))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -117,7 +126,7 @@ def _search_cells(routed: DataFrame, min_days: int, peers: int, block_size: int)
         is_member = tile["is_member"].to_numpy()
         return best_peers(tile.filter(~is_member), tile.filter(is_member), min_days, peers)
 
-    tiles = visitors.union(members).groupBy("cell", "visitor_block", "member_block")
+    tiles = in_tiles(visitors.union(members), "cell", "visitor_block", "member_block")
     return tiles.applyInArrow(search, _CANDIDATES)
 
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotemill.operators.slicing import Slicing, total
+from quotemill.operators.slicing import Slicing, total_after, total_before
 
 
 def leaders(rows: DataFrame, period: Sequence[str], value: str, places: int = 1) -> DataFrame:
@@ -36,9 +36,9 @@ def median_of_counts(
     """
     weight = F.when(F.col(value).isNotNull(), F.col(count)).otherwise(0)
     placed = Slicing.for_ranking(counts, keys, value, value).scan(
-        counts, before={"_below": total(weight)}, after={"_above": total(weight)}
+        counts, below=total_before(weight), above=total_after(weight)
     )
-    middle = F.when(F.abs(F.col("_below") - F.col("_above")) <= weight, F.col(value))
+    middle = F.when(F.abs(F.col("below") - F.col("above")) <= weight, F.col(value))
     median = ((F.min(middle) + F.max(middle)) / 2).cast("decimal(19,5)")
     return placed.groupBy(*keys).agg(median.alias("median"), *others)
 
@@ -48,7 +48,6 @@ def with_new_keys(
 ) -> DataFrame:
     """Number `rows` by position and tiebreak in `key`, upwards from 0 or the highest key so far."""
     highest_key = existing.agg(F.greatest(F.max(key), F.lit(0))).scalar()
-    numbered = Slicing.measure(rows, [], position, tiebreak).scan(
-        rows, before={key: total(F.lit(1))}
-    )
+    slicing = Slicing.measure(rows, [], position, tiebreak)
+    numbered = slicing.scan(rows, **{key: total_before(F.lit(1))})
     return numbered.withColumn(key, F.col(key) + 1 + highest_key)

@@ -17,6 +17,7 @@ from quotemill.operators.series import (
     link_within_groups,
     pack_series,
 )
+from quotemill.operators.skew import Salting
 from quotemill.operators.staging import daily_returns, recent
 from quotemill.sources.scratch import materialize
 
@@ -56,17 +57,14 @@ def correlation_groups(
     """
     series = _series_by("category", recent(prices, as_of, days), dimension, min_days)
     links = connected_components(link_within_groups(series, min_days, threshold, block_size))
-    followers = links.groupBy(F.col("parent").alias("group_symbol")).count()
-    return (
-        series.join(links.withColumnRenamed("node", "symbol"), "symbol", "left")
-        .withColumn("group_symbol", F.coalesce("parent", "symbol"))
-        .join(followers, "group_symbol", "left")
-        .select(
-            "symbol",
-            F.col("group").alias("category"),
-            "group_symbol",
-            (F.coalesce("count", F.lit(0)) + 1).alias("group_size"),
-        )
+    followers = links.groupBy("parent").count()
+    linked = Salting.measure(links, ["parent"], ["node"]).join(links, followers)
+    members = linked.unionByName(followers.withColumn("node", F.col("parent")))
+    return series.join(members.withColumnRenamed("node", "symbol"), "symbol", "left").select(
+        "symbol",
+        F.col("group").alias("category"),
+        F.coalesce("parent", "symbol").alias("group_symbol"),
+        (F.zeroifnull("count") + 1).alias("group_size"),
     )
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from quotemill.operators.calendar import in_calendar
 from quotemill.operators.rules import DELIVERY_RULES, FUND_RULES, Rule, violations
+from quotemill.operators.skew import Salting
 from quotemill.sources.tables import (
     BAR_KEY,
     BAR_VALUES,
@@ -55,7 +56,7 @@ def quality_report(staged: DataFrame, fact: DataFrame, fund_list: DataFrame) ->
 def fact_constraints(
     fact: DataFrame, calendar: DataFrame, dimension: DataFrame, markets: DataFrame
 ) -> DataFrame:
-    """What a database would enforce on the fact: a unique key, and a row behind each of its keys."""
+    """What a database would enforce on the fact: a unique key, and three foreign keys."""
     return (
         check_unique("fact", fact, FACT.key)
         .union(check_foreign_key("fact", fact, "date_key", calendar))
@@ -170,7 +171,8 @@ def version_problems(dimension: DataFrame) -> DataFrame:
             }
         )
     )
-    versions = dimension.join(starts, ["symbol", "valid_from"]).withColumn(
+    by_start = Salting.measure(dimension, ["symbol", "valid_from"], ["etf_key"])
+    versions = by_start.join(dimension, starts).withColumn(
         "next_from", F.expr("IF(etf_key < last_key, valid_from, next_start)")
     )
     return violations(versions, _VERSION_RULES, "etf_key", "symbol").drop("column_name")

@@ -88,5 +88,6 @@ def correlation_label(
     otherwise: str = NEGATIVE_LABEL,
 ) -> Column:
     """The label of the highest bound that `correlation` exceeds."""
-    exceeded = [F.when(correlation > bound, labels[bound]) for bound in sorted(labels, reverse=True)]
+    bounds = sorted(labels, reverse=True)
+    exceeded = [F.when(correlation > bound, labels[bound]) for bound in bounds]
     return F.coalesce(*exceeded, F.lit(otherwise))

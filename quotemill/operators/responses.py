@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from quotemill.functions import quote_json
 from quotemill.functions.quote_json import ERROR_KEY, RATE_LIMIT_KEYS, SERIES_KEY
+from quotemill.operators.skew import Salting
 from quotemill.sources.scratch import materialize
 from quotemill.sources.tables import REQUEST_KEY
 
@@ -113,7 +114,7 @@ def run_outcomes(payloads: DataFrame) -> DataFrame:
         .otherwise("failed")
     )
     return (
-        _with_run_stops(payloads)
+        _with_run_stops(materialize(request_statuses(payloads)))
         .groupBy("run_id", "stop_seq", "stop_symbol", "stop_status")
         .agg(
             F.min("fetched_at").alias("started_at"),
@@ -137,13 +138,13 @@ def run_outcomes(payloads: DataFrame) -> DataFrame:
 
 def refetch_list(payloads: DataFrame, fund_list: DataFrame, cursors: DataFrame) -> DataFrame:
     """The listed funds that were never requested, or whose last request was not accepted."""
-    requests = _with_run_stops(payloads).select(
-        "symbol", "is_accepted", request_order().alias("place")
-    )
+    statuses = materialize(request_statuses(payloads))
+    requests = _with_run_stops(statuses).withColumn("place", request_order())
     last = requests.where("is_accepted").groupBy("symbol").agg(F.max("place").alias("accepted"))
     was_missed = F.col("accepted").isNull() | (F.col("place") > F.col("accepted"))
     history = (
-        requests.join(last, "symbol", "left")
+        Salting.measure(statuses, ["symbol"], REQUEST_KEY)
+        .join(requests, last, "left")
         .groupBy("symbol", F.col("accepted.fetched_at").alias("last_accepted_at"))
         .agg(F.count_if(was_missed).alias("missed"))
     )
@@ -164,15 +165,15 @@ def _has(key: str) -> Column:
     return F.map_contains_key("members", key)
 
 
-def _with_run_stops(payloads: DataFrame) -> DataFrame:
+def _with_run_stops(requests: DataFrame) -> DataFrame:
     """Each request with its run's lowest-numbered unusable one, and whether it precedes that."""
-    requests = materialize(request_statuses(payloads))
     stop = F.struct(
         F.col("request_seq").alias("stop_seq"),
         F.col("symbol").alias("stop_symbol"),
         F.col("status").alias("stop_status"),
     )
     stops = requests.where(F.col("status") != OK).groupBy("run_id").agg(F.min(stop).alias("stop"))
-    return requests.join(stops.select("run_id", "stop.*"), "run_id", "left").withColumn(
+    by_run = Salting.measure(requests, ["run_id"], REQUEST_KEY)
+    return by_run.join(requests, stops.select("run_id", "stop.*"), "left").withColumn(
         "is_accepted", F.expr("stop_seq IS NULL OR request_seq < stop_seq")
     )

@@ -1,4 +1,4 @@
-"""Rules that a single row can break. Parquet enforces no constraints, so the loaders apply these."""
+"""Rules that a single row can break. Parquet enforces no constraints, so the jobs apply these."""
 
 from collections.abc import Sequence
 from typing import NamedTuple

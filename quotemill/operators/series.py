@@ -2,25 +2,25 @@
 
 A group is hashed into blocks of bounded size, and each pair of blocks forms one tile of work. No
 task ever sees a whole group, and pairs exist only as cells of a matrix product inside their tile.
-The series are read twice, once to size the groups, so callers materialize them first.
+The series are read several times, so callers materialize them first.
 """
 
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from quotemill.functions.decimals import TICKS_PER_UNIT
+from quotemill.functions.decimals import TICKS_PER_UNIT, double_ticks
 from quotemill.kernels.correlation import compare_pairs, spanning_links
+from quotemill.operators.skew import Salting
 from quotemill.operators.staging import RETURN
+from quotemill.session import task_count
 
 BLOCK_SIZE = 1_000
 
 
 def pack_series(returns: DataFrame) -> DataFrame:
     """One row per symbol: its `days` since 1970 in order, and its returns on them as `ticks`."""
-    point = F.struct(
-        F.unix_date("price_date").alias("day"),
-        F.rint(F.col(RETURN).cast("double") * TICKS_PER_UNIT).alias("ticks"),
-    )
+    day, ticks = F.unix_date("price_date"), double_ticks(F.col(RETURN))
+    point = F.struct(day.alias("day"), ticks.alias("ticks"))
     points = returns.groupBy("symbol").agg(F.sort_array(F.collect_list(point)).alias("points"))
     return points.selectExpr("symbol", "points.day AS days", "points.ticks AS ticks")
 
@@ -64,11 +64,17 @@ def link_within_groups(
     )
 
 
+def in_tiles(rows: DataFrame, *tile: str) -> GroupedData:
+    """Group rows by tile. A tile costs more than its bytes suggest, so no partitions are merged."""
+    return rows.repartition(task_count(rows.sparkSession), *tile).groupBy(*tile)
+
+
 def _tiles(series: DataFrame, block_size: int) -> GroupedData:
     sizes = series.groupBy("group").count().where("count > 1")
     own, other = F.col("own"), F.col("other")
-    return (
-        series.join(sizes.withColumn("blocks", F.ceil(F.col("count") / block_size)), "group")
+    copies = (
+        Salting.measure(series, ["group"], ["symbol"])
+        .join(series, sizes.withColumn("blocks", F.ceil(F.col("count") / block_size)))
         .withColumn("own", block_of("blocks"))
         .withColumn("other", every_block("blocks"))
         .select(
@@ -78,5 +84,5 @@ def _tiles(series: DataFrame, block_size: int) -> GroupedData:
             (own <= other).alias("is_left"),
             (own >= other).alias("is_right"),
         )
-        .groupBy("group", "left_block", "right_block")
     )
+    return in_tiles(copies, "group", "left_block", "right_block")

@@ -1,4 +1,4 @@
-"""Trading sessions, taken to be the dates on which the benchmark has a bar, and the gaps in them."""
+"""Trading sessions, taken to be the dates on which the benchmark has a bar, and gaps in them."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F

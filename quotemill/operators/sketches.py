@@ -21,7 +21,7 @@ _MERGE_LOTS = 256
 def return_quantiles(
     star: Star, levels: Mapping[str, float] = QUANTILE_LEVELS, rank_error: float = 0.0005
 ) -> DataFrame:
-    """Quantiles of daily returns per category and year, each off by at most `rank_error` in rank."""
+    """Quantiles of daily returns per category and year, each within `rank_error` in rank."""
     estimates = F.percentile_approx(RETURN, list(levels.values()), math.ceil(1 / rank_error))
     return (
         star.rows()

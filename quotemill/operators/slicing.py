@@ -1,4 +1,4 @@
-"""Ranks and running aggregates over groups of any size.
+"""Ranks, neighbours and running sums over groups of any size.
 
 A window function sends a whole group to one task, which fails when the group is all funds of a
 date or all deliveries of the benchmark. Here such heavy groups are cut into consecutive slices of
@@ -10,21 +10,14 @@ never the result. Groups that fit a task stay whole, and without heavy groups no
 
 import json
 from collections import Counter
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple, Self
 
-from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from quotemill.session import task_count
-
-MIN_ROWS_SETTING = "spark.quotemill.minSliceRows"
-DEFAULT_MIN_ROWS = 50_000
-
-# Together these bound the sample at about 320,000 rows of three numbers.
-_MAX_SLICES = 10_000
-_SAMPLES_PER_SLICE = 32
+from quotemill.operators.skew import HotSample, sample_hot_keys
 
 _SLICE = "_slice"
 _LOWEST, _HIGHEST = -(2**63), 2**63 - 1
@@ -32,24 +25,52 @@ _NULL_POSITION = 1e300
 
 
 class Running(NamedTuple):
-    """An aggregate of `value` whose results for two stretches of rows `combine` into one."""
+    """Something that a row learns from its neighbours in the group, in a form that spans slices.
+
+    `over` looks through an ordered window, and serves for rows and for slices alike. `summary`
+    reduces a slice's values, given their order, to what other slices need of it. `combine` joins
+    the result from within the slice with the one carried in, which may be null.
+    """
 
     value: Column
-    aggregate: Callable[[Column], Column]
+    over: Callable[[Column, WindowSpec], Column]
+    summary: Callable[[Column, Column], Column]
     combine: Callable[[Column, Column], Column]
 
 
-def total(value: Column) -> Running:
-    """The sum; 0 over no rows."""
-    return Running(value, F.sum, lambda a, b: F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0)))
+def previous(value: Column) -> Running:
+    """The previous row's `value`, which must not be null; null for the first row."""
+    return Running(value, lambda of, window: F.lag(of).over(window), F.max_by, F.coalesce)
+
+
+def following(value: Column) -> Running:
+    """The next row's `value`, which must not be null; null for the last row."""
+    return Running(value, lambda of, window: F.lead(of).over(window), F.min_by, F.coalesce)
+
 
+def total_before(value: Column) -> Running:
+    """The sum of `value`, which must not be null, over the earlier rows."""
+    return _total(value, lambda of, window: _sum_through(of, window, Window.currentRow) - of)
 
-def highest(value: Column) -> Running:
-    return Running(value, F.max, F.greatest)
 
+def total_after(value: Column) -> Running:
+    """The sum of `value`, which must not be null, over the later rows."""
 
-def lowest(value: Column) -> Running:
-    return Running(value, F.min, F.least)
+    def over(of: Column, window: WindowSpec) -> Column:
+        whole = _sum_through(of, window, Window.unboundedFollowing)
+        return whole - _sum_through(of, window, Window.currentRow)
+
+    return _total(value, over)
+
+
+def _total(value: Column, over: Callable[[Column, WindowSpec], Column]) -> Running:
+    return Running(
+        value, over, lambda of, _: F.sum(of), lambda own, carried: own + F.zeroifnull(carried)
+    )
+
+
+def _sum_through(value: Column, window: WindowSpec, last_row: int) -> Column:
+    return F.sum(value).over(window.rowsBetween(Window.unboundedPreceding, last_row))
 
 
 @dataclass(frozen=True)
@@ -66,35 +87,17 @@ class Slicing:
     def measure(
         cls, rows: DataFrame, keys: Sequence[str], position: Column, tiebreak: Column | None = None
     ) -> Self:
-        """Find the heavy groups of `rows` and where to cut them.
-
-        `rows` are read twice, so pass the cheapest frame that is spread like the one to slice.
-        """
-        spark = rows.sparkSession
+        """Find the heavy groups of `rows`, which are read twice, and where to cut them."""
         whole = cls(list(keys), position, (F.lit(0) if tiebreak is None else tiebreak).cast("long"))
-        row_count = rows.count()
-        slice_rows = max(
-            int(spark.conf.get(MIN_ROWS_SETTING, str(DEFAULT_MIN_ROWS))),
-            row_count // min(task_count(spark), _MAX_SLICES),
-        )
-        if row_count <= slice_rows:
-            return whole
-
-        group = F.xxhash64(F.lit(0), *keys)
-        place = [position.alias("position"), whole.tiebreak.alias("tiebreak")]
-        fraction = min(1.0, _SAMPLES_PER_SLICE / slice_rows)
-        sample = rows.sample(fraction, seed=0).select(*place, group)
-        heavy, cuts = _choose_cuts(sample.collect(), min(_SAMPLES_PER_SLICE, slice_rows))
-        if not heavy:
+        place = F.struct(position.alias("position"), whole.tiebreak.alias("tiebreak"))
+        sample = sample_hot_keys(rows, keys, place)
+        if sample is None:
             return whole
 
-        cut_type = f"array<{sample.schema[:2].simpleString()}>"
-        cut_array = F.from_json(F.lit(json.dumps(cuts)), cut_type)
-        return replace(
-            whole,
-            is_heavy=group.isin(heavy),
-            slice_number=_count_below(cut_array, len(cuts), F.struct(*place)),
-        )
+        cuts, (_, place_type) = _choose_cuts(sample), rows.select(place).dtypes[0]
+        cut_array = F.from_json(F.lit(json.dumps(cuts)), f"array<{place_type}>")
+        slice_number = _count_below(cut_array, len(cuts), place)
+        return replace(whole, is_heavy=sample.is_hot, slice_number=slice_number)
 
     @classmethod
     def for_ranking(
@@ -125,65 +128,42 @@ class Slicing:
             .select(*rows.columns, name)
         )
 
-    def scan(
-        self,
-        rows: DataFrame,
-        before: Mapping[str, Running] | None = None,
-        after: Mapping[str, Running] | None = None,
-    ) -> DataFrame:
-        """Add aggregates over the group's rows strictly `before` and strictly `after` each row.
-
-        No two rows of a group may agree in both position and tiebreak.
-        """
-        wanted = [(name, running, False) for name, running in (before or {}).items()]
-        wanted += [(name, running, True) for name, running in (after or {}).items()]
-        columns, by = rows.columns, self.keys
-        carried = {name: F.lit(None) for name, _, _ in wanted}
-
-        if self.is_heavy is not None:
-            sliced, by = self._sliced(rows), [*self.keys, _SLICE]
-            summaries = sliced.where(self.is_heavy).groupBy(*by).agg(
-                *[running.aggregate(running.value).alias(name) for name, running, _ in wanted]
-            )
-            from_other_slices = [
-                running.aggregate(F.col(name))
-                .over(_earlier(self.keys, [F.col(_SLICE)], backwards))
-                .alias(f"_carried_{name}")
-                for name, running, backwards in wanted
-            ]
-            rows = sliced.join(summaries.select(*by, *from_other_slices), by, "left")
-            carried = {name: F.col(f"_carried_{name}") for name in carried}
-
-        order = [self.position, self.tiebreak]
+    def scan(self, rows: DataFrame, **wanted: Running) -> DataFrame:
+        """Add a column for each of `wanted`. Rows that agree in their order take turns at will."""
+        if self.is_heavy is None:
+            in_group = Window.partitionBy(*self.keys).orderBy(self.position, self.tiebreak)
+            return rows.withColumns({name: r.over(r.value, in_group) for name, r in wanted.items()})
+
+        sliced, by = self._sliced(rows), [*self.keys, _SLICE]
+        order = F.struct(self.position, self.tiebreak)
+        by_slice = Window.partitionBy(*self.keys).orderBy(_SLICE)
+        summaries = sliced.where(self.is_heavy).groupBy(*by).agg(
+            *[r.summary(r.value, order).alias(name) for name, r in wanted.items()]
+        )
+        carried = summaries.select(
+            *by, *[r.over(F.col(name), by_slice).alias(f"_{name}") for name, r in wanted.items()]
+        )
+        in_slice = Window.partitionBy(*by).orderBy(self.position, self.tiebreak)
         added = [
-            running.combine(
-                carried[name], running.aggregate(running.value).over(_earlier(by, order, backwards))
-            ).alias(name)
-            for name, running, backwards in wanted
+            r.combine(r.over(r.value, in_slice), F.col(f"_{name}")).alias(name)
+            for name, r in wanted.items()
         ]
-        return rows.select(*columns, *added)
+        return sliced.join(carried, by, "left").select(*rows.columns, *added)
 
     def _sliced(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn(_SLICE, F.when(self.is_heavy, self.slice_number).otherwise(0))
 
 
-def _earlier(by: Sequence[str], order: Sequence[Column], backwards: bool) -> WindowSpec:
-    # Looking ahead is done by reversing the order: Spark recomputes a shrinking frame per row.
-    order = [column.desc() if backwards else column for column in order]
-    return Window.partitionBy(*by).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-
-
-def _choose_cuts(sample: list[Row], limit: int) -> tuple[list[int], list[dict]]:
-    """The groups with over `limit` sampled rows, and cuts that leave each that many per slice."""
-    heavy = {group for group, size in Counter(row[2] for row in sample).items() if size > limit}
+def _choose_cuts(sample: HotSample) -> list[dict]:
+    """Cuts shared by all heavy groups, made wherever one of them has filled a slice."""
     cuts, filled = set(), Counter()
-    for position, tiebreak, group in sorted(row for row in sample if row[2] in heavy):
+    for (position, tiebreak), group in sorted(sample.rows):
         filled[group] += 1
-        if filled[group] == limit:
+        if filled[group] == sample.per_piece:
             # Fence the cut position in, so that its ties never share a slice with other rows.
             cuts.update((position, edge) for edge in (_LOWEST, tiebreak, _HIGHEST))
             filled.clear()
-    return sorted(heavy), [{"position": at, "tiebreak": edge} for at, edge in sorted(cuts)]
+    return [{"position": position, "tiebreak": edge} for position, edge in sorted(cuts)]
 
 
 def _count_below(cuts: Column, cut_count: int, place: Column) -> Column:

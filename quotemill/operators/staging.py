@@ -5,27 +5,27 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.functions.decimals import MEASURE, percent, percent_change
+from quotemill.functions.decimals import MEASURE, percent_change
 from quotemill.sources.tables import BAR_KEY, BAR_VALUES
 
 RETURN = "daily_change_pct"
 
 
 def daily_return() -> Column:
-    """The change from open to close in percent, to four places; null if open is 0."""
+    """The change from open to close in to four places; null if open is 0."""
     return percent_change(F.col("open"), F.col("close")).alias(RETURN)
 
 
 def stage_prices(prices: DataFrame) -> DataFrame:
     """Every bar, unrepaired, with its change and its spread, absolute and in percent."""
-    spread = F.col("high") - F.col("low")
+    low, high = F.col("low"), F.col("high")
     return prices.select(
         *BAR_KEY,
         *BAR_VALUES,
         (F.col("close") - F.col("open")).cast(MEASURE).alias("daily_change"),
         daily_return(),
-        spread.cast(MEASURE).alias("daily_spread"),
-        percent(spread, F.col("close")).alias("daily_spread_pct"),
+        (high - low).cast(MEASURE).alias("daily_spread"),
+        percent_change(low, high, base=F.col("close")).alias("daily_spread_pct"),
         "fetched_at",
     )
 

@@ -1,4 +1,4 @@
-"""Bars and the funds that describe them, kept apart so that reports can join as late as possible."""
+"""Bars and the funds that describe them, kept apart so that reports can join them late."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace

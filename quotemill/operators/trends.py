@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotemill.functions.dates import fund_history
-from quotemill.functions.decimals import percent, percent_change, whole_sum
+from quotemill.functions.decimals import percent_change, whole_sum
 from quotemill.sources.tables import BAR_KEY
 
 
@@ -74,7 +74,7 @@ def max_drawdown(prices: DataFrame) -> DataFrame:
     so_far = fund_history().rowsBetween(Window.unboundedPreceding, 0)
     throughout = fund_history().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     fall = F.struct(
-        (-percent(peak - close, peak)).alias("change"), day.alias("trough_date"), "peak_date", peak
+        percent_change(peak, close).alias("change"), day.alias("trough_date"), "peak_date", peak
     )
     has_recovered = (day > F.col("worst.trough_date")) & (close >= F.col("worst.peak"))
     return (

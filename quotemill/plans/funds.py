@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.operators import funds
+from quotemill.operators.skew import Salting
 from quotemill.session import side_by_side
 from quotemill.sources.scratch import materialize
 from quotemill.sources.tables import FUND_OBSERVATIONS, FUNDS, STARTING_VERSIONS
@@ -55,18 +56,14 @@ def replay_observations(warehouse: Warehouse, observations: DataFrame) -> None:
     """
     warehouse.prepare(FUNDS, FUND_OBSERVATIONS, STARTING_VERSIONS)
     dimension, observed = warehouse.read(FUNDS), observations.select("symbol").distinct()
-
-    def of_observed_funds(rows: DataFrame) -> DataFrame:
-        return rows.join(observed, "symbol", "left_semi")
-
-    unobserved = funds.current_versions(dimension.where(F.col("entry_id").isNull()))
+    starts = funds.current_versions(dimension.where("entry_id IS NULL")).join(observed, "symbol")
     side_by_side(
         warehouse.spark,
-        lambda: warehouse.insert_absent(STARTING_VERSIONS, of_observed_funds(unobserved)),
+        lambda: warehouse.insert_absent(STARTING_VERSIONS, starts),
         lambda: warehouse.insert_absent(FUND_OBSERVATIONS, observations.distinct()),
     )
-    history = of_observed_funds(warehouse.read(FUND_OBSERVATIONS))
-    starting = warehouse.read(STARTING_VERSIONS)
+    kept, starting = warehouse.read(FUND_OBSERVATIONS), warehouse.read(STARTING_VERSIONS)
+    history = materialize(Salting.measure(kept, ["symbol"], ["entry_id"]).join(kept, observed))
     warehouse.rewrite(FUNDS, funds.replay_history(dimension, history, starting))
 
 

@@ -13,6 +13,7 @@ from quotemill.operators.load_plan import plan_load
 from quotemill.operators.responses import API_ERROR, HTTP_ERROR, INVALID, RATE_LIMITED
 from quotemill.session import side_by_side
 from quotemill.sources.redo import RedoFolder
+from quotemill.sources.scratch import materialize_columns
 from quotemill.sources.tables import CURSORS, LOAD_AUDIT, PLANNED_BARS, PRICES, REQUEST_KEY
 from quotemill.sources.warehouse import Warehouse, months_of
 
@@ -41,12 +42,14 @@ def load_responses(warehouse: Warehouse, payloads: DataFrame) -> LoadReport:
     loads = RedoFolder(warehouse.redo_folder("load"), partial(_apply, warehouse))
     loads.resume()
     loads.run(partial(_decide, warehouse, payloads))
-    return _report(warehouse.read(LOAD_AUDIT).join(payloads, REQUEST_KEY, "left_semi"))
+    given = payloads.select(REQUEST_KEY).distinct()
+    return _report(warehouse.read(LOAD_AUDIT).join(given, REQUEST_KEY))
 
 
 def _decide(warehouse: Warehouse, payloads: DataFrame, folder: str) -> None:
     outcome = Warehouse(warehouse.spark, folder)
-    plan = plan_load(payloads, warehouse.read(CURSORS), warehouse.read(LOAD_AUDIT))
+    keep = partial(materialize_columns, folder=folder)
+    plan = plan_load(payloads, warehouse.read(CURSORS), warehouse.read(LOAD_AUDIT), keep)
     outcome.replace(PLANNED_BARS, plan.bars)
     bars = outcome.read(PLANNED_BARS)
     stored = warehouse.read_months(PRICES, months_of(PRICES, bars))

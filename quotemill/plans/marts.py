@@ -110,7 +110,11 @@ def fact_rows(
     """The fact rows for `prices`, keyed to the stored dimensions."""
     dimensions = map(warehouse.read, (CALENDAR, FUNDS, MARKETS))
     return build_fact(
-        stage_prices(prices), *dimensions, loaded_at, settings.point_in_time, settings.market_pattern
+        stage_prices(prices),
+        *dimensions,
+        loaded_at,
+        settings.point_in_time,
+        settings.market_pattern,
     )
 
 
@@ -161,7 +165,8 @@ def _report_builders(
             return Star.from_fact(fact, calendar, current)
         # A fund gets one row in these reports, even if it changed within the look-back.
         symbols = dimension.select("etf_key", "symbol")
-        return Star(Star.from_fact(fact, calendar, symbols).rows().drop("etf_key"), current, "symbol")
+        bars = Star.from_fact(fact, calendar, symbols).rows().drop("etf_key")
+        return Star(bars, current, "symbol")
 
     volatility_days, correlation_days = settings.volatility_days, settings.correlation_days
     return {

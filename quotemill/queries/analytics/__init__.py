@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from quotemill.operators import benchmark, categories, sessions, trends, volatility
-from quotemill.queries.setting import read, read_star
+from quotemill.queries.context import read, read_star
 from quotemill.sources.tables import DIM_ETF, ETF_PRICES
 
 

@@ -5,7 +5,8 @@ WITH RECURSIVE kept(symbol, pass, ret) AS (
     FROM (
         SELECT *, count(*) OVER fund AS n, n * ret - sum(ret) OVER fund AS away,
                (n - 1) * away * away
-                   > 16 * n * (n * sum(ret * ret) OVER fund - sum(ret) OVER fund * sum(ret) OVER fund)
+                   > 16 * n * (n * sum(ret * ret) OVER fund
+                               - sum(ret) OVER fund * sum(ret) OVER fund)
                    AS is_outlier
         FROM kept
         WINDOW fund AS (PARTITION BY symbol)

@@ -6,7 +6,7 @@ from quotemill.operators import quality, sessions
 from quotemill.operators.cursors import reconcile_cursors
 from quotemill.operators.staging import stage_prices
 from quotemill.plans.marts import run_checks
-from quotemill.queries.setting import read, warehouse_with
+from quotemill.queries.context import read, warehouse_with
 from quotemill.sources.tables import (
     CALENDAR,
     CURSORS,

@@ -1,6 +1,7 @@
 WITH cells AS (
     SELECT 'price_feed' AS table_name, feed_id AS row_id,
-           unnest(['symbol', 'price_date', 'open', 'high', 'low', 'close', 'volume']) AS column_name,
+           unnest(['symbol', 'price_date', 'open', 'high', 'low', 'close', 'volume'])
+               AS column_name,
            unnest([symbol, price_date::VARCHAR, open::VARCHAR, high::VARCHAR, low::VARCHAR,
                    close::VARCHAR, volume::VARCHAR]) AS cell
     FROM price_feed

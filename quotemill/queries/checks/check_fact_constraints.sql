@@ -2,7 +2,7 @@ WITH fact AS MATERIALIZED {fact_prices}
 SELECT 'fact' AS model, column_name, check_name, (SELECT count(*) FROM fact) AS rows_checked,
        failures, failures = 0 AS passed
 FROM (
-    SELECT 'date_key,etf_key', 'unique', count(*)
+    SELECT 'etf_key,date_key', 'unique', count(*)
         FROM (SELECT 1 FROM fact GROUP BY date_key, etf_key HAVING count(*) > 1)
     UNION ALL SELECT 'date_key', 'foreign_key', count(*)
         FROM fact ANTI JOIN {calendar_coverage} USING (date_key)

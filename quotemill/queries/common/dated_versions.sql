@@ -8,4 +8,4 @@ JOIN (
 WHERE year(price_date) BETWEEN 2020 AND 2030
   AND (is_first OR valid_from <= price_date)
   AND (valid_to IS NULL OR price_date < valid_to)
-QUALIFY row_number() OVER (PARTITION BY b.symbol, price_date ORDER BY valid_from DESC, etf_key DESC) = 1
+QUALIFY 1 = rank() OVER (PARTITION BY b.symbol, price_date ORDER BY valid_from DESC, etf_key DESC)

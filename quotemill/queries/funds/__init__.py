@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quotemill.operators.funds import diff_fund_list
 from quotemill.plans.funds import maintain_funds, replay_observations, seed_funds
-from quotemill.queries.setting import NEXT_DAY, read, warehouse_with
+from quotemill.queries.context import NEXT_DAY, read, warehouse_with
 from quotemill.sources.tables import DIM_ETF, ETF_METADATA, ETF_METADATA_LOG, FUND_ATTRIBUTES, FUNDS
 
 

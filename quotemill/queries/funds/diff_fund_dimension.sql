@@ -1,5 +1,6 @@
 SELECT symbol,
-       CASE WHEN current_key IS NULL THEN 'NEW' WHEN changed = '' THEN 'UNCHANGED' ELSE 'UPDATED' END
+       CASE WHEN current_key IS NULL THEN 'NEW'
+            WHEN changed = '' THEN 'UNCHANGED' ELSE 'UPDATED' END
            AS change_type,
        current_key,
        CASE WHEN change_type = 'UPDATED' THEN changed END AS changed_columns

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from quotemill.plans import marts, refresh, setup
-from quotemill.queries.setting import LAST_RUN_DAY, STORED_ON, read, warehouse_with
+from quotemill.queries.context import LAST_RUN_DAY, STORED_ON, read, warehouse_with
 from quotemill.sources.tables import (
     API_PAYLOADS,
     CALENDAR,

@@ -9,8 +9,8 @@ from quotemill.operators import cursors, feed, responses
 from quotemill.operators.load_plan import plan_load
 from quotemill.plans import deliveries
 from quotemill.plans.load import load_responses
-from quotemill.queries.setting import BACKFILLED_AT, read, warehouse_with
-from quotemill.sources.scratch import materialize_columns
+from quotemill.queries.context import BACKFILLED_AT, read, warehouse_with
+from quotemill.sources.scratch import materialize
 from quotemill.sources.tables import (
     API_PAYLOADS,
     CALENDAR,
@@ -34,7 +34,7 @@ def classify_payloads(spark: SparkSession, folder: str) -> DataFrame:
 
 def parse_daily_series(spark: SparkSession, folder: str) -> DataFrame:
     """The usable responses as typed bars. Entries with bad dates are counted in the log."""
-    series = materialize_columns(responses.read_series(*read(spark, folder, API_PAYLOADS)))
+    series = materialize(responses.read_series(*read(spark, folder, API_PAYLOADS)))
     if left_out := responses.bad_dates(series).count():
         log.warning("Left out %d entries with bad dates; bad_series_dates lists them", left_out)
     return responses.daily_bars(series)
@@ -70,7 +70,7 @@ def load_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 def filter_new_bars(spark: SparkSession, folder: str) -> DataFrame:
     """The deliveries dated after their symbol's cursor, each once."""
-    return cursors.after_cursor(*read(spark, folder, PRICE_FEED, CURSORS)).distinct()
+    return cursors.after_cursor(*read(spark, folder, PRICE_FEED, CURSORS))
 
 
 def upsert_prices(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,7 +3,7 @@ SELECT batch_id, symbol, count(*) FILTER (is_new) AS inserted,
 FROM (
     SELECT batch_id, symbol, price_date,
            p.close IS NULL
-               AND row_number() OVER (PARTITION BY symbol, price_date ORDER BY feed_id) = 1 AS is_new
+               AND feed_id = min(feed_id) OVER (PARTITION BY symbol, price_date) AS is_new
     FROM {valid_feed} f LEFT JOIN etf_prices p USING (symbol, price_date)
 )
 GROUP BY batch_id, symbol

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quotemill.operators import calendar, cube, dashboards, reports
 from quotemill.plans.adhoc import ask
 from quotemill.plans.marts import expose_staging
-from quotemill.queries.setting import STORED_AT, STORED_ON, derive_fact, published, read, read_star
+from quotemill.queries.context import STORED_AT, STORED_ON, derive_fact, published, read, read_star
 from quotemill.session import side_by_side
 from quotemill.sources.tables import (
     BENCHMARK_CORRELATION,

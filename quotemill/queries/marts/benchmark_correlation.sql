@@ -18,6 +18,8 @@ SELECT symbol, observations,
        ((sign(total) * ((2 * abs(total) + n) // (2 * n)))::BIGINT * 0.0001)::DECIMAL(18, 4)
            AS avg_daily_return,
        (round(deviation)::BIGINT * 0.0001)::DECIMAL(18, 4) AS return_stddev,
-       ['Ujemna', 'Niska', 'Umiarkowana', 'Wysoka', 'Bardzo wysoka']
-           [1 + len([bound FOR bound IN [0, 0.5, 0.7, 0.9] IF r > bound])] AS correlation_label
+       -- The report's labels, from very high down to negative.
+       CASE WHEN r > 0.9 THEN 'Bardzo wysoka' WHEN r > 0.7 THEN 'Wysoka'
+            WHEN r > 0.5 THEN 'Umiarkowana' WHEN r > 0 THEN 'Niska' ELSE 'Ujemna' END
+           AS correlation_label
 FROM funds

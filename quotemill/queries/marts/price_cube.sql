@@ -3,7 +3,9 @@ WITH totals AS (
            count(*) AS bars, sum(c) AS closes, min(close) AS min_close, max(close) AS max_close,
            sum(volume) AS shares, nullif(count(ret), 0) AS n, sum(ret) AS total,
            sum(ret * ret) AS squares
-    FROM (SELECT *, year(price_date)::VARCHAR AS y, quarter(price_date)::VARCHAR AS q FROM {fund_bars})
+    FROM (
+        SELECT *, year(price_date)::VARCHAR AS y, quarter(price_date)::VARCHAR AS q FROM {fund_bars}
+    )
     GROUP BY CUBE (symbol, category, y, q)
 )
 SELECT ifnull(symbol, '(wszystkie)') AS symbol, ifnull(category, '(wszystkie)') AS category,
@@ -16,6 +18,6 @@ SELECT ifnull(symbol, '(wszystkie)') AS symbol, ifnull(category, '(wszystkie)')
        min_close, max_close, shares::DECIMAL(38, 0) AS total_volume,
        ((sign(total) * ((2 * abs(total) + n) // (2 * n)))::BIGINT * 0.0001)::DECIMAL(18, 4)
            AS avg_return_pct,
-       (round(sqrt((n * squares - total * total)::DOUBLE / nullif(n * (n - 1), 0)))::BIGINT * 0.0001)
+       (round(sqrt((n * squares - total * total)::DOUBLE / nullif(n * n - n, 0)))::BIGINT * 0.0001)
            ::DECIMAL(18, 4) AS volatility_stddev
 FROM totals

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quotemill.learning import category_model, volatility_forecast, volatility_models
 from quotemill.learning import return_factors as factors
 from quotemill.learning import risk_clusters as clusters
-from quotemill.queries.setting import STORED_ON, read
+from quotemill.queries.context import STORED_ON, read
 from quotemill.sources.scratch import materialize
 from quotemill.sources.tables import DIM_ETF, ETF_PRICES
 
@@ -24,7 +24,8 @@ def suggest_category(spark: SparkSession, folder: str, as_of: date = STORED_ON)
     """The category that each fund's returns suggest. The held-out accuracy goes to the log."""
     prices, dimension = read(spark, folder, ETF_PRICES, DIM_ETF)
     suggestions = materialize(category_model.suggest_categories(prices, dimension, as_of))
-    log.info("Held-out accuracy: %s", category_model.held_out_accuracy(suggestions).first().asDict())
+    accuracy = category_model.held_out_accuracy(suggestions).first()
+    log.info("Held-out accuracy: %s", accuracy.asDict())
     return suggestions
 
 

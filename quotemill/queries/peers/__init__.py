@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quotemill.operators import peers
 from quotemill.operators.nearest_peers import nearest_peers
-from quotemill.queries.setting import STORED_ON, read
+from quotemill.queries.context import STORED_ON, read
 from quotemill.sources.tables import DIM_ETF, ETF_PRICES
 
 

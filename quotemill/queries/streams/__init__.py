@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from quotemill.operators.reports import volatility_ranking
-from quotemill.queries.setting import STORED_ON, read_star, warehouse_with
+from quotemill.queries.context import STORED_ON, read_star, warehouse_with
 from quotemill.sources.inputs import InputFolder
 from quotemill.sources.tables import (
     API_HEALTH,

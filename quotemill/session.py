@@ -14,15 +14,22 @@ SETTINGS = {
     # The benchmark dominates every feed, so split its join partitions even at a shuffle's cost.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A job runs many short queries, and a stream runs the same ones in every batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# On one machine, listing month folders directly is quicker than starting a job for it.
+_LOCAL_SETTINGS = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "1000"}
+
 
 def start_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Get a session with the recommended settings; without `master`, the launcher's is used."""
-    builder = SparkSession.builder.appName("quotemill").config(map={**SETTINGS, **(settings or {})})
+    local = _LOCAL_SETTINGS if master and master.startswith("local") else {}
+    builder = SparkSession.builder.appName("quotemill")
+    builder = builder.config(map={**SETTINGS, **local, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 

@@ -33,9 +33,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize_columns(rows: DataFrame) -> DataFrame:
-    """Like `materialize`, but as Parquet: for wide rows of which readers need only a part."""
+def materialize_columns(rows: DataFrame, folder: str | None = None) -> DataFrame:
+    """Like `materialize`, but as Parquet: for wide rows of which readers need only a part.
+
+    The rows go under `folder`, by default a new scratch folder.
+    """
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
+    path = f"{folder or scratch_folder(spark)}/rows"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

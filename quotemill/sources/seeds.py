@@ -13,11 +13,12 @@ _FUNDS = [
     ("GLD", "SPDR Gold Shares", "Commodity", "Gold Spot", "USD"),
 ]
 
-# The exchanges: key, code and name, then the country, zone, hours and currency that they share.
-_NEW_YORK = ("United States", "America/New_York", "09:30:00", "16:00:00", "USD")
+# The exchanges: key, code, name, country, time zone, opening and closing time, currency.
 _MARKETS = [
-    (1, "NYSE", "New York Stock Exchange", *_NEW_YORK),
-    (2, "NASDAQ", "NASDAQ Stock Market", *_NEW_YORK),
+    (1, "NYSE", "New York Stock Exchange", "United States", "America/New_York",
+     "09:30:00", "16:00:00", "USD"),
+    (2, "NASDAQ", "NASDAQ Stock Market", "United States", "America/New_York",
+     "09:30:00", "16:00:00", "USD"),
 ]
 
 

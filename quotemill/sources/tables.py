@@ -20,8 +20,9 @@ SUBTOTAL_FLAGS = {dimension: f"is_{dimension}_subtotal" for dimension in CUBE_DI
 class Table:
     """A table's place, columns and key.
 
-    `month` is the SQL for yyyymm by which a large table is partitioned. `origin` names a column
-    that records the input row behind a stored row; writers that have none may leave it out.
+    `month` is the SQL for yyyymm by which a large table is partitioned; its key then starts with
+    the fund. `origin` names a column that records the input row behind a stored row, and which
+    writers that have none may leave out.
     """
 
     layer: str
@@ -189,7 +190,7 @@ FACT = Table(
         **dict.fromkeys(DAILY_MEASURES, MEASURE),
         "loaded_at": "timestamp_ntz",
     },
-    ["date_key", "etf_key"],
+    ["etf_key", "date_key"],
     month="CAST(date_key DIV 100 AS INT)",
 )
 DAILY_PERFORMANCE = Table(

@@ -3,19 +3,23 @@
 One job at a time may write a given table. Any Parquet reader can read the tables between jobs.
 """
 
-from collections.abc import Collection
+import sys
+from collections.abc import Collection, Container
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quotemill.sources.folders import Folder
 from quotemill.sources.redo import RedoFolder
 from quotemill.sources.scratch import materialize
-from quotemill.sources.tables import Table
+from quotemill.sources.tables import BAR_VALUES, DAILY_MEASURES, Table
 
 MONTH = "price_month"
 
+# Prices and volumes seldom repeat, so trying a dictionary for them only slows a write down.
+_ENCODING = {f"parquet.enable.dictionary#{name}": "false" for name in BAR_VALUES + DAILY_MEASURES}
+
 
 class Warehouse:
     """Reads and writes the tables under `root`, each at `<root>/<layer>/<name>`."""
@@ -32,15 +36,18 @@ class Warehouse:
         return bool(Folder(self.spark, self.path(table)).names())
 
     def read(self, table: Table) -> DataFrame:
-        return self._scan(table).drop(MONTH)
+        return self.spark.read.schema(table.ddl).parquet(self.path(table)).drop(MONTH)
 
-    def read_months(self, table: Table, months: Collection[int]) -> DataFrame:
-        """Only the given months (yyyymm) of a partitioned table; other files are not opened."""
-        return self._scan(table).where(_month_in(months)).drop(MONTH)
+    def read_months(self, table: Table, months: Container[int]) -> DataFrame:
+        """Only the given months (yyyymm) of a partitioned table; no others are even listed."""
+        folder = Folder(self.spark, self.path(table))
+        stored = [name.partition("=")[2] for name in folder.names() if name.startswith(MONTH)]
+        paths = [f"{folder.path}/{MONTH}={month}" for month in stored if int(month) in months]
+        return self.spark.read.schema(table.ddl).parquet(*paths) if paths else self._no_rows(table)
 
     def read_since(self, table: Table, day: date) -> DataFrame:
         """Only the months of a partitioned table from the one that holds `day` onwards."""
-        return self._scan(table).where(F.col(MONTH) >= day.year * 100 + day.month).drop(MONTH)
+        return self.read_months(table, range(day.year * 100 + day.month, sys.maxsize))
 
     def prepare(self, *tables: Table) -> None:
         """Ready tables for a job: finish an interrupted rewrite, and start missing ones empty."""
@@ -52,8 +59,7 @@ class Warehouse:
         """Store the table's schema in a file without rows, unless the table has been written."""
         if not self.holds(table):
             path = f"{self.path(table)}/{MONTH}=0" if table.month else self.path(table)
-            nothing = self.spark.range(0).select([F.lit(None).alias(c) for c in table.columns])
-            table.conform(nothing).write.mode("append").parquet(path)
+            self._no_rows(table).write.mode("append").parquet(path)
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Replace a whole table by rows that can be derived again from other tables."""
@@ -65,7 +71,7 @@ class Warehouse:
         The rows are saved beside the table first, so a stop at any moment loses nothing: either
         the table is untouched, or the next `prepare` completes it from the saved copy.
         """
-        self._rewrites(table).run(lambda at: _laid_out(table, rows).write.parquet(f"{at}/rows"))
+        self._rewrite(table, _laid_out(table, rows))
 
     def replace_groups(self, table: Table, groups: DataFrame, rows: DataFrame) -> None:
         """In an unpartitioned table, put `rows` in place of all that match a row of `groups`."""
@@ -97,8 +103,7 @@ class Warehouse:
         updated = [month for month, found in has_updates.items() if found]
         if updated:
             incoming = table.conform(changes.where(_month_in(updated)))
-            kept = self.read_months(table, updated).join(incoming, table.key, "left_anti")
-            self.rewrite(table, kept.unionByName(incoming))
+            self._rewrite(table, _overlaid(table, self.read_months(table, updated), incoming))
         if len(updated) < len(has_updates):
             self.append(table, changes.where(~_month_in(updated)))
 
@@ -110,14 +115,18 @@ class Warehouse:
         """Where a stream records its progress."""
         return f"{self.root}/_streams/{name}"
 
-    def _scan(self, table: Table) -> DataFrame:
-        schema = f"{table.ddl}, {MONTH} int" if table.month else table.ddl
-        return self.spark.read.schema(schema).parquet(self.path(table))
+    def _no_rows(self, table: Table) -> DataFrame:
+        nulls = [f"NULL AS `{name}`" for name in table.columns]
+        return table.conform(self.spark.range(0).selectExpr(*nulls))
 
     def _write(self, table: Table, rows: DataFrame, mode: str, overwrite: str = "static") -> None:
-        writer = rows.write.mode(mode).option("partitionOverwriteMode", overwrite)
+        writer = rows.write.mode(mode).options(partitionOverwriteMode=overwrite, **_ENCODING)
         writer.parquet(self.path(table), partitionBy=MONTH if table.month else None)
 
+    def _rewrite(self, table: Table, laid_out: DataFrame) -> None:
+        writer = laid_out.write.options(**_ENCODING)
+        self._rewrites(table).run(lambda folder: writer.parquet(f"{folder}/rows"))
+
     def _rewrites(self, table: Table) -> RedoFolder:
         def publish(saved: str) -> None:
             schema = f"{table.ddl}, {MONTH} int" if table.month else table.ddl
@@ -147,3 +156,16 @@ def _laid_out(table: Table, rows: DataFrame) -> DataFrame:
         return rows
     by_month = rows.withColumn(MONTH, _month(table)).hint("rebalance", MONTH)
     return by_month.sortWithinPartitions(MONTH, *table.key)
+
+
+def _overlaid(table: Table, stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """`incoming` and the stored rows that they do not replace, laid out by the same one shuffle."""
+    both = stored.withColumn("_age", F.lit(1)).union(incoming.withColumn("_age", F.lit(0)))
+    newest_first = Window.partitionBy(MONTH, *table.key).orderBy("_age")
+    return (
+        both.withColumn(MONTH, _month(table))
+        .repartitionByRange(MONTH, table.key[0])
+        .withColumn("_replaced_by", F.lag("_age").over(newest_first))
+        .where("_replaced_by IS NULL")
+        .select(*table.columns, MONTH)
+    )

@@ -14,15 +14,14 @@ from pyspark.sql import functions as F
 
 from quotemill.operators.calendar import in_calendar
 from quotemill.operators.cube import cube_cells, roll_up
-from quotemill.operators.feed import valid_deliveries
+from quotemill.operators.feed import large_moves
 from quotemill.operators.funds import current_versions
 from quotemill.operators.ordering import leaders
-from quotemill.operators.staging import RETURN, daily_return, daily_returns, stage_prices
+from quotemill.operators.staging import RETURN, daily_returns, stage_prices
 from quotemill.operators.star import year_and_quarter
 from quotemill.plans.deliveries import upsert_deliveries
 from quotemill.sources.scratch import materialize
 from quotemill.sources.tables import (
-    BAR_KEY,
     CUBE_CELLS,
     DAILY_LEADERS,
     FUNDS,
@@ -82,11 +81,9 @@ def stream_price_cube(
         publish()
 
     warehouse.prepare(PRICES, FUNDS, CUBE_CELLS)
-    is_counted_anew = recount or not warehouse.holds(CUBE_CELLS)
-    if is_counted_anew:
+    if recount or not warehouse.holds(CUBE_CELLS):
         warehouse.rewrite(CUBE_CELLS, cells_of(warehouse.read(PRICES)))
-    if is_counted_anew or not warehouse.holds(PRICE_CUBE):
-        publish()
+    publish()
     run_stream(warehouse, PRICE_CUBE.name, feed, update, every)
 
 
@@ -98,20 +95,13 @@ def stream_move_alerts(
     The volatility report is fixed as it is stored when the stream starts. A delivery alerts once,
     and a later correction withdraws nothing.
     """
-    report = warehouse.read(VOLATILITY_RANKING).where("volatility_stddev > 0")
-    alerts = (
-        valid_deliveries(feed)
-        .where(F.col("price_date") > as_of)
-        .select("feed_id", *BAR_KEY, daily_return())
-        .join(materialize(report.select("symbol", "volatility_stddev")), "symbol")
-        .where(F.abs(RETURN) > multiple * F.col("volatility_stddev"))
-    )
+    report = materialize(warehouse.read(VOLATILITY_RANKING).select("symbol", "volatility_stddev"))
 
     def store(batch: DataFrame) -> None:
-        warehouse.insert_absent(MOVE_ALERTS, batch.distinct())
+        warehouse.insert_absent(MOVE_ALERTS, large_moves(batch, report, as_of, multiple))
 
     warehouse.prepare(MOVE_ALERTS)
-    run_stream(warehouse, MOVE_ALERTS.name, alerts, store, every)
+    run_stream(warehouse, MOVE_ALERTS.name, feed, store, every)
 
 
 def _whole_quarters(months: list[int]) -> set[int]:

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from quotemill import Warehouse, start_session
-from quotemill.operators.slicing import MIN_ROWS_SETTING
+from quotemill.operators.skew import MIN_ROWS_SETTING
 from tests.support.awkward import awkward_tables
 from tests.support.rows import configured, write_inputs
 

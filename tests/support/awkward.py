@@ -31,7 +31,8 @@ def awkward_tables(seed: int) -> dict[tables.Table, list[tuple]]:
         ],
         tables.DIM_ETF: _versions(chance),
         tables.ETF_METADATA: [
-            (symbol, *_attributes(chance)) for symbol in [*chance.sample(SYMBOLS, 20), "NEW", "NEWER"]
+            (symbol, *_attributes(chance))
+            for symbol in [*chance.sample(SYMBOLS, 20), "NEW", "NEWER"]
         ],
         tables.ETF_METADATA_LOG: _with_copies(chance, _observations(chance)),
         tables.MARKETS: [
@@ -74,7 +75,7 @@ def _prices(chance: random.Random) -> list[tuple]:
         days = [day for day in span if chance.random() < presence]
         if symbol == "SPY":
             days = [day for day in days if day not in (DAYS[0], DAYS[100], DAYS[101])]
-        for day in days + chance.sample(STRAY_DAYS, 2):
+        for day in days + (STRAY_DAYS[1::2] if is_regular else chance.sample(STRAY_DAYS, 2)):
             close = 100 + market[day] + noise * chance.choice([-1, 0, 0, 1])
             if symbol in ("SPY", "TWIN"):
                 rows.append(bar(symbol, day, 100 + market[day], 0 if day == DAYS[120] else 100))
@@ -109,7 +110,8 @@ def _versions(chance: random.Random) -> list[tuple]:
             flag = chance.choice([True, False, False, None])
             rows.append((next(keys), symbol, *_attributes(chance), *validity, flag))
         if symbol == "SPY" or chance.random() < 0.85:
-            rows.append((next(keys), symbol, *_attributes(chance), chance.choice(edges), None, True))
+            key, attributes = next(keys), _attributes(chance)
+            rows.append((key, symbol, *attributes, chance.choice(edges), None, True))
     return rows
 
 
@@ -131,13 +133,15 @@ def _feed(chance: random.Random, prices: list[tuple]) -> list[tuple]:
     for number in chance.sample(range(5000), 900):
         key = chance.choice([*SYMBOLS, "NEW"]), chance.choice(DAYS[-4:] + STRAY_DAYS)
         key = ("SPY", DAYS[-1]) if chance.random() < 0.35 else key
-        values = list(bar(*key, chance.choice([100, 101, 150]), chance.choice([100] * 9 + [0]))[:-1])
+        close, open_ = chance.choice([100, 101, 150]), chance.choice([100] * 9 + [0])
+        values = list(bar(*key, close, open_)[:-1])
         if chance.random() < 0.1:
             values = list(chance.choice(prices)[:-1])
         if chance.random() < 0.1:
             values[chance.randrange(7)] = None
         if chance.random() < 0.05:
-            values[chance.randrange(2, 6)] = price(chance.choice([10**8, -(10**8), "99999999.9999"]))
+            extreme = chance.choice([10**8, -(10**8), "99999999.9999"])
+            values[chance.randrange(2, 6)] = price(extreme)
         fetched_at = datetime(2024, 3, 10, 2, 30) - timedelta(days=chance.randrange(4))
         rows.append((2**62 + number, chance.randrange(4), *values, fetched_at))
     return rows

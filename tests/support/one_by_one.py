@@ -64,7 +64,8 @@ def load(payloads: list[tuple], prices: list[tuple], cursors: list[tuple]) -> Lo
         response = Response("skipped") if run in ended else read_response(http_status, body)
         status, inserted, updated = response.status, 0, 0
         if status == "ok":
-            new = {d: v for d, v in response.bars.items() if symbol not in cursor or d > cursor[symbol]}
+            since = cursor.get(symbol)
+            new = {day: bar for day, bar in response.bars.items() if not since or day > since}
             if response.has_bad_date or any(None in values for values in new.values()):
                 status, new = "invalid", {}
             for day, values in sorted(new.items()):

@@ -16,11 +16,12 @@ GOOD_FIELDS = {
 def series_body(days: Iterable[date], bad: Collection[date] = (), close: str = "11.0000") -> str:
     """A usable body with a bar on each of `days`; those in `bad` have an unreadable open."""
     series = {
-        day.isoformat(): {**GOOD_FIELDS, "4. close": close} | ({"1. open": "n/a"} if day in bad else {})
+        day.isoformat(): GOOD_FIELDS | {"1. open": "n/a" if day in bad else "10", "4. close": close}
         for day in sorted(days, reverse=True)
     }
     return json.dumps({"Meta Data": {"Note": "nested"}, "Time Series (Daily)": series})
 
 
 def request(run: str, number: int, symbol: str, minute: int, body: str | None, status: int = 200):
-    return (run, number, symbol, datetime(2024, 2, 16, 22) + timedelta(minutes=minute), status, body)
+    fetched_at = datetime(2024, 2, 16, 22) + timedelta(minutes=minute)
+    return (run, number, symbol, fetched_at, status, body)

@@ -58,7 +58,7 @@ def weekdays(last: date, count: int) -> list[date]:
 def bars_with_returns(symbol: str, days: Sequence[date], returns: Iterable[float]) -> list[tuple]:
     """One bar per return, in percent; a NaN leaves that day out."""
     pairs = zip(days, returns, strict=True)
-    return [bar(symbol, day, round(100 + value, 4)) for day, value in pairs if not math.isnan(value)]
+    return [bar(symbol, day, round(100 + gain, 4)) for day, gain in pairs if not math.isnan(gain)]
 
 
 def version(key: int, symbol: str, category: str = "Equity", index: str | None = None) -> tuple:
@@ -68,7 +68,8 @@ def version(key: int, symbol: str, category: str = "Equity", index: str | None =
 
 def arrow_table(table: Table, rows: Iterable[tuple]) -> pa.Table:
     schema = pa.schema([(name, _ARROW_TYPES[kind]) for name, kind in table.fields.items()])
-    return pa.Table.from_pylist([dict(zip(table.columns, row, strict=True)) for row in rows], schema)
+    records = [dict(zip(table.columns, row, strict=True)) for row in rows]
+    return pa.Table.from_pylist(records, schema)
 
 
 def frame(spark: SparkSession, table: Table, rows: Iterable[tuple]) -> DataFrame:
@@ -78,7 +79,8 @@ def frame(spark: SparkSession, table: Table, rows: Iterable[tuple]) -> DataFrame
 def write_inputs(folder: Path, contents: Mapping[Table, Iterable[tuple]]) -> str:
     """Write every input table into `folder`; those not given are empty."""
     for table in INPUT_TABLES:
-        pq.write_table(arrow_table(table, contents.get(table, [])), folder / f"{table.name}.parquet")
+        rows = arrow_table(table, contents.get(table, []))
+        pq.write_table(rows, folder / f"{table.name}.parquet")
     return str(folder)
 
 

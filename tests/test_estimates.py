@@ -58,7 +58,8 @@ def test_heavy_symbols(spark, folder):
 
 def test_heavy_symbols_among_more_symbols_than_the_sketch_holds(spark):
     feed = spark.range(200_000, numPartitions=12).selectExpr(
-        """CASE WHEN id % 100 = 1 THEN 'EDGE' WHEN id % 250 = 2 THEN 'LIGHT' WHEN id % 3 = 0 THEN 'SPY'
+        """CASE WHEN id % 100 = 1 THEN 'EDGE' WHEN id % 250 = 2 THEN 'LIGHT'
+           WHEN id % 3 = 0 THEN 'SPY'
            ELSE string(id) END AS symbol"""
     )
     assert_heavy(tuples(heavy_symbols(feed)), [symbol for (symbol,) in tuples(feed)])

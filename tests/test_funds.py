@@ -7,7 +7,7 @@ import pytest
 from quotemill.plans.funds import FundChanges, maintain_funds, replay_observations
 from quotemill.plans.setup import import_tables, init_warehouse
 from quotemill.queries import funds, jobs, streams
-from quotemill.queries.setting import read, warehouse_with
+from quotemill.queries.context import read, warehouse_with
 from quotemill.sources.tables import (
     CALENDAR,
     CURSORS,

@@ -79,7 +79,8 @@ def test_each_run_is_saved_by_the_one_before(spark):
             request(f"run-{run}", 2, f"S{run}", 2 * run + 1, series_body(DAYS)),
         ]
     assert {row[3] for row in assert_planned_one_by_one(spark, requests)} == {"ok"}
-    assert {row[3] for row in assert_planned_one_by_one(spark, requests[1:])} == {"invalid", "skipped"}
+    without_the_first = assert_planned_one_by_one(spark, requests[1:])
+    assert {row[3] for row in without_the_first} == {"invalid", "skipped"}
 
 
 def test_report_cursors_and_a_second_run(spark, warehouse, caplog):
@@ -98,7 +99,8 @@ def test_report_cursors_and_a_second_run(spark, warehouse, caplog):
 
     assert load_responses(warehouse, payloads) == report
     assert "broken at IVV (http_error)" in caplog.text
-    assert_same_rows(warehouse.read(CURSORS).drop("updated_at"), [("SPY", DAYS[-1]), ("VOO", DAYS[2])])
+    cursors = warehouse.read(CURSORS).drop("updated_at")
+    assert_same_rows(cursors, [("SPY", DAYS[-1]), ("VOO", DAYS[2])])
 
     before = {table: tuples(warehouse.read(table)) for table in (PRICES, CURSORS, LOAD_AUDIT)}
     assert load_responses(warehouse, payloads) == report

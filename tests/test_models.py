@@ -11,7 +11,7 @@ from quotemill.learning.category_model import held_out_accuracy, suggest_categor
 from quotemill.learning.volatility_forecast import forecast_errors, forecast_volatility
 from quotemill.learning.volatility_models import garch_volatility, volatility_regimes
 from quotemill.queries import models
-from quotemill.queries.setting import read
+from quotemill.queries.context import read
 from quotemill.queries.statements import statement
 from quotemill.sources.tables import DIM_ETF, ETF_PRICES
 from tests.support.panels import all_returns, recent_panel
@@ -60,7 +60,8 @@ def test_risk_clusters(spark, folder):
     means = points.groupby(found.cluster).mean().to_numpy()
     nearest = ((points.to_numpy()[:, None] - means) ** 2).sum(axis=2).argmin(axis=1) + 1
     assert len(means) == 5 and (nearest == found.cluster).mean() >= 0.9
-    assert cost(found.cluster) <= cost((found.volatility.rank(method="first") - 1) * 5 // len(found))
+    equal_groups = (found.volatility.rank(method="first") - 1) * 5 // len(found)
+    assert cost(found.cluster) <= cost(equal_groups)
 
 
 def test_suggested_categories_cover_the_right_funds(spark, folder):
@@ -143,6 +144,7 @@ def test_return_factors(spark, folder):
         shares = variances[::-1][:3] / panel.shape[1]
         for factor, share in enumerate(shares[shares >= 1e-6], start=1):
             loadings = axes[:, -factor] * np.sqrt(variances[-factor])
+            assert abs(loadings.sum()) > 1e-6, "the tables must leave no doubt about the sign"
             loadings *= np.sign(loadings.sum())
             expected += [(s, factor, x, share) for s, x in zip(panel, loadings, strict=True)]
     assert_same_rows(models.return_factors(spark, folder), expected)
@@ -158,7 +160,7 @@ def garch_outcome(returns: list[float], omega: float, alpha: float, beta: float)
 
 
 def test_garch_fits_are_consistent_and_beat_a_grid(spark, folder):
-    histories = {symbol: rows.value.tolist() for symbol, rows in all_returns(folder).groupby("symbol")}
+    histories = {s: rows.value.tolist() for s, rows in all_returns(folder).groupby("symbol")}
     histories = {symbol: own for symbol, own in histories.items() if len(own) >= 100 and any(own)}
     found = tuples(models.garch_volatility(spark, folder))
 

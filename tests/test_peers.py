@@ -9,7 +9,7 @@ import pytest
 from quotemill.operators.nearest_peers import nearest_peers
 from quotemill.operators.peers import correlation_groups, index_peer_correlation
 from quotemill.queries import peers
-from quotemill.queries.setting import read
+from quotemill.queries.context import read
 from quotemill.queries.statements import statement
 from quotemill.sources.tables import DIM_ETF, ETF_PRICES
 from tests.support.panels import recent_panel
@@ -64,7 +64,8 @@ def assert_nearly_the_best(found: pd.DataFrame, panel: pd.DataFrame) -> None:
 
 
 def test_nearest_peers(spark, folder):
-    assert_nearly_the_best(peers.approx_nearest_peers(spark, folder).toPandas(), recent_panel(folder))
+    found = peers.approx_nearest_peers(spark, folder).toPandas()
+    assert_nearly_the_best(found, recent_panel(folder))
 
 
 def test_nearest_peers_among_many_cells(spark, tmp_path):

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from quotemill.operators import cube, reports, responses
 from quotemill.queries import analytics, checks, loading, marts
-from quotemill.queries.setting import derive_fact, read, read_star, warehouse_with
+from quotemill.queries.context import derive_fact, read, read_star, warehouse_with
 from quotemill.sources.tables import API_PAYLOADS, PRICES
 
 pytestmark = pytest.mark.usefixtures("cluster_like")
@@ -71,9 +71,9 @@ def test_the_cube_copies_cells_and_not_bars(spark, realistic, plan_of):
     assert "HashAggregate" in tree.split("Expand")[1]
 
 
-def test_recent_months_prune_the_stored_table(spark, awkward, plan_of):
-    plan = plan_of(warehouse_with(spark, awkward, PRICES).read_since(PRICES, AS_OF))
-    assert re.search(r"PartitionFilters: .*>= 202402", plan)
+def test_a_look_back_lists_only_recent_months(spark, awkward):
+    files = warehouse_with(spark, awkward, PRICES).read_since(PRICES, AS_OF).inputFiles()
+    assert min(re.search(r"month=(\d+)", path)[1] for path in files) == "202402"
 
 
 def test_each_level_of_a_response_is_parsed_once(spark, realistic, plan_of):

@@ -23,7 +23,7 @@ from quotemill.sources.seeds import default_funds
 from tests.support.rows import bar, bars_with_returns, frame, tuples
 
 AS_OF = date(2024, 1, 28)
-DAYS = [date(2023, 12, 28), date(2023, 12, 29), date(2024, 1, 2), date(2024, 1, 3), date(2024, 1, 4)]
+DAYS = [date(2023, 12, day) for day in (28, 29)] + [date(2024, 1, day) for day in (2, 3, 4)]
 RETURNS = {
     "SPY": [1, -1, 2, 0, -2],
     "QQQ": [3, -3, 2, 2, -1],
@@ -108,7 +108,9 @@ def test_dashboards_and_sql_read_the_stored_tables(panel):
     assert "SPY 1.7078 1.0000 0.010101 Benchmark" in served["risk_vs_correlation"]
     assert sorted(served["best_fund_per_quarter"]) == ["2023 4 IVV 2 0.5000", "2024 1 QQQ 3 1.0000"]
 
-    question = "SELECT count(*) FROM stage_prices JOIN dim_date ON price_date = full_date WHERE week = 1"
+    question = """
+        SELECT count(*) FROM stage_prices JOIN dim_date ON price_date = full_date WHERE week = 1
+    """
     assert lines(ask_warehouse(panel, question)) == ["15"]
 
 
@@ -166,7 +168,8 @@ def test_a_correlation_on_a_bound_gets_the_lower_label(spark):
 @pytest.mark.parametrize(("decay", "count"), [(0.94, 17_000), (0.01, 400)])
 def test_fading_variance_over_histories_of_several_stretches(spark, decay, count):
     returns = np.random.default_rng(1).normal(size=count).round(4)
-    prices = frame(spark, tables.ETF_PRICES, bars_with_returns("A", consecutive_days(count), returns))
+    bars = bars_with_returns("A", consecutive_days(count), returns)
+    prices = frame(spark, tables.ETF_PRICES, bars)
     variances = [returns[0] ** 2]
     for value in returns[1:]:
         variances.append(decay * variances[-1] + (1 - decay) * value**2)

@@ -7,7 +7,7 @@ import pytest
 from quotemill import Warehouse
 from quotemill.plans.deliveries import backfill_fact
 from quotemill.plans.refresh import LoadFailed, refresh_warehouse
-from quotemill.queries.setting import BACKFILLED_AT, read, warehouse_with
+from quotemill.queries.context import BACKFILLED_AT, read, warehouse_with
 from quotemill.queries.statements import statement
 from quotemill.sources.tables import (
     API_PAYLOADS,
@@ -96,6 +96,7 @@ def test_backfill_stopped_at_every_table_in_turn(spark, awkward, when):
     prices = ETF_PRICES.conform(warehouse.read(PRICES))
     assert_same_rows(prices, run_sql(awkward, statement("upsert_prices")))
     assert_same_rows(warehouse.read(FACT), run_sql(awkward, statement("backfill_fact")))
-    invalid = f"SELECT feed_id FROM price_feed EXCEPT SELECT feed_id FROM ({statement('valid_feed')})"
+    valid = statement("valid_feed")
+    invalid = f"SELECT feed_id FROM price_feed EXCEPT SELECT feed_id FROM ({valid})"
     rejected = warehouse.read(REJECTED_DELIVERIES).where("reason != ''")
     assert_same_rows(rejected.select("feed_id"), run_sql(awkward, invalid))

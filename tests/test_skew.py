@@ -1,4 +1,4 @@
-"""Sliced ranks and scans must equal plain windows, and must really spread a heavy group."""
+"""Sliced windows and salted joins must equal plain ones, and must really spread a heavy group."""
 
 import random
 
@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from quotemill.operators.components import connected_components
 from quotemill.operators.ordering import leaders, with_new_keys
-from quotemill.operators.slicing import Slicing, highest, lowest, total
+from quotemill.operators.skew import Salting
+from quotemill.operators.slicing import Slicing, following, previous, total_after, total_before
 from tests.support.rows import assert_same_rows, tuples
 
 pytestmark = pytest.mark.usefixtures("cluster_like")
@@ -38,17 +39,17 @@ def test_rank(skewed, keys, descending):
 
 
 def test_scan(skewed):
-    position, value = F.col("id") % 5, F.col("value")
+    position, value = F.col("id") % 5, F.hash("id")
     found = Slicing.measure(skewed, ["key"], position, F.col("id")).scan(
-        skewed, before={"sum": total(value), "max": highest(value)}, after={"min": lowest(value)}
+        skewed, a=previous(value), b=following(value), c=total_before(value), d=total_after(value)
     )
     ordered = Window.partitionBy("key").orderBy(position, "id")
-    before = ordered.rowsBetween(Window.unboundedPreceding, -1)
     expected = skewed.select(
         "*",
-        F.coalesce(F.sum(value).over(before), F.lit(0)),
-        F.max(value).over(before),
-        F.min(value).over(ordered.rowsBetween(1, Window.unboundedFollowing)),
+        F.lag(value).over(ordered),
+        F.lead(value).over(ordered),
+        F.zeroifnull(F.sum(value).over(ordered.rowsBetween(Window.unboundedPreceding, -1))),
+        F.zeroifnull(F.sum(value).over(ordered.rowsBetween(1, Window.unboundedFollowing))),
     )
     assert_same_rows(found, expected)
 
@@ -60,7 +61,18 @@ def test_no_slice_is_much_larger_than_a_fair_share_even_if_all_rows_tie(skewed,
     sizes = rows.where(slicing.is_heavy).groupBy("key", slicing.slice_number).count().collect()
 
     assert sum(size["count"] for size in sizes) >= ROWS / 2
-    assert max(size["count"] for size in sizes) < 1.7 * ROWS / 8
+    assert max(size["count"] for size in sizes) < ROWS / 16
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
+def test_salted_join(spark, skewed, how):
+    lookup = spark.range(120).selectExpr("id % 60 AS key", "id * 3 AS bound")
+    salting = Salting.measure(skewed, ["key"], ["id"])
+    matches = (skewed.key == lookup.key) & (skewed.value > lookup.bound)
+    expected = skewed.join(lookup, matches, how).drop(lookup.key)
+
+    assert salting.pieces >= 8
+    assert_same_rows(salting.join(skewed, lookup, how, "value > bound"), expected)
 
 
 def test_new_keys_are_consecutive_above_the_old(spark, skewed):

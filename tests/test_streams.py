@@ -12,7 +12,7 @@ from pyspark.errors import StreamingQueryException
 
 from quotemill import Warehouse
 from quotemill.queries import marts
-from quotemill.queries.setting import warehouse_with
+from quotemill.queries.context import warehouse_with
 from quotemill.queries.statements import statement
 from quotemill.sources import tables
 from quotemill.sources.inputs import stream_input
@@ -39,13 +39,14 @@ class Landing:
         self.job(self.warehouse, stream_input(spark, self.table, pattern, files_per_batch=1))
 
     def run_roughly(self, rows: list[tuple], crash_at: tables.Table) -> None:
-        """Land a third and run; land the rest with repeats, crash in a write, and run again."""
+        """Land a third and run; land the rest with repeats, crash in a batch, and run again."""
+        writes_at_start = 1 if crash_at is tables.PRICE_CUBE else 0
         third = len(rows) // 3
         self.land(rows[:third])
         self.run()
         self.land(rows[third : 2 * third])
         self.land(rows[2 * third :] + rows[: 2 * third : 5])
-        with stop_at_write(self.warehouse.path(crash_at).__eq__, "during"):
+        with stop_at_write(self.warehouse.path(crash_at).__eq__, "during", writes_at_start):
             with pytest.raises(StreamingQueryException, match="Stopped"):
                 self.run()
         self.run()
@@ -107,7 +108,8 @@ def test_move_alerts(spark, realistic, warehouse, tmp_path):
     job = partial(deliveries.stream_move_alerts, as_of=date(2024, 2, 15))
     landing = Landing(warehouse, tables.PRICE_FEED, tmp_path, job)
     landing.run_roughly(read_rows(realistic, tables.PRICE_FEED), crash_at=tables.MOVE_ALERTS)
-    assert_same_rows(warehouse.read(tables.MOVE_ALERTS), run_sql(realistic, statement("move_alerts")))
+    expected = run_sql(realistic, statement("move_alerts"))
+    assert_same_rows(warehouse.read(tables.MOVE_ALERTS), expected)
 
 
 def test_corrections_unseat_leaders_and_can_empty_a_day(warehouse, tmp_path):

@@ -8,7 +8,7 @@ import pytest
 
 from quotemill.cli import main
 from quotemill.operators.quality import fact_constraints, quality_report
-from quotemill.queries.setting import read
+from quotemill.queries.context import read
 from quotemill.sources import tables
 from quotemill.sources.inputs import read_input
 from quotemill.sources.scratch import CHECKPOINT_SETTING, scratch_folder, shared_folder
@@ -56,7 +56,8 @@ def test_checks_find_faults_that_sound_tables_never_have(spark, awkward):
         [(20240102, 999, 4), (20240102, 999, 4), (19990101, None, 1)],
         "date_key int, etf_key long, market_key long",
     )
-    staged = frame(spark, tables.ETF_PRICES, [(None,) * 8, bar("?", JANUARY, 1), bar("?", MARCH, 1)])
+    unlisted = [bar("?", JANUARY, 1), bar("?", MARCH, 1)]
+    staged = frame(spark, tables.ETF_PRICES, [(None,) * 8, *unlisted])
     listed, *dimensions = read(
         spark, awkward, tables.ETF_METADATA, tables.CALENDAR, tables.DIM_ETF, tables.MARKETS
     )
@@ -66,7 +67,7 @@ def test_checks_find_faults_that_sound_tables_never_have(spark, awkward):
     nulls = ["symbol", "price_date", "open", "close", "volume", "etf_key"]
     assert set(failed) == {("not_null", column, 1) for column in nulls} | {
         ("accepted_values", "symbol", 1),
-        ("unique", "date_key,etf_key", 1),
+        ("unique", "etf_key,date_key", 1),
         ("foreign_key", "date_key", 1),
         ("foreign_key", "etf_key", 2),
         ("foreign_key", "market_key", 1),
