@@ -29,9 +29,10 @@ def init_warehouse(
 
 
 def import_tables(warehouse: Warehouse, contents: Mapping[Table, DataFrame]) -> None:
-    """Replace each of the given tables by the given rows, as when moving from another system."""
-    warehouse.prepare(*contents)
-    side_by_side(warehouse.spark, *[partial(warehouse.replace, *item) for item in contents.items()])
+    """Start tables out with the given rows, as when moving from another system."""
+    if written := [table.name for table in contents if warehouse.holds(table)]:
+        raise ValueError(f"An import never replaces a table, and these exist: {written}")
+    side_by_side(warehouse.spark, *[partial(warehouse.append, *item) for item in contents.items()])
 
 
 def seed_calendar(warehouse: Warehouse) -> None:
