@@ -11,6 +11,9 @@ def after_cursor(feed: DataFrame, cursors: DataFrame) -> DataFrame:
     """The distinct deliveries dated after their symbol's cursor; all, for a symbol without one."""
     by_symbol = Salting.measure(feed, ["symbol"], ["feed_id"])
     dated = feed.dropna(subset=BAR_KEY)
+    if by_symbol.is_hot is not None:
+        # Copies share their salt, so a flood of them has to be merged before the join.
+        dated = dated.where(by_symbol.is_hot).distinct().union(dated.where(~by_symbol.is_hot))
     return by_symbol.join(dated, cursors, "left_anti", "price_date <= last_loaded_date").distinct()
 
 

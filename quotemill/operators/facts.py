@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotemill.functions.dates import timestamp_literal
+from quotemill.operators.skew import Salting
 from quotemill.sources.tables import FACT
 
 MARKET_PATTERN = "%nyse%"
@@ -30,7 +31,8 @@ def build_fact(
     if point_in_time:
         keyed = dated.join(version_spans(dimension), "symbol").where(within_span())
     else:
-        keyed = dated.join(dimension.select("symbol", "etf_key"), "symbol")
+        versions = dimension.select("symbol", "etf_key")
+        keyed = Salting.measure(versions, ["symbol"], ["etf_key"]).join(versions, dated)
 
     market_key = markets.where(F.col("market_code").ilike(market_pattern)).agg(F.min("market_key"))
     fact = keyed.withColumns(

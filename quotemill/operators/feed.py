@@ -97,9 +97,8 @@ def large_moves(feed: DataFrame, report: DataFrame, as_of: date, multiple: int =
     limits = report.where("volatility_stddev > 0").select("symbol", "volatility_stddev")
     return (
         Salting.measure(feed, ["symbol"], ["feed_id"])
-        .join(moves.select("feed_id", *BAR_KEY, daily_return()), limits)
+        .join(moves.select("feed_id", *BAR_KEY, daily_return()).distinct(), limits)
         .where(F.abs(RETURN) > multiple * F.col("volatility_stddev"))
-        .distinct()
     )
 
 

@@ -31,22 +31,26 @@ WITH current_funds AS (
     GROUP BY symbol
 ),
 fund_weekdays AS (
-    SELECT etf_key, market_key, day_of_week,
+    SELECT /*+ BROADCAST(dim_date) */ etf_key, market_key, day_of_week,
            count(*) AS bars,
            sum(CAST(volume AS DECIMAL(38, 0))) AS volume,
            sum(daily_change_pct) AS return_total,
            count(daily_change_pct) AS return_count
     FROM fact_prices JOIN dim_date USING (date_key)
     GROUP BY ALL
+),
+profile AS (
+    SELECT category, day_of_week, market_key,
+           sum(bars) AS bar_count,
+           count(*) AS funds,
+           sum(volume) AS total_volume,
+           try_divide(sum(return_total)::DECIMAL(28, 4), sum(return_count)) AS avg_return_pct
+    FROM fund_weekdays JOIN current_funds USING (etf_key)
+    GROUP BY ALL
 )
-SELECT category, day_of_week, market_code,
-       sum(bars) AS bar_count,
-       count(*) AS funds,
-       sum(volume) AS total_volume,
-       try_divide(sum(return_total)::DECIMAL(28, 4), sum(return_count))::DECIMAL(18, 4)
-           AS avg_return_pct
-FROM fund_weekdays JOIN current_funds USING (etf_key) JOIN dim_market USING (market_key)
-GROUP BY ALL
+SELECT category, day_of_week, market_code, bar_count, funds, total_volume,
+       avg_return_pct::DECIMAL(18, 4)
+FROM profile JOIN dim_market USING (market_key)
 """
 
 
