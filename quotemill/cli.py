@@ -60,7 +60,7 @@ def _init(warehouse: Warehouse, options: Options) -> None:
 
 
 def _import(warehouse: Warehouse, options: Options) -> None:
-    """Replace a table by an export from another system."""
+    """Start a table out with an export from another system."""
     table = _IMPORTABLE[options.table]
     import_tables(warehouse, {table: _read(warehouse, options, table.as_exported())})
 

@@ -6,14 +6,11 @@ equals only null. Old keys never change; new keys lie above all of them.
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.functions.dates import epoch_microseconds
 from quotemill.operators.calendar import CALENDAR_START
 from quotemill.operators.ordering import with_new_keys
-from quotemill.operators.skew import Salting
-from quotemill.operators.slicing import Slicing, following, previous
 from quotemill.sources.scratch import materialize
 from quotemill.sources.tables import FUND_ATTRIBUTES, FUNDS
 
@@ -57,7 +54,7 @@ def apply_changes(dimension: DataFrame, diff: DataFrame, effective: date) -> Dat
     """The dimension after a `diff_fund_list`: changed versions closed, and successors opened."""
     changes = diff.where(F.col("change_type") != UNCHANGED)
     endings = changes.select(F.col("current_key").alias("etf_key"), F.lit(effective).alias("ends"))
-    return _closed(dimension, endings).unionByName(_opened(changes, dimension, effective))
+    return closed_versions(dimension, endings).unionByName(_opened(changes, dimension, effective))
 
 
 def missing_funds(
@@ -69,61 +66,7 @@ def missing_funds(
     return _opened(absent, dimension, valid_from)
 
 
-def observed_versions(starting: DataFrame, log: DataFrame) -> DataFrame:
-    """The versions, still without keys, that dated observations add to the `starting` versions.
-
-    Observations count once each, in order of time and entry number. One opens a version when it
-    differs from the one before it, or, being a fund's first, from the starting version.
-    """
-    attributes = F.struct(*FUND_ATTRIBUTES)
-    slicing = Slicing.measure(log, ["symbol"], *_observation_order())
-    entries = slicing.scan(log.distinct(), previous=previous(attributes))
-    differing = entries.where(~attributes.eqNullSafe(F.col("previous")))
-    changes = materialize(
-        Salting.measure(log, ["symbol"], ["entry_id"])
-        .join(differing, starting.select("symbol", attributes.alias("at_start")), "left")
-        .where(F.col("previous").isNotNull() | ~attributes.eqNullSafe(F.col("at_start")))
-        .select("entry_id", "symbol", "observed_at", *FUND_ATTRIBUTES)
-        .withColumn("valid_from", F.col("observed_at").cast("date"))
-    )
-    versions = slicing.scan(changes, valid_to=following(F.col("valid_from")))
-    return versions.withColumn("is_current", F.col("valid_to").isNull())
-
-
-def replay_history(dimension: DataFrame, log: DataFrame, starting: DataFrame) -> DataFrame:
-    """The dimension with the history of the funds in `log` rebuilt from all their observations.
-
-    `starting` holds the versions that were current before any observation. Versions left by an
-    earlier replay keep their keys if they survive, and vanish if a late observation has made them
-    redundant, so replaying a grown log gives what replaying it once would have given.
-    """
-    dimension = FUNDS.conform(dimension)
-    versions = observed_versions(starting, log)
-    known = dimension.where(F.col("entry_id").isNotNull()).select("entry_id", "etf_key")
-    versions = materialize(versions.join(known, "entry_id", "left"))
-
-    unkeyed = versions.where(F.col("etf_key").isNull()).drop("etf_key")
-    added = with_new_keys(unkeyed, dimension, "etf_key", *_observation_order())
-    survivors = versions.where(F.col("etf_key").isNotNull())
-
-    first_changes = versions.groupBy("symbol").agg(F.min("valid_from").alias("ends"))
-    by_symbol = Salting.measure(dimension, ["symbol"], ["etf_key"])
-    untouched = by_symbol.join(dimension, first_changes, "left").where(
-        F.col("entry_id").isNull() | F.col("ends").isNull()
-    )
-    endings = starting.join(first_changes, "symbol").select("etf_key", "ends")
-    return (
-        _closed(untouched.drop("ends"), endings)
-        .unionByName(FUNDS.conform(survivors))
-        .unionByName(FUNDS.conform(added))
-    )
-
-
-def _observation_order() -> tuple[Column, Column]:
-    return epoch_microseconds(F.col("observed_at")), F.col("entry_id")
-
-
-def _closed(dimension: DataFrame, endings: DataFrame) -> DataFrame:
+def closed_versions(dimension: DataFrame, endings: DataFrame) -> DataFrame:
     """The dimension with the versions in `endings` closed on the date in their column `ends`."""
     closed = dimension.join(endings, "etf_key", "left").withColumns(
         {

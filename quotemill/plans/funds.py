@@ -1,7 +1,4 @@
-"""Jobs that keep the stored fund dimension.
-
-A fund's history should follow either the fund list or the log of observations, not both in turn.
-"""
+"""Jobs that keep the stored fund dimension."""
 
 import logging
 from datetime import date
@@ -11,10 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.operators import funds
+from quotemill.operators.fund_history import first_sightings, replay_history
 from quotemill.operators.skew import Salting
 from quotemill.session import side_by_side
 from quotemill.sources.scratch import materialize
-from quotemill.sources.tables import FUND_OBSERVATIONS, FUNDS, STARTING_VERSIONS
+from quotemill.sources.tables import FIRST_SIGHTINGS, FUND_OBSERVATIONS, FUNDS
 from quotemill.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -54,17 +52,16 @@ def replay_observations(warehouse: Warehouse, observations: DataFrame) -> None:
     All observations are kept, with the version from which each fund started. One that arrives
     late can therefore take its place in the history, and one that arrives again changes nothing.
     """
-    warehouse.prepare(FUNDS, FUND_OBSERVATIONS, STARTING_VERSIONS)
+    warehouse.prepare(FUNDS, FUND_OBSERVATIONS, FIRST_SIGHTINGS)
     dimension, observed = warehouse.read(FUNDS), observations.select("symbol").distinct()
-    starts = funds.current_versions(dimension.where("entry_id IS NULL")).join(observed, "symbol")
     side_by_side(
         warehouse.spark,
-        lambda: warehouse.insert_absent(STARTING_VERSIONS, starts),
+        lambda: warehouse.insert_absent(FIRST_SIGHTINGS, first_sightings(dimension, observed)),
         lambda: warehouse.insert_absent(FUND_OBSERVATIONS, observations.distinct()),
     )
-    kept, starting = warehouse.read(FUND_OBSERVATIONS), warehouse.read(STARTING_VERSIONS)
+    kept = warehouse.read(FUND_OBSERVATIONS)
     history = materialize(Salting.measure(kept, ["symbol"], ["entry_id"]).join(kept, observed))
-    warehouse.rewrite(FUNDS, funds.replay_history(dimension, history, starting))
+    warehouse.rewrite(FUNDS, replay_history(dimension, history, warehouse.read(FIRST_SIGHTINGS)))
 
 
 def _refuse_repeated_symbols(fund_list: DataFrame) -> None:

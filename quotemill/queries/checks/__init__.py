@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quotemill.operators import quality, sessions
+from quotemill.operators import anomalies, quality, sessions
 from quotemill.operators.cursors import reconcile_cursors
 from quotemill.operators.staging import stage_prices
 from quotemill.plans.marts import run_checks
@@ -73,3 +73,13 @@ def reconcile_watermarks(spark: SparkSession, folder: str) -> DataFrame:
 def missing_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """The gaps in each fund's history, as date ranges to backfill."""
     return sessions.missing_sessions(*read(spark, folder, ETF_PRICES))
+
+
+def suspected_splits(spark: SparkSession, folder: str) -> DataFrame:
+    """Overnight jumps that look like share splits, and so distort returns and drawdowns."""
+    return anomalies.suspected_splits(*read(spark, folder, ETF_PRICES))
+
+
+def check_copied_bars(spark: SparkSession, folder: str) -> DataFrame:
+    """Funds with 20 or more bars whose prices equal another fund's."""
+    return anomalies.copied_bars(*read(spark, folder, ETF_PRICES))

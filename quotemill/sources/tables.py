@@ -318,8 +318,11 @@ CUBE_CELLS = Table(
     },
     ["symbol", "year", "quarter"],
 )
-STARTING_VERSIONS = Table(
-    "state", "starting_versions", {"etf_key": "bigint", **ETF_METADATA.fields}, ["symbol"]
+FIRST_SIGHTINGS = Table(
+    "state",
+    "first_sightings",
+    {"symbol": "string", "current_key": "bigint", "highest_key": "bigint"},
+    ["symbol"],
 )
 PLANNED_BARS = Table("state", "planned_bars", {**_REQUEST, **ETF_PRICES.fields}, BAR_KEY)
 

@@ -3,6 +3,7 @@
 One job at a time may write a given table. Any Parquet reader can read the tables between jobs.
 """
 
+import hashlib
 import sys
 from collections.abc import Collection, Container
 from datetime import date
@@ -107,6 +108,14 @@ class Warehouse:
         if len(updated) < len(has_updates):
             self.append(table, changes.where(~_month_in(updated)))
 
+    def mark_in_step(self, table: Table, source: Table) -> None:
+        """Note, until either table is next written, that `table` reflects `source`."""
+        Folder(self.spark, self.path(table)).mark(self._step_marker(source))
+
+    def is_in_step(self, table: Table, source: Table) -> bool:
+        markers = Folder(self.spark, self.path(table)).names()
+        return bool(markers) and self._step_marker(source) in markers
+
     def redo_folder(self, name: str) -> Folder:
         """Where changes of one kind wait while they are applied."""
         return Folder(self.spark, f"{self.root}/_redo/{name}")
@@ -115,6 +124,11 @@ class Warehouse:
         """Where a stream records its progress."""
         return f"{self.root}/_streams/{name}"
 
+    def _step_marker(self, source: Table) -> str:
+        # Spark names the files of each write anew, so their names identify the contents.
+        files = "\n".join(sorted(self.read(source).inputFiles()))
+        return f"_IN_STEP_{hashlib.sha256(files.encode()).hexdigest()}"
+
     def _no_rows(self, table: Table) -> DataFrame:
         nulls = [f"NULL AS `{name}`" for name in table.columns]
         return table.conform(self.spark.range(0).selectExpr(*nulls))

@@ -56,13 +56,11 @@ def stream_daily_leaders(
     run_stream(warehouse, DAILY_LEADERS.name, feed, update, every)
 
 
-def stream_price_cube(
-    warehouse: Warehouse, feed: DataFrame, every: str | None = None, recount: bool = False
-) -> None:
+def stream_price_cube(warehouse: Warehouse, feed: DataFrame, every: str | None = None) -> None:
     """Keep the cube equal to one built from the stored prices, through per-fund quarterly cells.
 
-    The cells are counted from all stored bars on the first start. Pass `recount` to do that again
-    after another job has changed the prices.
+    All cells are counted only on the first start, and on one that finds the prices changed since
+    the last finished batch.
     """
 
     def cells_of(bars: DataFrame) -> DataFrame:
@@ -78,11 +76,13 @@ def stream_price_cube(
         bars = warehouse.read_months(PRICES, _whole_quarters(months_of(PRICES, delivered)))
         cells = cells_of(bars).join(touched, CUBE_CELLS.key, "left_semi")
         warehouse.replace_groups(CUBE_CELLS, touched, cells)
+        warehouse.mark_in_step(CUBE_CELLS, PRICES)
         publish()
 
     warehouse.prepare(PRICES, FUNDS, CUBE_CELLS)
-    if recount or not warehouse.holds(CUBE_CELLS):
+    if not warehouse.is_in_step(CUBE_CELLS, PRICES):
         warehouse.rewrite(CUBE_CELLS, cells_of(warehouse.read(PRICES)))
+        warehouse.mark_in_step(CUBE_CELLS, PRICES)
     publish()
     run_stream(warehouse, PRICE_CUBE.name, feed, update, every)
 

@@ -1,9 +1,10 @@
 """Maintenance of the versioned fund dimension."""
 
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 
+from quotemill.operators.quality import version_problems
 from quotemill.plans.funds import FundChanges, maintain_funds, replay_observations
 from quotemill.plans.setup import import_tables, init_warehouse
 from quotemill.queries import funds, jobs, streams
@@ -63,6 +64,28 @@ def test_replaying_again_changes_nothing(spark, awkward):
     assert_same_rows(warehouse.read(FUNDS), once)
 
 
+def test_the_fund_list_and_the_log_can_take_turns(spark, warehouse):
+    def observe(entry: int, day: int, category: str) -> None:
+        rows = [
+            (entry + 100 * n, symbol, datetime(2024, 2, day), *version(0, symbol, category)[2:6])
+            for n, symbol in enumerate(["OLD", "NEW"])
+        ]
+        replay_observations(warehouse, frame(spark, ETF_METADATA_LOG, rows))
+
+    import_tables(warehouse, {FUNDS: frame(spark, DIM_ETF, [version(7, "OLD")])})
+    observe(1, 10, "Observed")
+    listed = [version(0, symbol, "Listed")[1:6] for symbol in ("OLD", "NEW")]
+    maintain_funds(warehouse, frame(spark, ETF_METADATA, listed), EFFECTIVE)
+    observe(2, 25, "Observed")
+    observe(3, 12, "Too late")
+    observe(4, 20, "Late")
+
+    dimension = warehouse.read(FUNDS)
+    assert version_problems(dimension).isEmpty()
+    since = dimension.where("category != 'Equity'").selectExpr("day(valid_from)", "category")
+    assert_same_rows(since, [(10, "Observed"), (16, "Listed"), (20, "Late"), (25, "Observed")] * 2)
+
+
 def test_changes_are_counted_and_a_second_change_that_day_leaves_an_empty_version(spark, warehouse):
     import_tables(warehouse, {FUNDS: frame(spark, DIM_ETF, [version(7, "A"), version(3, "GONE")])})
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from quotemill import Warehouse
 from quotemill.functions.moments import Moments
 from quotemill.operators import volatility
+from quotemill.operators.anomalies import suspected_splits
 from quotemill.operators.cube import cube_slice
 from quotemill.operators.reports import correlation_label
 from quotemill.operators.staging import stage_prices
@@ -187,3 +188,11 @@ def test_exactly_four_deviations_is_not_beyond_four(spark):
 
     assert volatility.clipped_volatility(prices).where("dropped > 0").isEmpty()
     assert lines(volatility.unusual_moves(prices).select("symbol")) == ["C"]
+
+
+def test_splits_are_told_from_bad_ticks_and_crashes(spark):
+    closes_and_opens = [(90, 91), (31, 30), (310, 31), (31, 31), (18, 18), (73, 72), (5, 0), (1, 1)]
+    days = consecutive_days(len(closes_and_opens))
+    bars = [bar("A", day, *pair) for day, pair in zip(days, closes_and_opens, strict=True)]
+    found = suspected_splits(frame(spark, tables.ETF_PRICES, bars)).orderBy("price_date")
+    assert tuples(found.select("price_date", "shares_per_share")) == [(days[1], 3), (days[5], 0.25)]

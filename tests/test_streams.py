@@ -18,7 +18,16 @@ from quotemill.sources import tables
 from quotemill.sources.inputs import stream_input
 from quotemill.streaming import deliveries, funds, responses
 from tests.support import one_by_one
-from tests.support.rows import arrow_table, assert_same_rows, bar, read_rows, run_sql, tuples
+from tests.support.rows import (
+    arrow_table,
+    assert_same_rows,
+    bar,
+    frame,
+    read_rows,
+    run_sql,
+    tuples,
+    version,
+)
 from tests.support.stops import stop_at_write
 
 
@@ -127,3 +136,15 @@ def test_corrections_unseat_leaders_and_can_empty_a_day(warehouse, tmp_path):
     assert leaders_after(stale, correction) == [(1, "B"), (2, "C"), (3, "D")]
     without_returns = [(30 + n, bar(symbol, day, 1, open_=0)) for n, symbol in enumerate("ABCD")]
     assert leaders_after(*without_returns) == []
+
+
+def test_the_cube_stream_notices_bars_that_another_job_stored(spark, warehouse, tmp_path):
+    warehouse.append(tables.FUNDS, frame(spark, tables.DIM_ETF, [version(1, "A")]))
+    landing = Landing(warehouse, tables.PRICE_FEED, tmp_path, deliveries.stream_price_cube)
+    landing.land([(1, 1, *bar("A", date(2024, 2, 16), 101))])
+    landing.run()
+    assert warehouse.is_in_step(tables.CUBE_CELLS, tables.PRICES)
+
+    warehouse.merge(tables.PRICES, frame(spark, tables.ETF_PRICES, [bar("A", date(2023, 5, 2), 9)]))
+    landing.run()
+    assert warehouse.read(tables.PRICE_CUBE).selectExpr("max(trading_days)").first() == (2,)
