@@ -8,14 +8,11 @@ become a double only in the last step, and they can be stored and added up again
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import Column, WindowSpec
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from quotemill.functions.decimals import TICKS_PER_UNIT, from_ticks, to_ticks
 
-# The relative error that a sum of up to a hundred doubles can have.
-_NOISE = 1e-14
-
 
 def _scatter(count: Column, sum_x: Column, sum_y: Column, sum_xy: Column) -> Column:
     """n·Σxy − Σx·Σy as a double, subtracted exactly whenever 38 digits can hold it."""
@@ -24,26 +21,11 @@ def _scatter(count: Column, sum_x: Column, sum_y: Column, sum_xy: Column) -> Col
     return F.coalesce(exact.cast("double"), rough)
 
 
-def _pearson(scatter_xy: Column, scatter_x: Column, scatter_y: Column) -> Column:
+def pearson(scatter_xy: Column, scatter_x: Column, scatter_y: Column) -> Column:
+    """Correlation from centred sums of products; null if a side has no scatter."""
     return F.try_divide(scatter_xy, F.sqrt(scatter_x * scatter_y))
 
 
-def sliding_correlation(x: Column, y: Column, frame: WindowSpec) -> Column:
-    """The correlation, over a window frame, of two columns of whole doubles that are null together.
-
-    Spark adds a sliding frame up anew for each row, so this uses plain sums of doubles. They are
-    exact for ordinary returns. Beyond those, a scatter within rounding noise counts as none.
-    """
-    count, sum_x, sum_y = F.count(x).over(frame), F.sum(x).over(frame), F.sum(y).over(frame)
-
-    def own_scatter(value: Column, total: Column) -> Column:
-        raw = count * F.sum(value * value).over(frame)
-        return F.when(total * total < raw * (1 - _NOISE), raw - total * total)
-
-    scatter = count * F.sum(x * y).over(frame) - sum_x * sum_y
-    return _pearson(scatter, own_scatter(x, sum_x), own_scatter(y, sum_y))
-
-
 @dataclass(frozen=True)
 class Moments:
     """Aggregates over the non-null values of one four-place decimal column."""
@@ -115,7 +97,7 @@ class PairMoments:
 
     def correlation(self) -> Column:
         """The Pearson correlation; null below two pairs or with a constant side."""
-        return _pearson(self.scatter(), self.x.scatter(), self.y.scatter())
+        return pearson(self.scatter(), self.x.scatter(), self.y.scatter())
 
     def slope(self) -> Column:
         """The slope of the least-squares line of y on x; null if x is constant."""

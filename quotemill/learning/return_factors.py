@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.kernels.correlation import unpack
-from quotemill.operators.benchmark import BENCHMARK, benchmark_series
+from quotemill.operators.benchmark import BENCHMARK
 from quotemill.operators.series import pack_series, varies
 from quotemill.operators.staging import daily_returns, recent
 from quotemill.sources.scratch import materialize
@@ -32,7 +32,8 @@ def return_factors(
     """
     returns = daily_returns(recent(prices, as_of, days))
     day = F.unix_date("price_date")
-    sessions = sorted(row[0] for row in benchmark_series(returns, benchmark).select(day).collect())
+    benchmark_days = returns.where(F.col("symbol") == benchmark).select(day)
+    sessions = sorted(row[0] for row in benchmark_days.collect())
     series = pack_series(returns.where(day.isin(sessions)))
     series = materialize(series.where((F.size("days") == len(sessions)) & varies()))
 

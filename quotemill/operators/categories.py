@@ -1,14 +1,15 @@
 """Results per fund category. One category may hold a third of all funds."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.functions.decimals import rounded_mean, whole_sum
 from quotemill.operators.calendar import in_calendar
 from quotemill.operators.facts import version_spans, within_span
 from quotemill.operators.funds import current_versions
-from quotemill.operators.ordering import median_of_counts
+from quotemill.operators.ordering import group_medians
 from quotemill.operators.series import compare_within_groups, pack_series
+from quotemill.operators.slicing import Slicing
 from quotemill.operators.staging import RETURN, stage_prices
 from quotemill.operators.star import Star, year_and_quarter
 from quotemill.sources.scratch import materialize
@@ -16,26 +17,15 @@ from quotemill.sources.scratch import materialize
 
 def category_daily_summary(star: Star) -> DataFrame:
     """Each category's day: funds that rose and fell, volume, median return and best fund."""
-    value, bars = F.col(RETURN), F.col("bars")
-    counts = materialize(
-        star.rows()
-        .groupBy("category", "price_date", RETURN)
-        .agg(
-            F.count("*").alias("bars"),
-            whole_sum("volume").alias("volume"),
-            F.min("symbol").alias("symbol"),
-        )
-    )
-    return median_of_counts(
-        counts,
-        ["category", "price_date"],
-        RETURN,
-        "bars",
-        F.sum(bars).alias("funds"),
-        F.sum(F.when(value > 0, bars).otherwise(0)).alias("rising"),
-        F.sum(F.when(value < 0, bars).otherwise(0)).alias("falling"),
-        F.sum("volume").alias("total_volume"),
-        F.max_by("symbol", value).alias("best_symbol"),
+    value = F.col(RETURN)
+    highest_then_lowest_symbol = F.when(value.isNotNull(), F.struct(-value, "symbol"))
+    return _daily_medians(
+        star,
+        F.count("*").alias("funds"),
+        F.count_if(value > 0).alias("rising"),
+        F.count_if(value < 0).alias("falling"),
+        whole_sum("volume").alias("total_volume"),
+        F.min(highest_then_lowest_symbol)["symbol"].alias("best_symbol"),
     ).select(
         "category",
         F.col("price_date").alias("full_date"),
@@ -50,10 +40,8 @@ def category_daily_summary(star: Star) -> DataFrame:
 
 def category_correlation_matrix(star: Star) -> DataFrame:
     """How strongly every two categories move together, by their funds' median return each day."""
-    keys = ["category", "price_date"]
-    counts = materialize(star.rows().where("open != 0").groupBy(*keys, RETURN).count())
     # Twice a median has four places again, and scale does not change a correlation.
-    medians = median_of_counts(counts, keys, RETURN, "count").select(
+    medians = _daily_medians(star).dropna().select(
         F.col("category").alias("symbol"), "price_date", (F.col("median") * 2).alias(RETURN)
     )
     series = materialize(pack_series(medians).withColumn("group", F.lit("all")))
@@ -95,3 +83,9 @@ def category_history_report(prices: DataFrame, dimension: DataFrame) -> DataFram
             F.sum(restated).alias("restated_bars"),
         )
     )
+
+
+def _daily_medians(star: Star, *others: Column) -> DataFrame:
+    """The `median` return per category and date. Slices are measured on the bars, before a join."""
+    by_date = Slicing.for_ranking(star.bars, ["price_date"], RETURN, star.fund_key)
+    return group_medians(star.rows(), by_date.also_by("category"), RETURN, *others)

@@ -104,15 +104,23 @@ def large_moves(feed: DataFrame, report: DataFrame, as_of: date, multiple: int =
 
 def bar_revisions(feed: DataFrame) -> DataFrame:
     """Each bar's history: one numbered row per unbroken run of deliveries with the same values."""
-    values, one = F.struct(*BAR_VALUES), F.lit(1)
-    columns = ["feed_id", *BAR_VALUES, "fetched_at"]
-    slicing = Slicing.measure(feed, BAR_KEY, F.col("feed_id"))
+    deliveries, number = valid_deliveries(feed).drop("batch_id"), F.col("feed_id")
+    slicing = Slicing.measure(feed, BAR_KEY, number)
+    is_heavy, whole = slicing.is_heavy, slicing.unsliced()
 
-    deliveries = slicing.scan(
-        valid_deliveries(feed).select(*BAR_KEY, *columns).distinct(),
-        previous=previous(values),
-        later=total_after(one),
-    )
+    # A bar with few deliveries needs one shuffle, after which its copies lie side by side.
+    light = deliveries if is_heavy is None else deliveries.where(~is_heavy)
+    light = whole.scan(light, before=previous(number)).where("before IS DISTINCT FROM feed_id")
+    if is_heavy is None:
+        return _revisions(light, whole)
+    heavy = materialize(deliveries.where(is_heavy).distinct())
+    return _revisions(light, whole).union(_revisions(heavy, slicing))
+
+
+def _revisions(deliveries: DataFrame, slicing: Slicing) -> DataFrame:
+    """Revisions of distinct deliveries, sized by how many deliveries follow each opening."""
+    values, one = F.struct(*BAR_VALUES), F.lit(1)
+    deliveries = slicing.scan(deliveries, previous=previous(values), later=total_after(one))
     openings = deliveries.where(~values.eqNullSafe(F.col("previous"))).drop("previous")
     revisions = slicing.scan(
         openings if slicing.is_heavy is None else materialize(openings),
@@ -122,7 +130,9 @@ def bar_revisions(feed: DataFrame) -> DataFrame:
     return revisions.select(
         *BAR_KEY,
         (F.col("earlier_revisions") + 1).alias("revision"),
-        *columns,
+        "feed_id",
+        *BAR_VALUES,
+        "fetched_at",
         (F.col("later") - F.coalesce("later_than_next", F.lit(-1))).alias("deliveries"),
         F.col("later_than_next").isNull().alias("is_latest"),
     )

@@ -83,9 +83,11 @@ def _open_requests(
 ) -> DataFrame:
     """The distinct requests that are not done yet, each with its symbol's `stored_cursor`."""
     # The lookups use the keys alone, so that the large bodies cross the network only once.
-    wanted = payloads.select(*REQUEST_KEY, "symbol").distinct()
+    wanted = payloads.select(REQUEST_COLUMNS).distinct()
     if earlier_audit is not None:
         wanted = wanted.join(earlier_audit, REQUEST_KEY, "left_anti")
+        # In a landing folder that keeps its history, this lets the scan pass over the old files.
+        payloads = payloads.where(F.col("fetched_at") >= wanted.agg(F.min("fetched_at")).scalar())
     wanted = by_symbol.join(wanted, cursors, "left").select(
         *REQUEST_KEY, F.col("last_loaded_date").alias("stored_cursor")
     )

@@ -27,20 +27,16 @@ def leaders(rows: DataFrame, period: Sequence[str], value: str, places: int = 1)
     return rows.join(F.broadcast(best), [*period, value])
 
 
-def median_of_counts(
-    counts: DataFrame, keys: Sequence[str], value: str, count: str, *others: Column
-) -> DataFrame:
+def group_medians(rows: DataFrame, slicing: Slicing, value: str, *others: Column) -> DataFrame:
     """Per group the exact `median` of a four-place decimal, beside any `others` aggregates.
 
-    `counts` has one row per group and distinct value, with how often it occurs; nulls are skipped.
+    `slicing` gives the groups and must rank by `value`. Nulls are skipped.
     """
-    weight = F.when(F.col(value).isNotNull(), F.col(count)).otherwise(0)
-    placed = Slicing.for_ranking(counts, keys, value, value).scan(
-        counts, below=total_before(weight), above=total_after(weight)
-    )
-    middle = F.when(F.abs(F.col("below") - F.col("above")) <= weight, F.col(value))
+    counts = F.col(value).isNotNull().cast("int")
+    placed = slicing.scan(rows, below=total_before(counts), above=total_after(counts))
+    middle = F.when(F.abs(F.col("below") - F.col("above")) <= 1, F.col(value))
     median = ((F.min(middle) + F.max(middle)) / 2).cast("decimal(19,5)")
-    return placed.groupBy(*keys).agg(median.alias("median"), *others)
+    return placed.groupBy(*slicing.keys).agg(median.alias("median"), *others)
 
 
 def with_new_keys(

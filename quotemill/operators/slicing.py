@@ -107,6 +107,14 @@ class Slicing:
         position = F.coalesce(F.col(value).cast("double"), F.lit(_NULL_POSITION))
         return cls.measure(rows, keys, -position if descending else position, F.hash(row_id))
 
+    def unsliced(self) -> Self:
+        """The same groups and order, for rows that are known to be in light groups."""
+        return replace(self, is_heavy=None, slice_number=None)
+
+    def also_by(self, *keys: str) -> Self:
+        """The same cuts for groups that further `keys` divide, which can only make them smaller."""
+        return replace(self, keys=[*keys, *self.keys])
+
     def rank(self, rows: DataFrame, name: str) -> DataFrame:
         """Add each row's rank by position within its group; ties share a rank and leave a gap."""
         if self.is_heavy is None:
@@ -129,7 +137,7 @@ class Slicing:
         )
 
     def scan(self, rows: DataFrame, **wanted: Running) -> DataFrame:
-        """Add a column for each of `wanted`. Rows that agree in their order take turns at will."""
+        """Add a column for each of `wanted`. Among rows that tie in the order, it is open."""
         if self.is_heavy is None:
             in_group = Window.partitionBy(*self.keys).orderBy(self.position, self.tiebreak)
             return rows.withColumns({name: r.over(r.value, in_group) for name, r in wanted.items()})

@@ -25,12 +25,15 @@ def rolling_volatility(prices: DataFrame, days: int = 30) -> DataFrame:
     """As of every bar, the deviation of returns and the change in close over `days` days back."""
     window = look_back(days)
     bars = prices.select(*BAR_KEY, "close", daily_return().cast("double").alias(RETURN))
-    return bars.select(
-        *BAR_KEY,
-        F.count(RETURN).over(window).alias("observations"),
-        F.stddev_samp(RETURN).over(window).alias("volatility"),
-        percent_change(F.first("close").over(window), F.col("close")).alias("return_30d_pct"),
+    figures = bars.withColumns(
+        {
+            "observations": F.count(RETURN).over(window),
+            "volatility": F.stddev_samp(RETURN).over(window),
+            "first_close": F.first("close").over(window),
+        }
     )
+    change = percent_change(F.col("first_close"), F.col("close")).alias("return_30d_pct")
+    return figures.select(*BAR_KEY, "observations", "volatility", change)
 
 
 def unusual_moves(

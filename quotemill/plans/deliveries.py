@@ -11,7 +11,17 @@ from quotemill.operators.feed import latest_deliveries, rejected_deliveries, val
 from quotemill.plans.marts import MartSettings, fact_rows
 from quotemill.session import side_by_side
 from quotemill.sources.scratch import materialize
-from quotemill.sources.tables import BAR_KEY, BAR_VALUES, CURSORS, FACT, PRICES, REJECTED_DELIVERIES
+from quotemill.sources.tables import (
+    BAR_KEY,
+    BAR_VALUES,
+    CALENDAR,
+    CURSORS,
+    FACT,
+    FUNDS,
+    MARKETS,
+    PRICES,
+    REJECTED_DELIVERIES,
+)
 from quotemill.sources.warehouse import Warehouse, months_of
 
 
@@ -45,9 +55,10 @@ def backfill_fact(
 
     Changes are found against the fact itself, so a stop between the two writes loses none.
     """
-    warehouse.prepare(FACT)
+    warehouse.require(CALENDAR, MARKETS)
+    warehouse.prepare(FACT, FUNDS)
     delivered = upsert_deliveries(warehouse, feed)
-    bars = warehouse.read_months(PRICES, months_of(PRICES, delivered))
-    rows = fact_rows(warehouse, bars.join(delivered, BAR_KEY, "left_semi"), now, settings)
+    months = months_of(PRICES, delivered)
+    bars = warehouse.read_months(PRICES, months).join(delivered, BAR_KEY, "left_semi")
     differs = F.expr(" OR ".join(f"new.{name} != old.{name}" for name in BAR_VALUES))
-    warehouse.merge(FACT, materialize(rows), differs)
+    warehouse.merge(FACT, fact_rows(warehouse, bars, now, settings), differs, months)

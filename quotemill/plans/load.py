@@ -49,7 +49,8 @@ def load_responses(warehouse: Warehouse, payloads: DataFrame) -> LoadReport:
 def _decide(warehouse: Warehouse, payloads: DataFrame, folder: str) -> None:
     outcome = Warehouse(warehouse.spark, folder)
     keep = partial(materialize_columns, folder=folder)
-    plan = plan_load(payloads, warehouse.read(CURSORS), warehouse.read(LOAD_AUDIT), keep)
+    audit = warehouse.read(LOAD_AUDIT) if warehouse.holds(LOAD_AUDIT) else None
+    plan = plan_load(payloads, warehouse.read(CURSORS), audit, keep)
     outcome.replace(PLANNED_BARS, plan.bars)
     bars = outcome.read(PLANNED_BARS)
     stored = warehouse.read_months(PRICES, months_of(PRICES, bars))

@@ -80,6 +80,7 @@ def rebuild_marts(
     """
     if unknown := set(models) - set(MODELS):
         raise ValueError(f"Unknown models {sorted(unknown)}; choose from {MODELS}")
+    warehouse.require(CALENDAR, MARKETS)
     warehouse.prepare(PRICES, FUNDS, FACT)
     prices = warehouse.read(PRICES)
     if STAGING_VIEW in models:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from quotemill.plans.funds import FundChanges, maintain_funds
 from quotemill.plans.load import LoadReport, load_responses
 from quotemill.plans.marts import MartSettings, rebuild_marts
+from quotemill.sources.tables import CALENDAR, MARKETS
 from quotemill.sources.warehouse import Warehouse
 
 
@@ -33,6 +34,7 @@ def refresh_warehouse(
 
     A failed request ends only its own run, unless `stop_on_failure` holds the marts back.
     """
+    warehouse.require(CALENDAR, MARKETS)
     funds = maintain_funds(warehouse, fund_list, as_of)
     load = load_responses(warehouse, payloads)
     if stop_on_failure and load.failed_runs:

@@ -36,6 +36,11 @@ class Warehouse:
         """Whether the table has been written, even without rows."""
         return bool(Folder(self.spark, self.path(table)).names())
 
+    def require(self, *tables: Table) -> None:
+        """Refuse to go on in a folder that was never set up, such as a mistyped one."""
+        if missing := [table.name for table in tables if not self.holds(table)]:
+            raise FileNotFoundError(f"{self.root} lacks {missing}; set the warehouse up first")
+
     def read(self, table: Table) -> DataFrame:
         return self.spark.read.schema(table.ddl).parquet(self.path(table)).drop(MONTH)
 
@@ -86,15 +91,23 @@ class Warehouse:
         """Append those of `rows`, which have distinct keys, whose key is not stored yet."""
         self.append(table, rows.join(self.read(table), table.key, "left_anti"))
 
-    def merge(self, table: Table, rows: DataFrame, replace_if: Column | None = None) -> None:
-        """Upsert rows with distinct keys into a partitioned table. They are read twice.
+    def merge(
+        self,
+        table: Table,
+        rows: DataFrame,
+        replace_if: Column | None = None,
+        months: Collection[int] | None = None,
+    ) -> None:
+        """Upsert rows with distinct keys into a partitioned table.
 
         `replace_if` compares `new.<column>` with `old.<column>` to limit which stored rows give
         way. Only months in which a stored row changes are rewritten. The others are appended to,
-        so an ordinary day's load writes one day of data.
+        so an ordinary day's load writes one day of data. Passing the `months` in which the rows
+        lie saves reading them a second time.
         """
         rows = table.conform(rows)
-        stored = self.read_months(table, months_of(table, rows)).withColumn("_stored", F.lit(True))
+        months = months_of(table, rows) if months is None else months
+        stored = self.read_months(table, months).withColumn("_stored", F.lit(True))
         changes = rows.alias("new").join(stored.alias("old"), table.key, "left")
         if replace_if is not None:
             changes = changes.where(F.col("_stored").isNull() | replace_if)

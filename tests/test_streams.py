@@ -11,7 +11,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from quotemill import Warehouse
-from quotemill.queries import marts
+from quotemill.queries import marts, streams
 from quotemill.queries.context import warehouse_with
 from quotemill.queries.statements import statement
 from quotemill.sources import tables
@@ -148,3 +148,10 @@ def test_the_cube_stream_notices_bars_that_another_job_stored(spark, warehouse,
     warehouse.merge(tables.PRICES, frame(spark, tables.ETF_PRICES, [bar("A", date(2023, 5, 2), 9)]))
     landing.run()
     assert warehouse.read(tables.PRICE_CUBE).selectExpr("max(trading_days)").first() == (2,)
+
+
+def test_a_table_that_is_a_folder_of_files_streams_too(spark, awkward, tmp_path):
+    payloads = spark.read.parquet(f"{awkward}/api_payloads.parquet")
+    payloads.repartition(3).write.parquet(str(tmp_path / "api_payloads.parquet"))
+    found = streams.stream_api_health(spark, str(tmp_path))
+    assert_same_rows(found, run_sql(awkward, statement("hourly_api_health")))

@@ -87,6 +87,15 @@ def test_command_line_from_an_empty_folder_to_a_dashboard(spark, warehouse, tmp_
     failed = landed("failed", tables.API_PAYLOADS, [request("b", 1, "GLD", 1, None, 500)])
     feed = landed("feed", tables.PRICE_FEED, [(1, 1, *bar("XXX", MARCH, 5))])
 
+    with pytest.raises(FileNotFoundError, match="set the warehouse up"):
+        run("refresh", good, *dated)
+    assert not Path(warehouse.root).exists()
+
+    exported = landed("exported", tables.ETF_PRICES, [bar("QQQ", JANUARY, 5)])
+    assert run("import", "etf_prices", exported, "--format=json") == 0
+    with pytest.raises(ValueError, match="never replaces"):
+        run("import", "etf_prices", exported, "--format=json")
+
     assert run("init") == 0
     assert run("refresh", good, *dated) == 0
     assert run("refresh", failed, "--stop-on-failure", *dated) == 1
