@@ -4,14 +4,15 @@ A tile is an Arrow table of packed series: `symbol`, `days` and `ticks`. Its row
 `is_left`, `is_right` or both, and every left fund is compared with every right one.
 """
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# Below this share of a raw sum of squares, a centred one is rounding noise.
-_NOISE = 1e-14
+# A centred sum of squares below this share of the raw one has lost too many digits to be used.
+_DOUBTFUL_SHARE = 1e-5
 _PAIRS_AT_ONCE = 2_000
 
 
@@ -52,23 +53,33 @@ def unpack(series: pa.Table | pa.RecordBatch, days: np.ndarray) -> Panel:
     return Panel(values, present)
 
 
-def correlate(left: Panel, right: Panel) -> tuple[np.ndarray, np.ndarray]:
-    """Left-by-right matrices of shared dates and of correlations, NaN where a side is constant."""
+def correlate(left: Panel, right: Panel, min_days: int) -> tuple[np.ndarray, np.ndarray]:
+    """Left-by-right matrices of shared dates and of correlations.
+
+    A correlation is NaN below `min_days` dates or with a constant side.
+    """
     x, y = _near_zero(left), _near_zero(right)
     shared = left.present @ right.present.T
-    sum_x, sum_y = x @ right.present.T, left.present @ y.T
-    scatter_x = _scatter(shared * ((x * x) @ right.present.T), sum_x)
-    scatter_y = _scatter(shared * (left.present @ (y * y).T), sum_y)
-    correlation = (shared * (x @ y.T) - sum_x * sum_y) / np.sqrt(scatter_x * scatter_y)
-    return shared, correlation.clip(-1, 1)
+    sum_x, raw_x = x @ right.present.T, shared * ((x * x) @ right.present.T)
+    sum_y, raw_y = left.present @ y.T, shared * (left.present @ (y * y).T)
+    scatter_x, scatter_y = raw_x - sum_x * sum_x, raw_y - sum_y * sum_y
+    correlation = _pearson(shared * (x @ y.T) - sum_x * sum_y, scatter_x, scatter_y)
+
+    is_enough = shared >= min_days
+    is_doubtful = (scatter_x < _DOUBTFUL_SHARE * raw_x) | (scatter_y < _DOUBTFUL_SHARE * raw_y)
+    redo = np.nonzero(is_enough & is_doubtful)
+    correlation[redo] = _pair_by_pair(_direct_correlation, left, right, *redo)
+    correlation[~is_enough] = np.nan
+    return shared, correlation
 
 
 def compare_pairs(tile: pa.Table, min_days: int) -> pa.Table:
     """Shared dates, correlation and tracking error of each pair that shares `min_days` dates."""
     tile, panel, left, right, wanted = _open_tile(tile)
-    shared, correlation = correlate(panel.take(left), panel.take(right))
+    shared, correlation = correlate(panel.take(left), panel.take(right), min_days)
     rows, columns = np.nonzero(wanted & (shared >= min_days))
     first, second = np.sort([left[rows], right[columns]], axis=0)
+    errors = _pair_by_pair(_tracking_error, panel, panel, first, second)
     return pa.table(
         {
             "group": tile["group"].take(first),
@@ -76,7 +87,7 @@ def compare_pairs(tile: pa.Table, min_days: int) -> pa.Table:
             "symbol_b": tile["symbol"].take(second),
             "shared_days": shared[rows, columns].astype(np.int64),
             "correlation": pa.array(correlation[rows, columns], from_pandas=True),
-            "tracking_error": pa.array(_tracking_errors(panel, first, second), from_pandas=True),
+            "tracking_error": pa.array(errors, from_pandas=True),
         }
     )
 
@@ -84,8 +95,8 @@ def compare_pairs(tile: pa.Table, min_days: int) -> pa.Table:
 def spanning_links(tile: pa.Table, min_days: int, threshold: float) -> pa.Table:
     """At most one link per fund that together connect what correlations above `threshold` do."""
     tile, panel, left, right, wanted = _open_tile(tile)
-    shared, correlation = correlate(panel.take(left), panel.take(right))
-    rows, columns = np.nonzero(wanted & (shared >= min_days) & (correlation > threshold))
+    _, correlation = correlate(panel.take(left), panel.take(right), min_days)
+    rows, columns = np.nonzero(wanted & (correlation > threshold))
     ends = np.array([left[rows], right[columns]])
 
     roots = np.arange(tile.num_rows)
@@ -104,8 +115,7 @@ def spanning_links(tile: pa.Table, min_days: int, threshold: float) -> pa.Table:
 def best_peers(funds: pa.Table, candidates: pa.Table, min_days: int, count: int) -> pa.Table:
     """For each of `funds`, its `count` most correlated other funds among `candidates`."""
     days = days_of(funds, candidates)
-    shared, correlation = correlate(unpack(funds, days), unpack(candidates, days))
-    correlation[shared < min_days] = np.nan
+    shared, correlation = correlate(unpack(funds, days), unpack(candidates, days), min_days)
     itself = pc.index_in(funds["symbol"], candidates["symbol"]).fill_null(-1).to_numpy()
     correlation[itself >= 0, itself[itself >= 0]] = np.nan
 
@@ -141,20 +151,36 @@ def _near_zero(panel: Panel) -> np.ndarray:
     return (panel.values - np.take_along_axis(ordered, middle, axis=1)) * panel.present
 
 
-def _scatter(raw_squares: np.ndarray, total: np.ndarray) -> np.ndarray:
-    scatter = raw_squares - total * total
-    scatter[scatter <= _NOISE * raw_squares] = np.nan
-    return scatter
+def _pearson(scatter_xy: np.ndarray, scatter_x: np.ndarray, scatter_y: np.ndarray) -> np.ndarray:
+    norm = scatter_x * scatter_y
+    norm[norm <= 0] = np.nan
+    return (scatter_xy / np.sqrt(norm)).clip(-1, 1)
 
 
-def _tracking_errors(panel: Panel, first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """The deviation of each pair's differences, taken directly so that twins give exactly 0."""
-    errors = np.empty(len(first))
-    for start in range(0, len(first), _PAIRS_AT_ONCE):
+def _pair_by_pair(
+    measure: Callable[[Panel, Panel], np.ndarray],
+    left: Panel,
+    right: Panel,
+    rows: np.ndarray,
+    columns: np.ndarray,
+) -> np.ndarray:
+    """Apply `measure` to the listed pairs, each cut down to its shared dates. Slow but accurate."""
+    results = np.empty(len(rows))
+    for start in range(0, len(rows), _PAIRS_AT_ONCE):
         part = slice(start, start + _PAIRS_AT_ONCE)
-        a, b = panel.take(first[part]), panel.take(second[part])
+        a, b = left.take(rows[part]), right.take(columns[part])
         both = a.present * b.present
-        squares = np.square(Panel((a.values - b.values) * both, both).centred()).sum(axis=1)
-        freedom = both.sum(axis=1) - 1
-        errors[part] = np.sqrt(squares / np.where(freedom > 0, freedom, np.nan))
-    return errors
+        results[part] = measure(Panel(a.values * both, both), Panel(b.values * both, both))
+    return results
+
+
+def _direct_correlation(a: Panel, b: Panel) -> np.ndarray:
+    x, y = (Panel(_near_zero(side), side.present).centred() for side in (a, b))
+    return _pearson((x * y).sum(axis=1), (x * x).sum(axis=1), (y * y).sum(axis=1))
+
+
+def _tracking_error(a: Panel, b: Panel) -> np.ndarray:
+    """The deviation of the differences, which is exactly 0 for twins even across a bad tick."""
+    squares = np.square(Panel(a.values - b.values, a.present).centred()).sum(axis=1)
+    freedom = a.present.sum(axis=1) - 1
+    return np.sqrt(squares / np.where(freedom > 0, freedom, np.nan))

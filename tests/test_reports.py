@@ -1,7 +1,8 @@
 """The reports on a panel of 25 bars whose results were worked out by hand, and rounding cases."""
 
+import random
 from datetime import date, timedelta
-from decimal import Decimal
+from decimal import ROUND_HALF_UP, Decimal
 
 import numpy as np
 import pytest
@@ -21,7 +22,7 @@ from quotemill.plans.marts import MartSettings, published_totals, rebuild_marts
 from quotemill.plans.setup import init_warehouse
 from quotemill.sources import tables
 from quotemill.sources.seeds import default_funds
-from tests.support.rows import bar, bars_with_returns, frame, tuples
+from tests.support.rows import assert_same_rows, bar, bars_with_returns, frame, tuples
 
 AS_OF = date(2024, 1, 28)
 DAYS = [date(2023, 12, day) for day in (28, 29)] + [date(2024, 1, day) for day in (2, 3, 4)]
@@ -149,6 +150,21 @@ def test_percentages_round_half_away_from_zero(spark):
     assert lines(stage_prices(prices).select("daily_change_pct")) == expected
 
 
+def test_percentages_are_exact_over_the_whole_range_of_prices(spark):
+    chance, tick = random.Random(8), Decimal("0.0001")
+
+    def any_price() -> Decimal:
+        return chance.choice([1, -1]) * chance.randrange(1, 10 ** chance.randint(1, 12)) * tick
+
+    pairs = [(any_price(), any_price()) for _ in range(20_000)]
+    rows = [("A", DAYS[0], first, first, first, last, 0, None) for first, last in pairs]
+    staged = stage_prices(frame(spark, tables.ETF_PRICES, rows))
+    assert_same_rows(
+        staged.select("open", "close", "daily_change_pct"),
+        [(a, b, (100 * (b - a) / a).quantize(tick, ROUND_HALF_UP)) for a, b in pairs],
+    )
+
+
 def test_a_mean_just_below_a_half_rounds_down(spark):
     value = F.when(F.col("id") < 10_000, Decimal("0.0001")).otherwise(0).cast("decimal(18,4)")
     assert lines(spark.range(20_001).agg(Moments.of(value).rounded_mean())) == ["0.0000"]
