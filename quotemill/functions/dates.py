@@ -35,5 +35,20 @@ def fund_history() -> WindowSpec:
 
 def look_back(days: int, until: int = 0) -> WindowSpec:
     """One fund's bars from `days` to `until` calendar days before each bar, both included."""
-    by_day = Window.partitionBy("symbol").orderBy(F.unix_date("price_date"))
-    return by_day.rangeBetween(-days, -until)
+    return _by_day_number().rangeBetween(-days, -until)
+
+
+def trailing_sum(value: Column, days: int) -> Column:
+    """The sum of exact numbers over `look_back(days)`.
+
+    It subtracts two running sums, as Spark would add a long sliding frame up anew for each row.
+    """
+    through, expired = (
+        F.try_sum(value).over(_by_day_number().rangeBetween(Window.unboundedPreceding, -back))
+        for back in (0, days + 1)
+    )
+    return through - F.coalesce(expired, F.lit(0))
+
+
+def _by_day_number() -> WindowSpec:
+    return Window.partitionBy("symbol").orderBy(F.unix_date("price_date"))

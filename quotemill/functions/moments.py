@@ -21,11 +21,6 @@ def _scatter(count: Column, sum_x: Column, sum_y: Column, sum_xy: Column) -> Col
     return F.coalesce(exact.cast("double"), rough)
 
 
-def pearson(scatter_xy: Column, scatter_x: Column, scatter_y: Column) -> Column:
-    """Correlation from centred sums of products; null if a side has no scatter."""
-    return F.try_divide(scatter_xy, F.sqrt(scatter_x * scatter_y))
-
-
 @dataclass(frozen=True)
 class Moments:
     """Aggregates over the non-null values of one four-place decimal column."""
@@ -97,7 +92,7 @@ class PairMoments:
 
     def correlation(self) -> Column:
         """The Pearson correlation; null below two pairs or with a constant side."""
-        return pearson(self.scatter(), self.x.scatter(), self.y.scatter())
+        return F.try_divide(self.scatter(), F.sqrt(self.x.scatter() * self.y.scatter()))
 
     def slope(self) -> Column:
         """The slope of the least-squares line of y on x; null if x is constant."""

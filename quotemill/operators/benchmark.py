@@ -3,18 +3,15 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotemill.functions.dates import fund_history, look_back
-from quotemill.functions.decimals import double_ticks
-from quotemill.functions.moments import Moments, PairMoments, pearson
+from quotemill.functions.dates import fund_history, trailing_sum
+from quotemill.functions.decimals import to_ticks
+from quotemill.functions.moments import Moments, PairMoments
 from quotemill.operators.staging import RETURN, daily_return, daily_returns
 from quotemill.sources.tables import BAR_KEY
 
 BENCHMARK = "SPY"
 BENCHMARK_RETURN = "benchmark_return"
 
-# The relative error that a sum of about a hundred doubles can have.
-_NOISE = 1e-14
-
 
 def benchmark_series(bars: DataFrame, benchmark: str = BENCHMARK) -> DataFrame:
     """The benchmark's return by date. With one row a day at most, it is always broadcast."""
@@ -29,26 +26,21 @@ def beside_benchmark(bars: DataFrame, benchmark: str = BENCHMARK) -> DataFrame:
 
 
 def rolling_correlation(prices: DataFrame, days: int = 90, benchmark: str = BENCHMARK) -> DataFrame:
-    """As of each date shared with the benchmark, the correlation over that and `days` more days.
-
-    Spark adds a sliding frame up anew for each row, so this uses plain sums of whole ticks in
-    doubles. They are exact for ordinary returns; beyond, a scatter within rounding counts as none.
-    """
-    own, theirs = F.col(RETURN), F.col(BENCHMARK_RETURN)
+    """As of each date shared with the benchmark, the correlation over that and `days` more days."""
+    own, theirs, a, b = F.col(RETURN), F.col(BENCHMARK_RETURN), F.col("a"), F.col("b")
     paired = beside_benchmark(prices.select(*BAR_KEY, daily_return()), benchmark).select(
         *BAR_KEY,
-        F.when(theirs.isNotNull(), double_ticks(own)).alias("a"),
-        F.when(own.isNotNull(), double_ticks(theirs)).alias("b"),
+        F.when(theirs.isNotNull(), to_ticks(own)).alias("a"),
+        F.when(own.isNotNull(), to_ticks(theirs)).alias("b"),
     )
-    terms = {"n": "count(a)", "x": "sum(a)", "y": "sum(b)"}
-    terms |= {"xx": "sum(a * a)", "yy": "sum(b * b)", "xy": "sum(a * b)"}
-    sums = paired.withColumns({name: F.expr(terms[name]).over(look_back(days)) for name in terms})
-    correlation = pearson(
-        F.expr("n * xy - x * y"),
-        F.expr(f"IF(n * xx - x * x > {_NOISE} * n * xx, n * xx - x * x, 0)"),
-        F.expr(f"IF(n * yy - y * y > {_NOISE} * n * yy, n * yy - y * y, 0)"),
+    terms = {"n": a.isNotNull().cast("int"), "x": a, "xx": a * a, "y": b, "yy": b * b, "xy": a * b}
+    # Shuffling first keeps the wide products off the network.
+    sums = paired.repartition("symbol").withColumns(
+        {name: trailing_sum(term, days) for name, term in terms.items()}
     )
-    return sums.select(*BAR_KEY, F.col("n").alias("shared_days"), correlation.alias("correlation"))
+    n, x, xx, y, yy, xy = map(F.col, terms)
+    pairs = PairMoments(Moments(n, x, xx), Moments(n, y, yy), xy)
+    return sums.select(*BAR_KEY, n.alias("shared_days"), pairs.correlation().alias("correlation"))
 
 
 def benchmark_beta(prices: DataFrame, benchmark: str = BENCHMARK) -> DataFrame:

@@ -133,7 +133,8 @@ def run_checks(
             check.column_name,
             check.failures,
         )
-    log.info("Data checks %s", "failed" if failed else "passed")
+    level, verdict = (logging.WARNING, "failed") if failed else (logging.INFO, "passed")
+    log.log(level, "Data checks %s", verdict)
     return not failed
 
 

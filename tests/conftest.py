@@ -7,16 +7,9 @@ import pytest
 from pyspark.sql import SparkSession
 
 from quotemill import Warehouse, start_session
-from quotemill.operators.skew import MIN_ROWS_SETTING
 from tests.support.awkward import awkward_tables
-from tests.support.rows import configured, write_inputs
-
-# Makes small tables take the paths that large ones do, in a zone where 2024-03-10 02:30 is no time.
-CLUSTER_LIKE = {
-    MIN_ROWS_SETTING: "3",
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.session.timeZone": "America/St_Johns",
-}
+from tests.support.rows import write_inputs
+from tests.support.settings import CLUSTER_LIKE, configured
 
 
 @pytest.fixture(scope="session")

@@ -1,8 +1,7 @@
 """Building small tables, and comparing results row by row."""
 
 import math
-from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
@@ -11,6 +10,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from quotemill.sources import tables
 from quotemill.sources.tables import Table
@@ -73,7 +73,7 @@ def arrow_table(table: Table, rows: Iterable[tuple]) -> pa.Table:
 
 
 def frame(spark: SparkSession, table: Table, rows: Iterable[tuple]) -> DataFrame:
-    return spark.createDataFrame(arrow_table(table, rows), spark._parse_ddl(table.ddl))
+    return spark.createDataFrame(arrow_table(table, rows), StructType.fromDDL(table.ddl))
 
 
 def write_inputs(folder: Path, contents: Mapping[Table, Iterable[tuple]]) -> str:
@@ -116,18 +116,6 @@ def assert_same_rows(actual, expected, ordered: bool = False) -> None:
     assert len(actual) == len(expected)
 
 
-@contextmanager
-def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
-
-
 def _exact_part(row: tuple) -> tuple:
     return tuple((0,) if value is None or isinstance(value, float) else (1, value) for value in row)
 
