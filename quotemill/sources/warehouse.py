@@ -4,6 +4,7 @@ One job at a time may write a given table. Any Parquet reader can read the table
 """
 
 import hashlib
+import secrets
 import sys
 from collections.abc import Collection, Container
 from datetime import date
@@ -34,7 +35,7 @@ class Warehouse:
 
     def holds(self, table: Table) -> bool:
         """Whether the table has been written, even without rows."""
-        return bool(Folder(self.spark, self.path(table)).names())
+        return bool(set(Folder(self.spark, self.path(table)).names()) - {"_temporary"})
 
     def require(self, *tables: Table) -> None:
         """Refuse to go on in a folder that was never set up, such as a mistyped one."""
@@ -148,6 +149,9 @@ class Warehouse:
 
     def _write(self, table: Table, rows: DataFrame, mode: str, overwrite: str = "static") -> None:
         writer = rows.write.mode(mode).options(partitionOverwriteMode=overwrite, **_ENCODING)
+        # Writes with the same attempt number share a work folder, so this one would also publish
+        # whatever tasks a killed one had finished.
+        writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
         writer.parquet(self.path(table), partitionBy=MONTH if table.month else None)
 
     def _rewrite(self, table: Table, laid_out: DataFrame) -> None:

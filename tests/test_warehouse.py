@@ -32,6 +32,14 @@ def test_a_merge_rewrites_only_months_with_corrections(spark, warehouse):
     assert {path.parent.name[-6:] for path in files() - before} == {"202401", "202403"}
 
 
+def test_an_append_does_not_publish_the_tasks_of_a_killed_one(spark, warehouse):
+    """The folder is made up for the test, as a kill between task and job commit would leave it."""
+    rows = frame(spark, tables.CURSORS, [("A", JANUARY, None)])
+    rows.write.parquet(f"{warehouse.path(tables.CURSORS)}/_temporary/0/task_1_0000_m_000000")
+    warehouse.insert_absent(tables.CURSORS, rows)
+    assert_same_rows(warehouse.read(tables.CURSORS), rows)
+
+
 def test_scratch_data_goes_to_the_shared_folder(spark):
     assert scratch_folder(spark).startswith(shared_folder(spark))
 
