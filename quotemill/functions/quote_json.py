@@ -1,7 +1,8 @@
 """Strict reading of the quote service's JSON with Spark's own parser.
 
 Objects are read one level at a time as text, so that a value of an unexpected type spoils only
-itself and not the rest of the response.
+itself and not the rest of the response. Quoted numbers, which the service sends, are read exactly;
+an unquoted fraction keeps 15 significant digits.
 """
 
 from pyspark.sql import Column
@@ -39,6 +40,7 @@ def top_level(body: Column) -> Column:
     # Spark stops after the first value. Inside an array it must also read whatever trails it.
     wrapped = F.concat(F.lit('{"parts":['), body, F.lit(",null]}"))
     parsed = F.from_json(wrapped, "parts array<map<string,string>>, corrupt string", _STRICT)
+    # Handing the result to a lambda names it, so that it is parsed once and not at each use.
     return F.transform(F.array(parsed), _only_part)[0]
 
 

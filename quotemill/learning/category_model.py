@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotemill.operators.funds import current_versions
+from quotemill.operators.skew import Salting
 from quotemill.operators.staging import RETURN, daily_returns, recent
 from quotemill.sources.scratch import materialize
 
@@ -41,7 +42,8 @@ def suggest_categories(
     # The squared distance less the fund's own square, so a feature that a profile lacks adds 0.
     distance = F.sum(profile * (profile - 2 * value))
     scores = (
-        features.join(sums, "feature", "left")
+        Salting.measure(features, ["feature"], ["symbol"])
+        .join(features, sums, "left")
         .groupBy("symbol", "category", "candidate")
         .agg(F.round(distance - F.log(F.max(others)), 9).alias("score"))
     )

@@ -1,7 +1,7 @@
 """The price feed: re-fetches and backfills that deliver one bar many times, and not always alike.
 
 A higher `feed_id` supersedes a lower one, and rows with the same `feed_id` are copies. One symbol
-or even one bar may hold much of the feed, so rows are aggregated, salted or sliced to be shuffled.
+or even one bar may hold much of the feed, so nothing here sends all of a key's rows to one task.
 """
 
 from datetime import date

@@ -165,9 +165,9 @@ class _Load:
             .when((place == cut_off) & (status == OK), INVALID)
             .otherwise(status)
         )
-        judged = self.by_run.join(self.requests, cut_offs, "left")
+        with_cut_off = self.by_run.join(self.requests, cut_offs, "left")
         is_latest_move = "moved_at <= place AND (next_move_at IS NULL OR place < next_move_at)"
-        return self.by_symbol.join(judged, moves, "left", is_latest_move).select(
+        return self.by_symbol.join(with_cut_off, moves, "left", is_latest_move).select(
             *REQUEST_COLUMNS,
             verdict.alias("status"),
             F.coalesce("moved_to", "stored_cursor").alias("last_loaded_date"),

@@ -66,7 +66,7 @@ def benchmark_correlation(
 ) -> DataFrame:
     """How each other fund's returns follow the benchmark's, over the dates that both have bars."""
     star = star.since(as_of - timedelta(days))
-    aligned = star.bars.join(benchmark_series(star.rows(), benchmark), "price_date")
+    aligned = star.bars.join(benchmark_series(star.rows_of(benchmark), benchmark), "price_date")
     returns = Moments.of(F.col(RETURN))
     funds = replace(star, bars=aligned).per_fund(
         F.count("*").alias("observations"),

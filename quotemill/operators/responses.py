@@ -90,7 +90,9 @@ def read_series(payloads: DataFrame) -> DataFrame:
 
 def daily_bars(series: DataFrame) -> DataFrame:
     """From `read_series`, one row per request and date; `is_valid` if no field is bad."""
-    return series.withColumn("bar", F.explode("bars")).select(
+    # A plain explode would make Spark test for empty arrays first, and parse them again for that.
+    bars = series.withColumn("bar", F.explode_outer("bars")).where("bar IS NOT NULL")
+    return bars.select(
         *REQUEST_KEY,
         "symbol",
         "bar.*",

@@ -43,6 +43,11 @@ class Star:
         """Every bar with its fund's symbol and attributes."""
         return self.bars.join(self.funds, self.fund_key)
 
+    def rows_of(self, symbol: str) -> DataFrame:
+        """One fund's bars, found without a shuffle. `funds` must hold one version of it at most."""
+        fund = self.funds.where(F.col("symbol") == symbol)
+        return self.bars.join(F.broadcast(fund), self.fund_key)
+
     def per_fund(self, *measures: Column, by: Sequence[Column] = ()) -> DataFrame:
         """Aggregate each fund's bars and only then add its attributes, so no bar is shuffled."""
         return self.bars.groupBy(self.fund_key, *by).agg(*measures).join(self.funds, self.fund_key)

@@ -32,7 +32,8 @@ def refresh_warehouse(
 ) -> RefreshReport:
     """Maintain the fund dimension, load the responses, rebuild the marts and run the checks.
 
-    A failed request ends only its own run, unless `stop_on_failure` holds the marts back.
+    A failed request ends only its own run. With `stop_on_failure`, any failed run among `payloads`
+    holds the marts back, even one that was loaded before; so pass only the day's responses then.
     """
     warehouse.require(CALENDAR, MARKETS)
     funds = maintain_funds(warehouse, fund_list, as_of)

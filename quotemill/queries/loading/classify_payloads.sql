@@ -2,7 +2,7 @@ WITH requests AS (
     SELECT DISTINCT *, CASE WHEN json_valid(body) THEN body ELSE 'null' END AS document
     FROM api_payloads
 ),
-judged AS (
+classified AS (
     SELECT *,
            [k FOR k IN ['Note', 'Information', 'Error Message'] IF k IN json_keys(document)][1]
                AS refusal,
@@ -16,4 +16,4 @@ judged AS (
 SELECT run_id, request_seq, symbol, fetched_at, status,
        CASE WHEN status <> 'http_error' AND json_type(document, '/' || refusal) = 'VARCHAR'
             THEN json_extract_string(document, '/' || refusal) END AS message
-FROM judged
+FROM classified

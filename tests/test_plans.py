@@ -58,6 +58,7 @@ def test_look_back_benchmark_and_columns_reach_the_scan(spark, realistic, plan_o
     assert "GreaterThanOrEqual(price_date,2023-11-17)" in plan
     assert re.search(r"PushedFilters: .*price_date.*EqualTo\(symbol,SPY\)", plan)
     assert "volume" not in plan
+    assert len(re.findall(r"^\(\d+\) SortMergeJoin", plan, re.MULTILINE)) == 1
 
 
 def test_the_fact_broadcasts_only_the_calendar(spark, realistic, plan_of):
