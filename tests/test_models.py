@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quotemill.learning.category_model import held_out_accuracy, suggest_categories
+from quotemill.learning.risk_clusters import risk_clusters
 from quotemill.learning.volatility_forecast import forecast_errors, forecast_volatility
 from quotemill.learning.volatility_models import garch_volatility, volatility_regimes
 from quotemill.queries import models
@@ -48,9 +49,21 @@ def test_risk_clusters(spark, folder):
     ]
     assert_same_rows(found.iloc[:, :3].itertuples(index=False), expected)
     assert found.cluster.between(1, 5).all()
-    if len(found) < 10:
-        return
+    if len(found) >= 10:
+        assert_well_clustered(found)
 
+
+def test_risk_clusters_when_most_funds_are_copies_of_one(spark):
+    """Several of the equal groups then start at the same point, and all but one fall empty."""
+    chance = np.random.default_rng(7)
+    market = chance.normal(size=40)
+    distinct = market + chance.normal(size=(60, 40)) * chance.uniform(0.2, 3, size=(60, 1))
+    returns = {f"F{number}": distinct[min(number, 59)] for number in range(400)}
+    found = risk_clusters(prices_of(spark, returns | {"SPY": market}), AS_OF)
+    assert_well_clustered(found.toPandas())
+
+
+def assert_well_clustered(found: pd.DataFrame) -> None:
     points = pd.DataFrame({"x": np.log(found.volatility), "y": found.correlation})
     points = (points - points.mean()) / points.std()
 
