@@ -1,14 +1,35 @@
-"""Ready-made runs of the corpus operators over `documents.parquet` and `labels.parquet` in a folder.
+"""Ready-made runs of the corpus operators over `documents` and `labels` in a folder of tables.
 
 Each reports on every document, with digests in place of the texts and ids that its operator makes.
+The classifiers learn without one fold of the documents, which they mark as `held_out`.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+import zlib
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quotemill.llm import byte_bpe, packing
 from quotemill.llm.exact_dedup import mark_copies
+from quotemill.llm.jaccard_join import near_duplicate_classes
+from quotemill.llm.language_id import fit_language_model, identify_language
+from quotemill.llm.quality_classifier import fit_quality_model, rate_quality, threshold_by_quantile
 from quotemill.llm.quality_rules import clean_lines
 from quotemill.llm.sharding import shuffle_into_shards
+from quotemill.llm.suffix_dedup import find_repeats
+from quotemill.llm.toxicity import fit_toxicity_model, score_toxicity
+
+WORD_TOKENIZER = "word_bpe_49k.json"
+BYTE_RANKS = "byte_bpe_50k.tiktoken"
+END_ID = 1
+
+
+def tokenizer_file(name: str, folder: str | None = None) -> str:
+    """The file in the local `folder`, by default the one that TOKENIZER_DIR names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -44,3 +65,82 @@ def line_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's measures, the lines it loses, and whether it is kept."""
     docs = spread(read_documents(spark, folder)).select("doc_id", "text")
     return clean_lines(docs).drop("text", "clean_text")
+
+
+def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's language, learned from two thirds of them."""
+    docs, held_out = read_documents(spark, folder), _in_fold(1, of=3)
+    model = fit_language_model(docs.where(~held_out))
+    return identify_language(spread(docs), model).select("doc_id", held_out, "lang_pred", "score")
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's quality, learned from four fifths of the labels."""
+    docs, held_out = read_documents(spark, folder), _in_fold(0, of=5)
+    model = fit_quality_model(docs, _labels(spark, folder, "quality").where(~held_out))
+    rated = rate_quality(spread(docs), model).select("doc_id", "strength")
+    return threshold_by_quantile(rated).select("doc_id", held_out, "score", "predicted", "strength")
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's toxicity, learned from three quarters of the labels."""
+    docs, held_out = read_documents(spark, folder), _in_fold(2, of=4)
+    model = fit_toxicity_model(docs, _labels(spark, folder, "toxic").where(~held_out))
+    return score_toxicity(spread(docs), model).select("doc_id", held_out, "score", "predicted")
+
+
+def packed_pieces(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """The pieces into which the documents are cut to fill sequences of 2,048 tokens."""
+
+    @F.arrow_udf("long")
+    def crc_as_32_bit(packed: pa.Array, lengths: pa.Array) -> pa.Array:
+        pieces = zip(packed.to_pylist(), lengths.to_pylist(), strict=True)
+        ids = (np.frombuffer(data, f"<u{len(data) // length}") for data, length in pieces)
+        return pa.array([zlib.crc32(piece.astype("<u4")) for piece in ids], pa.int64())
+
+    docs = spread(read_documents(spark, folder)).select("doc_id", "text")
+    tokenized = packing.tokenize(docs, tokenizer_file(WORD_TOKENIZER, tokenizers), END_ID)
+    crc = crc_as_32_bit("token_ids", "length").alias("ids_crc32")
+    return packing.pack(tokenized).select(
+        "doc_id", "start", "length", crc, "doc_tokens", "sequence_id", "offset"
+    )
+
+
+def bpe_round_trip(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Each document's byte-level token ids, and the bytes that they decode to."""
+    vocabulary = byte_bpe.load_vocabulary(tokenizer_file(BYTE_RANKS, tokenizers))
+    encoded = byte_bpe.encode(spread(read_documents(spark, folder)), vocabulary)
+    return byte_bpe.decode(encoded.select("doc_id", "token_ids"), vocabulary).select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(" ", F.col("token_ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's class under a Jaccard index of 0.75 on 5-word shingles."""
+    docs = read_documents(spark, folder).select("doc_id", "text")
+    return near_duplicate_classes(docs).drop("text")
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What each document loses when all repeated strings of 400 bytes are removed."""
+    docs = read_documents(spark, folder).select("doc_id", "text")
+    return find_repeats(docs).selectExpr(
+        "doc_id",
+        "bigint(coalesce(octet_length(text), 0)) AS n_bytes",
+        "aggregate(spans, 0L, (total, span) -> total + span.end - span.start) AS n_removed",
+        "bigint(size(spans)) AS n_spans",
+        "sha2(kept_bytes, 256) AS kept_sha256",
+    )
+
+
+def _in_fold(fold: int, of: int) -> Column:
+    """A row without a `doc_id` is in no fold."""
+    return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold).alias("held_out")
+
+
+def _labels(spark: SparkSession, folder: str, column: str) -> DataFrame:
+    labels = spark.read.parquet(f"{folder}/labels.parquet")
+    return labels.select("doc_id", F.col(column).alias("label"))
