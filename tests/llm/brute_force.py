@@ -62,3 +62,20 @@ def text_measures(text: str | None) -> tuple:
         len(covered),
         len(words) < 50 or 100 * len(covered) > 50 * len(words),
     )
+
+
+def subsequence_kernel(first: str, second: str, decay: float = 0.8) -> float:
+    """The cube of the cosine between two words' 3-subsequences that skip at most two characters."""
+
+    def features(word: str) -> Counter:
+        found = Counter()
+        for places in combinations(range(len(word) + 2), 3):
+            if (skipped := places[2] - places[0] - 2) <= 2:
+                found[tuple(f" {word} "[place] for place in places)] += decay**skipped
+        return found
+
+    def product(a: str, b: str) -> float:
+        return sum(value * features(b)[key] for key, value in features(a).items())
+
+    norm = (product(first, first) * product(second, second)) ** 0.5
+    return (product(first, second) / norm) ** 3 if norm else 0.0
