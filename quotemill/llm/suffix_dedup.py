@@ -33,8 +33,12 @@ WINDOW = 400
 # A task needs about 80 times a bucket's bytes while it merges.
 BUCKET_BYTES = 1 << 17
 _SHARDS_PER_BUCKET = 2
+# A minimizer is crowded if its distinct segments would fill more than this many buckets.
 _CROWDED_BUCKETS = 16
 
+# Longer than most stock lines, which would otherwise all count as shared.
+_LONGEST_FIRST_GRAM = 100
+
 _SEGMENTS_PER_BATCH = 2_000
 _SPANS = "array<struct<start:long,end:long>>"
 
@@ -75,7 +79,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
 def _partition_windows(texts: DataFrame, window: int, bucket_bytes: int, store: Store) -> DataFrame:
     """Segments that hold every repeated window once, equal ones under one `key` of bounded size."""
     sources = texts.selectExpr("node", "0L AS start", "binary(text) AS data")
-    gram, settled = math.ceil(window / 4), []
+    gram, settled = min(math.ceil(window / 2), _LONGEST_FIRST_GRAM), []
     while True:
         segments = store(_shared_segments(sources, window, gram, store))
         crowded = store(
