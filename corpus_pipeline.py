@@ -16,6 +16,9 @@ from quotemill.llm.queries import END_ID, WORD_TOKENIZER, read_documents, spread
 from quotemill.llm.suffix_dedup import remove_repeats
 from quotemill.llm.workspace import keep
 
+# About 40 words, so that a repeated passage of more than 50 goes even if its words are short.
+SHORTEST_REPEAT_BYTES = 250
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that have no letter, or are not clearly in a language of the folder's documents."""
@@ -33,8 +36,8 @@ def keep_one_per_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out repeats of 400 bytes or more, drop what is emptied, and bring `n_chars` up to date."""
-    cut = remove_repeats(docs)
+    """Cut out repeated passages, drop what that empties, and bring `n_chars` up to date."""
+    cut = remove_repeats(docs, SHORTEST_REPEAT_BYTES)
     if "n_chars" not in docs.columns:
         return cut
     return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
