@@ -17,7 +17,7 @@ _SYMBOLS_PER_KEY = 7
 
 
 class Shard(NamedTuple):
-    """The transform of some segments put end to end, and each one's first row, length and copies."""
+    """The transform of segments put end to end, and each one's first row, length and copies."""
 
     transform: bytes
     first_rows: np.ndarray

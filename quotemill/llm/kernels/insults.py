@@ -1,4 +1,4 @@
-"""A support vector machine over sentences, in the Nyström approximation of the subsequence kernel."""
+"""A support vector machine over sentences, on Nyström features of the subsequence kernel."""
 
 import random
 from dataclasses import dataclass, field
@@ -33,7 +33,7 @@ class SentenceMachine:
 
     @classmethod
     def fit(cls, sentences: Sentences, is_toxic: np.ndarray, landmark_count: int) -> Self:
-        """All sentences of a clean text are clean. Of a toxic one, only the telling ones are used."""
+        """All sentences of a clean text are clean. Of a toxic one, only telling ones are used."""
         tells = _telling_words(sentences, is_toxic)
         labels = np.where(is_toxic[sentences.text_of], 0, -1)
         labels[sentences.sentence[tells]] = 1
@@ -47,7 +47,7 @@ class SentenceMachine:
         return cls(landmarks, whitening @ weights[:-1], float(weights[-1]))
 
     def evidence(self, sentences: Sentences, text_count: int) -> np.ndarray:
-        """For each text: how much its sentences speak against it, how long it is, and a constant."""
+        """Per text: how much its sentences speak against it, how long it is, and a constant."""
         per_word = self.memo.apply(
             lambda words: pa.array(self.landmarks.project(words.to_pylist(), self.weights)),
             sentences.vocabulary,
@@ -109,7 +109,7 @@ def _telling_words(sentences: Sentences, is_toxic: np.ndarray) -> np.ndarray:
 def _choose_landmarks(
     vocabulary: pa.Array, telling: np.ndarray, innocent: np.ndarray, count: int
 ) -> Landmarks:
-    """The commonest telling words, and the innocent ones that are most often mistakable for them."""
+    """The commonest telling words, and the innocent ones most often mistakable for them."""
 
     def best(merits: np.ndarray, limit: int) -> list[str]:
         order = np.argsort(-merits, kind="stable")[:limit]
@@ -144,7 +144,7 @@ def _signed_features(
     landmarks: Landmarks,
     whitening: np.ndarray,
 ) -> np.ndarray:
-    """Nyström features and a constant, times the label: of the labelled sentences, then the words."""
+    """Nyström features and a constant, times the label: of labelled sentences, then the words."""
     is_labelled, count = labels[sentences.sentence] != 0, np.count_nonzero(labels)
     words = sentences.word[is_labelled]
     offsets = np.flatnonzero(np.diff(sentences.sentence[is_labelled], prepend=-1, append=-2))
@@ -152,7 +152,8 @@ def _signed_features(
     for first, last in pairwise([*range(0, count, _SENTENCES_PER_BLOCK), count]):
         used, places = np.unique(words[offsets[first] : offsets[last]], return_inverse=True)
         mapped = landmarks.project(sentences.vocabulary.take(used).to_pylist(), whitening)
-        rows[first:last, :-1] = np.add.reduceat(mapped[places], offsets[first:last] - offsets[first])
+        starts = offsets[first:last] - offsets[first]
+        rows[first:last, :-1] = np.add.reduceat(mapped[places], starts)
     rows[:count] *= labels[labels != 0, None]
     rows[count:, :-1] = landmarks.project(toxic_words, whitening)
     return rows

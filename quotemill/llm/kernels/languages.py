@@ -37,7 +37,7 @@ def gram_features(text: str) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Duels:
-    """One machine for each pair of `names`, in the order of `combinations`; positive for the first."""
+    """One machine per pair of `names`, in the order of `combinations`; positive for the first."""
 
     names: list[str]
     weights: np.ndarray

@@ -17,7 +17,8 @@ class Lexicon:
     def __init__(self, tokenizer: Tokenizer, end_id: int) -> None:
         self.tokenizer = tokenizer
         self.end_id = end_id
-        if self._encode(_PROBE).ids != [i for word in _PROBE.split() for i in self._encode(word).ids]:
+        word_by_word = [token for word in _PROBE.split() for token in self._encode(word).ids]
+        if self._encode(_PROBE).ids != word_by_word:
             raise ValueError("The tokenizer must encode each word alone and drop white space")
         largest = max(end_id, *tokenizer.get_vocab().values())
         self.dtype = np.dtype("<u2" if largest < 1 << 16 else "<u4")
@@ -47,8 +48,9 @@ class Lexicon:
         return self.tokenizer.encode(text, add_special_tokens=False)
 
     def _ids_of(self, words: pa.Array) -> pa.Array:
-        calls = range(0, max(len(words), 1), _WORDS_PER_CALL)
-        return pa.concat_arrays([self._encode_words(words.slice(i, _WORDS_PER_CALL)) for i in calls])
+        starts = range(0, max(len(words), 1), _WORDS_PER_CALL)
+        parts = (words.slice(start, _WORDS_PER_CALL) for start in starts)
+        return pa.concat_arrays([self._encode_words(part) for part in parts])
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
         encoding = self._encode(" ".join(words.to_pylist()))

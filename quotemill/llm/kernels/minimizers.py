@@ -18,7 +18,7 @@ _BLOCK = MAX_WINDOW = 1 << (_PLACE_BITS - 1)
 
 
 class Segment(NamedTuple):
-    """Bytes `start` to `end`. Only if the minimizer `recurs` in it can two of its windows be equal."""
+    """Bytes `start` to `end`. Two of its windows can be equal only if the minimizer `recurs`."""
 
     start: int
     end: int
@@ -45,7 +45,8 @@ class Segmenter:
             starts, first = [*(base + moves).tolist(), base + len(lowest)], 0
             for run, key in enumerate(keys):
                 if run + 1 == len(keys) or keys[run + 1] != key:
-                    yield Segment(starts[first], starts[run + 1] + self.window - 1, key, run > first)
+                    end = starts[run + 1] + self.window - 1
+                    yield Segment(starts[first], end, key, recurs=run > first)
                     first = run + 1
 
     def _gram_hashes(self, symbols: np.ndarray) -> np.ndarray:

@@ -1,4 +1,4 @@
-"""A Bradley-Terry model of text quality: P(a is preferred to b) = sigmoid(strength a - strength b)."""
+"""A Bradley-Terry model of text quality: P(a beats b) = sigmoid(strength a - strength b)."""
 
 import math
 from dataclasses import dataclass

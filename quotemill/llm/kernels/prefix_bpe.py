@@ -116,7 +116,7 @@ def encode_texts(vocabulary: Vocabulary, texts: pa.Array) -> pa.Array:
 
 
 def reencode_text(vocabulary: Vocabulary, old_ids: list[int], text: str) -> list[int]:
-    """The ids of `text`, given those of an earlier version: only the pieces that differ are redone."""
+    """The ids of `text`, given those of an earlier version; only differing pieces are redone."""
     old_tokens = [vocabulary.tokens[token] for token in old_ids]
     old, new = (
         [piece.encode() for piece in vocabulary.pattern.findall(version)]

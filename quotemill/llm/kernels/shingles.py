@@ -18,7 +18,7 @@ _TOKENS_PER_CELL = 12
 
 @dataclass(frozen=True)
 class Similarity:
-    """Texts link when their sets of `words`-word shingles have a Jaccard index of `percent` or more.
+    """Texts link when their sets of `words`-word shingles reach a Jaccard index of `percent`.
 
     `class_limits` only steers the search. A shingle that is in no more texts than the first limit
     is indexed alone; beyond it in pairs, beyond a second limit in triples, and so on.

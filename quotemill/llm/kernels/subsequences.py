@@ -72,8 +72,9 @@ class Landmarks:
 
     def project(self, words: list[str], onto: np.ndarray) -> np.ndarray:
         """The kernel matrix of `words` by landmarks, times `onto`; it is never held in full."""
-        blocks = range(0, max(len(words), 1), _WORDS_PER_BLOCK)
-        return np.concatenate([self._kernel(words[i : i + _WORDS_PER_BLOCK]) @ onto for i in blocks])
+        starts = range(0, max(len(words), 1), _WORDS_PER_BLOCK)
+        blocks = (words[start : start + _WORDS_PER_BLOCK] for start in starts)
+        return np.concatenate([self._kernel(block) @ onto for block in blocks])
 
     def _kernel(self, words: list[str]) -> np.ndarray:
         owners, features, values = _features(words)

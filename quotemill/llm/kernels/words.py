@@ -1,4 +1,4 @@
-"""Splitting a batch of texts into words and sentences, so that each distinct word is handled once."""
+"""Splitting texts into words and sentences, so that each distinct word is handled once."""
 
 from collections.abc import Callable, Iterator
 from itertools import pairwise
@@ -48,7 +48,7 @@ class Memo:
 
 
 def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[pa.Array]:
-    """Runs of whole texts of about `size` bytes, which bound a task's memory. Null becomes empty."""
+    """Runs of whole texts of about `size` bytes, to bound a task's memory. Null becomes empty."""
     texts = texts.fill_null("")
     stretch = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // size
     for start, end in pairwise([0, *(np.flatnonzero(np.diff(stretch)) + 1), len(texts)]):
@@ -68,7 +68,7 @@ def split_words(texts: pa.Array) -> Words:
 
 
 def sentence_offsets(words: Words) -> np.ndarray:
-    """Where sentences begin, and where the last ends: after closing punctuation and at line ends."""
+    """Where sentences begin, and the last ends: after closing punctuation and at line ends."""
     closes = pc.match_substring_regex(words.vocabulary, _ENDS_SENTENCE)
     is_offset = np.concatenate([[True], closes.to_numpy(zero_copy_only=False)[words.codes]])
     is_offset[words.line_offsets] = True

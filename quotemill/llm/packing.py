@@ -53,9 +53,9 @@ def pack(
     """Cut documents, in `doc_id` order, into sequences of at most `window` ids: a row per piece.
 
     `token_ids` is an array or packed bytes, `doc_tokens` its number of ids, and `sentence_ends`
-    (optional) the counts after which a sentence ends. A piece has `doc_id`, `start` in its document,
-    `length`, its own `token_ids`, `doc_tokens`, `sequence_id` and `offset` there; the last two are
-    gapless from 0. Other columns are not carried.
+    (optional) the counts after which a sentence ends. A piece has `doc_id`, `start` in its
+    document, `length`, its own `token_ids`, `doc_tokens`, `sequence_id` and `offset` there; the
+    last two are gapless from 0. Other columns are not carried.
 
     Padding plus `costs` is minimal within each run of about `windows_per_run` sequences, and a
     run's end wastes at most one of them. Null ids come first, equal ones are ordered by content,
@@ -86,7 +86,7 @@ def pack(
 
 
 def assemble_sequences(pieces: DataFrame, window: int = 2048) -> DataFrame:
-    """A row per sequence: its `token_ids`, the `padding` it lacks, and its `doc_ids` and `offsets`."""
+    """A row per sequence: its `token_ids`, the `padding` it lacks, its `doc_ids` and `offsets`."""
     parts = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "token_ids")))
     grouped = pieces.groupBy("sequence_id").agg(
         parts.alias("parts"), (window - F.sum("length")).alias("padding")

@@ -1,4 +1,4 @@
-"""Quality scores learned from preferences between documents, and cut at a quantile of the corpus."""
+"""Quality scores learned from preferences between documents, cut at a quantile of the corpus."""
 
 import math
 

@@ -40,7 +40,7 @@ def sample_by_labels(docs: DataFrame, labels: DataFrame, bound: SampleBound) ->
 
 
 def _draw(rows: DataFrame, limit: int) -> DataFrame:
-    """At most `limit` distinct rows, each with a `turn`: its expected rank among its label's rows."""
+    """At most `limit` distinct rows, each with a `turn`: its expected rank within its label."""
     rows = rows.where("label IS NOT NULL")
     counts = rows.groupBy("label").count().orderBy(F.desc("count"), "label").limit(limit).collect()
     count_of = F.create_map(*(F.lit(value) for pair in counts for value in pair))

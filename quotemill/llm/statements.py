@@ -50,5 +50,7 @@ reach(doc_id, other) AS (
     UNION
     SELECT doc_id, b FROM reach JOIN links ON other = a
 )
-SELECT doc_id, n_shingles, min(other) AS component_id FROM sizes JOIN reach USING (doc_id) GROUP BY ALL
+SELECT doc_id, n_shingles, min(other) AS component_id
+FROM sizes JOIN reach USING (doc_id)
+GROUP BY ALL
 """

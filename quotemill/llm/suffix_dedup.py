@@ -114,17 +114,19 @@ def _shared_segments(sources: DataFrame, window: int, gram: int, store: Store) -
 
 
 def _segments(sources: DataFrame, window: int, gram: int) -> DataFrame:
-    """Without a `wanted` column all segments, but no bytes; with it those keys' segments and bytes."""
+    """All segments without their bytes or, given a `wanted` column, those keys' with them."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         segmenter = Segmenter(window, gram)
         for batch in batches:
-            for source, scalar in zip(batch.drop_columns("data").to_pylist(), batch["data"]):
-                node, base, data = source["node"], source["start"], scalar.as_py()
+            described = batch.drop_columns("data").to_pylist()
+            for source, content in zip(described, batch["data"], strict=True):
+                node, base, data = source["node"], source["start"], content.as_py()
                 wanted = set(source.get("wanted", ()))
                 for start, end, key, recurs in segmenter.segments(data):
                     if not wanted or key in wanted:
-                        yield node, base, base + start, key, recurs, data[start:end] if wanted else b""
+                        part = data[start:end] if wanted else b""
+                        yield node, base, base + start, key, recurs, part
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found, names = rows(batches), ["node", "source_start", "start", "key", "recurs", "data"]
@@ -179,7 +181,7 @@ def _search_buckets(segments: DataFrame, window: int, bucket_bytes: int) -> Data
 
 
 def _intervals_per_text(texts: DataFrame, segments: DataFrame, repeats: DataFrame) -> DataFrame:
-    """Per `text_key` with any, the repeated `intervals`. A text with copies is repeated throughout."""
+    """Per `text_key` with any, the repeated `intervals`. A copied text is repeated throughout."""
     places = segments.select("node", "start", "digest")
     found = (
         Salting.measure(places, ["digest"], ["node", "start"])
@@ -198,8 +200,8 @@ def _intervals_per_text(texts: DataFrame, segments: DataFrame, repeats: DataFram
 
 def _cut(rows: DataFrame) -> DataFrame:
     """Apply the `intervals`. Texts without any never leave the JVM."""
-    span = pa.struct({"start": pa.int64(), "end": pa.int64()})
-    result = pa.struct({"spans": pa.list_(span), "kept_bytes": pa.binary(), "kept_text": pa.string()})
+    spans = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
+    result = pa.struct({"spans": spans, "kept_bytes": pa.binary(), "kept_text": pa.string()})
 
     @F.arrow_udf(f"spans {_SPANS}, kept_bytes binary, kept_text string")
     def cut(texts: pa.Array, intervals: pa.Array) -> pa.Array:

@@ -26,7 +26,9 @@ def fit_toxicity_model(
     return ToxicityModel.fit(examples.texts, examples.labels, landmarks)
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
+def score_toxicity(
+    docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD
+) -> DataFrame:
     """Add a `score` from 0 to 1, from all of a text's sentences, and the verdict `predicted`.
 
     Each row is judged alone. A text that is null or has no word scores 0.

@@ -1,5 +1,6 @@
 """Packing keeps every id, in order, and its cuts are the cheapest."""
 
+from functools import partial
 from itertools import accumulate, combinations, pairwise
 
 import numpy as np
@@ -36,10 +37,11 @@ def test_the_sequences_are_the_documents_ids_in_order(frame):
         documents[-1][2].extend(ids)
         sequence.extend(ids)
 
-    library = Tokenizer.from_file(path)
-    ended = [(i, [*library.encode(text or "", add_special_tokens=False).ids, 1]) for i, text in rows]
+    encode = partial(Tokenizer.from_file(path).encode, add_special_tokens=False)
+    ended = [(i, [*encode(text or "").ids, 1]) for i, text in rows]
     assert sorted(documents, key=repr) == sorted(((i, len(ids), ids) for i, ids in ended), key=repr)
-    assert [i for i, _, _ in documents] == [None, None, *sorted(i for i, _ in rows if i is not None)]
+    known_ids = sorted(i for i, _ in rows if i is not None)
+    assert [i for i, _, _ in documents] == [None, None, *known_ids]
     assert list(sequences) == list(range(len(sequences)))
     assert max(map(len, sequences.values())) <= 512
     assert sum(map(len, sequences.values())) > 0.94 * 512 * len(sequences)

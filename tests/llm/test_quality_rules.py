@@ -45,4 +45,5 @@ def test_a_document_that_loses_too_much_is_rejected(frame):
     """The sentence has 201 characters in words, so 134 more are exactly 40% of the whole."""
     rows = [(lost, f"{sentence(0, 50)}\n{'x' * lost}") for lost in (134, 135)]
     assert clean_lines(frame(rows)).where("kept").select("doc_id").collect() == [(134,)]
-    assert clean_lines(frame(rows), Rules(max_lost_percent=50, boilerplate=())).where("kept").count() == 2
+    lenient = Rules(max_lost_percent=50, boilerplate=())
+    assert clean_lines(frame(rows), lenient).where("kept").count() == 2

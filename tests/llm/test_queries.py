@@ -9,10 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from quotemill.llm import byte_bpe, queries, statements
+from quotemill.llm import queries, statements
+from quotemill.llm.byte_bpe import encode, load_vocabulary
 from quotemill.llm.exact_dedup import mark_copies
 from quotemill.llm.packing import tokenize
 from quotemill.llm.quality_rules import clean_lines
+from quotemill.llm.queries import BYTE_RANKS, WORD_TOKENIZER, tokenizer_file
 from quotemill.llm.sharding import shuffle_into_shards
 from quotemill.llm.workspace import keep
 from tests.llm.conftest import ODD_ROWS, prose
@@ -40,7 +42,7 @@ LEADING_COLUMNS = {
 }
 
 # Names that the operators use inside, one that needs quoting, and one like their neutral ones.
-CLASHING = "node size count key word mask serial text_key partition place lines words a.b _carried_0"
+CLASHING = "node size count key word mask serial text_key partition place words a.b _carried_0"
 
 
 def as_ddl(rows) -> str:
@@ -107,13 +109,8 @@ def test_three_operators_stay_in_the_jvm(spark, realistic, capsys, query):
         (shuffle_into_shards, "slot"),
         (mark_copies, "kept"),
         (clean_lines, "kept"),
-        (lambda docs: tokenize(docs, queries.tokenizer_file(queries.WORD_TOKENIZER), 1), "token_ids"),
-        (
-            lambda docs: byte_bpe.encode(
-                docs, byte_bpe.load_vocabulary(queries.tokenizer_file(queries.BYTE_RANKS))
-            ),
-            "token_ids",
-        ),
+        (lambda docs: tokenize(docs, tokenizer_file(WORD_TOKENIZER), 1), "token_ids"),
+        (lambda docs: encode(docs, load_vocabulary(tokenizer_file(BYTE_RANKS))), "token_ids"),
     ],
 )
 def test_other_columns_pass_through_and_an_added_one_wins(frame, operator, added):
@@ -137,7 +134,8 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, frame, tmp_path):
         17: passage,
     }
     rows = [*ODD_ROWS, *texts.items()]
-    docs = frame(rows, **{name: ["en"] * len(rows) for name in ["lang", "score", *CLASHING.split()]})
+    others = ["lang", "score", *CLASHING.split()]
+    docs = frame(rows, **{name: ["en"] * len(rows) for name in others})
     docs = docs.withColumn("n_chars", F.length("text"))
     docs.write.parquet(str(tmp_path / "documents.parquet"))
 

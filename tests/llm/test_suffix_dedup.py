@@ -38,7 +38,7 @@ def test_spans_are_exact_to_the_byte(frame):
 
 def test_a_passage_in_most_documents_is_split_over_buckets(frame, cluster_like):
     passage = prose(1, 12)
-    texts = [f"{prose(seed, 9)}{passage[seed % 7 :]}{prose(seed + 900, 9)}" for seed in range(2, 150)]
+    texts = [f"{prose(n, 9)}{passage[n % 7 :]}{prose(n + 900, 9)}" for n in range(2, 150)]
     assert_like_counting(frame, [*ODD_ROWS, *enumerate(texts, 100)], 24, bucket_bytes=64)
 
 
