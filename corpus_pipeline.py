@@ -21,7 +21,7 @@ SHORTEST_REPEAT_BYTES = 250
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that have no letter, or are not clearly in a language of the folder's documents."""
+    """Drop texts without a letter, and those in no clear language of the folder's documents."""
     return drop_unidentified(spread(docs), fit_language_model(read_documents(spark, sf_dir)))
 
 
