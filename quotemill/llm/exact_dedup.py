@@ -1,24 +1,20 @@
 """Exact deduplication in which only the rows that a Bloom filter suspects are shuffled.
 
-The first pass builds a blocked Bloom filter of the hashes that may occur twice: a text sets a few
-bits of one 64-bit word. The second pass tests each row against it. A row that fails the test is
-certainly alone and passes straight through; the suspects are grouped by their SHA-256.
+The first pass builds a blocked Bloom filter of the hashes that may occur twice. The second pass
+tests each row against it. A row that fails the test is certainly alone and passes straight through;
+the suspects are grouped by their SHA-256.
 """
 
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quotemill.llm.bloom import MAX_FILTER_WORDS, build_filter, probe, with_verdict
 from quotemill.llm.columns import Carried, evaluated_once, lower_ascii
 from quotemill.llm.workspace import keep
 from quotemill.operators.skew import Salting
 
-MAX_FILTER_WORDS = 1 << 22
-
-# With these, about one in a thousand of the texts without a copy is suspected.
+# With this, about one in a thousand of the texts without a copy is suspected.
 _TEXTS_PER_WORD = 2
-_BITS_PER_TEXT = 6
 
 _VERDICT = ("keep_id", "group_size", "kept", "text_sha256")
 
@@ -36,19 +32,16 @@ def mark_copies(docs: DataFrame, max_filter_words: int = MAX_FILTER_WORDS) -> Da
     carried, text = Carried(docs), F.coalesce("text", F.lit(""))
     # Full lower-casing is quicker than the exact rule, and at worst makes a few more suspects.
     hashed = evaluated_once(carried.rows, text_hash=F.xxhash64(F.lower(text)))
-    probes = hashed.withColumns(_probe(F.col("text_hash"), docs.count() // _TEXTS_PER_WORD + 1))
-    bloom = keep(_repeat_filter(probes, max_filter_words))
+    probes = hashed.withColumns(probe(F.col("text_hash"), docs.count() // _TEXTS_PER_WORD + 1))
+    folded = {"word": F.col("word") % max_filter_words}
+    bloom = keep(build_filter(_seen_twice(probes).withColumns(folded)))
 
-    tested = (
-        probes.withColumn("word", F.col("word") % max_filter_words)
-        .join(F.broadcast(bloom), "word", "left")
-        .withColumn("text_sha256", F.sha2(lower_ascii(text), 256))
-    )
-    is_suspect = F.col("bits").bitwiseAND(F.col("mask")).eqNullSafe(F.col("mask"))
-    alone = tested.where(~is_suspect).withColumns(
+    tested = with_verdict(probes.withColumns(folded), bloom)
+    tested = tested.withColumn("text_sha256", F.sha2(lower_ascii(text), 256))
+    alone = tested.where("NOT is_suspect").withColumns(
         {"keep_id": F.col("doc_id"), "group_size": F.lit(1).cast("long"), "kept": F.lit(True)}
     )
-    grouped = _group(tested.where(is_suspect).select(*carried.rows.columns, "text_sha256"))
+    grouped = _group(tested.where("is_suspect").select(*carried.rows.columns, "text_sha256"))
     return carried.restore(alone, *_VERDICT).union(carried.restore(grouped, *_VERDICT))
 
 
@@ -58,17 +51,8 @@ def drop_copies(docs: DataFrame, max_filter_words: int = MAX_FILTER_WORDS) -> Da
     return carried.restore(mark_copies(carried.rows, max_filter_words).where("kept"))
 
 
-def _probe(text_hash: Column, words: int) -> dict[str, Column]:
-    """The `word` of the filter that a hash falls into, and the `mask` of its bits there."""
-    choices = F.xxhash64(text_hash)
-    places = [F.shiftright(choices, 6 * bit).bitwiseAND(63) for bit in range(_BITS_PER_TEXT)]
-    one = F.lit(1).cast("long")
-    bits = [F.call_function("shiftleft", one, place.cast("int")) for place in places]
-    return {"word": F.pmod(text_hash, F.lit(words)), "mask": reduce(Column.bitwiseOR, bits)}
-
-
-def _repeat_filter(probes: DataFrame, max_words: int) -> DataFrame:
-    """Per `word`, the `bits` of the masks whose every bit was set twice or more.
+def _seen_twice(probes: DataFrame) -> DataFrame:
+    """The distinct probes whose every bit was set twice or more.
 
     Copies are counted before they are shuffled, so a word gathers only its few distinct masks.
     """
@@ -87,8 +71,6 @@ def _repeat_filter(probes: DataFrame, max_words: int) -> DataFrame:
         .withColumn("twice", F.expr(set_twice))
         .select("word", "twice", F.inline("masks"))
         .where("mask & twice = mask")
-        .groupBy((F.col("word") % max_words).alias("word"))
-        .agg(F.bit_or("mask").alias("bits"))
     )
 
 

@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quotemill.llm.bloom import narrowed
 from quotemill.llm.columns import Carried, evaluated_once, has_word
 from quotemill.llm.distinct import distinct_texts, hand_back, with_text_key
 from quotemill.llm.kernels.shingles import Similarity, are_linked, shingle_hashes, signatures
@@ -57,11 +58,12 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 
 def _classes(keyed: DataFrame, similarity: Similarity) -> DataFrame:
-    """Per distinct text with words: `size`, `first_id`, `component_id` and if it `is_first` there."""
+    """Per distinct text with words: `size`, `first_id`, `component_id`, and `is_first` there."""
     with workspace(keyed.sparkSession) as store:
         texts = store(distinct_texts(keyed.where(has_word(F.col("text")))))
         screened = store(_screen(texts, similarity))
-        suspects = store(texts.join(screened.where("may_link"), "node").select("node", "text"))
+        wanted = screened.where("may_link").select("node")
+        suspects = store(narrowed(texts, wanted, "node").join(wanted, "node")["node", "text"])
         postings = store(_postings(store(_shingle_sets(suspects, similarity)), similarity, store))
         parents = _search(postings, suspects, similarity, store)
 
@@ -145,11 +147,11 @@ def _postings(sets: DataFrame, similarity: Similarity, store: Store) -> DataFram
                 column = pa.array(found, pa.map_(pa.int64(), pa.int32()))
                 yield part.select(["node", "size"]).append_column("found", column)
 
-    percent = similarity.percent
+    max_partner = f"{100 + similarity.percent}L * (size - lacking) div {similarity.percent} - size"
     return (
         ordered.mapInArrow(sign, "node long, size int, found map<long,int>")
         .select("node", "size", F.explode("found").alias("signature", "lacking"))
-        .withColumn("max_partner", F.expr(f"{100 + percent}L * (size - lacking) div {percent} - size"))
+        .withColumn("max_partner", F.expr(max_partner))
     )
 
 
@@ -175,7 +177,8 @@ def _search(
 
         lot = "pmod(xxhash64(node), 1000000007) / 1000000007"
         leads = F.expr(f"parent != largest AND {lot} * outsiders < {leaders}")
-        members = by_signature.join(labelled, buckets, only_if="max_partner >= smallest")
+        members = narrowed(labelled, buckets, "signature")
+        members = by_signature.join(members, buckets, only_if="max_partner >= smallest")
         members = store(members.withColumn("leads", leads))
         links = _verify(_pairs_with_leaders(members, by_signature), texts, similarity, store)
         if not links.isEmpty():
@@ -187,7 +190,7 @@ def _search(
 
 
 def _pairs_with_hubs(postings: DataFrame, by_signature: Salting, store: Store) -> DataFrame:
-    """Each `node` with one `leader`: of the texts it meets, the one with the fewest rarer tokens."""
+    """Each `node` with one `leader`: of the texts it meets, that with the fewest rarer tokens."""
     hub = F.expr("struct(lacking, size, node, max_partner)")
     hubs = postings.where("size <= max_partner").groupBy("signature").agg(F.min(hub).alias("hub"))
     hubs = hubs.selectExpr("*", "hub.size AS leader_size", "hub.max_partner AS leader_max_partner")
@@ -200,9 +203,10 @@ def _pairs_with_hubs(postings: DataFrame, by_signature: Salting, store: Store) -
 
 def _mixed_buckets(labelled: DataFrame) -> DataFrame:
     """The signatures with `outsiders` to their `largest` class, and their `smallest` usable set."""
+    usable_size = F.when(F.col("size") <= F.col("max_partner"), F.col("size"))
     return (
         labelled.groupBy("signature", "parent")
-        .agg(F.count("*").alias("members"), F.expr("min(IF(size <= max_partner, size, NULL)) AS size"))
+        .agg(F.count("*").alias("members"), F.min(usable_size).alias("size"))
         .groupBy("signature")
         .agg(
             F.expr("max_by(parent, members) AS largest"),
@@ -234,7 +238,8 @@ def _verify(pairs: DataFrame, texts: DataFrame, similarity: Similarity, store: S
         return pa.array([are_linked(a.as_py(), b.as_py(), similarity) for a, b in both], pa.bool_())
 
     pairs = store(pairs)
-    ours = texts.selectExpr("node", "binary(text) AS ours")
+    involved = pairs.select(F.explode(F.array("node", "leader")).alias("node"))
+    ours = narrowed(texts, involved, "node").selectExpr("node", "binary(text) AS ours")
     theirs = ours.toDF("leader", "theirs")
     return store(
         Salting.measure(pairs, ["leader"], ["node"])
