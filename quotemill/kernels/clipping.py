@@ -1,27 +1,36 @@
-"""Repeated removal of outliers from one series, in exact integer arithmetic."""
+"""Repeated removal of outliers from one series. Close calls are settled in exact integers."""
 
-import math
 from fractions import Fraction
 
+import numpy as np
 import pandas as pd
 
+# A distance this close to the limit, relatively, is too close for floating point to call.
+_DOUBT = 1e-9
+
 
 def clip_each(histories: pd.Series, deviations: float) -> pd.DataFrame:
     """Per array of integers: values dropped, passes that dropped any, and the deviation left."""
-    limit = Fraction(deviations) ** 2
-    clipped = [_clip(history.tolist(), limit) for history in histories]
+    clipped = [_clip(history, deviations) for history in histories]
     return pd.DataFrame(clipped, columns=["dropped", "passes", "deviation"])
 
 
-def _clip(values: list[int], squared_limit: Fraction) -> tuple[int, int, float | None]:
-    kept, passes = values, 0
-    while (count := len(kept)) >= 2:
-        total = sum(kept)
-        scatter = count * sum(value * value for value in kept) - total * total
-        # The largest |count * value - total| that is still within the limit.
-        reach = math.isqrt(squared_limit * count * scatter // (count - 1))
-        if max(count * max(kept) - total, total - count * min(kept)) <= reach:
-            return len(values) - count, passes, math.sqrt(scatter / (count * (count - 1)))
-        kept = [value for value in kept if abs(count * value - total) <= reach]
-        passes += 1
+def _clip(values: np.ndarray, deviations: float) -> tuple[int, int, float | None]:
+    kept, passes = np.sort(values), 0
+    while len(kept) >= 2:
+        centred = (kept - kept[len(kept) // 2]).astype(np.float64)
+        centred -= centred.mean()
+        deviation = float(np.sqrt(centred @ centred / (len(kept) - 1)))
+        excess = np.abs(centred) - deviations * deviation
+        is_close = np.abs(excess).min() < _DOUBT * deviation
+        within = _exactly_within(kept, deviations) if is_close else excess <= 0
+        if within.all():
+            return len(values) - len(kept), passes, deviation
+        kept, passes = kept[within], passes + 1
     return len(values) - len(kept), passes, None
+
+
+def _exactly_within(values: np.ndarray, deviations: float) -> np.ndarray:
+    exact, count = values.astype(object), len(values)
+    squares = (count * exact - exact.sum()) ** 2
+    return (count - 1) * squares <= Fraction(deviations) ** 2 * squares.sum()

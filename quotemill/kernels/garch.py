@@ -15,21 +15,24 @@ FIT_COLUMNS = ["omega", "alpha", "beta", "log_likelihood", "next_volatility"]
 _LOWER = np.array([[-60.0], [0.0], [0.0]])
 _UPPER = np.array([[20.0], [1 - 1e-6], [1 - 1e-5]])
 
-# The likelihood often has several peaks, so each of these betas gets a short climb of its own.
+# The likelihood often has several peaks, so each of these betas gets a climb of its own.
 _START_BETAS = (0.0, 0.5, 0.8, 0.88, 0.95, 0.99)
 _START_ALPHAS = (0.005, 0.02, 0.05, 0.1, 0.4, 0.95)
-_SCOUTING_STEPS = 8
-_FINAL_STEPS = 40
 
+# A series has converged when so many steps in a row lower its cost by less than the tolerance.
+_STEPS_PER_TEST = 8
+_TOLERANCE = 1e-6
+_MOST_DAMPING = 1e9
 
-def fit_each(histories: pd.Series) -> pd.DataFrame:
+
+def fit_each(histories: pd.Series, tolerance: float = _TOLERANCE) -> pd.DataFrame:
     """Fit every array of returns in date order; none may be all zeros."""
     fits = np.empty((len(histories), len(FIT_COLUMNS)))
     for rows, returns, live in padded_chunks(histories):
         lengths = live.sum(axis=0)
         scale = np.square(returns).sum(axis=0) / lengths
         squares = np.square(returns) / scale
-        point, cost = _search(squares, live)
+        point, cost = _search(squares, live, tolerance)
 
         omega, alpha, beta = _parameters(point)
         upcoming = _variances(squares, point)[lengths, np.arange(len(rows))]
@@ -38,7 +41,9 @@ def fit_each(histories: pd.Series) -> pd.DataFrame:
     return pd.DataFrame(fits, columns=FIT_COLUMNS)
 
 
-def _search(squares: np.ndarray, live: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _search(
+    squares: np.ndarray, live: np.ndarray, tolerance: float
+) -> tuple[np.ndarray, np.ndarray]:
     # One bad tick inflates the mean, so the median is tried as the level too.
     typical = np.nanmedian(np.where(live, squares, np.nan), axis=0).clip(1e-20)
     scouts = []
@@ -50,8 +55,8 @@ def _search(squares: np.ndarray, live: np.ndarray) -> tuple[np.ndarray, np.ndarr
             for level in (np.ones_like(typical), typical)
         ]
         start = _best([(point, _cost(squares, live, _variances(squares, point))) for point in grid])
-        scouts.append(_climb(squares, live, start, _SCOUTING_STEPS))
-    return _climb(squares, live, _best(scouts), _FINAL_STEPS)
+        scouts.append(_converge(squares, live, start, 100 * tolerance))
+    return _converge(squares, live, _best(scouts), tolerance)
 
 
 def _best(candidates: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
@@ -60,21 +65,36 @@ def _best(candidates: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
     return points[costs.argmin(axis=0), :, np.arange(costs.shape[1])].T
 
 
-def _climb(
-    squares: np.ndarray, live: np.ndarray, point: np.ndarray, steps: int
+def _converge(
+    squares: np.ndarray, live: np.ndarray, start: np.ndarray, tolerance: float
 ) -> tuple[np.ndarray, np.ndarray]:
+    """Climb with each series until it stops gaining, or until not even the shortest step helps."""
+    point, active = start.copy(), np.arange(start.shape[1])
+    cost, damping = _cost(squares, live, _variances(squares, point)), np.full(len(active), 0.01)
+    while active.size:
+        before = cost[active]
+        point[:, active], cost[active], damping[active] = _climb(
+            squares[:, active], live[:, active], point[:, active], damping[active]
+        )
+        gain = before - cost[active]
+        active = active[(gain > tolerance) | ((gain == 0) & (damping[active] < _MOST_DAMPING))]
+    return point, cost
+
+
+def _climb(
+    squares: np.ndarray, live: np.ndarray, point: np.ndarray, damping: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     variances = _variances(squares, point)
     cost = _cost(squares, live, variances)
-    damping = np.full(len(cost), 0.01)
-    for _ in range(steps):
+    for _ in range(_STEPS_PER_TEST):
         trial = (point + _step(squares, live, point, variances[:-1], damping)).clip(_LOWER, _UPPER)
         trial_variances = _variances(squares, trial)
         trial_cost = _cost(squares, live, trial_variances)
         helps = trial_cost < cost
         point, cost = np.where(helps, trial, point), np.where(helps, trial_cost, cost)
         variances = np.where(helps, trial_variances, variances)
-        damping = np.where(helps, damping / 4, damping * 8).clip(1e-6, 1e9)
-    return point, cost
+        damping = np.where(helps, damping / 4, damping * 8).clip(1e-6, _MOST_DAMPING)
+    return point, cost, damping
 
 
 def _step(

@@ -10,7 +10,6 @@ _CAP = 35
 # Variances are relative to the series' mean; the floor keeps a stretch without moves finite.
 _FLOOR = 0.01
 _STARTING_VARIANCES = (0.7, 2.0)
-_MAX_PASSES = 12
 
 
 def spells_of_each(histories: pd.Series, min_spell: int, min_ratio: float) -> pd.Series:
@@ -51,15 +50,14 @@ def _stressed_days(
     penalty = np.log(lengths)
 
     variances = np.outer(_STARTING_VARIANCES, np.ones(len(lengths)))
-    stressed = np.zeros_like(live)
-    for _ in range(_MAX_PASSES):
-        previous = stressed
+    # No pass raises the cost, so the paths settle; only an exact tie could make them alternate.
+    stressed, seen = np.zeros_like(live), set()
+    while (paths := np.packbits(stressed).tobytes()) not in seen:
+        seen.add(paths)
         stressed = _best_path(_surprise(squares[:, None], variances), lengths, penalty, min_spell)
         for state, days in enumerate((live & ~stressed, stressed)):
             mean = (squares * days).sum(axis=0) / days.sum(axis=0).clip(1)
             variances[state] = np.where(days.any(axis=0), mean.clip(_FLOOR), variances[state])
-        if (stressed == previous).all():
-            break
 
     along_path = np.where(stressed, variances[1], variances[0])
     gain = ((_surprise(squares, 1.0) - _surprise(squares, along_path)) * live).sum(axis=0)

@@ -1,6 +1,7 @@
 """Risk profiles: funds clustered by their volatility and their correlation with the benchmark."""
 
 import logging
+import math
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -16,9 +17,8 @@ log = logging.getLogger(__name__)
 
 Centres = list[tuple[float, float]]
 
-# The search ends once no more than this share of funds would still change cluster.
-_SETTLED_SHARE = 0.01
-_MAX_PASSES = 100
+# The search ends when a pass lowers the cost by less than this share.
+_TOLERANCE = 1e-6
 
 
 def risk_clusters(
@@ -52,7 +52,7 @@ def risk_clusters(
     placed = by_volatility.scan(points, place=total_before(F.lit(1)))
     equal_groups = placed.groupBy(F.floor(F.col("place") * clusters / fund_count)).avg("x", "y")
     centres = sorted((x, y) for _, x, y in equal_groups.collect())
-    centres = _improve(points, centres, clusters, fund_count)
+    centres = _improve(points, centres, clusters)
     return points.select(*funds.columns, (_nearest(centres)["number"] + 1).alias("cluster"))
 
 
@@ -68,32 +68,28 @@ def _standardised(funds: DataFrame) -> tuple[DataFrame, int]:
     return funds.withColumns(scaled), count
 
 
-def _improve(points: DataFrame, centres: Centres, clusters: int, fund_count: int) -> Centres:
-    """Lloyd's passes, until the clusters of the returned centres agree with their own means."""
-    previous = None
-    for _ in range(_MAX_PASSES):
-        moved = F.col("number") != _nearest(previous)["number"] if previous else F.lit(True)
+def _improve(points: DataFrame, centres: Centres, clusters: int) -> Centres:
+    """Lloyd's passes until the cost has converged. An emptied cluster restarts at an outlier."""
+    previous_cost = math.inf
+    while True:
         found = (
             points.select("x", "y", F.inline(F.array(_nearest(centres))))
             .groupBy("number")
             .agg(
                 F.array(F.avg("x"), F.avg("y")).alias("mean"),
-                F.count_if(moved).alias("moved"),
                 F.sum("distance").alias("cost"),
                 F.max(F.struct("distance", "x", "y")).alias("farthest"),
             )
             .collect()
         )
-        means = [tuple(cluster.mean) for cluster in sorted(found)]
+        cost = sum(cluster.cost for cluster in found)
+        if cost >= (1 - _TOLERANCE) * previous_cost:
+            log.info("Risk clusters settled at cost %.2f", cost)
+            return sorted(centres)
+        centres, previous_cost = [tuple(cluster.mean) for cluster in sorted(found)], cost
         distance, *outlier = max(cluster.farthest for cluster in found)
-        if len(means) < clusters and distance > 1e-18:
-            previous, centres = None, [*means, tuple(outlier)]
-        elif sum(cluster.moved for cluster in found) <= _SETTLED_SHARE * fund_count:
-            log.info("Risk clusters settled at cost %.2f", sum(cluster.cost for cluster in found))
-            return sorted(previous)
-        else:
-            previous, centres = centres, means
-    return sorted(previous or centres)
+        if len(centres) < clusters and distance > 1e-18:
+            centres.append(tuple(outlier))
 
 
 def _nearest(centres: Centres) -> Column:

@@ -6,8 +6,7 @@ month. The model works in logarithms, so that it serves cash and leveraged funds
 
 from datetime import date
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,14 +14,14 @@ from quotemill.functions.moments import Moments
 from quotemill.operators.staging import RETURN, stage_prices
 from quotemill.sources.scratch import materialize
 
-_FEATURES = ["last_volatility", "last_move", "last_spread", "usual_volatility", "usual_spread"]
+_OTHER_FEATURES = ["last_move", "last_spread", "usual_volatility", "usual_spread"]
 
 # Added before taking logarithms, in percent, so that a fund that never moves has features too.
 _FLOOR = 0.001
 # A month's volatility counts for at most this many times its typical move or spread.
 _CAP = 4
-# With fewer examples no model is fitted, and the last month's capped volatility is the forecast.
-_MIN_EXAMPLES = 50
+# The ridge penalty, which pulls the model towards repeating the last month.
+_PENALTY = 1.0
 
 
 def forecast_volatility(
@@ -89,13 +88,17 @@ def _monthly_features(prices: DataFrame, last_month: date, min_returns: int) ->
 
 
 def _fitted(examples: DataFrame) -> Column:
-    """The fitted model as an expression over the features."""
-    if examples.count() < _MIN_EXAMPLES:
-        return F.col("last_volatility")
-    vectors = VectorAssembler(inputCols=_FEATURES, outputCol="features").transform(examples)
-    model = LinearRegression(labelCol="target", regParam=0.001, solver="normal").fit(vectors)
-    weights = zip(_FEATURES, model.coefficients, strict=True)
-    return sum((F.col(name) * float(weight) for name, weight in weights), F.lit(model.intercept))
+    """A ridge regression of the change from last month, as an expression over the features.
+
+    Spark sums the normal equations over all examples. They have a solution for any number of them.
+    """
+    last = F.col("last_volatility")
+    inputs = [F.lit(1.0), last, *(F.col(name) - last for name in _OTHER_FEATURES)]
+    sums = [F.sum(a * b) for a in inputs for b in (*inputs, F.col("target") - last)]
+    totals = [total or 0.0 for total in examples.agg(*sums).first()]
+    equations = np.reshape(totals, (len(inputs), -1))
+    weights = np.linalg.solve(equations[:, :-1] + _PENALTY * np.eye(len(inputs)), equations[:, -1])
+    return sum((value * float(weight) for value, weight in zip(inputs, weights, strict=True)), last)
 
 
 def _trimmed_size(column: str) -> Column:

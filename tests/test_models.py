@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from quotemill.kernels.garch import fit_each
 from quotemill.learning.category_model import held_out_accuracy, suggest_categories
 from quotemill.learning.risk_clusters import risk_clusters
 from quotemill.learning.volatility_forecast import forecast_errors, forecast_volatility
@@ -137,6 +138,16 @@ def test_forecasts_beat_a_constant_and_the_previous_month(spark, realistic):
     assert errors.model_error < errors.repeat_error
 
 
+def test_a_forecast_is_fitted_on_a_handful_of_examples(spark):
+    """Two funds whose volatility grows by half each month give only eight examples."""
+    growth = np.array([1.5 ** (day.year * 12 + day.month - 24282) for day in weekdays(AS_OF, 186)])
+    returns = 0.1 * growth * np.resize([1, -1], 186)
+    prices = prices_of(spark, {"A": returns, "B": 2 * returns})
+    first = forecast_volatility(prices, FIRST_MONTH, FIRST_MONTH).collect()
+    ratios = [row.predicted_volatility / row.previous_volatility for row in first]
+    assert ratios == pytest.approx([1.5, 1.5], abs=0.25)
+
+
 def test_a_forecast_does_not_see_its_own_month(spark, realistic):
     (prices,) = read(spark, realistic, ETF_PRICES)
 
@@ -188,6 +199,13 @@ def test_garch_fits_are_consistent_and_beat_a_grid(spark, folder):
         assert likelihood >= best - 1e-6
 
 
+def test_further_garch_steps_gain_nothing(realistic):
+    histories = all_returns(realistic).groupby("symbol").value.apply(np.array)
+    histories = histories[[len(own) >= 100 and own.any() for own in histories]]
+    gain = fit_each(histories, tolerance=1e-9).log_likelihood - fit_each(histories).log_likelihood
+    assert gain.max() < 0.01
+
+
 def test_garch_recovers_planted_parameters(spark):
     returns, variance = [], 1.0
     for shock in np.random.default_rng(4).normal(size=5000):
