@@ -1,10 +1,11 @@
 """Strict reading of the quote service's JSON with Spark's own parser.
 
 Objects are read one level at a time as text, so that a value of an unexpected type spoils only
-itself and not the rest of the response. Quoted numbers, which the service sends, are read exactly;
-an unquoted fraction keeps 15 significant digits.
+itself and not the rest of the response. Numbers are read exactly, whether quoted or not.
 """
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -27,8 +28,13 @@ _STRICT = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "corrupt",
 }
+_GUARD_KEY = secrets.token_hex(16)
 _DATE = r"^(?!0000)\d{4}-\d{1,2}-\d{1,2}\z"
-_DECIMAL = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d{1,3})?\s*\z"
+_MANTISSA = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)"
+
+# A quote that can only close a key, then an unquoted number with a fraction or an exponent.
+_KEY_END = r'"(?<=[^\\\s,:\[{]")\s*:\s*'
+_BARE_FRACTION = rf"({_KEY_END})(-?(?:0|[1-9]\d*)(?=[.eE])(?:\.\d+)?(?:[eE][+-]?\d+)?)"
 
 
 def top_level(body: Column) -> Column:
@@ -37,16 +43,21 @@ def top_level(body: Column) -> Column:
     # strings get a leading blank.
     for opening in ("{", r"\u007"):
         body = F.replace(body, F.lit(f'"{opening}'), F.lit(f'" {opening}'))
-    # Spark stops after the first value. Inside an array it must also read whatever trails it.
-    wrapped = F.concat(F.lit('{"parts":['), body, F.lit(",null]}"))
+    # Spark would pass an unquoted fraction through a double on its way to text.
+    body = F.regexp_replace(body, _BARE_FRACTION, '$1"$2"')
+    # Spark stops after the first value. Inside an array it must also read whatever trails it, and
+    # a body that closes the array itself loses one of its neighbours, which it cannot forge.
+    guard = f'{{"{_GUARD_KEY}":null}}'
+    wrapped = F.concat(F.lit(f'{{"parts":[{guard},'), body, F.lit(f",{guard}]}}"))
     parsed = F.from_json(wrapped, "parts array<map<string,string>>, corrupt string", _STRICT)
     # Handing the result to a lambda names it, so that it is parsed once and not at each use.
-    return F.transform(F.array(parsed), _only_part)[0]
+    return F.transform(F.array(parsed), _guarded_part)[0]
 
 
-def _only_part(parsed: Column) -> Column:
+def _guarded_part(parsed: Column) -> Column:
     parts = parsed["parts"]
-    return F.when(parsed["corrupt"].isNull() & (F.size(parts) == 2), parts[0])
+    first, last = (F.map_contains_key(F.get(parts, place), _GUARD_KEY) for place in (0, 2))
+    return F.when(parsed["corrupt"].isNull() & (F.size(parts) == 3) & first & last, parts[1])
 
 
 def last_value(members: Column, key: str) -> Column:
@@ -100,16 +111,22 @@ def typed_bars(entries: Column) -> Column:
     def typed(day: Column, fields: Column) -> Column:
         texts = {name: fields[key] for name, key in BAR_KEYS.items()}
         volume = texts.pop("volume").try_cast("bigint").alias("volume")
-        prices = [
-            F.when(text.rlike(_DECIMAL), text.try_cast(PRICE)).alias(name)
-            for name, text in texts.items()
-        ]
+        prices = [_price(text).alias(name) for name, text in texts.items()]
         return F.struct(day.alias("price_date"), *prices, volume)
 
     fields = F.from_json(as_one_text, f"array<struct<{schema}>>")
     return F.zip_with(entries["price_date"], fields, typed)
 
 
+def _price(text: Column) -> Column:
+    """A decimal number as a price. With an exponent, its size is tested first: it may be vast."""
+    size = F.abs(text.try_cast("double"))
+    scaled = F.when(size < 1e-9, F.lit(0).cast(PRICE)).when(size < 1e9, text.try_cast(PRICE))
+    return F.when(text.rlike(rf"{_MANTISSA}\s*\z"), text.try_cast(PRICE)).when(
+        text.rlike(rf"{_MANTISSA}[eE][+-]?\d+\s*\z"), scaled
+    )
+
+
 def has_bad_field(bar: Column) -> Column:
     """Whether any price or the volume of a bar from `typed_bars` could not be read."""
     return F.greatest(*[bar[name].isNull() for name in BAR_KEYS])

@@ -8,7 +8,7 @@ from decimal import Decimal
 from quotemill.operators import responses
 from quotemill.sources.tables import API_PAYLOADS
 from tests.support.one_by_one import read_response
-from tests.support.responses import GOOD_FIELDS, request
+from tests.support.responses import GOOD_FIELDS, request, series_body
 from tests.support.rows import assert_same_rows, frame
 
 SERIES = '"Time Series (Daily)"'
@@ -25,6 +25,12 @@ CLASSIFIED = [
     (f"{{{SERIES}: {{}}}} trailing", "invalid", None),
     (f"{{{SERIES}: {{}}}}, {{}}", "invalid", None),
     (f"{{{SERIES}: {{}}}}]}}", "invalid", None),
+    (f"{{{SERIES}:{{}}}},null]}} junk", "invalid", None),
+    (f'{{"a":1}}],"parts":[{{{SERIES}:{{}}}}', "invalid", None),
+    (f'{{"a":1}}],"parts":[{{}},{{{SERIES}:{{}}}}', "invalid", None),
+    (f'{{{SERIES}: {{"a": 01.5}}}}', "invalid", None),
+    (f'{{{SERIES}: {{"a": 1.e2}}}}', "invalid", None),
+    (f'{{"a": "b\\":1.5,", "c": [":2.5"], {SERIES}: {{}}}}', "ok", None),
     (f"{{{SERIES}: {{}},}}", "invalid", None),
     (f'{{{SERIES}: {{"a": NaN}}}}', "invalid", None),
     (f"[{{{SERIES}: {{}}}}]", "invalid", None),
@@ -70,11 +76,19 @@ def test_the_last_spelling_of_a_date_counts_and_prices_round_away_from_zero(spar
     assert (found.open, found.high, found.volume) == (Decimal("-1.0001"), Decimal("41.2001"), 7)
 
 
+def test_quotes_around_a_long_number_do_not_matter(spark):
+    quoted = series_body([date(2024, 2, 9)], close="41.20004999999999999")
+    bare = quoted.replace('"41.20004999999999999"', "41.20004999999999999")
+    bars = responses.daily_bars(responses.read_series(payloads(spark, [quoted, bare])))
+    assert [row.close for row in bars.collect()] == [Decimal("41.2000")] * 2
+
+
 def random_body(chance: random.Random) -> str:
     dates = ["2024-02-09", "2024-2-9", "2024-02-29", "2023-02-29", "0001-01-01", "0000-01-01"]
     dates += ["24-02-09", "2024-02-09 ", "2024-02-09\\n", "2024-02", "2024-002-09", "٢٠٢٤-02-09"]
     numbers = ["1", "-0", "1.5", "1.0", "2e2", "99999999.99994", "99999999.99995", "0.00005"]
     numbers += ["9223372036854775807", "9223372036854775808", "12345678.12345", "1e-7"]
+    numbers += ["41.20004999999999999", "1e0002", "1e-99999", "0e9999", "1e9999"]
     texts = ["NaN", "Infinity", "", " 7 ", "+7", ".5", "5.", "1,5", "0x10", "1d", "1 2", "007"]
     values = numbers + [f'"{text}"' for text in numbers + texts] + ["null", "true", "[1]", "{}"]
 
