@@ -13,7 +13,10 @@ import pyarrow.compute as pc
 
 # A centred sum of squares below this share of the raw one has lost too many digits to be used.
 _DOUBTFUL_SHARE = 1e-5
+# Sums of whole ticks up to this size, and their differences, are exact in a double.
+_EXACT_UP_TO = 2.0**50
 _PAIRS_AT_ONCE = 2_000
+_CODE_BITS = 48
 
 
 class Panel(NamedTuple):
@@ -31,16 +34,13 @@ class Panel(NamedTuple):
 
     def directions(self) -> np.ndarray:
         """Unit vectors whose products equal the correlations where no dates are missing."""
-        return unit_rows(self.centred())
+        centred = self.centred()
+        lengths = np.linalg.norm(centred, axis=1, keepdims=True)
+        return centred / np.where(lengths > 0, lengths, 1)
 
 
-def unit_rows(matrix: np.ndarray) -> np.ndarray:
-    lengths = np.linalg.norm(matrix, axis=1, keepdims=True)
-    return matrix / np.where(lengths > 0, lengths, 1)
-
-
-def days_of(*tables: pa.Table) -> np.ndarray:
-    return np.unique(np.concatenate([pc.list_flatten(table["days"]) for table in tables]))
+def days_of(series: pa.Table) -> np.ndarray:
+    return np.unique(pc.list_flatten(series["days"]))
 
 
 def unpack(series: pa.Table | pa.RecordBatch, days: np.ndarray) -> Panel:
@@ -53,40 +53,57 @@ def unpack(series: pa.Table | pa.RecordBatch, days: np.ndarray) -> Panel:
     return Panel(values, present)
 
 
-def correlate(left: Panel, right: Panel, min_days: int) -> tuple[np.ndarray, np.ndarray]:
-    """Left-by-right matrices of shared dates and of correlations.
+class _Sums(NamedTuple):
+    """Left-by-right matrices of sums over each pair's shared dates; squares are times `shared`."""
+
+    shared: np.ndarray
+    x: np.ndarray
+    y: np.ndarray
+    xx: np.ndarray
+    yy: np.ndarray
+    xy: np.ndarray
+
+
+def correlate(left: Panel, right: Panel, min_days: int) -> tuple[_Sums, np.ndarray]:
+    """The sums over shared dates, and the left-by-right matrix of correlations.
 
     A correlation is NaN below `min_days` dates or with a constant side.
     """
     x, y = _near_zero(left), _near_zero(right)
     shared = left.present @ right.present.T
-    sum_x, raw_x = x @ right.present.T, shared * ((x * x) @ right.present.T)
-    sum_y, raw_y = left.present @ y.T, shared * (left.present @ (y * y).T)
-    scatter_x, scatter_y = raw_x - sum_x * sum_x, raw_y - sum_y * sum_y
-    correlation = _pearson(shared * (x @ y.T) - sum_x * sum_y, scatter_x, scatter_y)
+    squares = ((x * x) @ right.present.T, left.present @ (y * y).T, x @ y.T)
+    sums = _Sums(shared, x @ right.present.T, left.present @ y.T, *(shared * s for s in squares))
+    scatter_x, scatter_y = sums.xx - sums.x * sums.x, sums.yy - sums.y * sums.y
+    correlation = _pearson(sums.xy - sums.x * sums.y, scatter_x, scatter_y)
 
     is_enough = shared >= min_days
-    is_doubtful = (scatter_x < _DOUBTFUL_SHARE * raw_x) | (scatter_y < _DOUBTFUL_SHARE * raw_y)
+    is_doubtful = (scatter_x < _DOUBTFUL_SHARE * sums.xx) | (scatter_y < _DOUBTFUL_SHARE * sums.yy)
     redo = np.nonzero(is_enough & is_doubtful)
     correlation[redo] = _pair_by_pair(_direct_correlation, left, right, *redo)
     correlation[~is_enough] = np.nan
-    return shared, correlation
+    return sums, correlation
 
 
 def compare_pairs(tile: pa.Table, min_days: int) -> pa.Table:
     """Shared dates, correlation and tracking error of each pair that shares `min_days` dates."""
     tile, panel, left, right, wanted = _open_tile(tile)
-    shared, correlation = correlate(panel.take(left), panel.take(right), min_days)
-    rows, columns = np.nonzero(wanted & (shared >= min_days))
-    first, second = np.sort([left[rows], right[columns]], axis=0)
-    errors = _pair_by_pair(_tracking_error, panel, panel, first, second)
+    sums, correlation = correlate(panel.take(left), panel.take(right), min_days)
+    is_pair = wanted & (sums.shared >= min_days)
+    rows, columns = np.nonzero(is_pair)
+    first, second = np.minimum(left[rows], right[columns]), np.maximum(left[rows], right[columns])
+
+    shared, raw = sums.shared[is_pair], (sums.xx + sums.yy)[is_pair]
+    scatter = raw - (2 * sums.xy + np.square(sums.x - sums.y))[is_pair]
+    errors = np.sqrt(scatter.clip(0) / np.where(shared > 1, shared * (shared - 1), np.nan))
+    redo = (raw > _EXACT_UP_TO) & (scatter < _DOUBTFUL_SHARE * raw)
+    errors[redo] = _pair_by_pair(_tracking_error, panel, panel, first[redo], second[redo])
     return pa.table(
         {
             "group": tile["group"].take(first),
             "symbol_a": tile["symbol"].take(first),
             "symbol_b": tile["symbol"].take(second),
-            "shared_days": shared[rows, columns].astype(np.int64),
-            "correlation": pa.array(correlation[rows, columns], from_pandas=True),
+            "shared_days": shared.astype(np.int64),
+            "correlation": pa.array(correlation[is_pair], from_pandas=True),
             "tracking_error": pa.array(errors, from_pandas=True),
         }
     )
@@ -112,24 +129,31 @@ def spanning_links(tile: pa.Table, min_days: int, threshold: float) -> pa.Table:
     return pa.table({"node": symbols.take(linked), "parent": symbols.take(roots[linked])})
 
 
-def best_peers(funds: pa.Table, candidates: pa.Table, min_days: int, count: int) -> pa.Table:
-    """For each of `funds`, its `count` most correlated other funds among `candidates`."""
-    days = days_of(funds, candidates)
-    shared, correlation = correlate(unpack(funds, days), unpack(candidates, days), min_days)
-    itself = pc.index_in(funds["symbol"], candidates["symbol"]).fill_null(-1).to_numpy()
-    correlation[itself >= 0, itself[itself >= 0]] = np.nan
+def projection_codes(series: pa.RecordBatch, days: np.ndarray, seeds: range) -> list[np.ndarray]:
+    """For each seed, the series' sides of that seed's random planes, as the bits of a number."""
+    directions, bit_values = unpack(series, days).directions(), 1 << np.arange(_CODE_BITS)
+    planes = (np.random.default_rng(seed).normal(size=(len(days), _CODE_BITS)) for seed in seeds)
+    return [(directions @ normals > 0) @ bit_values for normals in planes]
+
+
+def best_peers(cell: pa.Table, min_days: int, count: int) -> pa.Table:
+    """For each fund of the cell, its `count` most correlated others there."""
+    cell = cell.sort_by("symbol")
+    panel = unpack(cell, days_of(cell))
+    sums, correlation = correlate(panel, panel, min_days)
+    np.fill_diagonal(correlation, np.nan)
 
-    count = min(count, candidates.num_rows)
+    count = min(count, cell.num_rows)
     columns = np.argpartition(-correlation, count - 1, axis=1)[:, :count].ravel()
-    rows = np.repeat(np.arange(funds.num_rows), count)
+    rows = np.repeat(np.arange(cell.num_rows), count)
     comparable = ~np.isnan(correlation[rows, columns])
     rows, columns = rows[comparable], columns[comparable]
     return pa.table(
         {
-            "symbol": funds["symbol"].take(rows),
-            "peer_symbol": candidates["symbol"].take(columns),
-            "peer_cell": candidates["cell"].take(columns),
-            "shared_days": shared[rows, columns].astype(np.int64),
+            "symbol": cell["symbol"].take(rows),
+            "peer_symbol": cell["symbol"].take(columns),
+            "order": cell["order"].take(rows),
+            "shared_days": sums.shared[rows, columns].astype(np.int64),
             "correlation": correlation[rows, columns],
         }
     )

@@ -4,11 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.functions.decimals import rounded_mean, whole_sum
+from quotemill.functions.moments import PairMoments
 from quotemill.operators.calendar import in_calendar
 from quotemill.operators.facts import version_spans, within_span
 from quotemill.operators.funds import current_versions
 from quotemill.operators.ordering import group_medians
-from quotemill.operators.series import compare_within_groups, pack_series
 from quotemill.operators.slicing import Slicing
 from quotemill.operators.staging import RETURN, stage_prices
 from quotemill.operators.star import Star, year_and_quarter
@@ -41,15 +41,17 @@ def category_daily_summary(star: Star) -> DataFrame:
 def category_correlation_matrix(star: Star) -> DataFrame:
     """How strongly every two categories move together, by their funds' median return each day."""
     # Twice a median has four places again, and scale does not change a correlation.
-    medians = _daily_medians(star).dropna().select(
-        F.col("category").alias("symbol"), "price_date", (F.col("median") * 2).alias(RETURN)
-    )
-    series = materialize(pack_series(medians).withColumn("group", F.lit("all")))
-    return compare_within_groups(series, min_days=1).select(
-        F.col("symbol_a").alias("category_a"),
-        F.col("symbol_b").alias("category_b"),
-        "shared_days",
-        "correlation",
+    doubled = (F.col("median") * 2).alias("doubled")
+    medians = materialize(_daily_medians(star).dropna().select("price_date", "category", doubled))
+    first, second = (medians.toDF("price_date", f"category_{side}", side) for side in "ab")
+    return (
+        first.join(second, "price_date")
+        .where("category_a < category_b")
+        .groupBy("category_a", "category_b")
+        .agg(
+            F.count("*").alias("shared_days"),
+            PairMoments.of(F.col("a"), F.col("b")).correlation().alias("correlation"),
+        )
     )
 
 

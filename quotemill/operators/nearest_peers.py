@@ -1,12 +1,11 @@
 """Each fund's most correlated funds in the whole universe, without comparing all of them.
 
-Funds are sorted into cells of similar behaviour, and each fund is compared only with the members
-of its nearest cells. How many cells that takes is measured rather than assumed: the exact peers
-of a fixed number of funds are found in one pass, and the search is made as wide as they require.
-Reported correlations are always exact; only a peer can be missed.
+Funds are sorted by the signs of random projections of their returns, which puts similar ones close
+together, and the order is cut into cells of equal size. A fund is compared only within its cells.
+The number of such orders doubles until the later half of them adds next to nothing to the earlier.
+Nothing is trained or sampled. Reported correlations are exact; only a peer can be missed.
 """
 
-import math
 from collections.abc import Iterator
 from datetime import date
 
@@ -15,27 +14,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotemill.kernels.cells import Cells, train_cells
-from quotemill.kernels.correlation import best_peers
-from quotemill.operators.series import (
-    BLOCK_SIZE,
-    block_of,
-    every_block,
-    in_tiles,
-    pack_series,
-    varies,
-)
+from quotemill.kernels.correlation import best_peers, projection_codes
+from quotemill.operators.series import in_tiles, pack_series, varies
+from quotemill.operators.slicing import Slicing, total_before
 from quotemill.operators.staging import daily_returns, recent
 from quotemill.sources.scratch import materialize
 
-# These bound all that is collected and sent to the tasks, whatever the number of funds.
-_MAX_CELLS = 4_096
-_TRAINING_FUNDS_PER_CELL = 24
-_TEST_FUNDS = 1_000
-
-_CANDIDATES = (
-    "symbol string, peer_symbol string, peer_cell int, shared_days bigint, correlation double"
-)
+# A series is shuffled once per order, so this bounds a shuffle's size, not the search.
+_ORDERS_AT_ONCE = 16
 
 
 def nearest_peers(
@@ -44,93 +30,63 @@ def nearest_peers(
     days: int = 90,
     min_days: int = 30,
     peers: int = 5,
-    recall: float = 0.96,
-    cell_size: int = 128,
-    block_size: int = BLOCK_SIZE,
+    recall: float = 0.92,
+    cell_size: int = 64,
 ) -> DataFrame:
-    """Up to `peers` ranked peers per fund, of which about the share `recall` are the true best."""
+    """Up to `peers` ranked peers per fund, of which about the share `recall` or more are the best.
+
+    Where the search is still far from a fund's true peers, the later half of the orders supplies
+    half of its best so far. So the share that is missed is about twice that half's share at worst.
+    """
     series = pack_series(daily_returns(recent(prices, as_of, days)))
     series = materialize(series.where((F.size("days") >= min_days) & varies()))
-    fund_count = series.count()
-    cell_count = min(math.ceil(fund_count / cell_size), _MAX_CELLS)
-
-    if cell_count <= 1:
-        routed = series.withColumn("cells", F.array(F.lit(0)))
-    else:
-        training, tested = _samples(series, fund_count, cell_count * _TRAINING_FUNDS_PER_CELL)
-        last_day = (as_of - date(1970, 1, 1)).days
-        cells = train_cells(training, np.arange(last_day - days, last_day + 1), cell_count)
-        probes = _probes_needed(series, cells, tested, min_days, peers, recall)
-        routed = materialize(_with_nearest_cells(series, cells, probes))
-
-    found = _best(_search_cells(routed, min_days, peers, block_size), peers)
-    return found.select("symbol", "peer_symbol", "peer_rank", "shared_days", "correlation")
-
+    last_day = (as_of - date(1970, 1, 1)).days
+    axis = np.arange(last_day - days, last_day + 1)
+
+    found, searched, goal = None, 0, _ORDERS_AT_ONCE
+    while searched < goal:
+        cells = _cells(series, axis, range(searched, searched + _ORDERS_AT_ONCE), cell_size)
+        candidates = in_tiles(cells, "order", "cell").applyInArrow(
+            lambda cell: best_peers(cell, min_days, peers),
+            "symbol string, peer_symbol string, order int, shared_days bigint, correlation double",
+        )
+        found = materialize(_best(candidates if found is None else candidates.union(found), peers))
+        searched += _ORDERS_AT_ONCE
+        if searched == goal and 2 * _share_first_found_from(found, goal // 2) > 1 - recall:
+            goal *= 2
 
-def _samples(series: DataFrame, fund_count: int, training_size: int) -> tuple[pa.Table, pa.Table]:
-    """Random funds to place the cells with, and others, if there are enough, to test them."""
-    fraction = min(1.0, (training_size + _TEST_FUNDS) / fund_count)
-    sample = series.sample(fraction, seed=0).toArrow().sort_by("symbol")
-    shuffled = np.random.default_rng(0).permutation(sample.num_rows)
-    return sample.take(shuffled[:training_size]), sample.take(shuffled[-_TEST_FUNDS:])
-
-
-def _probes_needed(
-    series: DataFrame, cells: Cells, tested: pa.Table, min_days: int, peers: int, recall: float
-) -> int:
-    """How many of their nearest cells hold the share `recall` of the tested funds' true peers."""
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            homed = pa.table(batch).append_column("cell", pa.array(cells.nearest(batch, 1)[:, 0]))
-            for start in range(0, homed.num_rows, BLOCK_SIZE):
-                block = homed.slice(start, BLOCK_SIZE)
-                yield from best_peers(tested, block, min_days, peers).to_batches()
+    by_correlation = Window.partitionBy("symbol").orderBy(F.desc("correlation"), "peer_symbol")
+    rank = F.row_number().over(by_correlation).alias("peer_rank")
+    return found.select("symbol", "peer_symbol", rank, "shared_days", "correlation")
 
-    true_peers = _best(series.mapInArrow(search, _CANDIDATES), peers).collect()
-    places = cells.nearest(tested, len(cells.centres)).argsort(axis=1)
-    place_of_cell = dict(zip(tested["symbol"].to_pylist(), places, strict=True))
-    needed = [place_of_cell[peer.symbol][peer.peer_cell] + 1 for peer in true_peers]
-    return int(np.quantile(needed, recall, method="higher")) if needed else len(cells.centres)
 
+def _cells(series: DataFrame, axis: np.ndarray, orders: range, cell_size: int) -> DataFrame:
+    """Each series once per `order`, with the `cell` in which it lies there."""
 
-def _with_nearest_cells(series: DataFrame, cells: Cells, probes: int) -> DataFrame:
-    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            nearest = pa.array(list(cells.nearest(batch, probes)), pa.list_(pa.int32()))
-            yield batch.append_column("cells", nearest)
+            for order, codes in zip(orders, projection_codes(batch, axis, orders), strict=True):
+                numbers = np.full(len(codes), order, np.int32)
+                yield pa.record_batch({"symbol": batch["symbol"], "order": numbers, "code": codes})
 
-    return series.mapInArrow(route, f"{series.schema.toDDL()}, cells array<int>")
+    coded = materialize(series.mapInArrow(encode, "symbol string, order int, code long"))
+    slicing = Slicing.measure(coded, ["order"], F.col("code"), F.xxhash64("order", "symbol"))
+    placed = slicing.scan(coded, place=total_before(F.lit(1)))
+    return placed.withColumn("cell", F.expr(f"place div {cell_size}")).join(series, "symbol")
 
 
-def _search_cells(routed: DataFrame, min_days: int, peers: int, block_size: int) -> DataFrame:
-    """Each fund's best peers in each tile of the cells that it visits; its first is its home."""
-    visits = routed.select("symbol", "days", "ticks", F.posexplode("cells").alias("place", "cell"))
-    sizes = visits.groupBy("cell").agg(
-        F.ceil(F.count("*") / block_size).alias("visitor_blocks"),
-        F.ceil(F.count_if(F.col("place") == 0) / block_size).alias("member_blocks"),
-    )
-    visits = visits.join(F.broadcast(sizes.where("member_blocks > 0")), "cell")
-    fund = ["cell", "symbol", "days", "ticks"]
-    visitors = visits.select(
-        *fund,
-        block_of("visitor_blocks").alias("visitor_block"),
-        every_block("member_blocks").alias("member_block"),
-        F.lit(False).alias("is_member"),
-    )
-    members = visits.where("place = 0").select(
-        *fund, every_block("visitor_blocks"), block_of("member_blocks"), F.lit(True)
+def _best(candidates: DataFrame, peers: int) -> DataFrame:
+    """Each fund's best peers with the first `order` that found them. A tie favours the earlier."""
+    merit = (F.round("correlation", 9).desc(), "order", "peer_symbol")
+    return (
+        candidates.repartition("symbol")
+        .groupBy("symbol", "peer_symbol")
+        .agg(*(F.min(name).alias(name) for name in ("order", "shared_days", "correlation")))
+        .withColumn("place", F.row_number().over(Window.partitionBy("symbol").orderBy(*merit)))
+        .where(F.col("place") <= peers)
+        .drop("place")
     )
 
-    def search(tile: pa.Table) -> pa.Table:
-        is_member = tile["is_member"].to_numpy()
-        return best_peers(tile.filter(~is_member), tile.filter(is_member), min_days, peers)
 
-    tiles = in_tiles(visitors.union(members), "cell", "visitor_block", "member_block")
-    return tiles.applyInArrow(search, _CANDIDATES)
-
-
-def _best(candidates: DataFrame, peers: int) -> DataFrame:
-    by_correlation = Window.partitionBy("symbol").orderBy(F.desc("correlation"), "peer_symbol")
-    ranked = candidates.withColumn("peer_rank", F.row_number().over(by_correlation))
-    return ranked.where(F.col("peer_rank") <= peers)
+def _share_first_found_from(found: DataFrame, order: int) -> float:
+    return found.agg(F.avg((F.col("order") >= order).cast("int"))).first()[0] or 0.0

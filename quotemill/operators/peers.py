@@ -1,6 +1,6 @@
 """Funds compared with their peers over the recent past: by tracked index and by category.
 
-Both results are exact, so their work grows with the square of the largest index or category. It
+Both results are exact, so their work can grow with the square of the largest index or category. It
 is spread evenly over the cluster, but `nearest_peers` is the cheaper tool for a vast universe.
 """
 
@@ -9,12 +9,11 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.operators.components import connected_components
 from quotemill.operators.funds import current_versions
 from quotemill.operators.series import (
     BLOCK_SIZE,
     compare_within_groups,
-    link_within_groups,
+    connect_within_groups,
     pack_series,
 )
 from quotemill.operators.skew import Salting
@@ -56,7 +55,7 @@ def correlation_groups(
     A group is named after its lowest symbol, and a fund without links is a group of its own.
     """
     series = _series_by("category", recent(prices, as_of, days), dimension, min_days)
-    links = connected_components(link_within_groups(series, min_days, threshold, block_size))
+    links = connect_within_groups(series, min_days, threshold, block_size)
     followers = links.groupBy("parent").count()
     linked = Salting.measure(links, ["parent"], ["node"]).join(links, followers)
     members = linked.unionByName(followers.withColumn("node", F.col("parent")))

@@ -5,17 +5,21 @@ task ever sees a whole group, and pairs exist only as cells of a matrix product
 The series are read several times, so callers materialize them first.
 """
 
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from quotemill.functions.decimals import TICKS_PER_UNIT, double_ticks
 from quotemill.kernels.correlation import compare_pairs, spanning_links
+from quotemill.operators.components import connected_components
 from quotemill.operators.skew import Salting
 from quotemill.operators.staging import RETURN
 from quotemill.session import task_count
+from quotemill.sources.scratch import materialize
 
 BLOCK_SIZE = 1_000
 
+_SERIES = ("group", "symbol", "days", "ticks")
+
 
 def pack_series(returns: DataFrame) -> DataFrame:
     """One row per symbol: its `days` since 1970 in order, and its returns on them as `ticks`."""
@@ -30,20 +34,11 @@ def varies() -> Column:
     return F.array_max("ticks") > F.array_min("ticks")
 
 
-def block_of(block_count: str) -> Column:
-    """The block, of as many as the named column says, in which a fund belongs."""
-    return F.pmod(F.xxhash64("symbol"), F.col(block_count))
-
-
-def every_block(block_count: str) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.col(block_count) - 1))
-
-
 def compare_within_groups(
     series: DataFrame, min_days: int, block_size: int = BLOCK_SIZE
 ) -> DataFrame:
     """Correlation and tracking error for the pairs of a `group` that share `min_days` dates."""
-    pairs = _tiles(series, block_size).applyInArrow(
+    pairs = _tiles(_in_blocks(series, block_size), _other_blocks()).applyInArrow(
         lambda tile: compare_pairs(tile, min_days),
         "group string, symbol_a string, symbol_b string, shared_days bigint, correlation double,"
         " tracking_error double",
@@ -51,17 +46,35 @@ def compare_within_groups(
     return pairs.withColumn("tracking_error", F.col("tracking_error") / TICKS_PER_UNIT)
 
 
-def link_within_groups(
+def connect_within_groups(
     series: DataFrame, min_days: int, threshold: float, block_size: int = BLOCK_SIZE
 ) -> DataFrame:
-    """Links from `node` to a lower `parent` that connect a group's highly correlated funds.
+    """Each `node` that high correlations connect to a lower symbol, and the lowest as `parent`.
 
-    Each tile gives only a spanning forest, so a crowd of near-identical funds yields no crowd of
-    pairs.
+    The result is exact, but funds that are known to be connected are not compared. Identical series
+    count once. All others first meet their group's first block; a crowd that this connects becomes
+    a team, whose members then meet only outsiders. A tile gives just a spanning forest.
     """
-    return _tiles(series, block_size).applyInArrow(
-        lambda tile: spanning_links(tile, min_days, threshold), "node string, parent string"
-    )
+
+    def links_in(tiles: GroupedData) -> DataFrame:
+        return tiles.applyInArrow(
+            lambda tile: spanning_links(tile, min_days, threshold), "node string, parent string"
+        )
+
+    series = _with_first_twin(series.where(varies() & (F.size("days") >= min_days)))
+    twins = series.where(F.expr("symbol != twin") & F.lit(threshold < 1)).select("symbol", "twin")
+    blocked = materialize(_in_blocks(series.where("symbol = twin").drop("twin"), block_size))
+    with_first = F.when(F.col("own") == 0, _other_blocks()).otherwise(F.array(F.lit(0)))
+    links = connected_components(links_in(_tiles(blocked, with_first)).union(twins))
+
+    rest = blocked.where("own > 0").select(*_SERIES)
+    if rest.isEmpty():
+        return links
+    crowds = links.groupBy("parent").count().where(F.col("count") >= block_size)
+    teams = Salting.measure(links, ["parent"], ["node"]).join(links, crowds)
+    teamed = rest.join(teams.selectExpr("node AS symbol", "parent AS team"), "symbol", "left")
+    tiles = _tiles(_in_blocks(materialize(teamed), block_size), _other_blocks())
+    return connected_components(links.union(links_in(tiles)))
 
 
 def in_tiles(rows: DataFrame, *tile: str) -> GroupedData:
@@ -69,20 +82,52 @@ def in_tiles(rows: DataFrame, *tile: str) -> GroupedData:
     return rows.repartition(task_count(rows.sparkSession), *tile).groupBy(*tile)
 
 
-def _tiles(series: DataFrame, block_size: int) -> GroupedData:
-    sizes = series.groupBy("group").count().where("count > 1")
+def _with_first_twin(series: DataFrame) -> DataFrame:
+    """Add `twin`, the lowest symbol of the group that has the very same series."""
+    digest = F.sha2(F.to_json(F.struct("group", "days", "ticks")), 256)
+    keyed = series.withColumn("digest", digest)
+    firsts = keyed.groupBy("digest").agg(F.min("symbol").alias("twin"))
+    twinned = Salting.measure(keyed, ["digest"], ["symbol"]).join(keyed, firsts)
+    return materialize(twinned.drop("digest"))
+
+
+def _in_blocks(series: DataFrame, block_size: int) -> DataFrame:
+    """Add each fund's `own` block and its group's number of `blocks`. Lone funds are left out.
+
+    The funds of a `team`, if that column is given, fill the blocks `team_from` up to `team_to`.
+    """
+    team = F.col("team") if "team" in series.columns else F.lit(None).cast("string")
+    series = series.withColumn("team", F.array_compact(F.array(team)))
+    of_group, blocks = Window.partitionBy("group"), F.ceil(F.col("count") / block_size)
+    sizes = series.groupBy("group", "team").count()
+    sizes = sizes.withColumns(
+        {
+            "funds": F.sum("count").over(of_group),
+            "blocks": F.sum(blocks).over(of_group),
+            "team_to": F.sum(blocks).over(of_group.orderBy("team")),
+        }
+    ).withColumn("team_from", F.col("team_to") - blocks)
+    return (
+        Salting.measure(series, ["group", "team"], ["symbol"])
+        .join(series, sizes.where("funds > 1"))
+        .withColumn("own", F.col("team_from") + F.pmod(F.xxhash64("symbol"), blocks))
+    )
+
+
+def _other_blocks() -> Column:
+    """The blocks that a fund has to meet: all of its group's, except those of its team."""
+    every = F.sequence(F.lit(0), F.col("blocks") - 1)
+    own_team = F.sequence("team_from", F.col("team_to") - 1)
+    return F.when(F.size("team") == 0, every).otherwise(F.array_except(every, own_team))
+
+
+def _tiles(blocked: DataFrame, blocks_to_meet: Column) -> GroupedData:
     own, other = F.col("own"), F.col("other")
-    copies = (
-        Salting.measure(series, ["group"], ["symbol"])
-        .join(series, sizes.withColumn("blocks", F.ceil(F.col("count") / block_size)))
-        .withColumn("own", block_of("blocks"))
-        .withColumn("other", every_block("blocks"))
-        .select(
-            *series.columns,
-            F.least(own, other).alias("left_block"),
-            F.greatest(own, other).alias("right_block"),
-            (own <= other).alias("is_left"),
-            (own >= other).alias("is_right"),
-        )
+    copies = blocked.withColumn("other", F.explode(blocks_to_meet)).select(
+        *_SERIES,
+        F.least(own, other).alias("left_block"),
+        F.greatest(own, other).alias("right_block"),
+        (own <= other).alias("is_left"),
+        (own >= other).alias("is_right"),
     )
     return in_tiles(copies, "group", "left_block", "right_block")

@@ -6,6 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from quotemill.operators import series
 from quotemill.operators.nearest_peers import nearest_peers
 from quotemill.operators.peers import correlation_groups, index_peer_correlation
 from quotemill.queries import peers
@@ -47,6 +48,27 @@ def test_a_chain_joins_funds_that_are_opposites(spark):
     assert set(tuples(groups.select("group_symbol", "group_size"))) == {("A", 10)}
 
 
+def test_funds_that_are_known_to_be_connected_are_not_compared(spark, monkeypatch):
+    """All pairs of these 300 funds would be 44,850; a third of them are copies of one series."""
+    chance, days = np.random.default_rng(3), weekdays(AS_OF, 40)
+    returns = chance.normal(size=40) + 0.05 * chance.normal(size=(300, 40))
+    returns[:100], returns[-2:] = returns[0], chance.normal(size=(2, 40))
+    prices = [row for n, own in enumerate(returns) for row in bars_with_returns(f"F{n}", days, own)]
+    dimension = frame(spark, DIM_ETF, [version(n, f"F{n}") for n in range(300)])
+
+    compared, link = spark.sparkContext.accumulator(0), series.spanning_links
+
+    def counting(tile, *limits):
+        compared.add(sum(tile["is_left"].to_pylist()) * sum(tile["is_right"].to_pylist()))
+        return link(tile, *limits)
+
+    monkeypatch.setattr(series, "spanning_links", counting)
+    groups = correlation_groups(frame(spark, ETF_PRICES, prices), dimension, AS_OF, block_size=10)
+    sizes = set(tuples(groups.select("group_symbol", "group_size")))
+    assert sizes == {("F0", 298), ("F298", 1), ("F299", 1)}
+    assert 0 < compared.value < 5_000
+
+
 def assert_nearly_the_best(found: pd.DataFrame, panel: pd.DataFrame) -> None:
     truth = panel.corr(min_periods=30).mask(np.eye(panel.shape[1], dtype=bool))
     present = panel.notna().to_numpy(dtype=int)
@@ -77,5 +99,5 @@ def test_nearest_peers_among_many_cells(spark, tmp_path):
     prices = [row for n, own in enumerate(returns) for row in bars_with_returns(f"F{n}", days, own)]
     folder = write_inputs(tmp_path, {ETF_PRICES: prices})
 
-    found = nearest_peers(*read(spark, folder, ETF_PRICES), AS_OF, cell_size=50, block_size=200)
+    found = nearest_peers(*read(spark, folder, ETF_PRICES), AS_OF, cell_size=50)
     assert_nearly_the_best(found.toPandas(), recent_panel(folder))
