@@ -3,17 +3,19 @@
 import argparse
 import logging
 from collections.abc import Callable, Sequence
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame
 
+from quotemill.operators.load_failures import failure_report
 from quotemill.plans.adhoc import ask_warehouse
-from quotemill.plans.dashboards import DASHBOARDS
+from quotemill.plans.dashboards import dashboards, export_dashboards
 from quotemill.plans.deliveries import advance_watermarks, backfill_fact, upsert_deliveries
-from quotemill.plans.funds import maintain_funds, replay_observations
+from quotemill.plans.funds import maintain_funds, repair_funds, replay_observations
 from quotemill.plans.load import load_responses
 from quotemill.plans.marts import MODELS, RUN_TIME, MartSettings, rebuild_marts
 from quotemill.plans.refresh import LoadFailed, refresh_warehouse
+from quotemill.plans.research import publish_adjusted_prices, publish_forecasts, publish_suggestions
 from quotemill.plans.setup import import_tables, init_warehouse
 from quotemill.session import start_session
 from quotemill.sources import tables
@@ -90,16 +92,17 @@ def _load(warehouse: Warehouse, options: Options) -> None:
     load_responses(warehouse, _read(warehouse, options, tables.API_PAYLOADS))
 
 
-def _backfill(warehouse: Warehouse, options: Options) -> None:
+def _backfill(warehouse: Warehouse, options: Options) -> int:
     """Merge delivered bars into the prices and the fact."""
     feed = _read(warehouse, options, tables.PRICE_FEED)
-    now = datetime.combine(options.as_of, RUN_TIME)
+    now, is_sound = datetime.combine(options.as_of, RUN_TIME), True
     if options.prices_only:
         upsert_deliveries(warehouse, feed)
     else:
-        backfill_fact(warehouse, feed, now, _settings(options))
+        is_sound = backfill_fact(warehouse, feed, now, _settings(options))
     if options.move_cursors:
         advance_watermarks(warehouse, feed, now)
+    return 0 if is_sound else 1
 
 
 def _rebuild(warehouse: Warehouse, options: Options) -> int:
@@ -112,13 +115,45 @@ def _stream(warehouse: Warehouse, options: Options) -> None:
     """Apply the files that have landed in a folder since the stream last ran."""
     table, job = _STREAMS[options.name]
     rows = stream_input(warehouse.spark, table, options.input, options.format, options.batch_files)
-    dated = {"as_of": options.as_of} if job is deliveries.stream_move_alerts else {}
-    job(warehouse, rows, every=options.every, **dated)
+    job(warehouse, rows, every=options.every)
 
 
 def _show(warehouse: Warehouse, options: Options) -> None:
     """Print the first rows of a dashboard."""
-    DASHBOARDS[options.dashboard](warehouse).show(options.rows, truncate=False)
+    dashboard = dashboards(options.keep, options.collapse)[options.dashboard]
+    dashboard.serve(warehouse).show(options.rows, truncate=False)
+
+
+def _export(warehouse: Warehouse, options: Options) -> None:
+    """Write all dashboards, or some, in full and in order to the warehouse's exports folder."""
+    offered = dashboards(options.keep, options.collapse)
+    chosen = {name: offered[name] for name in options.dashboards or offered}
+    export_dashboards(warehouse, chosen).show(truncate=False)
+
+
+def _failures(warehouse: Warehouse, options: Options) -> None:
+    """Print why the latest fetch runs were cut off."""
+    report = failure_report(warehouse.read(tables.LOAD_AUDIT))
+    report.orderBy("fetched_at", ascending=False).show(options.rows, truncate=False)
+
+
+def _repair(warehouse: Warehouse, options: Options) -> None:
+    """Mend overlaps, gaps and wrong flags in the fund dimension."""
+    warehouse.require(tables.FUNDS)
+    repair_funds(warehouse)
+
+
+def _adjust(warehouse: Warehouse, options: Options) -> None:
+    """Publish the price history without unsound bars and adjusted for splits."""
+    publish_adjusted_prices(warehouse, warehouse.read(tables.PRICES))
+
+
+def _learn(warehouse: Warehouse, options: Options) -> None:
+    """Store suggested categories and recent months' volatility forecasts, with their accuracy."""
+    prices, this_month = warehouse.read(tables.PRICES), options.as_of.replace(day=1)
+    publish_suggestions(warehouse, prices, warehouse.read(tables.FUNDS), options.as_of)
+    three_months_back = (this_month - timedelta(weeks=12)).replace(day=1)
+    publish_forecasts(warehouse, prices, three_months_back, this_month)
 
 
 def _sql(warehouse: Warehouse, options: Options) -> None:
@@ -144,12 +179,13 @@ def _settings(options: Options) -> MartSettings:
 
 def _parser() -> argparse.ArgumentParser:
     today = datetime.now(UTC).date()
+    dimensions = {"nargs": "*", "choices": tables.CUBE_DIMENSIONS}
     arguments = {
         "warehouse": {"help": "the warehouse's folder"},
         "input": {"help": "a file or folder of input rows"},
         "table": {"choices": _IMPORTABLE},
         "name": {"choices": _STREAMS},
-        "dashboard": {"choices": DASHBOARDS},
+        "dashboard": {"choices": dashboards()},
         "question": {"help": "a SELECT statement"},
         "--master": {"help": "the Spark master, unless the launcher sets it"},
         "--format": {"choices": FILE_FORMATS, "default": "parquet", "help": "of the input files"},
@@ -164,6 +200,9 @@ def _parser() -> argparse.ArgumentParser:
         "--move-cursors": {"action": "store_true", "help": "count the bars as loaded"},
         "--every": {"help": 'keep running at this interval, such as "1 minute"'},
         "--batch-files": {"type": int, "help": "the most files in one batch"},
+        "--dashboards": {"nargs": "+", "choices": dashboards(), "help": "default: all"},
+        "--keep": {**dimensions, "default": ["year"], "help": "shown by cube_slice; default: year"},
+        "--collapse": {**dimensions, "default": [], "help": "totalled by cube_slice"},
         "--rows": {"type": int, "default": 50},
     }
     marts = "--as-of --benchmark --point-in-time"
@@ -176,8 +215,13 @@ def _parser() -> argparse.ArgumentParser:
         _load: "input --format",
         _backfill: f"input --format --prices-only --move-cursors {marts}",
         _rebuild: f"--fund-list --format --models {marts}",
-        _stream: "name input --format --every --batch-files --as-of",
-        _show: "dashboard --rows",
+        _stream: "name input --format --every --batch-files",
+        _repair: "",
+        _adjust: "",
+        _learn: "--as-of",
+        _show: "dashboard --rows --keep --collapse",
+        _export: "--dashboards --keep --collapse",
+        _failures: "--rows",
         _sql: "question --rows",
     }
 

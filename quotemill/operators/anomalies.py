@@ -1,54 +1,93 @@
 """Checks that need more than one bar: share splits, and prices that belong to another fund."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.functions.dates import fund_history
+from quotemill.operators.rules import SOUND_BAR_RULES, breaks_any
 from quotemill.operators.skew import Salting
+from quotemill.sources.scratch import materialize
 from quotemill.sources.tables import BAR_KEY, PRICE_COLUMNS
 
+# The ratios by which funds are split or merged, each with how far a jump may be off, in percent.
+# The small ones get little room, since a market can move that much by itself.
+SPLIT_RATIOS = {
+    (5, 4): 1,
+    (4, 3): 1,
+    (3, 2): 2,
+    (5, 2): 2,
+    **{(many, 1): 3 for many in (2, 3, 4, 5, 6, 7, 8, 10, 12, 15, 20, 25, 30, 40, 50, 100)},
+}
 
-def suspected_splits(prices: DataFrame, tolerance: float = 0.05) -> DataFrame:
+
+def suspected_splits(prices: DataFrame, max_gap_days: int = 5) -> DataFrame:
     """Overnight jumps that look like a split, which unadjusted prices show as a gain or a loss.
 
-    The price must change by a factor within `tolerance` of 1.5, 2, 2.5 and so on, between two bars
-    that each close within a quarter of their open, as a bad tick does not. `shares_per_share` is
-    what one old share became, so it is below 1 for a reverse split.
+    The price must change by one of `SPLIT_RATIOS` between two bars of adjacent sessions, at most a
+    long weekend apart. Both must be sound and close within a quarter of their open, as a bad tick
+    does not. `old_shares` became `new_shares`, which are fewer in a reverse split.
     """
-    is_sound = F.expr("open > 0 AND abs(close - open) * 4 <= open")
-    sound_close = F.when(is_sound, F.col("close"))
-    before, after = F.col("previous_close").cast("double"), F.col("open").cast("double")
-    jump = F.try_divide(F.greatest(before, after), F.least(before, after))
-    factor = F.round(jump * 2) / 2
+    is_sound = ~breaks_any(SOUND_BAR_RULES) & F.expr("abs(close - open) * 4 <= open")
+    history, before, after = fund_history(), F.col("previous_close"), F.col("open")
+    jumps = prices.withColumns(
+        {
+            "previous_close": F.lag(F.when(is_sound, F.col("close"))).over(history),
+            "gap": F.datediff("price_date", F.lag("price_date").over(history)),
+        }
+    ).where(is_sound & (F.col("gap") <= max_gap_days) & (6 * F.abs(after - before) > after))
+    ratio = _split_ratio(F.greatest(before, after), F.least(before, after))
+    new, old = (F.col("ratio")[side.cast("int")] for side in (before < after, before > after))
     return (
-        prices.withColumn("previous_close", F.lag(sound_close).over(fund_history()))
-        .where(is_sound & (factor >= 1.5) & (F.abs(jump - factor) <= tolerance * factor))
+        jumps.withColumn("ratio", ratio)
+        .where("ratio IS NOT NULL")
         .select(
             *BAR_KEY,
-            "previous_close",
-            "open",
-            F.when(before > after, factor).otherwise(1 / factor).alias("shares_per_share"),
+            before,
+            after,
+            new.alias("new_shares"),
+            old.alias("old_shares"),
+            (new / old).alias("shares_per_share"),
         )
     )
 
 
+def _split_ratio(higher: Column, lower: Column) -> Column:
+    """The [many, few] of `SPLIT_RATIOS` that the two prices are near; null if none."""
+    matches = [
+        F.when(100 * F.abs(higher * few - lower * many) <= room * many * lower, F.lit([many, few]))
+        for (many, few), room in SPLIT_RATIOS.items()
+    ]
+    return F.coalesce(*matches)
+
+
 def copied_bars(prices: DataFrame, min_bars: int = 20) -> DataFrame:
     """Funds with `min_bars` or more bars that equal another fund's, as after a mix-up of symbols.
 
-    Equal bars are all ascribed to their lowest symbol, so many copies give no more than a row each.
-    Bars without a range are left out, as idle funds match by chance.
+    No pairs are formed: each equal bar names one partner, the lowest other symbol that has it, and
+    `same_as` is the partner named most often. Bars without a range are left out, as idle funds
+    match by chance.
     """
     alike = ["price_date", *PRICE_COLUMNS]
     bars = prices.where("high > low").select("symbol", *alike)
-    shared = bars.groupBy(*alike).agg(F.min("symbol").alias("same_as"), F.count("*").alias("funds"))
+    by_bar = Salting.measure(bars, alike, ["symbol"])
+    lowest = bars.groupBy(*alike).agg(F.min("symbol").alias("partner"), F.count("*").alias("funds"))
+    others = by_bar.join(bars, lowest.where("funds > 1"), only_if="symbol != partner")
+    others = materialize(others.drop("funds"))
+    lowests = others.groupBy(F.col("partner").alias("symbol"), *alike).agg(F.min("symbol"))
     return (
-        Salting.measure(bars, alike, ["symbol"])
-        .join(bars, shared.where("funds > 1"), only_if="symbol != same_as")
-        .groupBy("symbol", "same_as")
+        others.union(lowests)
+        .groupBy("symbol", "partner")
         .agg(
-            F.count("*").alias("equal_bars"),
+            F.count("*").alias("bars"),
             F.min("price_date").alias("first_date"),
             F.max("price_date").alias("last_date"),
         )
+        .groupBy("symbol")
+        .agg(
+            F.min(F.struct(-F.col("bars"), "partner"))["partner"].alias("same_as"),
+            F.sum("bars").alias("equal_bars"),
+            F.min("first_date").alias("first_date"),
+            F.max("last_date").alias("last_date"),
+        )
         .where(F.col("equal_bars") >= min_bars)
     )

@@ -6,7 +6,7 @@ copied into the 16 groupings, and a correction needs only its own cell recompute
 
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.functions.decimals import rounded_mean, whole_sum
@@ -36,6 +36,16 @@ def cube_cells(staged: DataFrame, fund_key: str = "symbol") -> DataFrame:
     )
 
 
+def merge_cells(cells: DataFrame, *by: Column | str) -> DataFrame:
+    """One cell for all that agree in `by`, year and quarter."""
+    return cells.groupBy(*by, "year", "quarter").agg(
+        *[F.sum(name).alias(name) for name in ("bar_count", "close_total", "total_volume")],
+        F.min("min_close").alias("min_close"),
+        F.max("max_close").alias("max_close"),
+        *Moments.merged("return").parts("return"),
+    )
+
+
 def roll_up(cells: DataFrame) -> DataFrame:
     """The cube over cells that carry their fund's symbol and category."""
     # One cell without bars keeps the grand total in the cube when there are no others.

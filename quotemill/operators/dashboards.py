@@ -4,12 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.functions.decimals import MEASURE
-from quotemill.functions.moments import Moments
 from quotemill.operators.benchmark import BENCHMARK
+from quotemill.operators.cube import cube_slice
 from quotemill.operators.ordering import leaders
 from quotemill.operators.staging import RETURN
-from quotemill.operators.star import Star, year_and_quarter
-from quotemill.sources.scratch import materialize
+from quotemill.operators.star import Star
 from quotemill.sources.tables import ETF_PRICES
 
 BENCHMARK_LABEL = "Benchmark"
@@ -31,6 +30,16 @@ def latest_bars(prices: DataFrame, count: int = 20) -> DataFrame:
     return ETF_PRICES.conform(prices).orderBy(F.desc("price_date"), "symbol").limit(count)
 
 
+def steadiest_first(volatility_ranking: DataFrame) -> DataFrame:
+    """The whole volatility report by rising volatility; funds without one come last."""
+    return volatility_ranking.orderBy(F.asc_nulls_last("volatility_stddev"), "symbol")
+
+
+def most_correlated_first(benchmark_correlation: DataFrame) -> DataFrame:
+    """The whole correlation report by falling correlation; funds without one come first."""
+    return benchmark_correlation.orderBy(F.desc_nulls_first("correlation_vs_spy"), "symbol")
+
+
 def volatility_summary(volatility_ranking: DataFrame) -> DataFrame:
     """Volatility and return from the volatility report, most volatile first."""
     summary = volatility_ranking.select("symbol", "volatility_stddev", "return_30d_pct")
@@ -40,7 +49,7 @@ def volatility_summary(volatility_ranking: DataFrame) -> DataFrame:
 def correlation_summary(benchmark_correlation: DataFrame) -> DataFrame:
     """Correlation and label from the correlation report, most correlated first."""
     summary = benchmark_correlation.select("symbol", "correlation_vs_spy", "correlation_label")
-    return summary.orderBy(F.desc_nulls_first("correlation_vs_spy"), "symbol")
+    return most_correlated_first(summary)
 
 
 def risk_vs_correlation(
@@ -76,19 +85,18 @@ def best_fund_per_day(star: Star) -> DataFrame:
     )
 
 
-def volatility_by_quarter(star: Star) -> DataFrame:
-    """Each fund's bar count, mean return and deviation of returns, quarter by quarter."""
-    returns = Moments.of(F.col(RETURN))
-    return star.per_fund(
-        F.count("*").alias("trading_days"),
-        returns.rounded_mean().alias("avg_return_pct"),
-        returns.rounded_stddev().alias("volatility_stddev"),
-        by=year_and_quarter(),
-    ).select("symbol", "year", "quarter", "trading_days", "avg_return_pct", "volatility_stddev")
+def volatility_by_quarter(cube: DataFrame) -> DataFrame:
+    """From the cube, each fund's bar count, mean return and deviation, quarter by quarter."""
+    return cube_slice(cube, keep=["symbol", "year", "quarter"], collapse=["category"]).select(
+        "symbol",
+        *[F.col(name).try_cast("int").alias(name) for name in ("year", "quarter")],
+        "trading_days",
+        "avg_return_pct",
+        "volatility_stddev",
+    )
 
 
-def best_fund_per_quarter(star: Star) -> DataFrame:
-    """The fund with the highest mean daily return in each quarter; all of them if several tie."""
-    columns = ["year", "quarter", "symbol", "trading_days", "avg_return_pct"]
-    quarters = materialize(volatility_by_quarter(star).select(*columns))
-    return leaders(quarters, ["year", "quarter"], "avg_return_pct").select(*columns)
+def best_fund_per_quarter(cube: DataFrame) -> DataFrame:
+    """From the cube, the fund with the highest mean return in each quarter; all if several tie."""
+    best = leaders(volatility_by_quarter(cube), ["year", "quarter"], "avg_return_pct")
+    return best.select("year", "quarter", "symbol", "trading_days", "avg_return_pct")

@@ -26,11 +26,14 @@ def first_sightings(dimension: DataFrame, symbols: DataFrame) -> DataFrame:
     return symbols.join(keys, "symbol", "left")
 
 
-def replay_history(dimension: DataFrame, log: DataFrame, sightings: DataFrame) -> DataFrame:
+def replay_history(
+    dimension: DataFrame, log: DataFrame, sightings: DataFrame, keys_in_use: DataFrame
+) -> DataFrame:
     """The dimension with the history of the funds in `log` rebuilt from all their observations.
 
     Versions left by an earlier replay keep their keys if they survive, and vanish if a late
     observation has made them redundant. So replaying a growing log ends as replaying it once does.
+    `dimension` may be just the part that holds these funds; new keys lie above all `keys_in_use`.
     """
     dimension = FUNDS.conform(dimension)
     by_symbol = Salting.measure(dimension, ["symbol"], ["etf_key"])
@@ -44,7 +47,7 @@ def replay_history(dimension: DataFrame, log: DataFrame, sightings: DataFrame) -
     versions = materialize(versions.join(earlier_keys, "entry_id", "left"))
 
     unkeyed = versions.where("etf_key IS NULL").drop("etf_key")
-    added = with_new_keys(unkeyed, dimension, "etf_key", *_observation_order())
+    added = with_new_keys(unkeyed, keys_in_use, "etf_key", *_observation_order())
     kept = FUNDS.conform(marked.where("ends IS NULL"))
     return (
         closed_versions(kept, endings.selectExpr("start_key AS etf_key", "ends"))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from quotemill.operators.calendar import CALENDAR_START
 from quotemill.operators.ordering import with_new_keys
+from quotemill.operators.slicing import Slicing, following
 from quotemill.sources.scratch import materialize
 from quotemill.sources.tables import FUND_ATTRIBUTES, FUNDS
 
@@ -66,6 +67,24 @@ def missing_funds(
     return _opened(absent, dimension, valid_from)
 
 
+def repaired_versions(dimension: DataFrame) -> DataFrame:
+    """The dimension with one unbroken history per fund, each row with its `former` end and flag.
+
+    In order of start and key, every version ends where the next begins. The last keeps its end, but
+    not one before its start. A version is current exactly if it is open. No row comes or goes.
+    """
+    start, end = F.col("valid_from"), F.col("valid_to")
+    slicing = Slicing.measure(dimension, ["symbol"], F.unix_date(start), F.col("etf_key"))
+    mended_end = F.coalesce("next_start", F.when(end < start, start), end)
+    state = F.struct("valid_to", "is_current")
+    return (
+        slicing.scan(dimension, next_start=following(start))
+        .withColumns({"former": state, "valid_to": mended_end, "is_current": mended_end.isNull()})
+        .withColumn("is_repaired", ~state.eqNullSafe(F.col("former")))
+        .drop("next_start")
+    )
+
+
 def closed_versions(dimension: DataFrame, endings: DataFrame) -> DataFrame:
     """The dimension with the versions in `endings` closed on the date in their column `ends`."""
     closed = dimension.join(endings, "etf_key", "left").withColumns(

@@ -7,13 +7,14 @@ date, or has a bad field in a bar that it would load. A failure skips the rest o
 Only the bad fields tie requests together: whether they matter depends on the cursor, and so on
 whether other runs were cut off. Such requests are first all presumed to fail, and are cleared once
 an accepted request is known to have moved the cursor past their bad bars. Clearing one can only
-clear more, so repeating this until nothing changes gives the same outcome as going one by one.
+clear more, so repeating this until nothing changes gives the same outcome as going one by one. Each
+repetition looks only at the runs that the one before it has lengthened.
 """
 
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotemill.functions import quote_json
@@ -22,6 +23,7 @@ from quotemill.operators.responses import (
     OK,
     REQUEST_COLUMNS,
     request_order,
+    service_message,
     with_costly_column,
     with_entries,
 )
@@ -30,6 +32,10 @@ from quotemill.sources.scratch import materialize, materialize_columns
 from quotemill.sources.tables import BAR_KEY, LOAD_AUDIT, REQUEST_KEY
 
 SKIPPED = "skipped"
+BAD_DATE, BAD_FIELD = "bad_date", "bad_field"
+
+# The columns of the audit that tell what a request did; the others tell when, and why it failed.
+OUTCOME_COLUMNS = [*REQUEST_KEY, "symbol", "status", "inserted", "updated", "last_loaded_date"]
 
 
 @dataclass(frozen=True)
@@ -39,31 +45,38 @@ class LoadPlan:
     requests: DataFrame
     bars: DataFrame
 
-    def audit(self, stored_prices: DataFrame) -> DataFrame:
-        """The requests with the numbers of bars that they insert into and update in the table."""
-        stored = stored_prices.select(*BAR_KEY, F.lit(True).alias("is_stored"))
-        counts = (
-            self.bars.join(stored, BAR_KEY, "left")
-            .groupBy(*REQUEST_KEY)
-            .agg(
-                F.count_if(F.col("is_stored").isNull()).alias("inserted"),
-                F.count("is_stored").alias("updated"),
-            )
+    def audit(self, marked_bars: DataFrame) -> DataFrame:
+        """The requests with the bars they insert and update, from the result of `mark_stored`."""
+        counts = marked_bars.groupBy(*REQUEST_KEY).agg(
+            F.count_if(~F.col("is_stored")).alias("inserted"),
+            F.count_if("is_stored").alias("updated"),
         )
         counted = self.requests.join(counts, REQUEST_KEY, "left")
         return LOAD_AUDIT.conform(counted.fillna(0, ["inserted", "updated"]))
 
 
+def mark_stored(bars: DataFrame, stored_prices: DataFrame) -> DataFrame:
+    """Add `is_stored`: whether the prices hold a bar of that symbol and date already."""
+    stored = stored_prices.select(*BAR_KEY, F.lit(True).alias("is_stored"))
+    return bars.join(stored, BAR_KEY, "left").fillna(False, ["is_stored"])
+
+
+def ended_run() -> Column:
+    """Whether a row of the audit is the failure or rate limit at which its run was cut off."""
+    return ~F.col("status").isin(OK, SKIPPED)
+
+
 def plan_load(
     payloads: DataFrame,
     cursors: DataFrame,
     earlier_audit: DataFrame | None = None,
+    earlier_failures: DataFrame | None = None,
     keep: Callable[[DataFrame], DataFrame] = materialize_columns,
 ) -> LoadPlan:
     """Work out the load of `payloads`, starting from the stored `cursors`.
 
-    Requests in `earlier_audit` are done and left out, but their failures still cut their runs off.
-    `keep` stores the parsed requests for as long as the plan is in use.
+    Requests in `earlier_audit` are done and left out. Those in `earlier_failures` still cut their
+    runs off. `keep` stores the parsed requests for as long as the plan is in use.
     """
     by_run = Salting.measure(payloads, ["run_id"], REQUEST_KEY)
     by_symbol = Salting.measure(payloads, ["symbol"], REQUEST_KEY)
@@ -71,13 +84,17 @@ def plan_load(
     load = _Load(requests.withColumn("place", request_order()), by_run, by_symbol)
 
     failures = load.requests.where(F.col("status") != OK).select("run_id", "place")
-    if earlier_audit is not None:
-        failed_before = earlier_audit.where(~F.col("status").isin(OK, SKIPPED))
-        failures = failures.union(failed_before.select("run_id", request_order()))
-    cut_offs, moves = load.settle(failures)
+    if earlier_failures is not None:
+        failures = failures.union(earlier_failures.select("run_id", request_order()))
+    cut_offs = _cut_offs(failures.union(load.failing_fields(_cut_offs(failures))))
+    moves = materialize(load.cursor_moves(cut_offs))
     return LoadPlan(load.verdicts(cut_offs, moves), load.bars(moves))
 
 
+def _cut_offs(failures: DataFrame) -> DataFrame:
+    return failures.groupBy("run_id").agg(F.min("place").alias("cut_off"))
+
+
 def _open_requests(
     payloads: DataFrame, cursors: DataFrame, earlier_audit: DataFrame | None, by_symbol: Salting
 ) -> DataFrame:
@@ -106,9 +123,12 @@ def _examine(requests: DataFrame) -> DataFrame:
     return with_costly_column(with_entries(requests), "bars", quote_json.typed_bars(fresh)).select(
         *REQUEST_COLUMNS,
         F.when(has_bad_date, INVALID).otherwise(F.col("status")).alias("status"),
+        "http_status",
+        F.when(has_bad_date, BAD_DATE).otherwise(F.col("status")).alias("reason"),
+        service_message().alias("message"),
         cursor,
         F.array_max(bars["price_date"]).alias("latest_date"),
-        F.array_max(F.filter(bars, quote_json.has_bad_field)["price_date"]).alias("last_bad_date"),
+        F.filter(bars, quote_json.has_bad_field)["price_date"].alias("bad_dates"),
         bars,
     )
 
@@ -121,23 +141,29 @@ class _Load:
     by_run: Salting
     by_symbol: Salting
 
-    def settle(self, failures: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """From the certain `failures`, find where each run is cut off and how the cursors move."""
-        suspects = self.requests.where((F.col("status") == OK) & F.col("last_bad_date").isNotNull())
-        failing, failing_count = suspects, suspects.count()
+    def failing_fields(self, certain_cut_offs: DataFrame) -> DataFrame:
+        """The `run_id` and `place` of the requests whose bad bars no accepted request gets past."""
+        requests = self.requests.where("latest_date IS NOT NULL").selectExpr(
+            *REQUEST_KEY, "symbol", "place", "latest_date", "array_max(bad_dates) AS last_bad_date"
+        )
+        doubted = requests.where("last_bad_date IS NOT NULL").select("symbol").distinct()
+        in_reach = self.by_run.join(requests, certain_cut_offs, "left_anti", "place >= cut_off")
+        entangled = materialize(self.by_symbol.join(in_reach, doubted, "left_semi"))
+
+        failing, revisited = entangled.where("last_bad_date IS NOT NULL"), entangled
         while True:
-            cut_offs = (
-                failures.union(failing.select("run_id", "place"))
-                .groupBy("run_id")
-                .agg(F.min("place").alias("cut_off"))
+            offers = (
+                self.by_run.join(revisited, _cut_offs(failing), "left_anti", "place >= cut_off")
+                .groupBy("symbol", F.col("latest_date").alias("moved_to"))
+                .agg(F.min("place").alias("moved_at"))
             )
-            moves = materialize(self.cursor_moves(cut_offs))
-            is_cleared = "moved_at < place AND moved_to >= last_bad_date"
-            failing = self.by_symbol.join(suspects, moves, "left_anti", is_cleared)
-            still_failing = failing.count() if failing_count else 0
-            if still_failing == failing_count:
-                return cut_offs, moves
-            failing_count = still_failing
+            is_passed = "moved_at < place AND moved_to >= last_bad_date"
+            remaining = materialize(self.by_symbol.join(failing, offers, "left_anti", is_passed))
+            lengthened = failing.join(remaining, REQUEST_KEY, "left_anti").select("run_id")
+            if lengthened.isEmpty():
+                return failing.select("run_id", "place")
+            revisited = self.by_run.join(entangled, lengthened.distinct(), "left_semi")
+            failing = remaining
 
     def cursor_moves(self, cut_offs: DataFrame) -> DataFrame:
         """The accepted requests that move a cursor, at `moved_at`, from one date to a later one.
@@ -158,19 +184,23 @@ class _Load:
         )
 
     def verdicts(self, cut_offs: DataFrame, moves: DataFrame) -> DataFrame:
-        """Every request's final status, and its symbol's cursor just after it."""
+        """Every request's final status, why it failed, and its symbol's cursor just after it."""
         place, cut_off, status = F.col("place"), F.col("cut_off"), F.col("status")
-        verdict = (
-            F.when(place > cut_off, SKIPPED)
-            .when((place == cut_off) & (status == OK), INVALID)
-            .otherwise(status)
-        )
+        has_bad_field = (place == cut_off) & (status == OK)
+        verdict = F.when(place > cut_off, SKIPPED).when(has_bad_field, INVALID).otherwise(status)
         with_cut_off = self.by_run.join(self.requests, cut_offs, "left")
         is_latest_move = "moved_at <= place AND (next_move_at IS NULL OR place < next_move_at)"
+        cursor = F.coalesce("moved_to", "stored_cursor")
+        new_bad_dates = F.filter("bad_dates", lambda day: cursor.isNull() | (day > cursor))
+        reason = F.when(has_bad_field, BAD_FIELD).when(place == cut_off, F.col("reason"))
         return self.by_symbol.join(with_cut_off, moves, "left", is_latest_move).select(
             *REQUEST_COLUMNS,
             verdict.alias("status"),
-            F.coalesce("moved_to", "stored_cursor").alias("last_loaded_date"),
+            cursor.alias("last_loaded_date"),
+            "http_status",
+            reason.alias("reason"),
+            F.when(place == cut_off, F.col("message")).alias("message"),
+            F.when(has_bad_field, F.array_min(new_bad_dates)).alias("bad_bar_date"),
         )
 
     def bars(self, moves: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotemill.operators.calendar import in_calendar
-from quotemill.operators.rules import DELIVERY_RULES, FUND_RULES, Rule, violations
+from quotemill.operators.rules import DELIVERY_RULES, FUND_RULES, RANGE_RULES, Rule, violations
 from quotemill.operators.skew import Salting
 from quotemill.sources.tables import (
     BAR_KEY,
@@ -24,8 +24,7 @@ FACT_NOT_NULL = ["date_key", "etf_key", "market_key"]
 _BAR_RULES = [
     Rule("price_not_positive", "least(open, high, low, close) <= 0"),
     Rule("high_below_low", "high < low"),
-    Rule("open_outside_range", "open > high OR open < low"),
-    Rule("close_outside_range", "close > high OR close < low"),
+    *RANGE_RULES,
     Rule("negative_volume", "volume < 0"),
     Rule("weekend", "weekday(price_date) >= 5"),
 ]

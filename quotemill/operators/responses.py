@@ -36,20 +36,21 @@ def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
 
 def classify_payloads(payloads: DataFrame) -> DataFrame:
     """Each request's `status`, and the service's `message` if it refused. Bars are not examined."""
+    classified = with_status(payloads).withColumn("message", service_message())
+    return classified.select(*REQUEST_COLUMNS, "status", "message").distinct()
+
+
+def service_message() -> Column:
+    """After `with_status`, the text with which the service refused a request; else null."""
     message = F.lit(None)
     for key in reversed((*RATE_LIMIT_KEYS, ERROR_KEY)):
         text = quote_json.string_value(F.col("body"), key)
         message = F.when(_has(key), text).otherwise(message)
-    refused = F.col("status").isin(RATE_LIMITED, API_ERROR)
-    return (
-        with_status(payloads)
-        .select(*REQUEST_COLUMNS, "status", F.when(refused, message).alias("message"))
-        .distinct()
-    )
+    return F.when(F.col("status").isin(RATE_LIMITED, API_ERROR), message)
 
 
 def request_statuses(payloads: DataFrame) -> DataFrame:
-    """Each request with its `status` alone. Works on a stream too."""
+    """Each request with its `status` alone."""
     return with_status(payloads).select(*REQUEST_COLUMNS, "status").dropDuplicates(REQUEST_KEY)
 
 

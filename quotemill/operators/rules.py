@@ -41,6 +41,11 @@ DELIVERY_RULES = [
     *map(fits_price, PRICE_COLUMNS),
 ]
 FUND_RULES = [short_enough(column) for column in MAX_LENGTHS]
+RANGE_RULES = [
+    Rule("open_outside_range", "open > high OR open < low"),
+    Rule("close_outside_range", "close > high OR close < low"),
+]
+SOUND_BAR_RULES = [Rule("low_not_positive", "low <= 0"), *RANGE_RULES]
 
 
 def breaks_any(rules: Sequence[Rule]) -> Column:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from quotemill.functions.dates import fund_history
 from quotemill.operators.benchmark import BENCHMARK
+from quotemill.sources.scratch import materialize
 
 
 def missing_sessions(prices: DataFrame, benchmark: str = BENCHMARK) -> DataFrame:
@@ -68,11 +69,9 @@ def _numbered_days(prices: DataFrame, benchmark: str) -> DataFrame:
     """One row per date with bars, counting the sessions before and through it; small by nature."""
     through = F.count_if("is_session").over(Window.orderBy("price_date"))
     days = prices.groupBy("price_date").agg(F.max(F.col("symbol") == benchmark).alias("is_session"))
-    return F.broadcast(
-        days.withColumn("sessions_through", through).withColumn(
-            "sessions_before", F.col("sessions_through") - F.col("is_session").cast("int")
-        )
-    )
+    before = through - F.col("is_session").cast("int")
+    numbered = days.withColumns({"sessions_through": through, "sessions_before": before})
+    return F.broadcast(materialize(numbered))
 
 
 def _session_dates(days: DataFrame, number: str, name: str) -> DataFrame:

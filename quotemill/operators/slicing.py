@@ -48,6 +48,15 @@ def following(value: Column) -> Running:
     return Running(value, lambda of, window: F.lead(of).over(window), F.min_by, F.coalesce)
 
 
+def least_before(value: Column) -> Running:
+    """The least non-null `value` of the earlier rows; null if there is none."""
+
+    def over(of: Column, window: WindowSpec) -> Column:
+        return F.min(of).over(window.rowsBetween(Window.unboundedPreceding, -1))
+
+    return Running(value, over, lambda of, _: F.min(of), F.least)
+
+
 def total_before(value: Column) -> Running:
     """The sum of `value`, which must not be null, over the earlier rows."""
     return _total(value, lambda of, window: _sum_through(of, window, Window.currentRow) - of)

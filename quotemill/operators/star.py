@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.operators.calendar import in_calendar
+from quotemill.operators.facts import version_spans, within_span
 from quotemill.operators.funds import current_versions
 from quotemill.operators.staging import stage_prices
 
@@ -30,6 +31,13 @@ class Star:
         bars = stage_prices(prices.where(in_calendar(F.col("price_date"))))
         return cls(bars, current_versions(dimension), "symbol")
 
+    @classmethod
+    def at_the_time(cls, prices: DataFrame, dimension: DataFrame) -> Self:
+        """The raw bars within the calendar, each under the fund version of its date."""
+        spans = version_spans(dimension).drop("category")
+        bars = cls.from_prices(prices, dimension).bars.join(spans, "symbol").where(within_span())
+        return cls(bars.drop("symbol", "starts", "ends"), dimension, "etf_key")
+
     @classmethod
     def from_fact(cls, fact: DataFrame, calendar: DataFrame, versions: DataFrame) -> Self:
         """The fact rows that point at one of `versions`."""

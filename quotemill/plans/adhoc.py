@@ -19,6 +19,10 @@ def ask(spark: SparkSession, question: str, contents: Mapping[Table, DataFrame])
 
 
 def ask_warehouse(warehouse: Warehouse, question: str) -> DataFrame:
-    """Answer a SQL query over staging and every raw and mart table that the warehouse holds."""
-    stored = {table: warehouse.read(table) for table in PUBLISHED if warehouse.holds(table)}
+    """Answer a SQL query over staging and every raw and mart table that the warehouse holds.
+
+    Tables show their partition columns too, so `WHERE price_month = 202402` reads just that month.
+    """
+    held = filter(warehouse.holds, PUBLISHED)
+    stored = {table: warehouse.read_with_partitions(table) for table in held}
     return ask(warehouse.spark, question, stored)

@@ -1,42 +1,100 @@
-"""The dashboards by name, each served from a warehouse's stored tables."""
+"""The dashboards by name, served from a warehouse's stored tables, and their exports.
 
-from collections.abc import Callable
+`latest_bars` shows the raw prices as they are now. All others show the last build of the marts.
+"""
+
+from collections.abc import Callable, Collection, Mapping
+from functools import partial, reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from quotemill.operators import dashboards
+from quotemill.operators import dashboards as views
+from quotemill.operators.cube import cube_slice
 from quotemill.operators.star import Star
+from quotemill.plans.marts import stored_star
+from quotemill.session import side_by_side
 from quotemill.sources.tables import (
     BENCHMARK_CORRELATION,
     DAILY_PERFORMANCE,
-    FUNDS,
+    PRICE_CUBE,
     PRICES,
     VOLATILITY_RANKING,
     Table,
 )
 from quotemill.sources.warehouse import Warehouse
 
-Dashboard = Callable[[Warehouse], DataFrame]
+
+class Dashboard(NamedTuple):
+    """How to `serve` it, and the column whose sum lets a reader reconcile an export."""
+
+    serve: Callable[[Warehouse], DataFrame]
+    control_column: str
+    is_ordered: bool = True
 
 
-def _from_tables(view: Callable[..., DataFrame], *tables: Table) -> Dashboard:
+def _from(view: Callable[..., DataFrame], *tables: Table) -> Callable[[Warehouse], DataFrame]:
     return lambda warehouse: view(*map(warehouse.read, tables))
 
 
-def _from_star(view: Callable[[Star], DataFrame]) -> Dashboard:
-    return lambda warehouse: view(Star.from_prices(warehouse.read(PRICES), warehouse.read(FUNDS)))
+def _from_star(view: Callable[[Star], DataFrame]) -> Callable[[Warehouse], DataFrame]:
+    return lambda warehouse: view(stored_star(warehouse))
+
+
+def dashboards(
+    keep: Collection[str] = ("year",), collapse: Collection[str] = ()
+) -> dict[str, Dashboard]:
+    """Every dashboard. `cube_slice` shows the dimensions in `keep` and totals `collapse`."""
+    risk, correlation = "volatility_stddev", "correlation_vs_spy"
+    both_reports = _from(views.risk_vs_correlation, VOLATILITY_RANKING, BENCHMARK_CORRELATION)
+
+    def of_cube(view: Callable[[DataFrame], DataFrame]) -> Dashboard:
+        return Dashboard(_from(view, PRICE_CUBE), "avg_return_pct", is_ordered=False)
+
+    return {
+        "latest_bars": Dashboard(_from(views.latest_bars, PRICES), "close"),
+        "closing_prices": Dashboard(_from_star(views.closing_prices), "close"),
+        "leaderboard": Dashboard(_from(views.leaderboard, DAILY_PERFORMANCE), "close"),
+        "best_fund_per_day": Dashboard(
+            _from_star(views.best_fund_per_day), "daily_change_pct", is_ordered=False
+        ),
+        "volatility_ranking": Dashboard(_from(views.steadiest_first, VOLATILITY_RANKING), risk),
+        "volatility_summary": Dashboard(_from(views.volatility_summary, VOLATILITY_RANKING), risk),
+        "benchmark_correlation": Dashboard(
+            _from(views.most_correlated_first, BENCHMARK_CORRELATION), correlation
+        ),
+        "correlation_summary": Dashboard(
+            _from(views.correlation_summary, BENCHMARK_CORRELATION), correlation
+        ),
+        "risk_vs_correlation": Dashboard(both_reports, "risk"),
+        "cube_slice": of_cube(partial(cube_slice, keep=keep, collapse=collapse)),
+        "best_fund_per_quarter": of_cube(views.best_fund_per_quarter),
+        "volatility_by_quarter": of_cube(views.volatility_by_quarter),
+    }
+
+
+def export_dashboards(warehouse: Warehouse, chosen: Mapping[str, Dashboard]) -> DataFrame:
+    """Write each dashboard to `<root>/exports/<name>` in place of its last export, and describe it.
+
+    Read in the order of their names, an export's files hold its rows in order. The result has each
+    export's `row_count` and `control_total` and, if it is ordered, its first and last symbol.
+    """
+    exports = [partial(_export, warehouse, name, dashboard) for name, dashboard in chosen.items()]
+    return reduce(lambda left, right: left.union(right), side_by_side(warehouse.spark, *exports))
+
 
+def _export(warehouse: Warehouse, name: str, dashboard: Dashboard) -> DataFrame:
+    rows = dashboard.serve(warehouse)
+    table = Table("exports", name, dict(rows.dtypes), key=[])
+    warehouse.replace(table, rows)
 
-DASHBOARDS: dict[str, Dashboard] = {
-    "leaderboard": _from_tables(dashboards.leaderboard, DAILY_PERFORMANCE),
-    "latest_bars": _from_tables(dashboards.latest_bars, PRICES),
-    "volatility_summary": _from_tables(dashboards.volatility_summary, VOLATILITY_RANKING),
-    "correlation_summary": _from_tables(dashboards.correlation_summary, BENCHMARK_CORRELATION),
-    "risk_vs_correlation": _from_tables(
-        dashboards.risk_vs_correlation, VOLATILITY_RANKING, BENCHMARK_CORRELATION
-    ),
-    "closing_prices": _from_star(dashboards.closing_prices),
-    "best_fund_per_day": _from_star(dashboards.best_fund_per_day),
-    "best_fund_per_quarter": _from_star(dashboards.best_fund_per_quarter),
-    "volatility_by_quarter": _from_star(dashboards.volatility_by_quarter),
-}
+    place = F.struct("_metadata.file_name", "_metadata.row_index")
+    symbol = F.when(F.lit(dashboard.is_ordered), F.col("symbol"))
+    return warehouse.read(table).agg(
+        F.lit(name).alias("dashboard"),
+        F.count("*").alias("row_count"),
+        F.zeroifnull(F.sum(dashboard.control_column)).cast("decimal(38,4)").alias("control_total"),
+        F.min_by(symbol, place).alias("first_symbol"),
+        F.max_by(symbol, place).alias("last_symbol"),
+    )

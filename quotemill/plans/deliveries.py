@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from quotemill.functions.dates import timestamp_literal
 from quotemill.operators.cursors import advance_cursors
 from quotemill.operators.feed import latest_deliveries, rejected_deliveries, valid_deliveries
-from quotemill.plans.marts import MartSettings, fact_rows
+from quotemill.plans.marts import MartSettings, check_fact, fact_rows
 from quotemill.session import side_by_side
 from quotemill.sources.scratch import materialize
 from quotemill.sources.tables import (
@@ -22,7 +22,7 @@ from quotemill.sources.tables import (
     PRICES,
     REJECTED_DELIVERIES,
 )
-from quotemill.sources.warehouse import Warehouse, months_of
+from quotemill.sources.warehouse import Warehouse
 
 
 def upsert_deliveries(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
@@ -50,15 +50,18 @@ def advance_watermarks(warehouse: Warehouse, feed: DataFrame, now: datetime) ->
 
 def backfill_fact(
     warehouse: Warehouse, feed: DataFrame, now: datetime, settings: MartSettings = MartSettings()
-) -> None:
+) -> bool:
     """Upsert the feed, then bring only the new and changed bars into the fact, stamped `now`.
 
-    Changes are found against the fact itself, so a stop between the two writes loses none.
+    Changes are found against the fact itself, so a stop between the two writes loses none. Tells
+    whether the touched parts of the fact keep its constraints afterwards.
     """
     warehouse.require(CALENDAR, MARKETS)
     warehouse.prepare(FACT, FUNDS)
     delivered = upsert_deliveries(warehouse, feed)
-    months = months_of(PRICES, delivered)
-    bars = warehouse.read_months(PRICES, months).join(delivered, BAR_KEY, "left_semi")
+    touched = warehouse.read_units(PRICES, warehouse.units_of(PRICES, delivered))
+    bars = touched.join(delivered, BAR_KEY, "left_semi")
+    facts = materialize(fact_rows(warehouse, bars, now, settings))
     differs = F.expr(" OR ".join(f"new.{name} != old.{name}" for name in BAR_VALUES))
-    warehouse.merge(FACT, fact_rows(warehouse, bars, now, settings), differs, months)
+    warehouse.merge(FACT, facts, differs)
+    return check_fact(warehouse, warehouse.read_units(FACT, warehouse.units_of(FACT, facts)))

@@ -2,6 +2,7 @@
 
 import logging
 from datetime import date
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -12,7 +13,7 @@ from quotemill.operators.fund_history import first_sightings, replay_history
 from quotemill.operators.skew import Salting
 from quotemill.session import side_by_side
 from quotemill.sources.scratch import materialize
-from quotemill.sources.tables import FIRST_SIGHTINGS, FUND_OBSERVATIONS, FUNDS
+from quotemill.sources.tables import FIRST_SIGHTINGS, FORMER_VERSIONS, FUND_OBSERVATIONS, FUNDS
 from quotemill.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -51,17 +52,32 @@ def replay_observations(warehouse: Warehouse, observations: DataFrame) -> None:
 
     All observations are kept, with the version from which each fund started. One that arrives
     late can therefore take its place in the history, and one that arrives again changes nothing.
+    Only the buckets of the observed funds are rewritten.
     """
     warehouse.prepare(FUNDS, FUND_OBSERVATIONS, FIRST_SIGHTINGS)
-    dimension, observed = warehouse.read(FUNDS), observations.select("symbol").distinct()
+    observed = observations.select("symbol").distinct()
+    touched = partial(warehouse.read_units, units=warehouse.units_of(FUNDS, observations))
+    dimension = touched(FUNDS)
     side_by_side(
         warehouse.spark,
         lambda: warehouse.insert_absent(FIRST_SIGHTINGS, first_sightings(dimension, observed)),
         lambda: warehouse.insert_absent(FUND_OBSERVATIONS, observations.distinct()),
     )
-    kept = warehouse.read(FUND_OBSERVATIONS)
+    kept = touched(FUND_OBSERVATIONS)
     history = materialize(Salting.measure(kept, ["symbol"], ["entry_id"]).join(kept, observed))
-    warehouse.rewrite(FUNDS, replay_history(dimension, history, warehouse.read(FIRST_SIGHTINGS)))
+    keys_in_use = warehouse.read(FUNDS).select("etf_key")
+    replayed = replay_history(dimension, history, touched(FIRST_SIGHTINGS), keys_in_use)
+    warehouse.rewrite(FUNDS, replayed)
+
+
+def repair_funds(warehouse: Warehouse) -> None:
+    """Mend overlaps, gaps and wrong flags in the dimension, after recording what is changed."""
+    warehouse.prepare(FUNDS, FORMER_VERSIONS)
+    repaired = materialize(funds.repaired_versions(warehouse.read(FUNDS)))
+    former = repaired.where("is_repaired").select("etf_key", "symbol", "former.*")
+    if not former.isEmpty():
+        warehouse.append(FORMER_VERSIONS, former.subtract(warehouse.read(FORMER_VERSIONS)))
+        warehouse.rewrite(FUNDS, repaired)
 
 
 def _refuse_repeated_symbols(fund_list: DataFrame) -> None:

@@ -1,6 +1,7 @@
 """The incremental load of landed quote responses into the raw layer."""
 
 import logging
+from collections.abc import Callable
 from dataclasses import replace
 from functools import partial
 from typing import NamedTuple
@@ -9,17 +10,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.operators.cursors import advance_cursors
-from quotemill.operators.load_plan import plan_load
+from quotemill.operators.load_plan import ended_run, mark_stored, plan_load
 from quotemill.operators.responses import API_ERROR, HTTP_ERROR, INVALID, RATE_LIMITED
 from quotemill.session import side_by_side
 from quotemill.sources.redo import RedoFolder
 from quotemill.sources.scratch import materialize_columns
-from quotemill.sources.tables import CURSORS, LOAD_AUDIT, PLANNED_BARS, PRICES, REQUEST_KEY
-from quotemill.sources.warehouse import Warehouse, months_of
+from quotemill.sources.tables import (
+    CURSORS,
+    ENDED_RUNS,
+    LOAD_AUDIT,
+    PLANNED_BARS,
+    PRICES,
+    REQUEST_KEY,
+    Table,
+)
+from quotemill.sources.warehouse import Unit, Warehouse
 
 log = logging.getLogger(__name__)
 
 _FAILURES_LOGGED = 10
+_PLANNED_AUDIT = replace(LOAD_AUDIT, period=None)
 
 
 class LoadReport(NamedTuple):
@@ -38,34 +48,40 @@ def load_responses(warehouse: Warehouse, payloads: DataFrame) -> LoadReport:
     What a request does depends on the cursors that the load itself moves. So the whole outcome is
     saved before any table changes, and a restart applies that rather than deciding anew.
     """
-    warehouse.prepare(PRICES, CURSORS, LOAD_AUDIT)
-    loads = RedoFolder(warehouse.redo_folder("load"), partial(_apply, warehouse))
+    warehouse.prepare(PRICES, CURSORS, LOAD_AUDIT, ENDED_RUNS)
+    days = warehouse.units_of(LOAD_AUDIT, payloads)
+    # A repeated attempt may find some of the bars stored by now, so it looks them up again.
+    loads = RedoFolder(warehouse.redo_folder("load"), partial(_apply, warehouse, warehouse.merge))
     loads.resume()
-    loads.run(partial(_decide, warehouse, payloads))
+    loads.run(
+        partial(_decide, warehouse, payloads, days),
+        partial(_apply, warehouse, warehouse.apply_changes),
+    )
     given = payloads.select(REQUEST_KEY).distinct()
-    return _report(warehouse.read(LOAD_AUDIT).join(given, REQUEST_KEY))
+    return _report(warehouse.read_units(LOAD_AUDIT, days).join(given, REQUEST_KEY))
 
 
-def _decide(warehouse: Warehouse, payloads: DataFrame, folder: str) -> None:
-    outcome = Warehouse(warehouse.spark, folder)
+def _decide(warehouse: Warehouse, payloads: DataFrame, days: list[Unit], folder: str) -> None:
+    outcome, audit, failures = Warehouse(warehouse.spark, folder), None, None
+    if warehouse.holds(LOAD_AUDIT):
+        audit = warehouse.read_units(LOAD_AUDIT, days)
+        failures = warehouse.read_units(ENDED_RUNS, warehouse.units_of(ENDED_RUNS, payloads))
     keep = partial(materialize_columns, folder=folder)
-    audit = warehouse.read(LOAD_AUDIT) if warehouse.holds(LOAD_AUDIT) else None
-    plan = plan_load(payloads, warehouse.read(CURSORS), audit, keep)
-    outcome.replace(PLANNED_BARS, plan.bars)
-    bars = outcome.read(PLANNED_BARS)
-    stored = warehouse.read_months(PRICES, months_of(PRICES, bars))
-    outcome.replace(LOAD_AUDIT, replace(plan, bars=bars).audit(stored))
-
-
-def _apply(warehouse: Warehouse, folder: str) -> None:
-    outcome = Warehouse(warehouse.spark, folder)
-    bars = outcome.read(PLANNED_BARS)
-    warehouse.merge(PRICES, bars)
+    plan = plan_load(payloads, warehouse.read(CURSORS), audit, failures, keep)
+    stored = warehouse.read_units(PRICES, warehouse.units_of(PRICES, plan.bars))
+    outcome.append(PLANNED_BARS, mark_stored(plan.bars, stored))
+    outcome.append(_PLANNED_AUDIT, plan.audit(outcome.read(PLANNED_BARS)))
+
+
+def _apply(warehouse: Warehouse, upsert: Callable[[Table, DataFrame], None], folder: str) -> None:
+    bars, audit = map(Warehouse(warehouse.spark, folder).read, (PLANNED_BARS, _PLANNED_AUDIT))
+    upsert(PRICES, bars)
     cursors = advance_cursors(warehouse.read(CURSORS), bars, F.col("fetched_at"))
     side_by_side(
         warehouse.spark,
         partial(warehouse.rewrite, CURSORS, cursors),
-        partial(warehouse.insert_absent, LOAD_AUDIT, outcome.read(LOAD_AUDIT)),
+        partial(warehouse.insert_absent, LOAD_AUDIT, audit),
+        partial(warehouse.insert_absent, ENDED_RUNS, audit.where(ended_run())),
     )
 
 
@@ -81,12 +97,16 @@ def _report(audit: DataFrame) -> LoadReport:
     ).first()
     report = LoadReport(*(total or 0 for total in totals))
     log.info("%s", report)
-    if report.failed_runs:
-        latest = audit.where(has_failed).orderBy(F.desc("fetched_at")).take(_FAILURES_LOGGED)
+    if report.failed_runs or report.rate_limited_runs:
+        latest = audit.where(ended_run()).orderBy(F.desc("fetched_at")).take(_FAILURES_LOGGED)
         log.warning(
-            "%d runs failed; %s lists them all. The latest: %s",
+            "%d runs failed and %d met a rate limit; %s lists them all. The latest: %s",
             report.failed_runs,
+            report.rate_limited_runs,
             LOAD_AUDIT.name,
-            "; ".join(f"{row.run_id} at {row.symbol} ({row.status})" for row in latest),
+            "; ".join(
+                f"{row.run_id} at {row.symbol} ({row.reason}) {row.message or ''}".strip()
+                for row in latest
+            ),
         )
     return report

@@ -15,7 +15,7 @@ from quotemill.operators.benchmark import BENCHMARK
 from quotemill.operators.cube import price_cube
 from quotemill.operators.facts import MARKET_PATTERN, build_fact
 from quotemill.operators.funds import current_versions
-from quotemill.operators.quality import quality_report
+from quotemill.operators.quality import fact_constraints, quality_report
 from quotemill.operators.staging import stage_prices
 from quotemill.operators.star import Star
 from quotemill.session import side_by_side
@@ -24,6 +24,7 @@ from quotemill.sources.tables import (
     CALENDAR,
     DAILY_PERFORMANCE,
     FACT,
+    FACT_CONSTRAINTS,
     FUNDS,
     MARKETS,
     PRICE_CUBE,
@@ -37,6 +38,7 @@ from quotemill.sources.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 STAGING_VIEW = "stage_prices"
+_POINT_IN_TIME = f"{FACT.name}.point_in_time"
 
 # Each stored model, and the column whose sum lets a reader reconcile it.
 _CONTROL_COLUMNS = {
@@ -74,7 +76,7 @@ def rebuild_marts(
     models: Collection[str] = MODELS,
     settings: MartSettings = MartSettings(),
 ) -> bool:
-    """Replace the chosen models, then run the checks and tell whether all passed.
+    """Replace the chosen models, run the checks and tell whether all passed.
 
     Failed checks are reported but withdraw nothing. `as_of` is the job's only clock.
     """
@@ -88,15 +90,38 @@ def rebuild_marts(
     if FACT.name in models:
         loaded_at = datetime.combine(as_of, RUN_TIME)
         warehouse.replace(FACT, fact_rows(warehouse, prices, loaded_at, settings))
+        warehouse.notes.write_text(_POINT_IN_TIME, str(settings.point_in_time))
 
     def publish(table: Table, build: Callable[[], DataFrame]) -> None:
         warehouse.replace(table, build())
+        warehouse.notes.write_text(f"{table.name}.as_of", as_of.isoformat())
         log.info("Published %s", table.name)
 
     builders = _report_builders(warehouse, as_of, settings).items()
     chosen = [partial(publish, table, build) for table, build in builders if table.name in models]
-    side_by_side(warehouse.spark, *chosen)
-    return run_checks(warehouse, stage_prices(prices), warehouse.read(FACT), fund_list)
+    fact = warehouse.read(FACT)
+    checks_passed, fact_is_sound, *_ = side_by_side(
+        warehouse.spark,
+        partial(run_checks, warehouse, stage_prices(prices), fact, fund_list),
+        partial(check_fact, warehouse, fact),
+        *chosen,
+    )
+    return checks_passed and fact_is_sound
+
+
+def report_date(warehouse: Warehouse, report: Table) -> date:
+    """The `as_of` date with which a report was last rebuilt."""
+    if not (text := warehouse.notes.read_text(f"{report.name}.as_of")):
+        raise FileNotFoundError(f"{warehouse.root} has no dated {report.name}; rebuild the marts")
+    return date.fromisoformat(text)
+
+
+def stored_star(warehouse: Warehouse) -> Star:
+    """The stored fact with each bar once: under its current version, or that of its date."""
+    dimension = warehouse.read(FUNDS)
+    is_dated = warehouse.notes.read_text(_POINT_IN_TIME) == str(True)
+    versions = dimension if is_dated else current_versions(dimension)
+    return Star.from_fact(warehouse.read(FACT), warehouse.read(CALENDAR), versions)
 
 
 def expose_staging(prices: DataFrame) -> DataFrame:
@@ -123,8 +148,18 @@ def run_checks(
     warehouse: Warehouse, staged: DataFrame, fact: DataFrame, fund_list: DataFrame
 ) -> bool:
     """Store the results of the nine standard checks, and tell whether all passed."""
-    warehouse.replace(QUALITY_REPORT, quality_report(staged, fact, fund_list))
-    failed = warehouse.read(QUALITY_REPORT).where("NOT passed").collect()
+    return _store_checks(warehouse, QUALITY_REPORT, quality_report(staged, fact, fund_list))
+
+
+def check_fact(warehouse: Warehouse, fact: DataFrame) -> bool:
+    """Store whether these stored facts have unique keys and rows in the stored dimensions."""
+    dimensions = map(warehouse.read, (CALENDAR, FUNDS, MARKETS))
+    return _store_checks(warehouse, FACT_CONSTRAINTS, fact_constraints(fact, *dimensions))
+
+
+def _store_checks(warehouse: Warehouse, table: Table, results: DataFrame) -> bool:
+    warehouse.replace(table, results)
+    failed = warehouse.read(table).where("NOT passed").collect()
     for check in failed:
         log.warning(
             "Check %s on %s.%s: %d failures",
@@ -134,7 +169,7 @@ def run_checks(
             check.failures,
         )
     level, verdict = (logging.WARNING, "failed") if failed else (logging.INFO, "passed")
-    log.log(level, "Data checks %s", verdict)
+    log.log(level, "Data checks in %s %s", table.name, verdict)
     return not failed
 
 

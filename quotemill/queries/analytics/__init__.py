@@ -2,9 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quotemill.operators import benchmark, categories, sessions, trends, volatility
-from quotemill.queries.context import read, read_star
-from quotemill.sources.tables import DIM_ETF, ETF_PRICES
+from quotemill.operators import adjustments, benchmark, categories, sessions, trends, volatility
+from quotemill.operators.anomalies import suspected_splits
+from quotemill.plans.research import publish_adjusted_prices
+from quotemill.queries.context import read, read_star, warehouse_with
+from quotemill.sources.tables import ADJUSTED_PRICES, DIM_ETF, ETF_PRICES
 
 
 def period_bars(spark: SparkSession, folder: str) -> DataFrame:
@@ -17,6 +19,20 @@ def moving_average_trend(spark: SparkSession, folder: str) -> DataFrame:
     return trends.moving_average_trend(*read(spark, folder, ETF_PRICES))
 
 
+def adjusted_price_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The sound bars adjusted for splits, so that closes can be compared across time."""
+    warehouse = warehouse_with(spark, folder)
+    publish_adjusted_prices(warehouse, *read(spark, folder, ETF_PRICES))
+    return warehouse.read(ADJUSTED_PRICES)
+
+
+def stability_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """The growth of five monthly portfolios, from steadiest to wildest, beside the benchmark's."""
+    (prices,) = read(spark, folder, ETF_PRICES)
+    adjusted = adjustments.adjusted_prices(prices, suspected_splits(prices))
+    return adjustments.stability_backtest(volatility.monthly_stability_ranks(prices), adjusted)
+
+
 def max_drawdown(spark: SparkSession, folder: str) -> DataFrame:
     """Each fund's deepest fall from a peak, and when it recovered."""
     return trends.max_drawdown(*read(spark, folder, ETF_PRICES))

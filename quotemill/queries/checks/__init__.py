@@ -5,8 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from quotemill.operators import anomalies, quality, sessions
 from quotemill.operators.cursors import reconcile_cursors
 from quotemill.operators.staging import stage_prices
+from quotemill.plans.deliveries import backfill_fact
 from quotemill.plans.marts import run_checks
-from quotemill.queries.context import read, warehouse_with
+from quotemill.queries.context import BACKFILLED_AT, read, warehouse_with
 from quotemill.sources.tables import (
     CALENDAR,
     CURSORS,
@@ -15,8 +16,10 @@ from quotemill.sources.tables import (
     ETF_METADATA_LOG,
     ETF_PRICES,
     FACT,
+    FUNDS,
     MARKETS,
     PRICE_FEED,
+    PRICES,
     QUALITY_REPORT,
 )
 
@@ -30,9 +33,10 @@ def quality_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def check_fact_constraints(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether the stored fact's key is unique and each of its three keys has a dimension row."""
-    fact = warehouse_with(spark, folder, FACT).read(FACT)
-    return quality.fact_constraints(fact, *read(spark, folder, CALENDAR, DIM_ETF, MARKETS))
+    """Merge the feed into the stored fact; return whether its keys are still unique and known."""
+    warehouse = warehouse_with(spark, folder, PRICES, FACT, CALENDAR, FUNDS, MARKETS)
+    backfill_fact(warehouse, *read(spark, folder, PRICE_FEED), BACKFILLED_AT)
+    return quality.fact_constraints(*map(warehouse.read, (FACT, CALENDAR, FUNDS, MARKETS)))
 
 
 def check_columns(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,4 +1,4 @@
-WITH fact AS MATERIALIZED {fact_prices}
+WITH fact AS MATERIALIZED {backfill_fact}
 SELECT 'fact' AS model, column_name, check_name, (SELECT count(*) FROM fact) AS rows_checked,
        failures, failures = 0 AS passed
 FROM (

@@ -6,9 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill.operators.funds import diff_fund_list
-from quotemill.plans.funds import maintain_funds, replay_observations, seed_funds
+from quotemill.plans.funds import maintain_funds, repair_funds, replay_observations, seed_funds
 from quotemill.queries.context import NEXT_DAY, read, warehouse_with
-from quotemill.sources.tables import DIM_ETF, ETF_METADATA, ETF_METADATA_LOG, FUND_ATTRIBUTES, FUNDS
+from quotemill.sources.tables import (
+    DIM_ETF,
+    ETF_METADATA,
+    ETF_METADATA_LOG,
+    FORMER_VERSIONS,
+    FUND_ATTRIBUTES,
+    FUNDS,
+)
 
 
 def diff_fund_dimension(spark: SparkSession, folder: str) -> DataFrame:
@@ -34,6 +41,15 @@ def seed_missing_funds(spark: SparkSession, folder: str) -> DataFrame:
     return DIM_ETF.conform(warehouse.read(FUNDS)).withColumn("is_added", is_added)
 
 
+def repair_fund_dimension(spark: SparkSession, folder: str) -> DataFrame:
+    """Give each fund one unbroken history; return the dimension with `is_repaired`."""
+    warehouse = warehouse_with(spark, folder, FUNDS)
+    repair_funds(warehouse)
+    repaired = warehouse.read(FORMER_VERSIONS).select("etf_key", F.lit(True).alias("is_repaired"))
+    dimension = DIM_ETF.conform(warehouse.read(FUNDS))
+    return dimension.join(repaired, "etf_key", "left").fillna(False, ["is_repaired"])
+
+
 def replay_fund_history(spark: SparkSession, folder: str) -> DataFrame:
     """Catch up on the log of observations, one version per change; return the dimension."""
     warehouse = warehouse_with(spark, folder, FUNDS)

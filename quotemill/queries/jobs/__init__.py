@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quotemill.plans import marts, refresh, setup
+from quotemill.plans import dashboards, load, marts, refresh, setup
 from quotemill.queries.context import LAST_RUN_DAY, STORED_ON, read, warehouse_with
 from quotemill.sources.tables import (
     API_PAYLOADS,
@@ -18,6 +18,9 @@ from quotemill.sources.tables import (
     VOLATILITY_RANKING,
 )
 
+# The two daily rankings are not part of the standard export.
+_NOT_EXPORTED = ("leaderboard", "best_fund_per_day")
+
 
 def init_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     """Set up an empty warehouse with the listed funds and markets; return its fund dimension."""
@@ -38,3 +41,13 @@ def refresh_warehouse(spark: SparkSession, folder: str, as_of: date = LAST_RUN_D
     warehouse = warehouse_with(spark, folder, PRICES, CURSORS, CALENDAR, FUNDS, MARKETS)
     refresh.refresh_warehouse(warehouse, *read(spark, folder, API_PAYLOADS, ETF_METADATA), as_of)
     return warehouse.read(VOLATILITY_RANKING)
+
+
+def export_dashboards(spark: SparkSession, folder: str, as_of: date = STORED_ON) -> DataFrame:
+    """Build the marts, load newer responses, and export ten dashboards; return a row on each."""
+    warehouse = warehouse_with(spark, folder, PRICES, CURSORS, CALENDAR, FUNDS, MARKETS)
+    marts.rebuild_marts(warehouse, *read(spark, folder, ETF_METADATA), as_of)
+    load.load_responses(warehouse, *read(spark, folder, API_PAYLOADS))
+    offered = dashboards.dashboards()
+    chosen = {name: offered[name] for name in offered if name not in _NOT_EXPORTED}
+    return dashboards.export_dashboards(warehouse, chosen)

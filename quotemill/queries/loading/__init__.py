@@ -6,7 +6,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from quotemill.operators import cursors, feed, responses
-from quotemill.operators.load_plan import plan_load
+from quotemill.operators.load_failures import failure_report
+from quotemill.operators.load_plan import OUTCOME_COLUMNS, mark_stored, plan_load
 from quotemill.plans import deliveries
 from quotemill.plans.load import load_responses
 from quotemill.queries.context import BACKFILLED_AT, read, warehouse_with
@@ -19,6 +20,7 @@ from quotemill.sources.tables import (
     ETF_PRICES,
     FACT,
     FUNDS,
+    LOAD_AUDIT,
     MARKETS,
     PRICE_FEED,
     PRICES,
@@ -65,7 +67,15 @@ def incremental_load(spark: SparkSession, folder: str) -> DataFrame:
 def load_audit(spark: SparkSession, folder: str) -> DataFrame:
     """What the load does with each request: its status, bars inserted and updated, and cursor."""
     plan = plan_load(*read(spark, folder, API_PAYLOADS, CURSORS))
-    return plan.audit(*read(spark, folder, ETF_PRICES)).drop("fetched_at")
+    bars = mark_stored(plan.bars, *read(spark, folder, ETF_PRICES))
+    return plan.audit(bars).select(OUTCOME_COLUMNS)
+
+
+def load_failure_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the responses; return why each run was cut off, and whether that was made up for."""
+    warehouse = warehouse_with(spark, folder, PRICES, CURSORS)
+    load_responses(warehouse, *read(spark, folder, API_PAYLOADS))
+    return failure_report(warehouse.read(LOAD_AUDIT))
 
 
 def filter_new_bars(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,6 +6,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from quotemill.operators import calendar, cube, dashboards, reports
+from quotemill.operators.star import Star
 from quotemill.plans.adhoc import ask
 from quotemill.plans.marts import expose_staging
 from quotemill.queries.context import STORED_AT, STORED_ON, derive_fact, published, read, read_star
@@ -99,6 +100,12 @@ def price_cube(spark: SparkSession, folder: str) -> DataFrame:
     return published(PRICE_CUBE, cube.price_cube(read_star(spark, folder)))
 
 
+def price_cube_point_in_time(spark: SparkSession, folder: str) -> DataFrame:
+    """The cube under the category that each fund had on the bar's date, so none is restated."""
+    star = Star.at_the_time(*read(spark, folder, ETF_PRICES, DIM_ETF))
+    return published(PRICE_CUBE, cube.price_cube(star))
+
+
 def cube_slice(
     spark: SparkSession,
     folder: str,
@@ -146,12 +153,12 @@ def best_fund_per_day(spark: SparkSession, folder: str) -> DataFrame:
 
 def best_fund_per_quarter(spark: SparkSession, folder: str) -> DataFrame:
     """Which fund did best in each quarter, by mean daily return."""
-    return dashboards.best_fund_per_quarter(read_star(spark, folder))
+    return dashboards.best_fund_per_quarter(price_cube(spark, folder))
 
 
 def volatility_by_quarter(spark: SparkSession, folder: str) -> DataFrame:
     """How each fund's volatility changes from quarter to quarter."""
-    return dashboards.volatility_by_quarter(read_star(spark, folder))
+    return dashboards.volatility_by_quarter(price_cube(spark, folder))
 
 
 def adhoc_weekday_profile(

@@ -1,18 +1,15 @@
 """Results of models learned from the stored bars."""
 
-import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quotemill.learning import category_model, volatility_forecast, volatility_models
 from quotemill.learning import return_factors as factors
 from quotemill.learning import risk_clusters as clusters
-from quotemill.queries.context import STORED_ON, read
-from quotemill.sources.scratch import materialize
-from quotemill.sources.tables import DIM_ETF, ETF_PRICES
-
-log = logging.getLogger(__name__)
+from quotemill.learning import volatility_models
+from quotemill.plans.research import publish_forecasts, publish_suggestions
+from quotemill.queries.context import STORED_ON, read, warehouse_with
+from quotemill.sources.tables import CATEGORY_SUGGESTIONS, DIM_ETF, ETF_PRICES, VOLATILITY_FORECASTS
 
 
 def risk_clusters(spark: SparkSession, folder: str, as_of: date = STORED_ON) -> DataFrame:
@@ -21,12 +18,10 @@ def risk_clusters(spark: SparkSession, folder: str, as_of: date = STORED_ON) ->
 
 
 def suggest_category(spark: SparkSession, folder: str, as_of: date = STORED_ON) -> DataFrame:
-    """The category that each fund's returns suggest. The held-out accuracy goes to the log."""
-    prices, dimension = read(spark, folder, ETF_PRICES, DIM_ETF)
-    suggestions = materialize(category_model.suggest_categories(prices, dimension, as_of))
-    accuracy = category_model.held_out_accuracy(suggestions).first()
-    log.info("Held-out accuracy: %s", accuracy.asDict())
-    return suggestions
+    """The category that each fund's returns suggest. The held-out accuracy is stored beside it."""
+    warehouse = warehouse_with(spark, folder)
+    publish_suggestions(warehouse, *read(spark, folder, ETF_PRICES, DIM_ETF), as_of)
+    return warehouse.read(CATEGORY_SUGGESTIONS)
 
 
 def forecast_volatility(
@@ -35,11 +30,10 @@ def forecast_volatility(
     first_month: date = date(2023, 11, 1),
     last_month: date = date(2024, 2, 1),
 ) -> DataFrame:
-    """Monthly volatility forecasts. Their error, beside that of no model, goes to the log."""
-    (prices,) = read(spark, folder, ETF_PRICES)
-    forecasts = volatility_forecast.forecast_volatility(prices, first_month, last_month)
-    log.info("Forecast errors: %s", volatility_forecast.forecast_errors(forecasts).first().asDict())
-    return forecasts
+    """Monthly volatility forecasts. Their error, and that of no model, is stored beside them."""
+    warehouse = warehouse_with(spark, folder)
+    publish_forecasts(warehouse, *read(spark, folder, ETF_PRICES), first_month, last_month)
+    return warehouse.read(VOLATILITY_FORECASTS)
 
 
 def return_factors(spark: SparkSession, folder: str, as_of: date = STORED_ON) -> DataFrame:

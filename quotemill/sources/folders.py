@@ -1,7 +1,7 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from typing import Self
 from uuid import uuid4
 
@@ -36,6 +36,19 @@ class Folder:
         """Put an empty marker file in it."""
         self._files.create(self._hadoop_path(f"{self.path}/{name}")).close()
 
+    def write_text(self, name: str, text: str) -> None:
+        """Put a short text in a file of it."""
+        with closing(self._files.create(self._hadoop_path(f"{self.path}/{name}"))) as stream:
+            stream.write(text.encode())
+
+    def read_text(self, name: str) -> str:
+        """The text in a file of it; empty if there is no such file."""
+        path = self._hadoop_path(f"{self.path}/{name}")
+        if not self._files.exists(path):
+            return ""
+        with closing(self._files.open(path)) as stream:
+            return stream.readAllBytes().decode()
+
     def session_child(self) -> Self:
         """Make a new subfolder that is removed when the application ends."""
         child = self.child(uuid4().hex)

@@ -8,6 +8,8 @@ from quotemill.sources.folders import Folder
 
 log = logging.getLogger(__name__)
 
+Step = Callable[[str], None]
+
 _SAVED = "_SAVED"
 _APPLIED = "_APPLIED"
 
@@ -17,14 +19,17 @@ class RedoFolder:
     """Holds one kind of change while `apply`, which must be safe to repeat, carries it out."""
 
     folder: Folder
-    apply: Callable[[str], None]
+    apply: Step
+
+    def run(self, save: Step, first_attempt: Step | None = None) -> None:
+        """Have `save` write a change into a new folder, then apply it from there.
 
-    def run(self, save: Callable[[str], None]) -> None:
-        """Have `save` write a change into a new folder, then apply it from there."""
+        `first_attempt` may do that more cheaply than `apply`, as none of it can have been done yet.
+        """
         with self.folder.working_child(_SAVED) as change:
             save(change.path)
             change.mark(_SAVED)
-            self.apply(change.path)
+            (first_attempt or self.apply)(change.path)
 
     def resume(self) -> None:
         """Apply whatever an earlier run saved but did not finish. Its folder is left in place."""

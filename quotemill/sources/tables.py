@@ -1,6 +1,7 @@
 """The declared schemas and keys of every table that is read or stored. Nothing is inferred."""
 
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -14,22 +15,39 @@ FUND_ATTRIBUTES = ["etf_name", "category", "index_tracked", "currency"]
 DAILY_MEASURES = ["daily_change", "daily_change_pct", "daily_spread", "daily_spread_pct"]
 CUBE_DIMENSIONS = ["symbol", "category", "year", "quarter"]
 SUBTOTAL_FLAGS = {dimension: f"is_{dimension}_subtotal" for dimension in CUBE_DIMENSIONS}
+BUCKET = "bucket"
+
+
+class Period(NamedTuple):
+    """A partition column, and the SQL for its whole-number value."""
+
+    column: str
+    sql: str
+
+
+def _by_month(day: str) -> Period:
+    return Period("price_month", f"year({day}) * 100 + month({day})")
+
+
+def _by_day(column: str, day: str) -> Period:
+    return Period(column, f"zeroifnull(year({day}) * 10000 + month({day}) * 100 + day({day}))")
 
 
 @dataclass(frozen=True, eq=False)
 class Table:
     """A table's place, columns and key.
 
-    `month` is the SQL for yyyymm by which a large table is partitioned; its key then starts with
-    the fund. `origin` names a column that records the input row behind a stored row, and which
-    writers that have none may leave out.
+    A large table is partitioned by `period`, by a hash of the column `bucket_by`, or by both; rows
+    with equal keys must agree in these. `origin` names a column that records the input row behind a
+    stored row, and which writers that have none may leave out.
     """
 
     layer: str
     name: str
     fields: dict[str, str]
     key: list[str]
-    month: str | None = None
+    period: Period | None = None
+    bucket_by: str | None = None
     origin: str | None = None
 
     @property
@@ -40,6 +58,14 @@ class Table:
     def ddl(self) -> str:
         return ", ".join(f"`{name}` {kind}" for name, kind in self.fields.items())
 
+    @property
+    def partition_columns(self) -> list[str]:
+        return ([self.period.column] if self.period else []) + ([BUCKET] if self.bucket_by else [])
+
+    @property
+    def stored_ddl(self) -> str:
+        return ", ".join([self.ddl, *(f"{name} int" for name in self.partition_columns)])
+
     def as_exported(self) -> "Table":
         """The table as another system would hold it: without the `origin` column."""
         fields = {name: kind for name, kind in self.fields.items() if name != self.origin}
@@ -64,6 +90,7 @@ _REQUEST = {
     "symbol": "string",
     "fetched_at": "timestamp_ntz",
 }
+_FETCH_DAY = _by_day("fetch_day", "fetched_at")
 
 # Input: what lands from outside, and exports of an existing warehouse.
 
@@ -114,7 +141,8 @@ PRICES = Table(
     "etf_prices",
     {**ETF_PRICES.fields, "feed_id": "bigint"},
     BAR_KEY,
-    month="year(price_date) * 100 + month(price_date)",
+    period=_by_month("price_date"),
+    bucket_by="symbol",
     origin="feed_id",
 )
 CURSORS = Table(
@@ -132,13 +160,26 @@ LOAD_AUDIT = Table(
         "inserted": "bigint",
         "updated": "bigint",
         "last_loaded_date": "date",
+        "http_status": "int",
+        "reason": "string",
+        "message": "string",
+        "bad_bar_date": "date",
     },
     REQUEST_KEY,
+    _FETCH_DAY,
 )
 REJECTED_DELIVERIES = Table(
-    "raw", "rejected_deliveries", {**PRICE_FEED.fields, "reason": "string"}, ["feed_id"]
+    "raw", "rejected_deliveries", {**PRICE_FEED.fields, "reason": "string"}, ["feed_id"], _FETCH_DAY
+)
+FUND_OBSERVATIONS = replace(
+    ETF_METADATA_LOG, layer="raw", name="fund_observations", bucket_by="symbol"
+)
+FORMER_VERSIONS = Table(
+    "raw",
+    "former_versions",
+    {"etf_key": "bigint", "symbol": "string", "valid_to": "date", "is_current": "boolean"},
+    ["etf_key", "valid_to", "is_current"],
 )
-FUND_OBSERVATIONS = replace(ETF_METADATA_LOG, layer="raw", name="fund_observations")
 
 # The marts: the star schema and what is derived from it.
 
@@ -162,7 +203,12 @@ CALENDAR = Table(
     ["date_key"],
 )
 FUNDS = Table(
-    "marts", "dim_etf", {**DIM_ETF.fields, "entry_id": "bigint"}, ["etf_key"], origin="entry_id"
+    "marts",
+    "dim_etf",
+    {**DIM_ETF.fields, "entry_id": "bigint"},
+    ["etf_key"],
+    bucket_by="symbol",
+    origin="entry_id",
 )
 MARKETS = Table(
     "marts",
@@ -191,7 +237,8 @@ FACT = Table(
         "loaded_at": "timestamp_ntz",
     },
     ["etf_key", "date_key"],
-    month="CAST(date_key DIV 100 AS INT)",
+    period=Period("price_month", "CAST(date_key DIV 100 AS INT)"),
+    bucket_by="etf_key",
 )
 DAILY_PERFORMANCE = Table(
     "marts",
@@ -211,6 +258,7 @@ DAILY_PERFORMANCE = Table(
         "daily_rank": "bigint",
     },
     ["full_date", "symbol"],
+    period=_by_month("full_date"),
 )
 VOLATILITY_RANKING = Table(
     "marts",
@@ -259,6 +307,8 @@ PRICE_CUBE = Table(
         "volatility_stddev": MEASURE,
     },
     [*CUBE_DIMENSIONS, *SUBTOTAL_FLAGS.values()],
+    period=Period("over_all_funds", SUBTOTAL_FLAGS["symbol"]),
+    bucket_by="symbol",
 )
 QUALITY_REPORT = Table(
     "marts",
@@ -273,6 +323,7 @@ QUALITY_REPORT = Table(
     },
     ["model", "column_name", "check_name"],
 )
+FACT_CONSTRAINTS = replace(QUALITY_REPORT, name="fact_constraints")
 DAILY_LEADERS = Table(
     "marts",
     "daily_leaders",
@@ -296,35 +347,94 @@ MOVE_ALERTS = Table(
     "move_alerts",
     {"feed_id": "bigint", **_BAR_KEY, "daily_change_pct": MEASURE, "volatility_stddev": MEASURE},
     ["feed_id"],
+    _by_day("price_day", "price_date"),
+)
+ADJUSTED_PRICES = Table(
+    "marts",
+    "adjusted_prices",
+    {
+        **_BAR_KEY,
+        "close": PRICE,
+        "split_factor": "double",
+        **{f"adj_{name}": "double" for name in BAR_VALUES},
+    },
+    BAR_KEY,
+    _by_month("price_date"),
+)
+APPLIED_SPLITS = Table(
+    "marts", "applied_splits", {**_BAR_KEY, "new_shares": "int", "old_shares": "int"}, BAR_KEY
+)
+UNSOUND_BARS = Table("marts", "unsound_bars", {**ETF_PRICES.fields, "reason": "string"}, BAR_KEY)
+VOLATILITY_FORECASTS = Table(
+    "marts",
+    "volatility_forecasts",
+    {
+        "symbol": "string",
+        "month_start": "date",
+        **{f"{kind}_volatility": "double" for kind in ("previous", "actual", "predicted")},
+    },
+    ["symbol", "month_start"],
+)
+FORECAST_ERRORS = Table(
+    "marts",
+    "forecast_errors",
+    {"tested_forecasts": "bigint", "model_error": "double", "repeat_error": "double"},
+    [],
+)
+CATEGORY_SUGGESTIONS = Table(
+    "marts",
+    "category_suggestions",
+    {"symbol": "string", "category": "string", "predicted_category": "string"},
+    ["symbol"],
+)
+CATEGORY_ACCURACY = Table(
+    "marts",
+    "category_accuracy",
+    {"labelled_funds": "bigint", "accuracy": "double", "commonest_share": "double"},
+    [],
 )
 
 # State: what jobs keep between their steps and batches.
 
+_CELL = {
+    "year": "int",
+    "quarter": "int",
+    "bar_count": "bigint",
+    "close_total": "decimal(22,4)",
+    "min_close": PRICE,
+    "max_close": PRICE,
+    "total_volume": WHOLE,
+    "return_count": "bigint",
+    "return_total": "decimal(28,0)",
+    "return_squares": WHOLE,
+}
 CUBE_CELLS = Table(
     "state",
     "cube_cells",
-    {
-        "symbol": "string",
-        "year": "int",
-        "quarter": "int",
-        "bar_count": "bigint",
-        "close_total": "decimal(22,4)",
-        "min_close": PRICE,
-        "max_close": PRICE,
-        "total_volume": WHOLE,
-        "return_count": "bigint",
-        "return_total": "decimal(28,0)",
-        "return_squares": WHOLE,
-    },
+    {"symbol": "string", **_CELL},
     ["symbol", "year", "quarter"],
+    bucket_by="symbol",
+)
+CUBE_TOTALS = Table(
+    "state",
+    "cube_totals",
+    {"fund_bucket": "int", "category": "string", **_CELL},
+    ["fund_bucket", "category", "year", "quarter"],
 )
 FIRST_SIGHTINGS = Table(
     "state",
     "first_sightings",
     {"symbol": "string", "current_key": "bigint", "highest_key": "bigint"},
     ["symbol"],
+    bucket_by="symbol",
+)
+PLANNED_BARS = Table(
+    "state", "planned_bars", {**_REQUEST, **ETF_PRICES.fields, "is_stored": "boolean"}, BAR_KEY
+)
+ENDED_RUNS = Table("state", "ended_runs", _REQUEST, REQUEST_KEY, bucket_by="run_id")
+REQUEST_STATUSES = Table(
+    "state", "request_statuses", {**_REQUEST, "status": "string"}, REQUEST_KEY, _FETCH_DAY
 )
-PLANNED_BARS = Table("state", "planned_bars", {**_REQUEST, **ETF_PRICES.fields}, BAR_KEY)
 
 # The stored tables that are meant to be queried.
 PUBLISHED = (
@@ -333,6 +443,7 @@ PUBLISHED = (
     LOAD_AUDIT,
     REJECTED_DELIVERIES,
     FUND_OBSERVATIONS,
+    FORMER_VERSIONS,
     CALENDAR,
     FUNDS,
     MARKETS,
@@ -342,7 +453,15 @@ PUBLISHED = (
     BENCHMARK_CORRELATION,
     PRICE_CUBE,
     QUALITY_REPORT,
+    FACT_CONSTRAINTS,
     DAILY_LEADERS,
     API_HEALTH,
     MOVE_ALERTS,
+    ADJUSTED_PRICES,
+    APPLIED_SPLITS,
+    UNSOUND_BARS,
+    VOLATILITY_FORECASTS,
+    FORECAST_ERRORS,
+    CATEGORY_SUGGESTIONS,
+    CATEGORY_ACCURACY,
 )

@@ -1,13 +1,16 @@
 """The warehouse: a folder of plain Parquet tables, with writes that are safe to repeat.
 
+A large table is partitioned by period, by a hash bucket of its funds, or by both. One partition is
+the *unit* that a change reads and rewrites, so a correction costs what it touches.
+
 One job at a time may write a given table. Any Parquet reader can read the tables between jobs.
 """
 
-import hashlib
 import secrets
 import sys
 from collections.abc import Collection, Container
 from datetime import date
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -15,9 +18,14 @@ from pyspark.sql import functions as F
 from quotemill.sources.folders import Folder
 from quotemill.sources.redo import RedoFolder
 from quotemill.sources.scratch import materialize
-from quotemill.sources.tables import BAR_VALUES, DAILY_MEASURES, Table
+from quotemill.sources.tables import BAR_VALUES, BUCKET, DAILY_MEASURES, Table
+
+BUCKETS_SETTING = "spark.quotemill.buckets"
+
+# The values of a table's partition columns.
+Unit = tuple[int, ...]
 
-MONTH = "price_month"
+_CORES_PER_BUCKET = 8
 
 # Prices and volumes seldom repeat, so trying a dictionary for them only slows a write down.
 _ENCODING = {f"parquet.enable.dictionary#{name}": "false" for name in BAR_VALUES + DAILY_MEASURES}
@@ -29,13 +37,26 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
+        self.notes = Folder(spark, f"{self.root}/_notes")
+        self._buckets, self._deciding_buckets = 0, Lock()
+
+    @property
+    def buckets(self) -> int:
+        """Fixed at first use: `BUCKETS_SETTING`, or else one per eight cores of the cluster."""
+        with self._deciding_buckets:
+            self._buckets = self._buckets or int(self.notes.read_text("buckets") or 0)
+            if not self._buckets:
+                by_cores = self.spark.sparkContext.defaultParallelism // _CORES_PER_BUCKET
+                self._buckets = max(int(self.spark.conf.get(BUCKETS_SETTING, str(by_cores))), 1)
+                self.notes.write_text("buckets", str(self._buckets))
+            return self._buckets
 
     def path(self, table: Table) -> str:
         return f"{self.root}/{table.layer}/{table.name}"
 
     def holds(self, table: Table) -> bool:
         """Whether the table has been written, even without rows."""
-        return bool(set(Folder(self.spark, self.path(table)).names()) - {"_temporary"})
+        return bool(set(self._folder(table).names()) - {"_temporary"})
 
     def require(self, *tables: Table) -> None:
         """Refuse to go on in a folder that was never set up, such as a mistyped one."""
@@ -43,92 +64,124 @@ class Warehouse:
             raise FileNotFoundError(f"{self.root} lacks {missing}; set the warehouse up first")
 
     def read(self, table: Table) -> DataFrame:
-        return self.spark.read.schema(table.ddl).parquet(self.path(table)).drop(MONTH)
+        return self.read_with_partitions(table).drop(*table.partition_columns)
 
-    def read_months(self, table: Table, months: Container[int]) -> DataFrame:
-        """Only the given months (yyyymm) of a partitioned table; no others are even listed."""
-        folder = Folder(self.spark, self.path(table))
-        stored = [name.partition("=")[2] for name in folder.names() if name.startswith(MONTH)]
-        paths = [f"{folder.path}/{MONTH}={month}" for month in stored if int(month) in months]
-        return self.spark.read.schema(table.ddl).parquet(*paths) if paths else self._no_rows(table)
+    def read_with_partitions(self, table: Table) -> DataFrame:
+        """The table with its partition columns, a filter on which skips whole folders."""
+        return self.spark.read.schema(table.stored_ddl).parquet(self.path(table))
+
+    def read_periods(self, table: Table, periods: Container[int]) -> DataFrame:
+        """Only the given periods, such as months (yyyymm); no others are even listed."""
+        stored = _partitions(self._folder(table))
+        return self._read_paths(table, [path for value, path in stored.items() if value in periods])
 
     def read_since(self, table: Table, day: date) -> DataFrame:
-        """Only the months of a partitioned table from the one that holds `day` onwards."""
-        return self.read_months(table, range(day.year * 100 + day.month, sys.maxsize))
+        """Only the months of a monthly table from the one that holds `day` onwards."""
+        return self.read_periods(table, range(day.year * 100 + day.month, sys.maxsize))
+
+    def read_units(self, table: Table, units: Collection[Unit]) -> DataFrame:
+        """Only the given units; no others are even listed."""
+        found = {(): self.path(table)} if units else {}
+        for depth in range(1, len(table.partition_columns) + 1):
+            wanted = {unit[:depth] for unit in units}
+            found = {
+                (*outer, value): path
+                for outer, parent in found.items()
+                for value, path in _partitions(Folder(self.spark, parent)).items()
+                if (*outer, value) in wanted
+            }
+        return self._read_paths(table, list(found.values()))
+
+    def units_of(self, table: Table, rows: DataFrame) -> list[Unit]:
+        """The units of `table` in which `rows` belong: at most its periods times its buckets."""
+        if not table.partition_columns:
+            return [()]
+        placed = self._placed(table, rows).select(*table.partition_columns)
+        return [tuple(unit) for unit in placed.distinct().collect()]
+
+    def bucket_of(self, column: str) -> Column:
+        return F.pmod(F.xxhash64(column), F.lit(self.buckets)).cast("int")
 
     def prepare(self, *tables: Table) -> None:
         """Ready tables for a job: finish an interrupted rewrite, and start missing ones empty."""
         for table in tables:
             self._rewrites(table).resume()
-            Folder(self.spark, self.path(table)).create()
+            self._folder(table).create()
 
     def create(self, table: Table) -> None:
         """Store the table's schema in a file without rows, unless the table has been written."""
         if not self.holds(table):
-            path = f"{self.path(table)}/{MONTH}=0" if table.month else self.path(table)
+            path = "/".join([self.path(table), *(f"{name}=0" for name in table.partition_columns)])
             self._no_rows(table).write.mode("append").parquet(path)
 
     def replace(self, table: Table, rows: DataFrame) -> None:
-        """Replace a whole table by rows that can be derived again from other tables."""
-        self._write(table, _laid_out(table, rows), "overwrite")
+        """Replace a whole table. If computing `rows` fails, the old table stays as it is."""
+        self._rewrites(table).resume()
+        if self.holds(table):
+            self._save_and_publish(table, self._laid_out(table, rows), "static")
+        else:
+            self.append(table, rows)
 
     def rewrite(self, table: Table, rows: DataFrame) -> None:
-        """Replace a table, or the months that `rows` cover, by rows computed from it.
-
-        The rows are saved beside the table first, so a stop at any moment loses nothing: either
-        the table is untouched, or the next `prepare` completes it from the saved copy.
-        """
-        self._rewrite(table, _laid_out(table, rows))
+        """Replace the units that `rows` cover. The rows may be computed from the table itself."""
+        self._save_and_publish(table, self._laid_out(table, rows), "dynamic")
 
     def replace_groups(self, table: Table, groups: DataFrame, rows: DataFrame) -> None:
-        """In an unpartitioned table, put `rows` in place of all that match a row of `groups`."""
-        kept = self.read(table).join(groups, groups.columns, "left_anti")
+        """Put `rows` in place of all that match a row of `groups`; no partition may be emptied."""
+        stored = self.read_units(table, self.units_of(table, groups))
+        kept = stored.join(groups, groups.columns, "left_anti")
         self.rewrite(table, kept.unionByName(table.conform(rows)))
 
     def append(self, table: Table, rows: DataFrame) -> None:
-        self._write(table, _laid_out(table, rows), "append")
+        self._write(table, self._laid_out(table, rows), "append")
 
     def insert_absent(self, table: Table, rows: DataFrame) -> None:
-        """Append those of `rows`, which have distinct keys, whose key is not stored yet."""
-        self.append(table, rows.join(self.read(table), table.key, "left_anti"))
-
-    def merge(
-        self,
-        table: Table,
-        rows: DataFrame,
-        replace_if: Column | None = None,
-        months: Collection[int] | None = None,
-    ) -> None:
-        """Upsert rows with distinct keys into a partitioned table.
-
-        `replace_if` compares `new.<column>` with `old.<column>` to limit which stored rows give
-        way. Only months in which a stored row changes are rewritten. The others are appended to,
-        so an ordinary day's load writes one day of data. Passing the `months` in which the rows
-        lie saves reading them a second time.
+        """Append those of `rows`, which have distinct keys, whose key is not in their unit yet."""
+        stored = self.read_units(table, self.units_of(table, rows))
+        self.append(table, rows.join(stored, table.key, "left_anti"))
+
+    def merge(self, table: Table, rows: DataFrame, replace_if: Column | None = None) -> None:
+        """Upsert rows with distinct keys into a partitioned table. They are read twice.
+
+        `replace_if` compares `new.<column>` with `old.<column>` to limit which old rows give way.
         """
         rows = table.conform(rows)
-        months = months_of(table, rows) if months is None else months
-        stored = self.read_months(table, months).withColumn("_stored", F.lit(True))
+        stored = self.read_units(table, self.units_of(table, rows)).withColumn("found", F.lit(True))
         changes = rows.alias("new").join(stored.alias("old"), table.key, "left")
         if replace_if is not None:
-            changes = changes.where(F.col("_stored").isNull() | replace_if)
-        changes = materialize(changes.select("new.*", "_stored").withColumn(MONTH, _month(table)))
+            changes = changes.where(F.isnull("found") | replace_if)
+        changes = changes.select("new.*", F.isnotnull("found").alias("is_stored"))
+        self.apply_changes(table, materialize(changes))
 
-        has_updates = dict(changes.groupBy(MONTH).agg(F.max("_stored")).collect())
-        updated = [month for month, found in has_updates.items() if found]
-        if updated:
-            incoming = table.conform(changes.where(_month_in(updated)))
-            self._rewrite(table, _overlaid(table, self.read_months(table, updated), incoming))
-        if len(updated) < len(has_updates):
-            self.append(table, changes.where(~_month_in(updated)))
+    def apply_changes(self, table: Table, changes: DataFrame) -> None:
+        """Upsert rows that tell in `is_stored` whether the table holds their key.
 
-    def mark_in_step(self, table: Table, source: Table) -> None:
-        """Note, until either table is next written, that `table` reflects `source`."""
-        Folder(self.spark, self.path(table)).mark(self._step_marker(source))
+        Only units in which a stored row changes are rewritten. The others are appended to, so an
+        ordinary day's load writes one day of data.
+        """
+        changes, columns = self._placed(table, changes), table.partition_columns
+        units = changes.groupBy(*columns).agg(F.max("is_stored")).collect()
+        updated = [unit[:-1] for unit in units if unit[-1]]
+        if not updated:
+            self.append(table, changes)
+            return
+        listed = F.broadcast(changes.where("is_stored").select(*columns).distinct())
+        incoming = table.conform(changes.join(listed, columns, "left_semi"))
+        overlaid = self._overlaid(table, self.read_units(table, updated), incoming)
+        self._save_and_publish(table, overlaid, "dynamic")
+        if len(updated) < len(units):
+            self.append(table, changes.join(listed, columns, "left_anti"))
+
+    def mark_in_step(self, name: str, *tables: Table) -> None:
+        """Note under `name`, until one of them is next written, that the tables agree."""
+        for table in tables:
+            if not self._version(table):
+                self._renew_version(table)
+        self.notes.write_text(f"{name}.in_step", " ".join(map(self._version, tables)))
 
-    def is_in_step(self, table: Table, source: Table) -> bool:
-        markers = Folder(self.spark, self.path(table)).names()
-        return bool(markers) and self._step_marker(source) in markers
+    def is_in_step(self, name: str, *tables: Table) -> bool:
+        versions = [self._version(table) for table in tables]
+        return all(versions) and self.notes.read_text(f"{name}.in_step") == " ".join(versions)
 
     def redo_folder(self, name: str) -> Folder:
         """Where changes of one kind wait while they are applied."""
@@ -138,65 +191,77 @@ class Warehouse:
         """Where a stream records its progress."""
         return f"{self.root}/_streams/{name}"
 
-    def _step_marker(self, source: Table) -> str:
-        # Spark names the files of each write anew, so their names identify the contents.
-        files = "\n".join(sorted(self.read(source).inputFiles()))
-        return f"_IN_STEP_{hashlib.sha256(files.encode()).hexdigest()}"
+    def _folder(self, table: Table) -> Folder:
+        return Folder(self.spark, self.path(table))
+
+    def _version(self, table: Table) -> str:
+        return self.notes.read_text(f"{table.name}.version")
+
+    def _renew_version(self, table: Table) -> None:
+        self.notes.write_text(f"{table.name}.version", secrets.token_hex(16))
+
+    def _read_paths(self, table: Table, paths: list[str]) -> DataFrame:
+        if not paths:
+            return self._no_rows(table)
+        return self.spark.read.schema(table.ddl).parquet(*paths, recursiveFileLookup=True)
 
     def _no_rows(self, table: Table) -> DataFrame:
         nulls = [f"NULL AS `{name}`" for name in table.columns]
         return table.conform(self.spark.range(0).selectExpr(*nulls))
 
+    def _placed(self, table: Table, rows: DataFrame) -> DataFrame:
+        period = {table.period.column: F.expr(table.period.sql)} if table.period else {}
+        bucket = {BUCKET: self.bucket_of(table.bucket_by)} if table.bucket_by else {}
+        return rows.withColumns(period | bucket)
+
+    def _laid_out(self, table: Table, rows: DataFrame) -> DataFrame:
+        """`rows` ready to write: if partitioned, in evenly sized, sorted runs of one unit."""
+        rows, columns = table.conform(rows), table.partition_columns
+        if not columns:
+            return rows
+        by_unit = self._placed(table, rows).hint("rebalance", *columns)
+        return by_unit.sortWithinPartitions(*columns, *table.key)
+
+    def _overlaid(self, table: Table, stored: DataFrame, incoming: DataFrame) -> DataFrame:
+        """`incoming` and the stored rows that they do not replace, laid out by the same shuffle."""
+        both = stored.withColumn("_age", F.lit(1)).union(incoming.withColumn("_age", F.lit(0)))
+        newest_first = Window.partitionBy(*table.partition_columns, *table.key).orderBy("_age")
+        return (
+            self._placed(table, both)
+            .repartitionByRange(*table.partition_columns, table.key[0])
+            .withColumn("_replaced_by", F.lag("_age").over(newest_first))
+            .where("_replaced_by IS NULL")
+            .select(*table.columns, *table.partition_columns)
+        )
+
     def _write(self, table: Table, rows: DataFrame, mode: str, overwrite: str = "static") -> None:
+        if self._version(table):
+            self._renew_version(table)
         writer = rows.write.mode(mode).options(partitionOverwriteMode=overwrite, **_ENCODING)
         # Writes with the same attempt number share a work folder, so this one would also publish
         # whatever tasks a killed one had finished.
         writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
-        writer.parquet(self.path(table), partitionBy=MONTH if table.month else None)
+        writer.parquet(self.path(table), partitionBy=table.partition_columns or None)
+
+    def _save_and_publish(self, table: Table, laid_out: DataFrame, overwrite: str) -> None:
+        """Save the rows beside the table, then overwrite it all (static) or their units (dynamic).
 
-    def _rewrite(self, table: Table, laid_out: DataFrame) -> None:
+        A stop at any moment loses nothing: either the table is untouched, or the next `prepare`
+        completes it from the saved copy.
+        """
         writer = laid_out.write.options(**_ENCODING)
-        self._rewrites(table).run(lambda folder: writer.parquet(f"{folder}/rows"))
+        self._rewrites(table).run(lambda folder: writer.parquet(f"{folder}/{overwrite}"))
 
     def _rewrites(self, table: Table) -> RedoFolder:
         def publish(saved: str) -> None:
-            schema = f"{table.ddl}, {MONTH} int" if table.month else table.ddl
-            rows = self.spark.read.schema(schema).parquet(f"{saved}/rows")
-            self._write(table, rows, "overwrite", overwrite="dynamic")
+            (overwrite,) = {"static", "dynamic"}.intersection(Folder(self.spark, saved).names())
+            rows = self.spark.read.schema(table.stored_ddl).parquet(f"{saved}/{overwrite}")
+            self._write(table, rows, "overwrite", overwrite)
 
         return RedoFolder(self.redo_folder(table.name), publish)
 
 
-def months_of(table: Table, rows: DataFrame) -> list[int]:
-    """The partitions of `table` in which `rows` belong: twelve a year at most."""
-    return [month for (month,) in rows.select(_month(table)).distinct().collect()]
-
-
-def _month(table: Table) -> Column:
-    return F.expr(table.month)
-
-
-def _month_in(months: Collection[int]) -> Column:
-    return F.expr(f"{MONTH} IN ({', '.join(map(str, months))})") if months else F.lit(False)
-
-
-def _laid_out(table: Table, rows: DataFrame) -> DataFrame:
-    """`rows` ready to write: for a partitioned table in evenly sized, sorted runs of one month."""
-    rows = table.conform(rows)
-    if not table.month:
-        return rows
-    by_month = rows.withColumn(MONTH, _month(table)).hint("rebalance", MONTH)
-    return by_month.sortWithinPartitions(MONTH, *table.key)
-
-
-def _overlaid(table: Table, stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """`incoming` and the stored rows that they do not replace, laid out by the same one shuffle."""
-    both = stored.withColumn("_age", F.lit(1)).union(incoming.withColumn("_age", F.lit(0)))
-    newest_first = Window.partitionBy(MONTH, *table.key).orderBy("_age")
-    return (
-        both.withColumn(MONTH, _month(table))
-        .repartitionByRange(MONTH, table.key[0])
-        .withColumn("_replaced_by", F.lag("_age").over(newest_first))
-        .where("_replaced_by IS NULL")
-        .select(*table.columns, MONTH)
-    )
+def _partitions(folder: Folder) -> dict[int, str]:
+    """The paths of the partition folders directly in `folder`, by their value."""
+    names = [name for name in folder.names() if "=" in name]
+    return {int(name.partition("=")[2]): f"{folder.path}/{name}" for name in names}

@@ -13,16 +13,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.operators.calendar import in_calendar
-from quotemill.operators.cube import cube_cells, roll_up
+from quotemill.operators.cube import ALL_LABEL, cube_cells, cube_slice, merge_cells, roll_up
 from quotemill.operators.feed import large_moves
 from quotemill.operators.funds import current_versions
 from quotemill.operators.ordering import leaders
 from quotemill.operators.staging import RETURN, daily_returns, stage_prices
 from quotemill.operators.star import year_and_quarter
 from quotemill.plans.deliveries import upsert_deliveries
+from quotemill.plans.marts import report_date
 from quotemill.sources.scratch import materialize
 from quotemill.sources.tables import (
     CUBE_CELLS,
+    CUBE_TOTALS,
     DAILY_LEADERS,
     FUNDS,
     MOVE_ALERTS,
@@ -30,9 +32,11 @@ from quotemill.sources.tables import (
     PRICES,
     VOLATILITY_RANKING,
 )
-from quotemill.sources.warehouse import Warehouse, months_of
+from quotemill.sources.warehouse import Unit, Warehouse
 from quotemill.streaming.runner import run_stream
 
+CUBE_TABLES = (PRICES, FUNDS, CUBE_CELLS, CUBE_TOTALS, PRICE_CUBE)
+
 
 def stream_prices(warehouse: Warehouse, feed: DataFrame, every: str | None = None) -> None:
     """Keep each stored bar at its valid delivery with the highest `feed_id`."""
@@ -46,8 +50,10 @@ def stream_daily_leaders(
     """Keep the bars that rank `places` or better by return, for every date that the feed names."""
 
     def update(batch: DataFrame) -> None:
-        dates = upsert_deliveries(warehouse, batch).select("price_date").distinct()
-        bars = warehouse.read_months(PRICES, months_of(PRICES, dates))
+        delivered = upsert_deliveries(warehouse, batch)
+        months = {month for month, _ in warehouse.units_of(PRICES, delivered)}
+        bars = warehouse.read_periods(PRICES, months)
+        dates = delivered.select("price_date").distinct()
         returns = daily_returns(bars.join(F.broadcast(dates), "price_date", "left_semi"))
         top = leaders(returns, ["price_date"], RETURN, places)
         warehouse.replace_groups(DAILY_LEADERS, dates, top.withColumnRenamed("place", "daily_rank"))
@@ -59,51 +65,74 @@ def stream_daily_leaders(
 def stream_price_cube(warehouse: Warehouse, feed: DataFrame, every: str | None = None) -> None:
     """Keep the cube equal to one built from the stored prices, through per-fund quarterly cells.
 
-    All cells are counted only on the first start, and on one that finds the prices changed since
-    the last finished batch.
+    A batch recounts the cells it touches and republishes their funds' buckets. The rows over all
+    funds are merged from stored totals per bucket. Everything is counted only on the first start,
+    and on one that finds the prices, funds or cube changed since the last finished batch.
     """
 
-    def cells_of(bars: DataFrame) -> DataFrame:
-        return cube_cells(stage_prices(bars.where(in_calendar(F.col("price_date")))))
-
-    def publish() -> None:
-        cells = warehouse.read(CUBE_CELLS).join(current_versions(warehouse.read(FUNDS)), "symbol")
-        warehouse.replace(PRICE_CUBE, roll_up(cells))
-
     def update(batch: DataFrame) -> None:
         delivered = upsert_deliveries(warehouse, batch)
         touched = delivered.select("symbol", *year_and_quarter()).distinct()
-        bars = warehouse.read_months(PRICES, _whole_quarters(months_of(PRICES, delivered)))
-        cells = cells_of(bars).join(touched, CUBE_CELLS.key, "left_semi")
+        units = warehouse.units_of(PRICES, delivered)
+        cells = _cells_of(warehouse.read_units(PRICES, _whole_quarters(units)))
+        cells = cells.join(touched, CUBE_CELLS.key, "left_semi")
         warehouse.replace_groups(CUBE_CELLS, touched, cells)
-        warehouse.mark_in_step(CUBE_CELLS, PRICES)
-        publish()
-
-    warehouse.prepare(PRICES, FUNDS, CUBE_CELLS)
-    if not warehouse.is_in_step(CUBE_CELLS, PRICES):
-        warehouse.rewrite(CUBE_CELLS, cells_of(warehouse.read(PRICES)))
-        warehouse.mark_in_step(CUBE_CELLS, PRICES)
-    publish()
+        buckets = {(bucket,) for _, bucket in units}
+        warehouse.rewrite(PRICE_CUBE, _cube_rows(warehouse, buckets))
+        warehouse.mark_in_step(PRICE_CUBE.name, *CUBE_TABLES)
+
+    warehouse.prepare(*CUBE_TABLES)
+    if not warehouse.is_in_step(PRICE_CUBE.name, *CUBE_TABLES):
+        warehouse.replace(CUBE_CELLS, _cells_of(warehouse.read(PRICES)))
+        buckets = {(bucket,) for bucket in range(warehouse.buckets)}
+        warehouse.replace(PRICE_CUBE, _cube_rows(warehouse, buckets))
+        warehouse.mark_in_step(PRICE_CUBE.name, *CUBE_TABLES)
     run_stream(warehouse, PRICE_CUBE.name, feed, update, every)
 
 
 def stream_move_alerts(
-    warehouse: Warehouse, feed: DataFrame, as_of: date, every: str | None = None, multiple: int = 3
+    warehouse: Warehouse,
+    feed: DataFrame,
+    as_of: date | None = None,
+    every: str | None = None,
+    multiple: int = 3,
 ) -> None:
     """Record each delivery dated after `as_of` that moves over `multiple` reported deviations.
 
-    The volatility report is fixed as it is stored when the stream starts. A delivery alerts once,
-    and a later correction withdraws nothing.
+    The volatility report is fixed as it is stored when the stream starts, and `as_of` is by default
+    that report's date. A delivery alerts once, and a later correction withdraws nothing.
     """
+    as_of = as_of or report_date(warehouse, VOLATILITY_RANKING)
     report = materialize(warehouse.read(VOLATILITY_RANKING).select("symbol", "volatility_stddev"))
 
     def store(batch: DataFrame) -> None:
-        warehouse.insert_absent(MOVE_ALERTS, large_moves(batch, report, as_of, multiple))
+        alerts = materialize(large_moves(batch, report, as_of, multiple))
+        warehouse.insert_absent(MOVE_ALERTS, alerts)
 
     warehouse.prepare(MOVE_ALERTS)
     run_stream(warehouse, MOVE_ALERTS.name, feed, store, every)
 
 
-def _whole_quarters(months: list[int]) -> set[int]:
-    """All three months (yyyymm) of each quarter in which one of `months` lies."""
-    return {month - (month % 100 - 1) % 3 + step for month in months for step in range(3)}
+def _cells_of(bars: DataFrame) -> DataFrame:
+    return cube_cells(stage_prices(bars.where(in_calendar(F.col("price_date")))))
+
+
+def _cube_rows(warehouse: Warehouse, buckets: set[Unit]) -> DataFrame:
+    """Store these buckets' totals anew; return their funds' cube rows and those over all funds."""
+    funds = current_versions(warehouse.read_units(FUNDS, buckets))
+    cells = warehouse.read_units(CUBE_CELLS, buckets).join(funds, "symbol")
+    numbers = warehouse.spark.range(warehouse.buckets, numPartitions=1).toDF("fund_bucket")
+    warehouse.replace_groups(
+        CUBE_TOTALS,
+        numbers.where(F.col("fund_bucket").isin([bucket for (bucket,) in buckets])),
+        merge_cells(cells, warehouse.bucket_of("symbol").alias("fund_bucket"), "category"),
+    )
+    totals = warehouse.read(CUBE_TOTALS).withColumn("symbol", F.lit(ALL_LABEL))
+    per_fund = cube_slice(roll_up(cells), keep=["symbol"])
+    return per_fund.union(cube_slice(roll_up(totals), collapse=["symbol"]))
+
+
+def _whole_quarters(units: list[Unit]) -> set[Unit]:
+    """Each (month, bucket) of the prices, with the other two months of its quarter."""
+    starts = {(month - (month % 100 - 1) % 3, bucket) for month, bucket in units}
+    return {(start + step, bucket) for start, bucket in starts for step in range(3)}

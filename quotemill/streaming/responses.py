@@ -9,7 +9,7 @@ from quotemill.functions.dates import hour_start
 from quotemill.operators.responses import request_statuses
 from quotemill.plans.load import load_responses
 from quotemill.sources.scratch import materialize
-from quotemill.sources.tables import API_HEALTH, CURSORS, LOAD_AUDIT, PRICES
+from quotemill.sources.tables import API_HEALTH, CURSORS, LOAD_AUDIT, PRICES, REQUEST_STATUSES
 from quotemill.sources.warehouse import Warehouse
 from quotemill.streaming.runner import run_stream
 
@@ -17,8 +17,8 @@ from quotemill.streaming.runner import run_stream
 def stream_load(warehouse: Warehouse, payloads: DataFrame, every: str | None = None) -> None:
     """Load responses as they land, in the order fetched, with the same result as one batch load.
 
-    The state is the warehouse itself: the cursors, and the audit, which tells of repeated requests
-    and of runs that an earlier batch cut off. A failed request never stops the stream.
+    The state is the warehouse itself: the cursors, the audit, which tells of repeated requests,
+    and the runs that an earlier batch cut off. A failed request never stops the stream.
     """
     warehouse.prepare(PRICES, CURSORS, LOAD_AUDIT)
     run_stream(warehouse, "load", payloads, partial(load_responses, warehouse), every)
@@ -27,22 +27,26 @@ def stream_load(warehouse: Warehouse, payloads: DataFrame, every: str | None = N
 def stream_api_health(warehouse: Warehouse, payloads: DataFrame, every: str | None = None) -> None:
     """Keep hourly counts of requests by status; a late request counts in its own hour.
 
-    A copy may land at any time, so the state store remembers every request's key. For a long
-    history, run this with Spark's RocksDB state store.
+    A copy may land at any time, so the requests seen are stored, by day. A batch reads only the
+    days of its own requests and recounts only their hours; the stream itself holds no state.
     """
-    hourly = (
-        request_statuses(payloads)
-        .groupBy(hour_start(F.col("fetched_at")).alias("hour_start"), "status")
-        .agg(
-            F.count("*").alias("requests"),
-            F.min("fetched_at").alias("first_at"),
-            F.max("fetched_at").alias("last_at"),
+    hour = hour_start(F.col("fetched_at")).alias("hour_start")
+
+    def update(batch: DataFrame) -> None:
+        statuses = materialize(request_statuses(batch))
+        warehouse.insert_absent(REQUEST_STATUSES, statuses)
+        days = warehouse.units_of(REQUEST_STATUSES, statuses)
+        hours = statuses.select(hour).distinct()
+        hourly = (
+            warehouse.read_units(REQUEST_STATUSES, days)
+            .groupBy(hour, "status")
+            .agg(
+                F.count("*").alias("requests"),
+                F.min("fetched_at").alias("first_at"),
+                F.max("fetched_at").alias("last_at"),
+            )
         )
-    )
+        warehouse.replace_groups(API_HEALTH, hours, hourly.join(hours, "hour_start", "left_semi"))
 
-    def store(changed: DataFrame) -> None:
-        changed = materialize(changed)
-        warehouse.replace_groups(API_HEALTH, changed.select(API_HEALTH.key), changed)
-
-    warehouse.prepare(API_HEALTH)
-    run_stream(warehouse, API_HEALTH.name, hourly, store, every, output_mode="update")
+    warehouse.prepare(API_HEALTH, REQUEST_STATUSES)
+    run_stream(warehouse, API_HEALTH.name, payloads, update, every)

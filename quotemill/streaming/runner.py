@@ -13,13 +13,12 @@ def run_stream(
     stream: DataFrame,
     apply_batch: Callable[[DataFrame], object],
     every: str | None = None,
-    output_mode: str = "append",
 ) -> None:
     """Apply what has arrived and stop or, given `every` (such as "1 minute"), keep going.
 
     Progress is recorded in the warehouse under `name`, where the next start picks it up.
     """
-    writer = stream.writeStream.outputMode(output_mode)
+    writer = stream.writeStream
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     query = writer.foreachBatch(lambda batch, _: apply_batch(batch)).start(
         checkpointLocation=warehouse.stream_folder(name)

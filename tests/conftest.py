@@ -41,6 +41,8 @@ def cluster_like(spark: SparkSession) -> Iterator[None]:
 
 @pytest.fixture(scope="session")
 def realistic() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the sample tables in sf0.01", False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 

@@ -6,10 +6,12 @@ from contextlib import contextmanager
 from pyspark.sql import SparkSession
 
 from quotemill.operators.skew import MIN_ROWS_SETTING
+from quotemill.sources.warehouse import BUCKETS_SETTING
 
 # Makes small tables take the paths that large ones do, in a zone where 2024-03-10 02:30 is no time.
 CLUSTER_LIKE = {
     MIN_ROWS_SETTING: "3",
+    BUCKETS_SETTING: "3",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.session.timeZone": "America/St_Johns",
 }

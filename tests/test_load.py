@@ -5,7 +5,7 @@ from datetime import date
 
 import pytest
 
-from quotemill.operators.load_plan import plan_load
+from quotemill.operators.load_plan import OUTCOME_COLUMNS, mark_stored, plan_load
 from quotemill.plans.load import LoadReport, load_responses
 from quotemill.queries import jobs, loading, streams
 from quotemill.queries.statements import statement
@@ -42,7 +42,8 @@ def assert_planned_one_by_one(spark, requests) -> list[tuple]:
     plan = plan_load(frame(spark, API_PAYLOADS, requests), frame(spark, CURSORS, []))
     expected = one_by_one.load(requests, [], [])
     assert_same_rows(ETF_PRICES.conform(plan.bars), expected.prices)
-    assert_same_rows(plan.audit(frame(spark, ETF_PRICES, [])).drop("fetched_at"), expected.audit)
+    audit = plan.audit(mark_stored(plan.bars, frame(spark, ETF_PRICES, [])))
+    assert_same_rows(audit.select(OUTCOME_COLUMNS), expected.audit)
     return expected.audit
 
 
@@ -73,7 +74,7 @@ def test_entangled_runs(spark, seed):
 def test_each_run_is_saved_by_the_one_before(spark):
     """Run n starts with a bad bar that is old only if run n - 1 got past its own bad bar."""
     requests = [request("run-0", 2, "S0", 1, series_body(DAYS))]
-    for run in range(1, 5):
+    for run in range(1, 50):
         requests += [
             request(f"run-{run}", 1, f"S{run - 1}", 2 * run, series_body(DAYS, bad=DAYS[:1])),
             request(f"run-{run}", 2, f"S{run}", 2 * run + 1, series_body(DAYS)),
@@ -99,6 +100,7 @@ def test_report_cursors_and_a_second_run(spark, warehouse, caplog):
 
     assert load_responses(warehouse, payloads) == report
     assert "broken at IVV (http_error)" in caplog.text
+    assert "limited at QQQ (rate_limited) wait" in caplog.text
     cursors = warehouse.read(CURSORS).drop("updated_at")
     assert_same_rows(cursors, [("SPY", DAYS[-1]), ("VOO", DAYS[2])])
 

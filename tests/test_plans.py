@@ -7,9 +7,11 @@ import pytest
 from pyspark.sql import DataFrame
 
 from quotemill.operators import cube, reports, responses
+from quotemill.operators.calendar import build_calendar
 from quotemill.queries import analytics, checks, loading, marts
 from quotemill.queries.context import derive_fact, read, read_star, warehouse_with
 from quotemill.sources.tables import API_PAYLOADS, PRICES
+from tests.support.settings import configured
 
 pytestmark = pytest.mark.usefixtures("cluster_like")
 
@@ -61,6 +63,27 @@ def test_look_back_benchmark_and_columns_reach_the_scan(spark, realistic, plan_o
     assert len(re.findall(r"^\(\d+\) SortMergeJoin", plan, re.MULTILINE)) == 1
 
 
+def scans(plan: str) -> int:
+    return len(re.findall(r"^\(\d+\) Scan parquet", plan, re.MULTILINE))
+
+
+def test_gaps_take_one_more_scan_once_the_sessions_are_known(spark, realistic, plan_of):
+    assert scans(plan_of(checks.missing_sessions(spark, realistic))) == 1
+
+
+def test_sliced_daily_ranks_join_the_funds_once(spark, realistic, plan_of):
+    with configured(spark, {"spark.sql.shuffle.partitions": "200"}):
+        report = reports.daily_performance(read_star(spark, realistic), build_calendar(spark))
+    plan = plan_of(report)
+    assert "_slice" in plan and "dim_etf" not in plan and scans(plan) == 2
+    assert len(re.findall(r"^\(\d+\) SortMergeJoin", plan, re.MULTILINE)) == 1
+
+
+def test_the_category_matrix_needs_no_python(spark, awkward, plan_of):
+    plan = plan_of(analytics.category_correlation_matrix(spark, awkward))
+    assert not re.search("Python|Arrow|Cartesian|NestedLoop|SinglePartition", plan)
+
+
 def test_the_fact_broadcasts_only_the_calendar(spark, realistic, plan_of):
     plan = plan_of(derive_fact(spark, realistic))
     assert len(re.findall(r"^\(\d+\) BroadcastExchange", plan, re.MULTILINE)) == 1

@@ -16,7 +16,7 @@ from quotemill.operators.cube import cube_slice
 from quotemill.operators.reports import correlation_label
 from quotemill.operators.staging import stage_prices
 from quotemill.plans.adhoc import ask_warehouse
-from quotemill.plans.dashboards import DASHBOARDS
+from quotemill.plans.dashboards import dashboards
 from quotemill.plans.funds import maintain_funds
 from quotemill.plans.marts import MartSettings, published_totals, rebuild_marts
 from quotemill.plans.setup import init_warehouse
@@ -105,7 +105,7 @@ def test_cube_and_its_slices(panel):
 
 
 def test_dashboards_and_sql_read_the_stored_tables(panel):
-    served = {name: lines(serve(panel)) for name, serve in DASHBOARDS.items()}
+    served = {name: lines(dashboard.serve(panel)) for name, dashboard in dashboards().items()}
     assert all(served.values())
     assert "SPY 1.7078 1.0000 0.010101 Benchmark" in served["risk_vs_correlation"]
     assert sorted(served["best_fund_per_quarter"]) == ["2023 4 IVV 2 0.5000", "2024 1 QQQ 3 1.0000"]

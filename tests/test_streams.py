@@ -1,64 +1,19 @@
 """Streams over many files, with repeated and late rows, a restart, and a crash within a batch."""
 
-import os
-from collections.abc import Callable
 from datetime import date
 from functools import partial
-from pathlib import Path
 
-import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import StreamingQueryException
 
-from quotemill import Warehouse
+from quotemill.operators.load_plan import OUTCOME_COLUMNS
 from quotemill.queries import marts, streams
 from quotemill.queries.context import warehouse_with
 from quotemill.queries.statements import statement
 from quotemill.sources import tables
-from quotemill.sources.inputs import stream_input
 from quotemill.streaming import deliveries, funds, responses
 from tests.support import one_by_one
-from tests.support.rows import (
-    arrow_table,
-    assert_same_rows,
-    bar,
-    frame,
-    read_rows,
-    run_sql,
-    tuples,
-    version,
-)
-from tests.support.stops import stop_at_write
-
-
-class Landing:
-    """A folder in which files of one table land, and a stream that takes them one at a time."""
-
-    def __init__(self, warehouse: Warehouse, table: tables.Table, folder: Path, job: Callable):
-        self.warehouse, self.table, self.folder, self.job = warehouse, table, folder, job
-
-    def land(self, rows: list[tuple]) -> None:
-        number = len(list(self.folder.glob("*.parquet")))
-        path = self.folder / f"{number}.parquet"
-        pq.write_table(arrow_table(self.table, rows), path)
-        os.utime(path, (1_700_000_000 + number,) * 2)
-
-    def run(self) -> None:
-        spark, pattern = self.warehouse.spark, f"{self.folder}/*.parquet"
-        self.job(self.warehouse, stream_input(spark, self.table, pattern, files_per_batch=1))
-
-    def run_roughly(self, rows: list[tuple], crash_at: tables.Table) -> None:
-        """Land a third and run; land the rest with repeats, crash in a batch, and run again."""
-        writes_at_start = 1 if crash_at is tables.PRICE_CUBE else 0
-        third = len(rows) // 3
-        self.land(rows[:third])
-        self.run()
-        self.land(rows[third : 2 * third])
-        self.land(rows[2 * third :] + rows[: 2 * third : 5])
-        with stop_at_write(self.warehouse.path(crash_at).__eq__, "during", writes_at_start):
-            with pytest.raises(StreamingQueryException, match="Stopped"):
-                self.run()
-        self.run()
+from tests.support.landing import Landing
+from tests.support.rows import assert_same_rows, bar, frame, read_rows, run_sql, tuples, version
 
 
 def test_load(spark, awkward, tmp_path):
@@ -71,7 +26,7 @@ def test_load(spark, awkward, tmp_path):
     landing.run_roughly(requests, crash_at=tables.LOAD_AUDIT)
 
     assert_same_rows(warehouse.read(tables.PRICES).drop("feed_id"), expected.prices)
-    assert_same_rows(warehouse.read(tables.LOAD_AUDIT).drop("fetched_at"), expected.audit)
+    assert_same_rows(warehouse.read(tables.LOAD_AUDIT).select(OUTCOME_COLUMNS), expected.audit)
     assert_same_rows(warehouse.read(tables.CURSORS).drop("updated_at"), expected.cursors.items())
 
 
@@ -143,7 +98,7 @@ def test_the_cube_stream_notices_bars_that_another_job_stored(spark, warehouse,
     landing = Landing(warehouse, tables.PRICE_FEED, tmp_path, deliveries.stream_price_cube)
     landing.land([(1, 1, *bar("A", date(2024, 2, 16), 101))])
     landing.run()
-    assert warehouse.is_in_step(tables.CUBE_CELLS, tables.PRICES)
+    assert warehouse.is_in_step(tables.PRICE_CUBE.name, *deliveries.CUBE_TABLES)
 
     warehouse.merge(tables.PRICES, frame(spark, tables.ETF_PRICES, [bar("A", date(2023, 5, 2), 9)]))
     landing.run()

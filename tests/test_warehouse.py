@@ -5,6 +5,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from quotemill.cli import main
 from quotemill.operators.quality import fact_constraints, quality_report
@@ -28,8 +29,21 @@ def test_a_merge_rewrites_only_months_with_corrections(spark, warehouse):
     warehouse.merge(tables.PRICES, frame(spark, tables.ETF_PRICES, incoming))
 
     assert_same_rows(warehouse.read(tables.PRICES).drop("feed_id"), stored[1:] + incoming)
-    assert {path.parent.name[-6:] for path in before - files()} == {"202401"}
-    assert {path.parent.name[-6:] for path in files() - before} == {"202401", "202403"}
+    assert {path.parts[-3][-6:] for path in before - files()} == {"202401"}
+    assert {path.parts[-3][-6:] for path in files() - before} == {"202401", "202403"}
+
+
+@pytest.mark.parametrize("table", [tables.PRICES, tables.ETF_PRICES])
+def test_a_replacement_that_fails_while_writing_leaves_the_old_table(spark, warehouse, table):
+    old = frame(spark, tables.ETF_PRICES, [bar("A", JANUARY, 1), bar("A", MARCH, 2)])
+    warehouse.replace(table, old)
+    failing = warehouse.read(table).withColumn("volume", F.expr("volume div (volume - 1000)"))
+    with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
+        warehouse.replace(table, failing)
+    assert_same_rows(warehouse.read(table).drop("feed_id"), old)
+
+    warehouse.replace(table, old.limit(1))
+    assert warehouse.read(table).count() == 1
 
 
 def test_an_append_does_not_publish_the_tasks_of_a_killed_one(spark, warehouse):
@@ -107,11 +121,12 @@ def test_command_line_from_an_empty_folder_to_a_dashboard(spark, warehouse, tmp_
     assert run("init") == 0
     assert run("refresh", good, *dated) == 0
     assert run("refresh", failed, "--stop-on-failure", *dated) == 1
-    assert run("stream", "api-health", failed, *dated) == 0
+    assert run("stream", "api-health", failed, "--format=json") == 0
     assert run("backfill", feed, "--move-cursors", *dated) == 0
     assert run("rebuild", *dated, "--models") == 1
 
-    assert run("show", "volatility_summary") == 0
+    assert run("repair") == run("failures") == run("show", "volatility_summary") == 0
     assert run("sql", "SELECT symbol FROM etl_watermark UNION SELECT status FROM api_health") == 0
     printed = capsys.readouterr().out
     assert "|SPY   |0.0000" in printed and "XXX" in printed and "http_error" in printed
+    assert "|GLD   |2024-02-16 22:01:00|500" in printed
