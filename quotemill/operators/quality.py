@@ -1,6 +1,6 @@
 """Data checks. Each returns its findings as rows, so a failure never hides the next one."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -56,12 +56,8 @@ def fact_constraints(
     fact: DataFrame, calendar: DataFrame, dimension: DataFrame, markets: DataFrame
 ) -> DataFrame:
     """What a database would enforce on the fact: a unique key, and three foreign keys."""
-    return (
-        check_unique("fact", fact, FACT.key)
-        .union(check_foreign_key("fact", fact, "date_key", calendar))
-        .union(check_foreign_key("fact", fact, "etf_key", dimension))
-        .union(check_foreign_key("fact", fact, "market_key", markets))
-    )
+    parents = {"date_key": calendar, "etf_key": dimension, "market_key": markets}
+    return check_unique("fact", fact, FACT.key).union(check_foreign_keys("fact", fact, parents))
 
 
 def check_not_null(model: str, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -82,10 +78,24 @@ def check_accepted_values(
     return _summary(values, model, column, "accepted_values", F.count_if("is_unknown"))
 
 
-def check_foreign_key(model: str, rows: DataFrame, column: str, parent: DataFrame) -> DataFrame:
-    """One report row; each row whose non-null value `parent` lacks is a failure."""
-    orphans = F.sum(F.when(F.col("is_unknown"), F.col("count")))
-    return _summary(_values_against(rows, column, parent), model, column, "foreign_key", orphans)
+def check_foreign_keys(model: str, rows: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
+    """One report row per key column, all from one pass.
+
+    Each row whose non-null value the column's parent lacks is a failure.
+    """
+    names = list(parents)
+    values = rows.withColumn("uses", F.lit(1)).unpivot("uses", names, "column_name", "value")
+    for name, parent in parents.items():
+        # A parent's value is a row without uses. So is null, which passes.
+        known = parent.select(name).union(rows.sparkSession.sql("SELECT NULL"))
+        values = values.union(known.select(F.lit(0), F.lit(name), name))
+    per_column = (
+        values.groupBy("column_name", "value")
+        .agg(F.sum("uses").alias("uses"), F.min("uses").alias("is_unknown"))
+        .groupBy("column_name")
+        .agg(F.sum("uses").alias("rows_checked"), F.expr("sum(uses * is_unknown) AS failures"))
+    )
+    return _as_report(per_column, model, "foreign_key")
 
 
 def check_unique(model: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -96,6 +96,8 @@ class Warehouse:
         """The units of `table` in which `rows` belong: at most its periods times its buckets."""
         if not table.partition_columns:
             return [()]
+        if not table.period and self.buckets == 1:
+            return [(0,)]
         placed = self._placed(table, rows).select(*table.partition_columns)
         return [tuple(unit) for unit in placed.distinct().collect()]
 
@@ -137,8 +139,10 @@ class Warehouse:
 
     def insert_absent(self, table: Table, rows: DataFrame) -> None:
         """Append those of `rows`, which have distinct keys, whose key is not in their unit yet."""
-        stored = self.read_units(table, self.units_of(table, rows))
-        self.append(table, rows.join(stored, table.key, "left_anti"))
+        if self.holds(table):
+            stored = self.read_units(table, self.units_of(table, rows))
+            rows = rows.join(stored, table.key, "left_anti")
+        self.append(table, rows)
 
     def merge(self, table: Table, rows: DataFrame, replace_if: Column | None = None) -> None:
         """Upsert rows with distinct keys into a partitioned table. They are read twice.
