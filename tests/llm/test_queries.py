@@ -1,5 +1,8 @@
 """The ready-made queries and the pipeline, on sample tables and on tables without rows."""
 
+import hashlib
+import struct
+import zlib
 from concurrent.futures import ThreadPoolExecutor
 
 import duckdb
@@ -7,6 +10,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from quotemill.llm import queries, statements
@@ -156,3 +160,34 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, frame, tmp_path):
 
     pieces = corpus_pipeline.STAGES[-1][1](spark, docs, str(tmp_path))
     assert sorted(row.doc_id or 0 for row in pieces.where("start = 0").collect()) == left[-1]
+
+
+def test_digests_describe_the_real_outputs(spark, frame, tmp_path):
+    rows = [(1, "Hello wörld"), (2, None), (3, "<" + "ab" * 201 + ">")]
+    frame(rows).write.parquet(str(tmp_path / "documents.parquet"))
+
+    def found(query, *columns: str) -> list[tuple]:
+        return query(spark, str(tmp_path)).orderBy("doc_id").select(*columns).collect()
+
+    def sha256(text: str) -> str:
+        return hashlib.sha256(text.encode()).hexdigest()
+
+    text = rows[0][1]
+    assert found(queries.shard_assignment, "size", "text_crc32")[:2] == [
+        (13, zlib.crc32(text.encode())),
+        (1, 0),
+    ]
+    assert found(queries.bpe_round_trip, "n_tokens", "ids_sha256", "decoded_sha256")[:2] == [
+        (4, sha256("15496 266 30570 335"), sha256(text)),
+        (0, sha256(""), sha256("")),
+    ]
+    assert found(queries.repeated_passages, "n_bytes", "n_removed", "n_spans", "kept_sha256") == [
+        (12, 0, 0, sha256(text)),
+        (0, 0, 0, sha256("")),
+        (404, 402, 1, sha256("<>")),
+    ]
+    ids = [*Tokenizer.from_file(tokenizer_file(WORD_TOKENIZER)).encode(text).ids, 1]
+    assert found(queries.packed_pieces, "length", "ids_crc32", "offset")[:2] == [
+        (len(ids), zlib.crc32(struct.pack(f"<{len(ids)}I", *ids)), 0),
+        (1, zlib.crc32(b"\x01\0\0\0"), len(ids)),
+    ]
