@@ -53,7 +53,9 @@ class SentenceMachine:
             sentences.vocabulary,
         )
         margins = np.bincount(sentences.sentence, per_word.to_numpy()[sentences.word]) + self.bias
-        against = np.bincount(sentences.text_of, (margins - _NOTABLE_MARGIN).clip(0), text_count)
+        # Squared, one plain insult outweighs the many faint likenesses of a long text.
+        excess = (margins - _NOTABLE_MARGIN).clip(0)
+        against = np.bincount(sentences.text_of, (1 + excess) ** 2 - 1, text_count)
         length = np.bincount(sentences.text_of, minlength=text_count)
         return np.column_stack([np.log1p(against), np.log1p(length), np.ones(text_count)])
 

@@ -87,7 +87,7 @@ def test_insults_are_found_though_disguised_or_far_into_a_text(spark, frame):
     disguised = ["BLORPTWIT!", "b.l.o.r.p.t.w.i.t", "d u n d e r f u m p", "dunderxfump"]
     disguised += ["grubwaazzock", "grub-wazz0ock", "blorptwits"]
     toxic = [text(500 + n, insult) for n, insult in enumerate(INSULTS + disguised)]
-    toxic += [text(600, ". ".join(INSULTS), 20_000), INSULTS[0]]
+    toxic += [text(600, ". ".join(INSULTS), 20_000), text(601, INSULTS[1], 2_000), INSULTS[0]]
     clean = [*(text(n) for n in range(700, 740)), text(800, words=20_000), *dict(ODD_ROWS).values()]
     found = score_toxicity(frame(list(enumerate(toxic + clean))), model).collect()
     assert [row.predicted for row in found] == [1] * len(toxic) + [0] * len(clean)
