@@ -50,9 +50,12 @@ class Memo:
 def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[pa.Array]:
     """Runs of whole texts of about `size` bytes, to bound a task's memory. Null becomes empty."""
     texts = texts.fill_null("")
-    stretch = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // size
+    stretch = offsets_of(pc.binary_length(texts).to_numpy())[:-1] // size
     for start, end in pairwise([0, *(np.flatnonzero(np.diff(stretch)) + 1), len(texts)]):
         yield texts[start:end]
+    # A worker outlives its task, and would otherwise stay at its peak size beside later stages.
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def split_words(texts: pa.Array) -> Words:

@@ -12,22 +12,24 @@ from quotemill.sources.scratch import scratch_folder
 
 Store = Callable[[DataFrame], DataFrame]
 
-_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_WHILE_WRITING = {
+    # Nothing can need the shuffle files behind a written table again.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch of texts grows severalfold in a Python worker.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 
 def keep(rows: DataFrame, folder: str | None = None) -> DataFrame:
-    """Write `rows` as a table, by default one that lasts as long as the application, and read it.
-
-    The shuffle files behind the table are freed at once, since nothing can need them again.
-    """
+    """Write `rows` as a table, by default one that lasts as long as the application; read it."""
     spark = rows.sparkSession
     path = f"{folder or scratch_folder(spark)}/{uuid4().hex}"
-    before = spark.conf.get(_FREE_SHUFFLES)
-    spark.conf.set(_FREE_SHUFFLES, "true")
+    before = {key: spark.conf.get(key) for key in _WHILE_WRITING}
+    _apply(spark, _WHILE_WRITING)
     try:
         rows.write.parquet(path, compression="zstd")
     finally:
-        spark.conf.set(_FREE_SHUFFLES, before)
+        _apply(spark, before)
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -36,3 +38,8 @@ def workspace(spark: SparkSession) -> Iterator[Store]:
     """A function like `keep` whose tables are removed when the block has succeeded."""
     with Folder(spark, scratch_folder(spark)).working_child("_SUCCESS") as folder:
         yield partial(keep, folder=folder.path)
+
+
+def _apply(spark: SparkSession, settings: dict[str, str]) -> None:
+    for key, value in settings.items():
+        spark.conf.set(key, value)
