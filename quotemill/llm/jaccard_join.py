@@ -51,10 +51,12 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     """Keep exactly one row of each class, one with its smallest `doc_id`, and all wordless rows."""
     carried = Carried(docs)
     keyed = with_text_key(carried.rows)
-    chosen = _classes(keyed, similarity).where("is_first").selectExpr("text_key AS key", "first_id")
-    firsts = keyed.join(chosen, F.expr("text_key = key AND doc_id <=> first_id"), "left_semi")
+    chosen = _classes(keyed, similarity).where("is_first").withColumnRenamed("first_id", "doc_id")
+    # As one key, text and id let the join and the removal of repeated rows share a shuffle.
+    identity = F.struct("text_key", "doc_id").alias("identity")
+    firsts = keyed.select("*", identity).join(chosen.select(identity), "identity", "left_semi")
     wordless = keyed.where(~has_word(F.col("text")))
-    return carried.restore(firsts.dropDuplicates(["text_key"]).unionByName(wordless))
+    return carried.restore(firsts.dropDuplicates(["identity"])).union(carried.restore(wordless))
 
 
 def _classes(keyed: DataFrame, similarity: Similarity) -> DataFrame:
