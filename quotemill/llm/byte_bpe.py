@@ -1,4 +1,7 @@
-"""Byte-level BPE encoding and decoding, with the same ids as the tiktoken library gives."""
+"""Byte-level BPE encoding and decoding, with the same ids as the tiktoken library gives.
+
+The exception is a character so new that only one of the two regular expression engines knows it.
+"""
 
 import base64
 from pathlib import Path
@@ -15,6 +18,8 @@ from quotemill.llm.sharing import share
 # The split pattern that goes with the public 50k byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+_SLICE_BYTES = 4 << 20
+
 
 def load_vocabulary(path: str, pattern: str = SPLIT_PATTERN) -> Vocabulary:
     """Read a local file with a base64 token and its rank on each line."""
@@ -31,12 +36,29 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     @F.arrow_udf("array<int>")
     def ids_of(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([encode_texts(shared.value, part) for part in slices(texts)])
+        parts = slices(texts, _SLICE_BYTES)
+        return pa.concat_arrays([encode_texts(shared.value, part) for part in parts])
 
     carried = Carried(docs)
     return carried.restore(evaluated_once(carried.rows, token_ids=ids_of("text")), "token_ids")
 
 
+def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """`decode` after `encode`, but with one Python worker and one vocabulary per task, not two."""
+    shared = share(docs.sparkSession, vocabulary)
+
+    @F.arrow_udf("token_ids array<int>, decoded binary")
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        parts = slices(texts, _SLICE_BYTES)
+        ids = pa.concat_arrays([encode_texts(shared.value, part) for part in parts])
+        decoded = decode_ids(shared.value, ids)
+        return pa.StructArray.from_arrays([ids, decoded], ["token_ids", "decoded"])
+
+    carried = Carried(docs)
+    rows = evaluated_once(carried.rows, both=there_and_back("text")).select("*", "both.*")
+    return carried.restore(rows, "token_ids", "decoded")
+
+
 def reencode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Bring the `token_ids` that `encode` gave up to date after `text` was edited or extended.
 

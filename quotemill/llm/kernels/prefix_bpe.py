@@ -17,7 +17,7 @@ import regex
 
 from quotemill.llm.kernels.words import Memo, offsets_of
 
-_MAX_REMEMBERED_PAIRS = 500_000
+_MAX_REMEMBERED_PAIRS = 300_000
 
 
 class Vocabulary:

@@ -109,8 +109,7 @@ def packed_pieces(spark: SparkSession, folder: str, tokenizers: str | None = Non
 def bpe_round_trip(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """Each document's byte-level token ids, and the bytes that they decode to."""
     vocabulary = byte_bpe.load_vocabulary(tokenizer_file(BYTE_RANKS, tokenizers))
-    encoded = byte_bpe.encode(spread(read_documents(spark, folder)), vocabulary)
-    return byte_bpe.decode(encoded.select("doc_id", "token_ids"), vocabulary).select(
+    return byte_bpe.round_trip(spread(read_documents(spark, folder)), vocabulary).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(" ", F.col("token_ids").cast("array<string>")), 256).alias("ids_sha256"),

@@ -10,7 +10,14 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from quotemill.llm.byte_bpe import SPLIT_PATTERN, decode, encode, load_vocabulary, reencode
+from quotemill.llm.byte_bpe import (
+    SPLIT_PATTERN,
+    decode,
+    encode,
+    load_vocabulary,
+    reencode,
+    round_trip,
+)
 from quotemill.llm.kernels import words
 from quotemill.llm.kernels.prefix_bpe import PrefixTable, Vocabulary, encode_texts, reencode_text
 from quotemill.llm.queries import BYTE_RANKS, tokenizer_file
@@ -33,7 +40,7 @@ def test_ids_equal_the_librarys_and_decode_to_the_text(frame):
     one_word = "".join(random.Random(0).choices("abcdé", k=20_000))
     rows = [*ODD_ROWS, (7, prose(1, 30_000)), (8, one_word), (9, "-" * 3000), (10, " " * 3000)]
     found = decode(encode(frame(rows), ours), ours).collect()
-    assert len(found) == len(rows)
+    assert len(found) == len(rows) and found == round_trip(frame(rows), ours).collect()
     for row in found:
         assert row.token_ids == library.encode_ordinary(row.text or "")
         assert row.decoded == (row.text or "").encode()
