@@ -4,6 +4,7 @@ Everything is an array expression over one row, so nothing is shuffled, and the
 n words grows as n log n.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -16,6 +17,9 @@ SENTENCE_END = r"""[.!?…]["'”’»)\]]*(\s|$)|[。！？।؟]"""
 NOISE = r"[#*$%&<>]|[!?]{2}"
 MENU_SEPARATOR = r"\||\s[>»›·•/]\s"
 
+# A line without these has neither of the two, and one character class is far quicker to look for.
+_NOISE_OR_SEPARATOR = r"[#*$%&<>!?|/»·›•]"
+
 # Phrases of legal footers, consent banners, sharing widgets and placeholder text.
 BOILERPLATE = (
     "all rights reserved",
@@ -35,6 +39,7 @@ BOILERPLATE = (
 )
 
 _REPEAT_WINDOW = 3
+_START_BITS = 32
 _MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 _FAULTS = ("navigation", "boilerplate", "punctuation")
 
@@ -74,7 +79,9 @@ def clean_lines(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
         words=F.flatten("lines.words"),
         judged=F.transform("lines", lambda line: _judge(line, rules)),
     )
-    rows = evaluated_once(rows, windows=_sorted_windows(F.col("words")))
+    # As a plain column the sort is compiled, and Catalyst inlines nothing into the next step.
+    rows = rows.withColumn("marks", _sorted_marks(F.col("words")))
+    rows = evaluated_once(rows, windows=_suspect_windows(F.col("words"), F.col("marks")))
 
     worded = F.filter("judged.line", has_word)
     removed = F.filter("judged", lambda line: line.fault.isNotNull())
@@ -103,7 +110,11 @@ def clean_lines(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
 
 
 def _with_words(line: Column) -> Column:
-    return F.struct(line.alias("line"), F.regexp_extract_all(line, F.lit(WORD), 0).alias("words"))
+    return F.struct(
+        line.alias("line"),
+        F.regexp_extract_all(line, F.lit(WORD), 0).alias("words"),
+        (~line.rlike(_NOISE_OR_SEPARATOR)).alias("is_plain"),
+    )
 
 
 def _judge(split_line: Column, rules: Rules) -> Column:
@@ -111,7 +122,8 @@ def _judge(split_line: Column, rules: Rules) -> Column:
     line, words = split_line.line, _count(split_line.words)
 
     def found(pattern: str) -> Column:
-        return F.regexp_count(line, F.lit(pattern)).cast("long")
+        matches = F.regexp_count(line, F.lit(pattern)).cast("long")
+        return F.when(split_line.is_plain, 0).otherwise(matches)
 
     most_separators = F.greatest(rules.separators_per_100_words * words, F.lit(100))
     phrases = F.lit(list(rules.boilerplate)).cast("array<string>")
@@ -127,30 +139,49 @@ def _judge(split_line: Column, rules: Rules) -> Column:
     return F.struct(line.alias("line"), chars.alias("chars"), fault.alias("fault"))
 
 
-def _sorted_windows(words: Column) -> Column:
-    """Each window's `words` and `start`, sorted so that equal windows are neighbours."""
+def _sorted_marks(words: Column) -> Column:
+    """Per window a number with half a hash of its words above its start. Numbers sort quickly."""
 
-    def window(start: Column) -> Column:
-        joined = F.concat_ws(" ", *(words[start + step] for step in range(_REPEAT_WINDOW)))
-        return F.struct(joined.alias("words"), start.alias("start"))
+    def mark(start: Column) -> Column:
+        return F.shiftleft(F.xxhash64(*_window(words, start)), _START_BITS).bitwiseOR(start)
 
     last = F.size(words) - _REPEAT_WINDOW
     starts = F.when(last >= 0, F.sequence(F.lit(0), last)).otherwise(F.array())
-    return F.sort_array(F.transform(starts, window))
+    return F.sort_array(F.transform(starts, mark))
 
 
-def _repeated_words(windows: Column) -> Column:
-    def has_twin(window: Column, place: Column) -> Column:
-        before, after = F.get(windows, place - 1), F.get(windows, place + 1)
-        return (window.words == before.words) | (window.words == after.words)
+def _suspect_windows(words: Column, marks: Column) -> Column:
+    """The `words` and `start` of the windows whose hash repeats, equal ones side by side."""
 
-    covered = F.transform(
-        F.filter(windows, has_twin).start,
-        lambda start: F.sequence(start, start + _REPEAT_WINDOW - 1),
-    )
+    def spelt_out(mark: Column) -> Column:
+        start = mark.bitwiseAND((1 << _START_BITS) - 1).cast("int")
+        joined = F.concat_ws(" ", *_window(words, start))
+        return F.struct(joined.alias("words"), start.alias("start"))
+
+    suspects = _twins(marks, lambda mark: F.shiftright(mark, _START_BITS))
+    return F.sort_array(F.transform(suspects, spelt_out))
+
+
+def _repeated_words(windows: Column) -> Column:
+    starts = _twins(windows, lambda window: window.words).start
+    covered = F.transform(starts, lambda start: F.sequence(start, start + _REPEAT_WINDOW - 1))
     return _count(F.array_distinct(F.flatten(covered)))
 
 
+def _window(words: Column, start: Column) -> list[Column]:
+    return [words[start + step] for step in range(_REPEAT_WINDOW)]
+
+
+def _twins(ordered: Column, key: Callable[[Column], Column]) -> Column:
+    """The items of a sorted array whose key equals a neighbour's."""
+
+    def has_twin(item: Column, place: Column) -> Column:
+        before, after = (key(F.get(ordered, place + step)) for step in (-1, 1))
+        return (key(item) == before) | (key(item) == after)
+
+    return F.filter(ordered, has_twin)
+
+
 def _count(items: Column) -> Column:
     return F.size(items).cast("long")
 
