@@ -1,5 +1,7 @@
 """Applying a tokenizer once per distinct word, rather than once per occurrence."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -7,9 +9,14 @@ from tokenizers import Tokenizer
 
 from quotemill.llm.kernels.words import Memo, offsets_of, sentence_offsets, split_words
 
-_WORDS_PER_CALL = 1_000
+_WORDS_PER_CALL = 100
 _PROBE = "It's  one line,\n and\t2 more."
 
+# Most words are plain. If the probes show that the tokenizer only lower-cases such a word and
+# splits its mark off, they go straight to its model, which is four times quicker.
+_PLAIN_WORD = r"^[A-Za-z]+[.,]?$"
+_PLAIN_PROBES = (ascii_lowercase, f"{ascii_uppercase}.", "CamelCase,", "a")
+
 
 class Lexicon:
     """A tokenizer that drops white space, and the ids of the words that it has met."""
@@ -23,6 +30,9 @@ class Lexicon:
         largest = max(end_id, *tokenizer.get_vocab().values())
         self.dtype = np.dtype("<u2" if largest < 1 << 16 else "<u4")
         self._memo = Memo()
+        self._has_shortcut = all(
+            self._encode_plain(word) == self._encode(word).ids for word in _PLAIN_PROBES
+        )
 
     def tokenize(self, texts: pa.Array) -> pa.StructArray:
         """Each text's packed ids, the end id last; their number; and where its sentences end."""
@@ -47,10 +57,19 @@ class Lexicon:
     def _encode(self, text: str):
         return self.tokenizer.encode(text, add_special_tokens=False)
 
+    def _encode_plain(self, word: str) -> list[int]:
+        parts = (word,) if word.isalpha() else (word[:-1], word[-1])
+        return [token.id for part in parts for token in self.tokenizer.model.tokenize(part.lower())]
+
     def _ids_of(self, words: pa.Array) -> pa.Array:
-        starts = range(0, max(len(words), 1), _WORDS_PER_CALL)
-        parts = (words.slice(start, _WORDS_PER_CALL) for start in starts)
-        return pa.concat_arrays([self._encode_words(part) for part in parts])
+        is_plain = pc.match_substring_regex(words, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        is_plain = is_plain & self._has_shortcut
+        others, plain = words.filter(~is_plain), words.filter(is_plain).to_pylist()
+        starts = range(0, max(len(others), 1), _WORDS_PER_CALL)
+        ids = [self._encode_words(others.slice(start, _WORDS_PER_CALL)) for start in starts]
+        ids.append(pa.array(map(self._encode_plain, plain), ids[0].type))
+        order = np.argsort(is_plain, kind="stable")
+        return pa.concat_arrays(ids).take(np.argsort(order))
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
         encoding = self._encode(" ".join(words.to_pylist()))
