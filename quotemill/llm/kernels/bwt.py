@@ -2,18 +2,21 @@
 
 The merge follows Holt and McMillan (2014): it refines the interleave, the order in which the
 shards' rows alternate, by ever longer prefixes. Rows that a refinement to depth d leaves in one
-block have d bytes in common (Egidi and Manzini, 2017). A pass here doubles the depth.
+block have d bytes in common (Egidi and Manzini, 2017). A pass here multiplies the depth.
 """
 
+from collections.abc import Iterable
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
 
 from quotemill.llm.kernels.words import offsets_of
 
-# Symbols are bytes plus one, with 0 for the end of the text; so many fit into a 64-bit key.
+# Symbols are bytes plus one, with 0 for the end of the text.
 _SYMBOL_BITS = 9
-_SYMBOLS_PER_KEY = 7
+_KEY_BITS = 63
+_SYMBOLS_PER_KEY = _KEY_BITS // _SYMBOL_BITS
 
 
 class Shard(NamedTuple):
@@ -26,6 +29,7 @@ class Shard(NamedTuple):
 
 
 def build_shard(segments: list[bytes], copies: np.ndarray) -> Shard:
+    _reuse_freed_memory()
     text = np.frombuffer(b"".join(segments), np.uint8)
     lengths = np.array([len(segment) for segment in segments])
     rows = _suffix_ranks(text)
@@ -34,15 +38,21 @@ def build_shard(segments: list[bytes], copies: np.ndarray) -> Shard:
     return Shard(transform.tobytes(), rows[offsets_of(lengths)[:-1]], lengths, copies)
 
 
+def _reuse_freed_memory() -> None:
+    """Once it has freed a block this large, glibc keeps smaller ones instead of remapping them.
+
+    The passes here make many short-lived arrays, and would spend a third of their time on that.
+    """
+    np.empty(30 << 20, np.uint8)
+
+
 def _suffix_ranks(text: np.ndarray) -> np.ndarray:
-    """The rank of each suffix, the empty one included, by doubling prefixes while any are tied."""
+    """The rank of each suffix, the empty one included, by longer prefixes while any are tied."""
     size = len(text) + 1
     symbols = np.concatenate([text.astype(np.int64) + 1, np.zeros(_SYMBOLS_PER_KEY, np.int64)])
-    keys = np.zeros(size, np.int64)
-    for step in range(_SYMBOLS_PER_KEY):
-        keys = (keys << _SYMBOL_BITS) | symbols[step : step + size]
+    keys = _packed((symbols[step : step + size] for step in range(_SYMBOLS_PER_KEY)), _SYMBOL_BITS)
 
-    ranks, depth = np.empty(size, np.int64), _SYMBOLS_PER_KEY
+    ranks, depth, bits = np.empty(size, np.int64), _SYMBOLS_PER_KEY, size.bit_length()
     tied, rows = np.arange(size), np.arange(size)
     while len(tied):
         order = np.argsort(keys)
@@ -50,17 +60,23 @@ def _suffix_ranks(text: np.ndarray) -> np.ndarray:
         begins = np.concatenate([[True], keys[1:] != keys[:-1], [True]])
         ranks[tied] = np.maximum.accumulate(rows * begins[:-1])
         still_tied = np.flatnonzero(~(begins[:-1] & begins[1:]))
-        tied, rows = tied[still_tied], rows[still_tied]
-        keys = ranks[tied] * size + ranks[tied + depth]
-        depth *= 2
+        tied, rows, parts = tied[still_tied], rows[still_tied], range(_KEY_BITS // bits)
+        keys = _packed((ranks.take(tied + part * depth, mode="clip") for part in parts), bits)
+        depth *= len(parts)
     return ranks
 
 
+def _packed(parts: Iterable[np.ndarray], bits: int) -> np.ndarray:
+    """Keys that compare like the tuples of `parts`, each of which fits into `bits`."""
+    return reduce(lambda keys, part: (keys << bits) | part, parts)
+
+
 def repeated_intervals(shards: list[Shard], window: int) -> tuple[np.ndarray, ...]:
     """(segment, start, end) of the runs of windows that occur twice or more in all the shards.
 
     Segments are numbered through the shards, and each counts as often as it has copies.
     """
+    _reuse_freed_memory()
     bases = offsets_of([len(shard.transform) for shard in shards])
     placed = list(zip(shards, bases, strict=False))
     heads, following = map(np.concatenate, zip(*(_rows(*pair) for pair in placed), strict=True))
@@ -89,22 +105,33 @@ def _rows(shard: Shard, base: int) -> tuple[np.ndarray, np.ndarray]:
     return heads, following + base
 
 
-def merged_blocks(heads: np.ndarray, following: np.ndarray, depth: int) -> np.ndarray:
-    """Each row's block in the merged order: rows share one if their first `depth` symbols agree."""
-    blocks, ahead = heads, following
-    for digit in f"{depth:b}"[1:]:
-        blocks, ahead = _refine(blocks, blocks[ahead]), ahead[ahead]
-        if digit == "1":
-            blocks, ahead = _refine(heads, blocks[following]), ahead[following]
+def merged_blocks(heads: np.ndarray, following: np.ndarray, length: int) -> np.ndarray:
+    """Each row's block in the merged order: rows share one if their first `length` symbols agree.
+
+    A pass splits the blocks by those of the rows further on, as many as fit into a key.
+    """
+    blocks, depth, jumps = heads, 1, {1: following}
+    while depth < length:
+        bits = int(blocks.max()).bit_length()
+        offsets = {min(part * depth, length - depth) for part in range(1, _KEY_BITS // bits)}
+        ahead = [blocks.take(_jump(jumps, offset)) for offset in sorted(offsets)]
+        blocks, depth = _refine(_packed([blocks, *ahead], bits)), depth + max(offsets)
     return blocks
 
 
-def _refine(blocks: np.ndarray, continuations: np.ndarray) -> np.ndarray:
-    """Split the blocks by how their rows go on.
+def _jump(jumps: dict[int, np.ndarray], stride: int) -> np.ndarray:
+    """Each row's row `stride` symbols on, composed of the known `jumps` and added to them."""
+    if stride not in jumps:
+        longest = max(known for known in jumps if known < stride)
+        jumps[stride] = jumps[longest].take(_jump(jumps, stride - longest))
+    return jumps[stride]
+
+
+def _refine(keys: np.ndarray) -> np.ndarray:
+    """Number the distinct keys in order.
 
     Every shard's rows are in order already, so the stable sort only merges one run per shard.
     """
-    keys = (blocks << 32) | continuations
     interleave = np.argsort(keys, kind="stable")
     keys = keys[interleave]
     refined = np.zeros(len(keys), np.int64)
