@@ -16,7 +16,9 @@ _DOUBTFUL_SHARE = 1e-5
 # Sums of whole ticks up to this size, and their differences, are exact in a double.
 _EXACT_UP_TO = 2.0**50
 _PAIRS_AT_ONCE = 2_000
-_CODE_BITS = 48
+_VISITORS_AT_ONCE = 128
+# Centres have settled once a pass raises the mean correlation with them by less than this.
+_LEAST_GAIN = 1e-4
 
 
 class Panel(NamedTuple):
@@ -129,36 +131,106 @@ def spanning_links(tile: pa.Table, min_days: int, threshold: float) -> pa.Table:
     return pa.table({"node": symbols.take(linked), "parent": symbols.take(roots[linked])})
 
 
-def projection_codes(series: pa.RecordBatch, days: np.ndarray, seeds: range) -> list[np.ndarray]:
-    """For each seed, the series' sides of that seed's random planes, as the bits of a number."""
-    directions, bit_values = unpack(series, days).directions(), 1 << np.arange(_CODE_BITS)
-    planes = (np.random.default_rng(seed).normal(size=(len(days), _CODE_BITS)) for seed in seeds)
-    return [(directions @ normals > 0) @ bit_values for normals in planes]
-
-
-def best_peers(cell: pa.Table, min_days: int, count: int) -> pa.Table:
-    """For each fund of the cell, its `count` most correlated others there."""
-    cell = cell.sort_by("symbol")
-    panel = unpack(cell, days_of(cell))
-    sums, correlation = correlate(panel, panel, min_days)
-    np.fill_diagonal(correlation, np.nan)
-
-    count = min(count, cell.num_rows)
-    columns = np.argpartition(-correlation, count - 1, axis=1)[:, :count].ravel()
-    rows = np.repeat(np.arange(cell.num_rows), count)
-    comparable = ~np.isnan(correlation[rows, columns])
-    rows, columns = rows[comparable], columns[comparable]
+def fit_centres(series: pa.Table, days: np.ndarray, count: int) -> np.ndarray:
+    """Up to `count` unit vectors around which the series' directions gather, by k-means."""
+    directions = np.unique(unpack(series, days).directions(), axis=0)
+    centres = np.random.default_rng(0).permutation(directions)[:count]
+    parts = np.split(directions, range(_PAIRS_AT_ONCE, len(directions), _PAIRS_AT_ONCE))
+    fit, gain = 0.0, np.inf
+    while gain > _LEAST_GAIN:
+        sums = np.zeros_like(centres)
+        for part in parts:
+            np.add.at(sums, (part @ centres.T).argmax(axis=1), part)
+        lengths = np.linalg.norm(sums, axis=1, keepdims=True)
+        centres = sums / np.where(lengths > 0, lengths, 1)
+        gain = lengths.sum() / len(directions) - fit
+        fit += gain
+    return centres
+
+
+def nearest_blocks(
+    series: pa.RecordBatch, days: np.ndarray, centres: np.ndarray, blocks: np.ndarray, count: int
+) -> list[np.ndarray]:
+    """For each series, the `count` blocks with the nearest centres; each centre has `blocks`."""
+    used, ends = np.flatnonzero(blocks), blocks.cumsum()
+    nearness = unpack(series, days).directions() @ centres[used].T
+    routes, steps = [], np.arange(count)
+    for nearest in used[np.argsort(-nearness, axis=1, kind="stable")[:, :count]]:
+        passed = blocks[nearest].cumsum()
+        at = np.searchsorted(passed, steps, side="right")
+        routes.append((ends[nearest[at]] - passed[at] + steps).astype(np.int32))
+    return routes
+
+
+def best_peers(tile: pa.Table, min_days: int, count: int) -> pa.Table:
+    """For each fund that has a `visit`, its `count` most correlated others among those without."""
+    tile = tile.sort_by("symbol").combine_chunks()
+    panel, symbols = unpack(tile, days_of(tile)), tile["symbol"]
+    panel = Panel(_near_zero(panel), panel.present)
+    fund = pc.rank(symbols, tiebreaker="dense").to_numpy()
+    _, calendar = np.unique(np.packbits(panel.present > 0, axis=1), axis=0, return_inverse=True)
+    is_member = tile["visit"].is_null().to_numpy()
+    visitors, members = np.flatnonzero(~is_member), np.flatnonzero(is_member)
+    visitors = visitors[np.argsort(calendar[visitors], kind="stable")]
+    block, count, found = panel.take(members), min(count, len(members)), []
+
+    for part in np.split(visitors, range(_VISITORS_AT_ONCE, len(visitors), _VISITORS_AT_ONCE)):
+        shared, correlation = _correlate_by_calendar(
+            panel.take(part), calendar[part], block, calendar[members], min_days
+        )
+        correlation[np.isnan(correlation) | (fund[part, None] == fund[members])] = -np.inf
+        for _ in range(count):
+            columns = correlation.argmax(axis=1)
+            rows = np.flatnonzero(np.isfinite(correlation[np.arange(len(part)), columns]))
+            best = rows, columns[rows]
+            found.append((part[rows], members[columns[rows]], shared[best], correlation[best]))
+            correlation[best] = -np.inf
+
+    own, peer, shared, correlation = map(np.concatenate, zip(*found, strict=True))
     return pa.table(
         {
-            "symbol": cell["symbol"].take(rows),
-            "peer_symbol": cell["symbol"].take(columns),
-            "order": cell["order"].take(rows),
-            "shared_days": sums.shared[rows, columns].astype(np.int64),
-            "correlation": correlation[rows, columns],
+            "symbol": symbols.take(own),
+            "peer_symbol": symbols.take(peer),
+            "visit": tile["visit"].take(own),
+            "shared_days": shared.astype(np.int64),
+            "correlation": correlation,
         }
     )
 
 
+def _correlate_by_calendar(
+    left: Panel, left_calendar: np.ndarray, right: Panel, right_calendar: np.ndarray, min_days: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Shared dates and correlations as in `correlate`, for series that already lie near zero.
+
+    Funds with the same dates have the same calendar number. A fund's own sums depend only on the
+    other's calendar, so just the products are left to be summed for every pair.
+    """
+
+    def sums(own: Panel, other: Panel, calendar: np.ndarray) -> list[np.ndarray]:
+        _, firsts, spread = np.unique(calendar, return_index=True, return_inverse=True)
+        dates = other.present[firsts].T
+        shared, total = own.present @ dates, own.values @ dates
+        squares = shared * (np.square(own.values) @ dates)
+        scatter = np.where(shared >= min_days, squares - total * total, np.nan)
+        scale = 1 / np.sqrt(np.where(scatter > 0, scatter, np.nan))
+        is_doubtful = scatter < _DOUBTFUL_SHARE * squares
+        if own is left:
+            return [of.take(spread, axis=1) for of in (shared, total, scale, is_doubtful)]
+        return [of.T.take(spread, axis=0) for of in (total, scale, is_doubtful)]
+
+    shared, x, scale_x, doubtful_x = sums(left, right, right_calendar)
+    y, scale_y, doubtful_y = sums(right, left, left_calendar)
+    correlation = left.values @ right.values.T
+    correlation *= shared
+    correlation -= np.multiply(x, y, out=x)
+    correlation *= np.multiply(scale_x, scale_y, out=scale_x)
+    if (is_doubtful := doubtful_x | doubtful_y).any():
+        redo = np.nonzero(is_doubtful)
+        correlation[redo] = _pair_by_pair(_direct_correlation, left, right, *redo)
+    return shared, correlation.clip(-1, 1, out=correlation)
+
+
 def _open_tile(tile: pa.Table) -> tuple[pa.Table, Panel, np.ndarray, np.ndarray, np.ndarray]:
     """The tile sorted by symbol, its panel, its two sides, and a mask that has each pair once."""
     tile = tile.sort_by("symbol")

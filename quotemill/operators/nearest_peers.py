@@ -1,27 +1,38 @@
 """Each fund's most correlated funds in the whole universe, without comparing all of them.
 
-Funds are sorted by the signs of random projections of their returns, which puts similar ones close
-together, and the order is cut into cells of equal size. A fund is compared only within its cells.
-The number of such orders doubles until the later half of them adds next to nothing to the earlier.
-Nothing is trained or sampled. Reported correlations are exact; only a peer can be missed.
+Every fund is filed under the nearest of some centres, in blocks of bounded size, and is compared
+only with the blocks whose centres lie nearest to it. Two bounded samples steer this: the centres
+are fitted on one, and the other is compared with all funds, to learn how many blocks a fund has to
+visit. Reported correlations are exact; only a peer can be missed.
 """
 
+import logging
+import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 from datetime import date
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotemill.kernels.correlation import best_peers, projection_codes
-from quotemill.operators.series import in_tiles, pack_series, varies
-from quotemill.operators.slicing import Slicing, total_before
+from quotemill.kernels.correlation import best_peers, fit_centres, nearest_blocks
+from quotemill.operators.series import BLOCK_SIZE, in_tiles, pack_series, varies
 from quotemill.operators.staging import daily_returns, recent
 from quotemill.sources.scratch import materialize
 
-# A series is shuffled once per order, so this bounds a shuffle's size, not the search.
-_ORDERS_AT_ONCE = 16
+log = logging.getLogger(__name__)
+
+_FITTED_FUNDS = 20_000
+_TESTED_FUNDS = 1_000
+_MAX_CENTRES = 2_000
+_VISITORS_PER_TILE = 8 * BLOCK_SIZE
+_TIE = 1e-9
+
+_SERIES = "symbol string, days array<int>, ticks array<double>"
+_PEERS = "symbol string, peer_symbol string, peer_rank int, shared_days bigint, correlation double"
 
 
 def nearest_peers(
@@ -35,58 +46,114 @@ def nearest_peers(
 ) -> DataFrame:
     """Up to `peers` ranked peers per fund, of which about the share `recall` or more are the best.
 
-    Where the search is still far from a fund's true peers, the later half of the orders supplies
-    half of its best so far. So the share that is missed is about twice that half's share at worst.
+    There is at most one centre for every `cell_size` funds.
     """
     series = pack_series(daily_returns(recent(prices, as_of, days)))
     series = materialize(series.where((F.size("days") >= min_days) & varies()))
+    if not (funds := series.count()):
+        return prices.sparkSession.createDataFrame([], _PEERS)
     last_day = (as_of - date(1970, 1, 1)).days
     axis = np.arange(last_day - days, last_day + 1)
 
-    found, searched, goal = None, 0, _ORDERS_AT_ONCE
-    while searched < goal:
-        cells = _cells(series, axis, range(searched, searched + _ORDERS_AT_ONCE), cell_size)
-        candidates = in_tiles(cells, "order", "cell").applyInArrow(
-            lambda cell: best_peers(cell, min_days, peers),
-            "symbol string, peer_symbol string, order int, shared_days bigint, correlation double",
-        )
-        found = materialize(_best(candidates if found is None else candidates.union(found), peers))
-        searched += _ORDERS_AT_ONCE
-        if searched == goal and 2 * _share_first_found_from(found, goal // 2) > 1 - recall:
-            goal *= 2
+    cells = math.ceil(min(funds / cell_size, math.sqrt(funds) / 2, _MAX_CENTRES))
+    index = _Index.build(series, axis, cells)
+    tested = _sample(series, _TESTED_FUNDS, seed=1)
+    exact = index.search(tested, index.blocks, min_days, peers)
+    visits = _visits_needed(exact, peers, recall) or index.blocks
+    log.info("Each of %d funds visits %d of %d blocks", funds, visits, index.blocks)
+
+    return (
+        index.search(series, visits, min_days, peers)
+        .select("symbol", "peer_symbol", _peer_rank(), "shared_days", "correlation")
+        .where(F.col("peer_rank") <= peers)
+    )
 
-    by_correlation = Window.partitionBy("symbol").orderBy(F.desc("correlation"), "peer_symbol")
-    rank = F.row_number().over(by_correlation).alias("peer_rank")
-    return found.select("symbol", "peer_symbol", rank, "shared_days", "correlation")
 
+@dataclass(frozen=True)
+class _Index:
+    """All series as `members` of one `block` each. A centre's blocks have consecutive numbers."""
+
+    members: DataFrame
+    axis: np.ndarray
+    centres: np.ndarray
+    blocks_per_centre: np.ndarray
+
+    @classmethod
+    def build(cls, series: DataFrame, axis: np.ndarray, cells: int) -> Self:
+        centres = fit_centres(_sample(series, _FITTED_FUNDS, seed=0).toArrow(), axis, cells)
+        routed = _with_route(series, axis, centres, np.ones(len(centres), int), 1)
+        filed = routed.withColumn("cell", F.col("route")[0])
+        blocks = np.zeros(len(centres), int)
+        for cell, size in filed.groupBy("cell").count().collect():
+            blocks[cell] = math.ceil(size / BLOCK_SIZE)
+
+        first, count = (F.lit(of)[F.col("cell")] for of in (blocks.cumsum() - blocks, blocks))
+        block = (first + F.pmod(F.xxhash64("symbol"), count)).cast("int")
+        return cls(filed.select(*series.columns, block.alias("block")), axis, centres, blocks)
+
+    @property
+    def blocks(self) -> int:
+        return int(self.blocks_per_centre.sum())
+
+    def search(self, series: DataFrame, visits: int, min_days: int, peers: int) -> DataFrame:
+        """Each series' best peers in each of its nearest blocks, and the `visit` that met them.
+
+        A block with many visitors is copied into several tiles, so that every tile stays small.
+        """
+        routed = _with_route(series, self.axis, self.centres, self.blocks_per_centre, visits)
+        visitors = routed.select(*series.columns, F.posexplode("route").alias("visit", "block"))
+        tile_count = F.ceil(F.count("*") / _VISITORS_PER_TILE).alias("tiles")
+        tiles = F.broadcast(visitors.groupBy("block").agg(tile_count))
+        own_tile = F.pmod(F.hash("symbol"), F.col("tiles"))
+        every_tile = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
+        visitors = visitors.join(tiles, "block").withColumn("tile", own_tile)
+        members = self.members.join(tiles, "block").withColumn("tile", every_tile)
+        both = visitors.unionByName(members, allowMissingColumns=True).drop("tiles")
+        return in_tiles(both, "block", "tile").applyInArrow(
+            lambda tile: best_peers(tile, min_days, peers),
+            "symbol string, peer_symbol string, visit int, shared_days bigint, correlation double",
+        )
 
-def _cells(series: DataFrame, axis: np.ndarray, orders: range, cell_size: int) -> DataFrame:
-    """Each series once per `order`, with the `cell` in which it lies there."""
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _with_route(
+    series: DataFrame, axis: np.ndarray, centres: np.ndarray, blocks: np.ndarray, length: int
+) -> DataFrame:
+    """Add each series' `route`: its `length` nearest blocks, where each centre has `blocks`."""
+
+    def add_route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for order, codes in zip(orders, projection_codes(batch, axis, orders), strict=True):
-                numbers = np.full(len(codes), order, np.int32)
-                yield pa.record_batch({"symbol": batch["symbol"], "order": numbers, "code": codes})
+            for start in range(0, batch.num_rows, BLOCK_SIZE):
+                part = batch.slice(start, BLOCK_SIZE)
+                routes = nearest_blocks(part, axis, centres, blocks, length)
+                yield part.append_column("route", pa.array(routes, pa.list_(pa.int32())))
 
-    coded = materialize(series.mapInArrow(encode, "symbol string, order int, code long"))
-    slicing = Slicing.measure(coded, ["order"], F.col("code"), F.xxhash64("order", "symbol"))
-    placed = slicing.scan(coded, place=total_before(F.lit(1)))
-    return placed.withColumn("cell", F.expr(f"place div {cell_size}")).join(series, "symbol")
+    return materialize(series.mapInArrow(add_route, f"{_SERIES}, route array<int>"))
 
 
-def _best(candidates: DataFrame, peers: int) -> DataFrame:
-    """Each fund's best peers with the first `order` that found them. A tie favours the earlier."""
-    merit = (F.round("correlation", 9).desc(), "order", "peer_symbol")
-    return (
-        candidates.repartition("symbol")
-        .groupBy("symbol", "peer_symbol")
-        .agg(*(F.min(name).alias(name) for name in ("order", "shared_days", "correlation")))
-        .withColumn("place", F.row_number().over(Window.partitionBy("symbol").orderBy(*merit)))
-        .where(F.col("place") <= peers)
-        .drop("place")
-    )
+def _sample(series: DataFrame, size: int, seed: int) -> DataFrame:
+    return series.orderBy(F.xxhash64(F.lit(seed), "symbol"), "symbol").limit(size)
+
+
+def _peer_rank() -> Column:
+    by_correlation = Window.partitionBy("symbol").orderBy(F.desc("correlation"), "peer_symbol")
+    return F.row_number().over(by_correlation).alias("peer_rank")
+
 
+def _visits_needed(exact: DataFrame, peers: int, recall: float) -> int | None:
+    """After how many visits the funds that met every block had the share `recall` of their peers.
 
-def _share_first_found_from(found: DataFrame, order: int) -> float:
-    return found.agg(F.avg((F.col("order") >= order).cast("int"))).first()[0] or 0.0
+    They are a sample, so three standard errors are added to the share. None if they have no peers.
+    """
+    of_fund = Window.partitionBy("symbol")
+    last_best = F.min(F.when(F.col("peer_rank") <= peers, F.col("correlation"))).over(of_fund)
+    earliest = (
+        exact.select("*", _peer_rank())
+        .withColumn("last_best", last_best)
+        .where(F.col("correlation") >= F.col("last_best") - _TIE)
+        .withColumn("place", F.row_number().over(of_fund.orderBy("visit")))
+        .where(F.col("place") <= peers)
+    )
+    if not (visits := [row.visit for row in earliest.select("visit").collect()]):
+        return None
+    share = recall + 3 * math.sqrt(recall * (1 - recall) * peers / len(visits))
+    return int(np.quantile(visits, min(share, 1), method="higher")) + 1

@@ -6,6 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from quotemill.kernels.correlation import best_peers
 from quotemill.operators import series
 from quotemill.operators.nearest_peers import nearest_peers
 from quotemill.operators.peers import correlation_groups, index_peer_correlation
@@ -101,3 +102,22 @@ def test_nearest_peers_among_many_cells(spark, tmp_path):
 
     found = nearest_peers(*read(spark, folder, ETF_PRICES), AS_OF, cell_size=50)
     assert_nearly_the_best(found.toPandas(), recent_panel(folder))
+
+
+def test_weakly_related_funds_are_not_shuffled_again_and_again(spark, tmp_path, monkeypatch):
+    """No fund has a close peer, some have short histories, and one has a bad tick."""
+    chance, days = np.random.default_rng(4), weekdays(AS_OF, 60)
+    returns = chance.normal(size=(1200, 60))
+    returns[:60, :25], returns[60:120, 35:], returns[-1, 0] = np.nan, np.nan, 19_900
+    prices = [row for n, own in enumerate(returns) for row in bars_with_returns(f"F{n}", days, own)]
+    folder = write_inputs(tmp_path, {ETF_PRICES: prices})
+    shuffled = spark.sparkContext.accumulator(0)
+
+    def counting(tile, *limits):
+        shuffled.add(tile.num_rows)
+        return best_peers(tile, *limits)
+
+    monkeypatch.setattr("quotemill.operators.nearest_peers.best_peers", counting)
+    found = nearest_peers(*read(spark, folder, ETF_PRICES), AS_OF)
+    assert_nearly_the_best(found.toPandas(), recent_panel(folder))
+    assert 0 < shuffled.value < 40 * len(returns)
