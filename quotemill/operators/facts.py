@@ -20,18 +20,24 @@ def build_fact(
     loaded_at: datetime,
     point_in_time: bool = False,
     market_pattern: str = MARKET_PATTERN,
+    broadcast_keys: bool = False,
 ) -> DataFrame:
     """One row per bar and version of its fund, or with `point_in_time` the version of its date.
 
     Bars outside the calendar or without a version are left out. All rows belong to the market with
     the lowest key whose code is like `market_pattern` in any case; without one there are no rows.
+    With `broadcast_keys`, for a dimension that is known to be small, no bar leaves its task.
     """
     days = calendar.select("date_key", F.col("full_date").alias("price_date"))
     dated = staged.join(F.broadcast(days), "price_date")
+    versions = dimension.select("symbol", "etf_key")
     if point_in_time:
-        keyed = dated.join(version_spans(dimension), "symbol").where(within_span())
+        spans = version_spans(dimension)
+        spans = F.broadcast(spans) if broadcast_keys else spans
+        keyed = dated.join(spans, "symbol").where(within_span())
+    elif broadcast_keys:
+        keyed = dated.join(F.broadcast(versions), "symbol")
     else:
-        versions = dimension.select("symbol", "etf_key")
         keyed = Salting.measure(versions, ["symbol"], ["etf_key"]).join(versions, dated)
 
     market_key = markets.where(F.col("market_code").ilike(market_pattern)).agg(F.min("market_key"))

@@ -1,6 +1,7 @@
 """Jobs that carry the price feed's backfills and corrections into the warehouse."""
 
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,7 +9,13 @@ from pyspark.sql import functions as F
 from quotemill.functions.dates import timestamp_literal
 from quotemill.operators.cursors import advance_cursors
 from quotemill.operators.feed import latest_deliveries, rejected_deliveries, valid_deliveries
-from quotemill.plans.marts import MartSettings, check_fact, fact_rows
+from quotemill.plans.marts import (
+    MartSettings,
+    check_fact,
+    fact_rows,
+    is_fact_current,
+    mark_fact_current,
+)
 from quotemill.session import side_by_side
 from quotemill.sources.scratch import materialize
 from quotemill.sources.tables import (
@@ -24,12 +31,21 @@ from quotemill.sources.tables import (
 )
 from quotemill.sources.warehouse import Warehouse
 
+_VALUES_DIFFER = " OR ".join(f"new.{name} != old.{name}" for name in BAR_VALUES)
+
+
+class Upserted(NamedTuple):
+    """Each bar's `latest` delivery, and the `changed` bars: new, or corrected if `is_stored`."""
+
+    latest: DataFrame
+    changed: DataFrame
 
-def upsert_deliveries(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
+
+def upsert_deliveries(warehouse: Warehouse, feed: DataFrame) -> Upserted:
     """Merge each bar's latest valid delivery into the prices, and set invalid rows aside.
 
     A stored bar remembers its `feed_id`, so an older delivery never replaces a newer one, however
-    late it comes. Returns the latest deliveries, for jobs that pass the changes on.
+    late it comes. The result is for jobs that pass the changes on.
     """
     warehouse.prepare(PRICES, REJECTED_DELIVERIES)
     latest, _ = side_by_side(
@@ -37,8 +53,8 @@ def upsert_deliveries(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
         lambda: materialize(latest_deliveries(feed)),
         lambda: warehouse.insert_absent(REJECTED_DELIVERIES, rejected_deliveries(feed)),
     )
-    warehouse.merge(PRICES, latest, F.expr("old.feed_id IS NULL OR new.feed_id > old.feed_id"))
-    return latest
+    is_newer = F.expr("old.feed_id IS NULL OR new.feed_id > old.feed_id")
+    return Upserted(latest, warehouse.overlay(PRICES, latest, is_newer, F.expr(_VALUES_DIFFER)))
 
 
 def advance_watermarks(warehouse: Warehouse, feed: DataFrame, now: datetime) -> None:
@@ -53,15 +69,26 @@ def backfill_fact(
 ) -> bool:
     """Upsert the feed, then bring only the new and changed bars into the fact, stamped `now`.
 
-    Changes are found against the fact itself, so a stop between the two writes loses none. Tells
+    A fact that agreed with the prices takes just the bars that the upsert changed. Any other, as
+    after a stop between the two writes, is compared with all delivered bars, so none is lost. Tells
     whether the touched parts of the fact keep its constraints afterwards.
     """
     warehouse.require(CALENDAR, MARKETS)
-    warehouse.prepare(FACT, FUNDS)
-    delivered = upsert_deliveries(warehouse, feed)
-    touched = warehouse.read_units(PRICES, warehouse.units_of(PRICES, delivered))
-    bars = touched.join(delivered, BAR_KEY, "left_semi")
-    facts = materialize(fact_rows(warehouse, bars, now, settings))
-    differs = F.expr(" OR ".join(f"new.{name} != old.{name}" for name in BAR_VALUES))
-    warehouse.merge(FACT, facts, differs)
-    return check_fact(warehouse, warehouse.read_units(FACT, warehouse.units_of(FACT, facts)))
+    warehouse.prepare(PRICES, FACT, FUNDS)
+    was_current = is_fact_current(warehouse, settings)
+    delivered, changed = upsert_deliveries(warehouse, feed)
+
+    def facts_of(bars: DataFrame) -> DataFrame:
+        return fact_rows(warehouse, bars, now, settings)
+
+    if was_current:
+        added = facts_of(changed.where("NOT is_stored")).withColumn("is_stored", F.lit(False))
+        corrected = facts_of(changed.where("is_stored")).withColumn("is_stored", F.lit(True))
+        warehouse.apply_changes(FACT, materialize(added.union(corrected)))
+        mark_fact_current(warehouse)
+    else:
+        touched = warehouse.read_units(PRICES, warehouse.units_of(PRICES, delivered))
+        facts = materialize(facts_of(touched.join(delivered, BAR_KEY, "left_semi")))
+        warehouse.merge(FACT, facts, F.expr(_VALUES_DIFFER))
+    units = warehouse.units_of(FACT, facts_of(delivered))
+    return check_fact(warehouse, warehouse.read_units(FACT, units))

@@ -18,7 +18,7 @@ from quotemill.operators.funds import current_versions
 from quotemill.operators.quality import fact_constraints, quality_report
 from quotemill.operators.staging import stage_prices
 from quotemill.operators.star import Star
-from quotemill.session import side_by_side
+from quotemill.session import fits_broadcast, side_by_side
 from quotemill.sources.tables import (
     BENCHMARK_CORRELATION,
     CALENDAR,
@@ -39,6 +39,8 @@ log = logging.getLogger(__name__)
 
 STAGING_VIEW = "stage_prices"
 _POINT_IN_TIME = f"{FACT.name}.point_in_time"
+_MARKET_PATTERN = f"{FACT.name}.market_pattern"
+_FACT_AND_SOURCES = (FACT, PRICES, CALENDAR, FUNDS, MARKETS)
 
 # Each stored model, and the column whose sum lets a reader reconcile it.
 _CONTROL_COLUMNS = {
@@ -88,9 +90,7 @@ def rebuild_marts(
     if STAGING_VIEW in models:
         expose_staging(prices)
     if FACT.name in models:
-        loaded_at = datetime.combine(as_of, RUN_TIME)
-        warehouse.replace(FACT, fact_rows(warehouse, prices, loaded_at, settings))
-        warehouse.notes.write_text(_POINT_IN_TIME, str(settings.point_in_time))
+        rebuild_fact(warehouse, datetime.combine(as_of, RUN_TIME), settings)
 
     def publish(table: Table, build: Callable[[], DataFrame]) -> None:
         warehouse.replace(table, build())
@@ -109,6 +109,35 @@ def rebuild_marts(
     return checks_passed and fact_is_sound
 
 
+def rebuild_fact(
+    warehouse: Warehouse, loaded_at: datetime, settings: MartSettings = MartSettings()
+) -> None:
+    """Replace the fact by that of the stored prices and dimensions.
+
+    The prices lie by month as the fact does, so they stay in place if the fund keys can travel.
+    """
+    few_funds = fits_broadcast(warehouse.spark, warehouse.read(FUNDS).count())
+    rows = fact_rows(warehouse, warehouse.read(PRICES), loaded_at, settings, few_funds)
+    warehouse.replace(FACT, rows, by_period=few_funds)
+    warehouse.notes.write_text(_POINT_IN_TIME, str(settings.point_in_time))
+    warehouse.notes.write_text(_MARKET_PATTERN, settings.market_pattern)
+    mark_fact_current(warehouse)
+
+
+def mark_fact_current(warehouse: Warehouse) -> None:
+    """Note that the fact agrees with the stored prices and dimensions."""
+    warehouse.mark_in_step(FACT.name, *_FACT_AND_SOURCES)
+
+
+def is_fact_current(warehouse: Warehouse, settings: MartSettings) -> bool:
+    """Whether a rebuild with `settings` is known to change nothing but the fact's stamps."""
+    return (
+        warehouse.is_in_step(FACT.name, *_FACT_AND_SOURCES)
+        and warehouse.notes.read_text(_POINT_IN_TIME) == str(settings.point_in_time)
+        and warehouse.notes.read_text(_MARKET_PATTERN) == settings.market_pattern
+    )
+
+
 def report_date(warehouse: Warehouse, report: Table) -> date:
     """The `as_of` date with which a report was last rebuilt."""
     if not (text := warehouse.notes.read_text(f"{report.name}.as_of")):
@@ -131,7 +160,11 @@ def expose_staging(prices: DataFrame) -> DataFrame:
 
 
 def fact_rows(
-    warehouse: Warehouse, prices: DataFrame, loaded_at: datetime, settings: MartSettings
+    warehouse: Warehouse,
+    prices: DataFrame,
+    loaded_at: datetime,
+    settings: MartSettings,
+    broadcast_keys: bool = False,
 ) -> DataFrame:
     """The fact rows for `prices`, keyed to the stored dimensions."""
     dimensions = map(warehouse.read, (CALENDAR, FUNDS, MARKETS))
@@ -141,6 +174,7 @@ def fact_rows(
         loaded_at,
         settings.point_in_time,
         settings.market_pattern,
+        broadcast_keys,
     )
 
 

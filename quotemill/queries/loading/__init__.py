@@ -10,7 +10,8 @@ from quotemill.operators.load_failures import failure_report
 from quotemill.operators.load_plan import OUTCOME_COLUMNS, mark_stored, plan_load
 from quotemill.plans import deliveries
 from quotemill.plans.load import load_responses
-from quotemill.queries.context import BACKFILLED_AT, read, warehouse_with
+from quotemill.plans.marts import rebuild_fact
+from quotemill.queries.context import BACKFILLED_AT, STORED_AT, read, warehouse_with
 from quotemill.sources.scratch import materialize
 from quotemill.sources.tables import (
     API_PAYLOADS,
@@ -116,6 +117,7 @@ def bar_revisions(spark: SparkSession, folder: str) -> DataFrame:
 
 def backfill_fact(spark: SparkSession, folder: str, now: datetime = BACKFILLED_AT) -> DataFrame:
     """Carry the feed through to the stored fact, restamping only what changed; return the fact."""
-    warehouse = warehouse_with(spark, folder, PRICES, FACT, CALENDAR, FUNDS, MARKETS)
+    warehouse = warehouse_with(spark, folder, PRICES, CALENDAR, FUNDS, MARKETS)
+    rebuild_fact(warehouse, STORED_AT)
     deliveries.backfill_fact(warehouse, *read(spark, folder, PRICE_FEED), now)
     return warehouse.read(FACT)

@@ -17,6 +17,15 @@ CUBE_DIMENSIONS = ["symbol", "category", "year", "quarter"]
 SUBTOTAL_FLAGS = {dimension: f"is_{dimension}_subtotal" for dimension in CUBE_DIMENSIONS}
 BUCKET = "bucket"
 
+# Prices and volumes seldom repeat, but lie close to their neighbours. So they get no dictionary,
+# and Parquet's second version stores their differences.
+PARQUET_OPTIONS = {
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": "1",
+    "parquet.writer.version": "v2",
+    **{f"parquet.enable.dictionary#{name}": "false" for name in BAR_VALUES + DAILY_MEASURES},
+}
+
 
 class Period(NamedTuple):
     """A partition column, and the SQL for its whole-number value."""

@@ -50,7 +50,7 @@ def stream_daily_leaders(
     """Keep the bars that rank `places` or better by return, for every date that the feed names."""
 
     def update(batch: DataFrame) -> None:
-        delivered = upsert_deliveries(warehouse, batch)
+        delivered = upsert_deliveries(warehouse, batch).latest
         months = {month for month, _ in warehouse.units_of(PRICES, delivered)}
         bars = warehouse.read_periods(PRICES, months)
         dates = delivered.select("price_date").distinct()
@@ -71,7 +71,7 @@ def stream_price_cube(warehouse: Warehouse, feed: DataFrame, every: str | None =
     """
 
     def update(batch: DataFrame) -> None:
-        delivered = upsert_deliveries(warehouse, batch)
+        delivered = upsert_deliveries(warehouse, batch).latest
         touched = delivered.select("symbol", *year_and_quarter()).distinct()
         units = warehouse.units_of(PRICES, delivered)
         cells = _cells_of(warehouse.read_units(PRICES, _whole_quarters(units)))
