@@ -6,8 +6,8 @@ from quotemill.operators import anomalies, quality, sessions
 from quotemill.operators.cursors import reconcile_cursors
 from quotemill.operators.staging import stage_prices
 from quotemill.plans.deliveries import backfill_fact
-from quotemill.plans.marts import run_checks
-from quotemill.queries.context import BACKFILLED_AT, read, warehouse_with
+from quotemill.plans.marts import rebuild_fact, run_checks
+from quotemill.queries.context import BACKFILLED_AT, STORED_AT, read, warehouse_with
 from quotemill.sources.tables import (
     CALENDAR,
     CURSORS,
@@ -34,7 +34,8 @@ def quality_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def check_fact_constraints(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the feed into the stored fact; return whether its keys are still unique and known."""
-    warehouse = warehouse_with(spark, folder, PRICES, FACT, CALENDAR, FUNDS, MARKETS)
+    warehouse = warehouse_with(spark, folder, PRICES, CALENDAR, FUNDS, MARKETS)
+    rebuild_fact(warehouse, STORED_AT)
     backfill_fact(warehouse, *read(spark, folder, PRICE_FEED), BACKFILLED_AT)
     return quality.fact_constraints(*map(warehouse.read, (FACT, CALENDAR, FUNDS, MARKETS)))
 

@@ -7,6 +7,7 @@ import pytest
 from quotemill import Warehouse
 from quotemill.plans.deliveries import backfill_fact, upsert_deliveries
 from quotemill.plans.marts import rebuild_marts
+from quotemill.queries.checks import check_fact_constraints
 from quotemill.queries.context import BACKFILLED_AT, STORED_AT, STORED_ON, read, warehouse_with
 from quotemill.sources.tables import (
     CALENDAR,
@@ -88,3 +89,10 @@ def test_a_late_delivery_beside_newer_ones_changes_nothing(spark, warehouse):
     changed = upsert_deliveries(warehouse, frame(spark, PRICE_FEED, later)).changed
     assert_same_rows(changed.select("feed_id", "is_stored"), [(9, True)])
     assert_same_rows(warehouse.read(PRICES).select("feed_id", "close"), [(1, 55), (8, 101), (9, 8)])
+
+
+def test_checking_the_constraints_shuffles_only_the_added_facts(spark, inputs):
+    with recorded_plans() as plans:
+        report = check_fact_constraints(spark, inputs)
+    assert_same_rows(report.select("rows_checked", "passed"), [(3, True)] * 4)
+    assert [shuffle_count(plan) for path, plan in plans if path.endswith(FACT.name)] == [0, 0, 1]
