@@ -16,7 +16,7 @@ from quotemill.operators.benchmark import BENCHMARK, BENCHMARK_RETURN, benchmark
 from quotemill.operators.slicing import Slicing
 from quotemill.operators.staging import RETURN
 from quotemill.operators.star import Star
-from quotemill.sources.scratch import materialize, materialize_columns
+from quotemill.sources.scratch import materialize
 from quotemill.sources.tables import BENCHMARK_CORRELATION, DAILY_PERFORMANCE, VOLATILITY_RANKING
 
 VOLATILITY_DAYS = 30
@@ -29,11 +29,13 @@ NEGATIVE_LABEL = "Ujemna"
 
 
 def daily_performance(star: Star, calendar: DataFrame) -> DataFrame:
-    """Every bar with its rank by return among the bars of its date; missing returns rank first."""
+    """Every bar with its rank by return among the bars of its date; missing returns rank first.
+
+    Neighbouring dates end in the same task, so the report can be stored by month as it is.
+    """
     slicing = Slicing.for_ranking(star.bars, ["price_date"], RETURN, star.fund_key, descending=True)
-    # Slices are counted before they are ranked. Storing the rows in between joins the funds once.
-    rows = star.rows() if slicing.is_heavy is None else materialize_columns(star.rows())
-    ranked = slicing.rank(rows, "daily_rank").withColumnRenamed("price_date", "full_date")
+    ranked = slicing.rank_in_order(star.rows(), "daily_rank")
+    ranked = ranked.withColumnRenamed("price_date", "full_date")
     days = calendar.select("full_date", "year", "month_name", "day_name")
     return DAILY_PERFORMANCE.conform(ranked.join(F.broadcast(days), "full_date"))
 

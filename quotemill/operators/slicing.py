@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from quotemill.operators.skew import HotSample, sample_hot_keys
+from quotemill.sources.scratch import materialize_columns
 
 _SLICE = "_slice"
 _LOWEST, _HIGHEST = -(2**63), 2**63 - 1
@@ -131,19 +132,20 @@ class Slicing:
             return rows.withColumn(name, F.rank().over(in_group).cast("long"))
 
         sliced, by = self._sliced(rows), [*self.keys, _SLICE]
-        sizes = sliced.where(self.is_heavy).groupBy(*by).agg(
-            F.count("*").alias("_rows"), F.min(self.position).alias("_start")
-        )
-        # Slices that start alike hold nothing but ties, so none of them is ahead of another.
-        through = F.sum("_rows").over(Window.partitionBy(*self.keys).orderBy("_start"))
-        level = F.sum("_rows").over(Window.partitionBy(*self.keys, "_start"))
-        ahead = sizes.select(*by, (through - level).alias("_ahead"))
-        in_slice = F.rank().over(Window.partitionBy(*by).orderBy(self.position))
-        return (
-            sliced.join(ahead, by, "left")
-            .withColumn(name, in_slice + F.coalesce("_ahead", F.lit(0)))
-            .select(*rows.columns, name)
-        )
+        placed = sliced.join(self._rows_ahead(sliced), by, "left")
+        return placed.select(*rows.columns, self._rank_over_slices().alias(name))
+
+    def rank_in_order(self, rows: DataFrame, name: str) -> DataFrame:
+        """Like `rank`, by a shuffle that also leaves neighbouring groups in the same task."""
+        if self.is_heavy is None:
+            return self.rank(rows.repartitionByRange(*self.keys), name)
+
+        # Slices are counted before they are ranked, so storing the rows computes them once. Storing
+        # the counts lets Spark see whether they are small enough to broadcast.
+        sliced, by = materialize_columns(self._sliced(rows)), [*self.keys, _SLICE]
+        placed = sliced.join(materialize_columns(self._rows_ahead(sliced)), by, "left")
+        rank = self._rank_over_slices().alias(name)
+        return placed.repartitionByRange(*by).select(*rows.columns, rank)
 
     def scan(self, rows: DataFrame, **wanted: Running) -> DataFrame:
         """Add a column for each of `wanted`. Among rows that tie in the order, it is open."""
@@ -170,6 +172,21 @@ class Slicing:
     def _sliced(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn(_SLICE, F.when(self.is_heavy, self.slice_number).otherwise(0))
 
+    def _rows_ahead(self, sliced: DataFrame) -> DataFrame:
+        """For each slice of a heavy group, how many of the group's rows rank `_ahead` of it."""
+        by = [*self.keys, _SLICE]
+        sizes = sliced.where(self.is_heavy).groupBy(*by).agg(
+            F.count("*").alias("_rows"), F.min(self.position).alias("_start")
+        )
+        # Slices that start alike hold nothing but ties, so none of them is ahead of another.
+        through = F.sum("_rows").over(Window.partitionBy(*self.keys).orderBy("_start"))
+        level = F.sum("_rows").over(Window.partitionBy(*self.keys, "_start"))
+        return sizes.select(*by, (through - level).alias("_ahead"))
+
+    def _rank_over_slices(self) -> Column:
+        in_slice = Window.partitionBy(*self.keys, _SLICE).orderBy(self.position)
+        return F.rank().over(in_slice) + F.coalesce("_ahead", F.lit(0))
+
 
 def _choose_cuts(sample: HotSample) -> list[dict]:
     """Cuts shared by all heavy groups, made wherever one of them has filled a slice."""

@@ -18,7 +18,7 @@ from quotemill.operators.funds import current_versions
 from quotemill.operators.quality import fact_constraints, quality_report
 from quotemill.operators.staging import stage_prices
 from quotemill.operators.star import Star
-from quotemill.session import fits_broadcast, side_by_side
+from quotemill.session import fits_broadcast, side_by_side, small_splits
 from quotemill.sources.tables import (
     BENCHMARK_CORRELATION,
     CALENDAR,
@@ -93,7 +93,7 @@ def rebuild_marts(
         rebuild_fact(warehouse, datetime.combine(as_of, RUN_TIME), settings)
 
     def publish(table: Table, build: Callable[[], DataFrame]) -> None:
-        warehouse.replace(table, build())
+        warehouse.replace(table, build(), by_period=table is DAILY_PERFORMANCE)
         warehouse.notes.write_text(f"{table.name}.as_of", as_of.isoformat())
         log.info("Published %s", table.name)
 
@@ -118,7 +118,8 @@ def rebuild_fact(
     """
     few_funds = fits_broadcast(warehouse.spark, warehouse.read(FUNDS).count())
     rows = fact_rows(warehouse, warehouse.read(PRICES), loaded_at, settings, few_funds)
-    warehouse.replace(FACT, rows, by_period=few_funds)
+    with small_splits(warehouse.spark):
+        warehouse.replace(FACT, rows, by_period=few_funds)
     warehouse.notes.write_text(_POINT_IN_TIME, str(settings.point_in_time))
     warehouse.notes.write_text(_MARKET_PATTERN, settings.market_pattern)
     mark_fact_current(warehouse)

@@ -8,10 +8,15 @@ from pyspark.sql import DataFrame
 
 from quotemill.operators import cube, reports, responses
 from quotemill.operators.calendar import build_calendar
+from quotemill.plans.marts import rebuild_marts
 from quotemill.queries import analytics, checks, loading, marts
 from quotemill.queries.context import derive_fact, read, read_star, warehouse_with
+from quotemill.queries.statements import statement
+from quotemill.sources import tables
 from quotemill.sources.tables import API_PAYLOADS, PRICES
+from tests.support.rows import assert_same_rows, run_sql
 from tests.support.settings import configured
+from tests.support.writes import recorded_plans, shuffle_count
 
 pytestmark = pytest.mark.usefixtures("cluster_like")
 
@@ -103,3 +108,15 @@ def test_a_look_back_lists_only_recent_months(spark, awkward):
 def test_each_level_of_a_response_is_parsed_once(spark, realistic, plan_of):
     series = responses.read_series(*read(spark, realistic, API_PAYLOADS))
     assert plan_of(series).count("from_json(") == 3
+
+
+def test_a_rebuild_ranks_and_lays_out_the_leaderboard_by_one_shuffle(spark, awkward):
+    stored = (PRICES, tables.CALENDAR, tables.FUNDS, tables.MARKETS)
+    warehouse = warehouse_with(spark, awkward, *stored)
+    models = (tables.FACT, tables.DAILY_PERFORMANCE)
+    usual = {"spark.sql.autoBroadcastJoinThreshold": "10m", "spark.sql.shuffle.partitions": "200"}
+    with configured(spark, usual), recorded_plans() as plans:
+        rebuild_marts(warehouse, warehouse.read(tables.FUNDS), AS_OF, [of.name for of in models])
+    assert [shuffle_count(dict(plans)[warehouse.path(table)]) for table in models] == [0, 1]
+    expected = run_sql(awkward, statement("daily_performance"))
+    assert_same_rows(warehouse.read(tables.DAILY_PERFORMANCE), expected)
