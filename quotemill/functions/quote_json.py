@@ -35,16 +35,19 @@ _MANTISSA = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)"
 # A quote that can only close a key, then an unquoted number with a fraction or an exponent.
 _KEY_END = r'"(?<=[^\\\s,:\[{]")\s*:\s*'
 _BARE_FRACTION = rf"({_KEY_END})(-?(?:0|[1-9]\d*)(?=[.eE])(?:\.\d+)?(?:[eE][+-]?\d+)?)"
+# Part of every such match, and much quicker to search for.
+_MAYBE_BARE_FRACTION = r":\s*+-?\d++[.eE]"
 
 
 def top_level(body: Column) -> Column:
     """The body's members as a map of key to text; null unless it is one well-formed object."""
+    # Spark would pass an unquoted fraction through a double on its way to text.
+    quoted = F.regexp_replace(body, _BARE_FRACTION, '$1"$2"')
+    body = F.when(body.rlike(_MAYBE_BARE_FRACTION), quoted).otherwise(body)
     # Once read as text, a string that starts with a brace would pass for an object, so such
     # strings get a leading blank.
     for opening in ("{", r"\u007"):
         body = F.replace(body, F.lit(f'"{opening}'), F.lit(f'" {opening}'))
-    # Spark would pass an unquoted fraction through a double on its way to text.
-    body = F.regexp_replace(body, _BARE_FRACTION, '$1"$2"')
     # Spark stops after the first value. Inside an array it must also read whatever trails it, and
     # a body that closes the array itself loses one of its neighbours, which it cannot forge.
     guard = f'{{"{_GUARD_KEY}":null}}'
