@@ -191,3 +191,11 @@ def test_digests_describe_the_real_outputs(spark, frame, tmp_path):
         (len(ids), zlib.crc32(struct.pack(f"<{len(ids)}I", *ids)), 0),
         (1, zlib.crc32(b"\x01\0\0\0"), len(ids)),
     ]
+
+
+def test_repeated_passages_returns_the_text_that_is_left(spark, frame, tmp_path):
+    passage = " ".join(f"word{number}" for number in range(80))
+    rows = [(1, f"<{passage}>"), (2, f"({passage})"), (3, "Hello wörld")]
+    frame(rows).write.parquet(str(tmp_path / "documents.parquet"))
+    found = queries.repeated_passages(spark, str(tmp_path)).orderBy("doc_id").collect()
+    assert [row.text for row in found] == ["<>", "()", "Hello wörld"]
