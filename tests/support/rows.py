@@ -93,6 +93,8 @@ def run_sql(folder: str, sql: str) -> pa.Table:
     with duckdb.connect() as database:
         for table in INPUT_TABLES:
             database.read_parquet(f"{folder}/{table.name}.parquet").create_view(table.name)
+        if Path(documents := f"{folder}/documents.parquet").exists():
+            database.read_parquet(documents).create_view("documents")
         return database.sql(sql).to_arrow_table()
 
 
