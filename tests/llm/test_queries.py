@@ -199,3 +199,17 @@ def test_repeated_passages_returns_the_text_that_is_left(spark, frame, tmp_path)
     frame(rows).write.parquet(str(tmp_path / "documents.parquet"))
     found = queries.repeated_passages(spark, str(tmp_path)).orderBy("doc_id").collect()
     assert [row.text for row in found] == ["<>", "()", "Hello wörld"]
+
+
+def test_repeated_passages_are_measured_in_bytes_not_in_words(spark, frame, tmp_path):
+    many_words = " ".join(f"w{number:03}" for number in range(80))
+    one_word = "".join(f"é{number:03}" for number in range(80))
+    texts = [f"<{many_words}>", f"({many_words})", f"<{one_word}>", f"({one_word})"]
+    frame(list(enumerate(texts))).write.parquet(str(tmp_path / "documents.parquet"))
+    found = queries.repeated_passages(spark, str(tmp_path)).orderBy("doc_id")
+    assert found.select("n_bytes", "n_removed", "text").collect() == [
+        (401, 0, texts[0]),
+        (401, 0, texts[1]),
+        (402, 400, "<>"),
+        (402, 400, "()"),
+    ]
